@@ -1,127 +1,137 @@
-"""MARCXML text to nested records and back."""
+"""MARCXML text to nested records and back, with Spark's own XML support.
+
+On its own ``from_xml`` is too lax for MARC: it drops values that are all blanks, loses the text
+before a comment, and accepts junk after the root element. The steps around it close those gaps.
+"""
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
-
-from shelfready.functions.marc import RECORD_TYPE
-
-_FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
-# Characters that a parser would take for markup or would normalize, with their XML spellings.
-_TEXT_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_ATTRIBUTE_ESCAPES = {**_TEXT_ESCAPES, '"': "&quot;", "\t": "&#9;", "\n": "&#10;"}
+from shelfready.functions.evaluation import evaluated_once
+
+_READ_OPTIONS = {
+    "ignoreNamespace": "true",
+    "ignoreSurroundingSpaces": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
+_HEAD_FIELDS = "leader: array<string>, controlfield: array<struct<_tag: string, _VALUE: string>>"
+_DATA_FIELDS = (
+    "datafield: array<struct<_tag: string, _ind1: string, _ind2: string,"
+    " subfield: array<struct<_code: string, _VALUE: string>>>>"
+)
+
+_DECLARATION = r"""\A\x{FEFF}?(?:<\?xml(?:\s+[a-z]+\s*=\s*(["'])[\w.-]+\1)+\s*\?>)?"""
+_CDATA = r"<!\[CDATA\[.*?]]>"
+_EMPTY_CDATA = "<![CDATA[]]>"
+_ASIDES = r"<!--(?:(?!--).)*+-->|<\?(?!xml[\s?])[\w.-]+(?:\s.*?)?\?>|<!DOCTYPE[^>\[]*(?:\[.*?])?\s*>"
+_NAME = r"(?:[^\s<>/:]+:)?([^\s<>/]+)"
+_FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
+
+
+def with_document(rows: DataFrame, xml: Column, tags: Sequence[str] | None = None) -> DataFrame:
+    """Parse a text into the added columns ``root`` and ``marc``.
+
+    ``root`` is ``record``, ``collection`` or ``diagnostics``, without any prefix; it is null for
+    other roots and for text that is not well-formed. The records of a collection count as one.
+    With ``tags``, such as ``("050", "6XX")``, other data fields may be left out to save time.
+    """
+    bare = F.col("bare_xml")
+    first_name = F.regexp_extract(bare, rf"\A\s*<{_NAME}", 1)
+    last_name = F.regexp_extract(F.substring_index(bare, "<", -1), rf"\A/?{_NAME}[^>]*>\s*\z", 1)
+
+    # Inside an envelope the parser has to read to the very end, and a second root shows up.
+    record = f"struct<{_HEAD_FIELDS}, {_DATA_FIELDS}>"
+    envelope = F.from_xml(
+        F.concat(F.lit("<whole-body>"), _prepared(bare, tags), F.lit("</whole-body>")),
+        f"record array<{record}>, collection array<struct<record: array<{record}>>>,"
+        " diagnostics array<struct<_VALUE: string>>, _corrupt_record string",
+        _READ_OPTIONS,
+    )
+    n_roots = """CASE outer_name WHEN 'record' THEN size(envelope.record)
+                                 WHEN 'collection' THEN size(envelope.collection)
+                                 WHEN 'diagnostics' THEN size(envelope.diagnostics) END"""
+    root = F.expr(f"if(envelope._corrupt_record IS NULL AND {n_roots} = 1, outer_name, null)")
+    records = F.expr("coalesce(envelope.record, get(envelope.collection, 0).record)")
+    return (
+        rows.withColumn("bare_xml", F.regexp_replace(xml, _DECLARATION, ""))
+        .withColumn("bare_xml", _without_asides(bare))
+        .withColumns({"envelope": envelope, "outer_name": F.when(first_name == last_name, last_name)})
+        .withColumn("records", records)
+        .select(*rows.columns, evaluated_once(root=root, marc=_as_one_record("records")))
+    )
 
 
-def from_marcxml(document: Column, tags: Sequence[str] | None = None) -> Column:
-    """Parse XML into ``struct<root, marc>``, or into null if it is not well-formed.
+def with_strict_record(rows: DataFrame, xml: str) -> DataFrame:
+    """Parse the named column into ``marc``; a text that is no record fails the job."""
+    checked = F.expr(f"""if(
+        root IN ('record', 'collection') OR {xml} IS NULL,
+        marc,
+        raise_error(concat('not a well-formed MARCXML record: ', {xml})))""")
+    return with_document(rows, F.col(xml)).withColumn("marc", checked).drop("root", xml)
 
-    ``root`` is the name of the root element without its prefix. The records of a collection count
-    as one. With ``tags``, such as ``("050", "6XX")``, all other data fields are skipped.
 
-    Spark's ``from_xml`` does not fit MARC: it drops values that are all blanks, loses the text
-    before a comment or CDATA section, and accepts junk after the root element.
-    """
-    spark_type = DataType.fromDDL(f"struct<root: string, marc: {RECORD_TYPE}>")
-    arrow_type = to_arrow_type(spark_type)
-    prefixes = ("",) if tags is None else tuple(tag.rstrip("X") for tag in tags)
-    read = _document_reader(prefixes)
-
-    def parse_marcxml(documents: pa.Array) -> pa.Array:
-        encoded = documents.dictionary_encode()
-        parsed = [read(xml) for xml in encoded.dictionary.to_pylist()]
-        return pa.array(parsed, arrow_type).take(encoded.indices)
-
-    # Without the mark, a filter on the result is pushed below the call and parses a second time.
-    return F.arrow_udf(parse_marcxml, spark_type).asNondeterministic()(document.cast("binary"))
-
-
-def strict_record(document: Column) -> Column:
-    """The record in a MARCXML text, for input that must be sound: anything else fails the job."""
-    message = F.concat(F.lit("not a well-formed MARCXML record: "), document)
-
-    def checked(parsed: Column) -> Column:
-        is_sound = parsed["root"].isin("record", "collection") | document.isNull()
-        return F.when(is_sound, parsed["marc"]).otherwise(F.raise_error(message))
-
-    # Binding the result to a variable lets it be used twice while the text is parsed once.
-    return F.get(F.transform(F.array(from_marcxml(document)), checked), 0)
-
-
-def _document_reader(prefixes: tuple[str, ...]):
-    """A closure, so that it travels with the task and executors need not install this package."""
-    from xml.etree.ElementTree import TreeBuilder
-    from xml.parsers.expat import ExpatError, ParserCreate
-
-    def name(element):
-        return element.tag.rpartition(":")[2]
-
-    def text(element):
-        return "".join(element.itertext()) if len(element) else element.text or ""
-
-    def read(xml: bytes):
-        tree, parser = TreeBuilder(), ParserCreate("utf-8")
-        parser.StartElementHandler = tree.start
-        parser.EndElementHandler = tree.end
-        parser.CharacterDataHandler = tree.data
-        try:
-            parser.Parse(xml, True)
-        except ExpatError:
-            return None
-        root = tree.close()
-        leader, controls, fields = None, [], []
-        for record in root if name(root) == "collection" else [root]:
-            for child in record if name(record) == "record" else []:
-                kind, tag = name(child), child.get("tag")
-                if kind == "datafield" and (tag or "").startswith(prefixes):
-                    subfields = [(s.get("code"), text(s)) for s in child if name(s) == "subfield"]
-                    fields.append((tag, child.get("ind1"), child.get("ind2"), subfields))
-                elif kind == "controlfield":
-                    controls.append((tag, text(child)))
-                elif kind == "leader":
-                    leader = leader or text(child)
-        return name(root), (leader, controls, fields)
-
-    return read
-
-
-def to_marcxml(record: str) -> Column:
-    """The named record column as a ``record`` element.
+def as_xml_row(record: str) -> Column:
+    """The named record in the shape from which Spark's XML writers make a MARCXML record.
 
     A null value becomes an empty element, and characters that XML 1.0 forbids are dropped.
     """
-    subfield = _element("subfield", _escaped("s.value"), "s.code")
-    data_field = _element(
-        "datafield", _each("f.subfields", "s", subfield), "f.tag", "f.ind1", "f.ind2"
+
+    def legal(text: str) -> str:
+        return f"regexp_replace({text}, r'[{_FORBIDDEN}]', '')"
+
+    return F.expr(f"""struct(
+        coalesce({legal(f"{record}.leader")}, '') AS leader,
+        transform({record}.controlfields, f -> struct(
+            {legal("f.tag")} AS _tag, {legal("f.value")} AS _VALUE)) AS controlfield,
+        transform({record}.datafields, f -> struct(
+            {legal("f.tag")} AS _tag, {legal("f.ind1")} AS _ind1, {legal("f.ind2")} AS _ind2,
+            transform(f.subfields, s -> struct(
+                {legal("s.code")} AS _code, {legal("s.value")} AS _VALUE)) AS subfield
+        )) AS datafield)""")
+
+
+def _without_asides(xml: Column) -> Column:
+    """The text without comments and instructions. Inside the root, empty CDATA takes their place."""
+    emptied = F.regexp_replace(xml, f"(?s)({_CDATA})|{_ASIDES}", f"$1{_EMPTY_CDATA}")
+    run = rf"(?:\Q{_EMPTY_CDATA}\E\s*)++"
+    has_any = xml.contains("<!") | xml.contains("<?")
+    return F.when(has_any, F.regexp_replace(emptied, rf"\A\s*{run}|{run}\z", "")).otherwise(xml)
+
+
+def _prepared(xml: Column, tags: Sequence[str] | None) -> Column:
+    """The text with a period before each end tag, so that no value is all blanks to the parser."""
+    up_to_end_tag = rf"(?s)\G((?:{_CDATA}|[^<]++|<(?!/))*+)</"
+    shortened = xml if tags is None else F.regexp_replace(xml, _skippable_field(tags), "")
+    return F.when(xml.contains("<![CDATA["), F.regexp_replace(xml, up_to_end_tag, "$1.</")).otherwise(
+        F.replace(shortened, F.lit("</"), F.lit(".</"))
     )
-    control_field = _element("controlfield", _escaped("f.value"), "f.tag")
-    content = [
-        _element("leader", _escaped(f"{record}.leader")),
-        _each(f"{record}.controlfields", "f", control_field),
-        _each(f"{record}.datafields", "f", data_field),
-    ]
-    return F.regexp_replace(F.expr(_element("record", ", ".join(content))), _FORBIDDEN_IN_XML, "")
 
 
-def _escaped(value: str, escapes: dict[str, str] = _TEXT_ESCAPES) -> str:
-    for character, spelling in escapes.items():
-        value = f"replace({value}, chr({ord(character)}), '{spelling}')"
-    return value
+def _skippable_field(tags: Sequence[str]) -> str:
+    """A pattern for data fields that are unwanted, and so plainly written that they are sound."""
+    not_wanted = "".join(f"(?!{tag.rstrip('X')})" for tag in tags)
+    subfield = rf'<subfield code="\w">[^<>&{_FORBIDDEN}]*+</subfield>'
+    opening = rf'<datafield tag="{not_wanted}\d+" ind1="[\w ]" ind2="[\w ]">'
+    return rf"{opening}(?:[ \n]*+{subfield})*+[ \n]*+</datafield>"
+
 
+def _as_one_record(records: str) -> Column:
+    """Parsed ``record`` elements as one nested record, without the periods added for parsing."""
 
-def _element(name: str, content: str, *attributes: str) -> str:
-    """SQL for one element; ``concat_ws`` leaves out null attributes and null content."""
-    written = [
-        f"""concat(' {field.partition(".")[2]}="', {_escaped(field, _ATTRIBUTE_ESCAPES)}, '"')"""
-        for field in attributes
-    ]
-    parts = [f"'<{name}'", *written, "'>'", content, f"'</{name}>'"]
-    return f"concat_ws('', {', '.join(parts)})"
+    def text(value: str) -> str:
+        return f"coalesce(left({value}, length({value}) - 1), '')"
 
+    def elements(name: str) -> str:
+        return f"flatten(array_compact({records}.{name}))"
 
-def _each(array: str, variable: str, element: str) -> str:
-    return f"concat_ws('', transform({array}, {variable} -> {element}))"
+    return F.expr(f"""if({records} IS NULL, null, struct(
+        get(array_remove(transform({elements("leader")}, v -> {text("v")}), ''), 0) AS leader,
+        transform({elements("controlfield")}, f -> struct(
+            f._tag AS tag, {text("f._VALUE")} AS value)) AS controlfields,
+        transform({elements("datafield")}, f -> struct(
+            f._tag AS tag, f._ind1 AS ind1, f._ind2 AS ind2,
+            transform(coalesce(f.subfield, array()), s -> struct(
+                s._code AS code, {text("s._VALUE")} AS value)) AS subfields
+        )) AS datafields))""")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfready.cluster import materialize
 from shelfready.functions import isbn, marc
 from shelfready.functions.copy_rules import DOCUMENTED_SUBJECT_TAGS, is_literary
+from shelfready.functions.evaluation import evaluated_once
 from shelfready.functions.text import first_token, null_if_empty, repair_utf8
 from shelfready.operators.skew import skew_safe_join
 from shelfready.operators.waiting import IN_PROCESS, NO_CALL_NUMBER, lacks_902, waiting_bibs
@@ -65,27 +66,22 @@ def subject_precheck(tables: Tables) -> DataFrame:
 def with_checked_isbn(bib_text: DataFrame) -> DataFrame:
     """Add ``isbn_state``, ``isbn13`` and ``needs_repair``: valid, but not as a lookup sends it."""
     is_valid = F.expr("isbn_state = 'valid'")
-    sent_intact = F.col("number").eqNullSafe(first_token("isbn"))
+    derived = evaluated_once(
+        isbn13=F.when(is_valid, isbn.as_isbn13("number")),
+        needs_repair=is_valid & ~F.col("number").eqNullSafe(first_token("isbn")),
+    )
     return (
         bib_text.withColumn("number", isbn.bare_number("isbn"))
         .withColumn("isbn_state", isbn.isbn_state("isbn", "number"))
-        .withColumn("isbn13", F.when(is_valid, isbn.as_isbn13("number")))
-        .withColumn("needs_repair", is_valid & ~sent_intact)
-        .drop("number")
+        .select(*bib_text.columns, "isbn_state", derived)
     )
 
 
-def with_valid_isbn(bib_text: DataFrame) -> DataFrame:
-    """The bibs that have a valid ISBN, with its ``isbn13``."""
-    # A plain filter would be pushed to the scan with the number's pattern inlined for each digit.
-    if_any = F.explode(F.array_compact(F.array("isbn13")))
-    return with_checked_isbn(bib_text).withColumn("isbn13", if_any)
-
-
 def shared_isbns(bib_text: DataFrame) -> DataFrame:
     """Each valid ISBN that several bibs have, with those bibs and how much they differ."""
     return (
-        with_valid_isbn(bib_text)
+        with_checked_isbn(bib_text)
+        .where("isbn13 IS NOT NULL")
         .groupBy("isbn13")
         .agg(
             F.count("*").alias("n_bibs"),
@@ -109,7 +105,8 @@ def catalogued_twins(tables: Tables) -> DataFrame:
         .agg(F.min_by("normalized_call_no", "mfhd_id").alias("call_no"))
     )
     bibs = materialize(
-        with_valid_isbn(tables.bib_text)
+        with_checked_isbn(tables.bib_text)
+        .where("isbn13 IS NOT NULL")
         .select("bib_id", "isbn13")
         .join(call_numbers, "bib_id", "left")
         .join(waiting_bibs(tables).select("bib_id", "n_items"), "bib_id", "left")

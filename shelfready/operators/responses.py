@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfready.functions import copy_rules, marc
-from shelfready.functions.marcxml import from_marcxml
+from shelfready.functions.marcxml import with_document
 from shelfready.operators.skew import one_per_group
 
 LOOKUP_KEY = ["identifier", "id_kind"]
@@ -33,24 +33,25 @@ def recency() -> Column:
 def parsed(responses: DataFrame, tags: Sequence[str] | None = None) -> DataFrame:
     """Add each response's ``outcome`` and, where that is ``record``, the record as ``marc``.
 
-    With ``tags`` the record keeps only those data fields. No body stops the job.
+    With ``tags``, only those data fields are sure to be in the record. No body stops the job.
     """
-    is_complete = F.expr(f"length(document.marc.leader) >= {_MIN_LEADER_LENGTH}")
-    is_complete &= marc.first_control("document.marc", "001").isNotNull()
-    is_complete &= F.length(marc.first_control("document.marc", "008")) >= _MIN_008_LENGTH
+    is_complete = (
+        F.expr(f"root IS NOT NULL AND length(marc.leader) >= {_MIN_LEADER_LENGTH}")
+        & marc.first_control("marc", "001").isNotNull()
+        & (F.length(marc.first_control("marc", "008")) >= _MIN_008_LENGTH)
+    )
     outcome = (
         F.when(F.expr("http_status IS NULL"), "no_response")
         .when(F.expr("http_status != 200"), "failed")
-        .when(F.expr("document.root = 'diagnostics'"), "not_found")
+        .when(F.expr("root = 'diagnostics'"), "not_found")
         .when(is_complete, "record")
         .otherwise("invalid")
     )
-    document = from_marcxml(F.expr("if(http_status = 200, body, null)"), tags)
     return (
-        responses.withColumn("document", document)
+        with_document(responses, F.expr("if(http_status = 200, body, null)"), tags)
         .withColumn("outcome", outcome)
-        .withColumn("marc", F.expr("if(outcome = 'record', document.marc, null)"))
-        .drop("document")
+        .withColumn("marc", F.expr("if(outcome = 'record', marc, null)"))
+        .drop("root")
     )
 
 

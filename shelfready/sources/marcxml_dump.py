@@ -1,15 +1,12 @@
 """Bulk dumps of MARCXML: collection files with many records each."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfready.functions.marcxml import strict_record, to_marcxml
+from shelfready.functions.evaluation import evaluated_once
+from shelfready.functions.marcxml import as_xml_row, with_strict_record
 
-_OPENING = (
-    '<?xml version="1.0" encoding="UTF-8"?>\n<collection xmlns="http://www.loc.gov/MARC21/slim">'
-)
-_CLOSING = "</collection>"
+_COLLECTION = 'collection xmlns="http://www.loc.gov/MARC21/slim"'
 
 # What may stand between records: white space, declarations, comments and the collection's tags.
 _FILLER = r"(?s)\A(?:[\s\x{FEFF}]|<\?.*?\?>|<!--.*?-->|</?(?:[\w.-]+:)?collection\b[^>]*>)*+"
@@ -17,14 +14,8 @@ _FILLER = r"(?s)\A(?:[\s\x{FEFF}]|<\?.*?\?>|<!--.*?-->|</?(?:[\w.-]+:)?collectio
 
 def write_dump(records: DataFrame, path: str) -> None:
     """Write each non-null ``marc`` into well-formed collection files, one file per task."""
-
-    def as_collection(batches):
-        yield pa.record_batch({"xml": [_OPENING]})
-        yield from (pa.record_batch({"xml": batch["xml"]}) for batch in batches)
-        yield pa.record_batch({"xml": [_CLOSING]})
-
-    elements = records.where("marc IS NOT NULL").select(to_marcxml("marc").alias("xml"))
-    elements.mapInArrow(as_collection, "xml string").write.text(path)
+    rows = records.where("marc IS NOT NULL").select(as_xml_row("marc").alias("row")).select("row.*")
+    rows.write.xml(path, rowTag="record", rootTag=_COLLECTION)
 
 
 def read_dump(spark: SparkSession, path: str, record_tag: str = "record") -> DataFrame:
@@ -34,6 +25,11 @@ def read_dump(spark: SparkSession, path: str, record_tag: str = "record") -> Dat
     tag with its prefix if it has one, as in ``marc:record``.
     """
     end_tag = f"</{record_tag}>"
-    pieces = spark.read.text(path, lineSep=end_tag)
-    elements = pieces.select(F.regexp_replace("value", _FILLER, "").alias("xml")).where("xml != ''")
-    return elements.select(strict_record(F.concat("xml", F.lit(end_tag))).alias("marc"))
+    elements = (
+        spark.read.schema("value string")
+        .text(path, lineSep=end_tag)
+        .select(evaluated_once(piece=F.regexp_replace("value", _FILLER, "")))
+        .where("piece != ''")
+        .select(F.concat("piece", F.lit(end_tag)).alias("xml"))
+    )
+    return with_strict_record(elements, "xml")
