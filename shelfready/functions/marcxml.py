@@ -1,7 +1,9 @@
-"""MARCXML text to nested records and back, with Spark's own XML support.
+"""MARCXML text to nested records and back, without leaving the JVM.
 
-On its own ``from_xml`` is too lax for MARC: it drops values that are all blanks, loses the text
-before a comment, and accepts junk after the root element. The steps around it close those gaps.
+Any text can go through Spark's ``from_xml``. On its own that is too lax for MARC: it drops values
+that are all blanks, loses the text before a comment, and accepts junk after the root element. The
+steps around it close those gaps. Most records, though, come in one rigid layout, and those are cut
+apart by position in a third of the time.
 """
 
 from collections.abc import Sequence
@@ -11,24 +13,42 @@ from pyspark.sql import functions as F
 
 from shelfready.functions.evaluation import evaluated_once
 
-_READ_OPTIONS = {
-    "ignoreNamespace": "true",
-    "ignoreSurroundingSpaces": "false",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-}
-_HEAD_FIELDS = "leader: array<string>, controlfield: array<struct<_tag: string, _VALUE: string>>"
-_DATA_FIELDS = (
-    "datafield: array<struct<_tag: string, _ind1: string, _ind2: string,"
-    " subfield: array<struct<_code: string, _VALUE: string>>>>"
-)
+# The rigid layout: attributes in their usual order, and no entities, comments or other asides.
+_PLAIN_RECORD = r"""(?x)\A(?:<\?xml\ version="1\.0"\ encoding="UTF-8"\?>)?[\ \n]*+
+    <(|marc:)record(?:\ xmlns(?::marc)?="[\w:/.]*+")?>[\ \n]*+
+    <\1leader>[^<>&\p{Cntrl}]++</\1leader>[\ \n]*+
+    (?:<\1controlfield\ tag="\d{3}">[^<>&\p{Cntrl}]*+</\1controlfield>[\ \n]*+)*+
+    (?:<\1datafield\ tag="\d{3}"\ ind1="[\w\ ]"\ ind2="[\w\ ]">[\ \n]*+
+        (?:<\1subfield\ code="\w">[^<>&\p{Cntrl}]*+</\1subfield>[\ \n]*+)*+
+    </\1datafield>[\ \n]*+)*+
+    </\1record>[\ \n]*+\z"""
 
 _DECLARATION = r"""\A\x{FEFF}?(?:<\?xml(?:\s+[a-z]+\s*=\s*(["'])[\w.-]+\1)+\s*\?>)?"""
 _CDATA = r"<!\[CDATA\[.*?]]>"
 _EMPTY_CDATA = "<![CDATA[]]>"
-_ASIDES = r"<!--(?:(?!--).)*+-->|<\?(?!xml[\s?])[\w.-]+(?:\s.*?)?\?>|<!DOCTYPE[^>\[]*(?:\[.*?])?\s*>"
+_ASIDES = (
+    r"<!--(?:(?!--).)*+-->"
+    r"|<\?(?!xml[\s?])[\w.-]+(?:\s.*?)?\?>"
+    r"|<!DOCTYPE[^>\[]*(?:\[.*?])?\s*>"
+)
 _NAME = r"(?:[^\s<>/:]+:)?([^\s<>/]+)"
 _FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
 
+_RECORD_ELEMENT = (
+    "struct<leader: array<string>, controlfield: array<struct<_tag: string, _VALUE: string>>,"
+    " datafield: array<struct<_tag: string, _ind1: string, _ind2: string,"
+    " subfield: array<struct<_code: string, _VALUE: string>>>>>"
+)
+_ENVELOPE_SCHEMA = (
+    f"record array<{_RECORD_ELEMENT}>, collection array<struct<record: array<{_RECORD_ELEMENT}>>>,"
+    " diagnostics array<struct<_xmlns: string>>, _corrupt_record string"
+)
+_READ_OPTIONS = {
+    "ignoreNamespace": "true",
+    "ignoreSurroundingSpaces": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
+
 
 def with_document(rows: DataFrame, xml: Column, tags: Sequence[str] | None = None) -> DataFrame:
     """Parse a text into the added columns ``root`` and ``marc``.
@@ -37,34 +57,25 @@ def with_document(rows: DataFrame, xml: Column, tags: Sequence[str] | None = Non
     other roots and for text that is not well-formed. The records of a collection count as one.
     With ``tags``, such as ``("050", "6XX")``, other data fields may be left out to save time.
     """
-    bare = F.col("bare_xml")
-    first_name = F.regexp_extract(bare, rf"\A\s*<{_NAME}", 1)
-    last_name = F.regexp_extract(F.substring_index(bare, "<", -1), rf"\A/?{_NAME}[^>]*>\s*\z", 1)
-
-    # Inside an envelope the parser has to read to the very end, and a second root shows up.
-    record = f"struct<{_HEAD_FIELDS}, {_DATA_FIELDS}>"
-    envelope = F.from_xml(
-        F.concat(F.lit("<whole-body>"), _prepared(bare, tags), F.lit("</whole-body>")),
-        f"record array<{record}>, collection array<struct<record: array<{record}>>>,"
-        " diagnostics array<struct<_VALUE: string>>, _corrupt_record string",
-        _READ_OPTIONS,
-    )
     n_roots = """CASE outer_name WHEN 'record' THEN size(envelope.record)
                                  WHEN 'collection' THEN size(envelope.collection)
                                  WHEN 'diagnostics' THEN size(envelope.diagnostics) END"""
-    root = F.expr(f"if(envelope._corrupt_record IS NULL AND {n_roots} = 1, outer_name, null)")
+    root = F.expr(f"""CASE WHEN is_plain THEN 'record'
+        WHEN envelope._corrupt_record IS NULL AND {n_roots} = 1 THEN outer_name END""")
     records = F.expr("coalesce(envelope.record, get(envelope.collection, 0).record)")
+    is_plain = F.col("is_plain")
+    marc = F.when(is_plain, _cut_apart("text", tags)).otherwise(_as_one_record("records"))
     return (
-        rows.withColumn("bare_xml", F.regexp_replace(xml, _DECLARATION, ""))
-        .withColumn("bare_xml", _without_asides(bare))
-        .withColumns({"envelope": envelope, "outer_name": F.when(first_name == last_name, last_name)})
+        rows.withColumns({"text": xml, "is_plain": xml.rlike(_PLAIN_RECORD)})
+        .withColumn("bare", F.when(~is_plain, _without_asides("text")))
+        .withColumns({"envelope": _parsed_in_envelope("bare"), "outer_name": _outer_name("bare")})
         .withColumn("records", records)
-        .select(*rows.columns, evaluated_once(root=root, marc=_as_one_record("records")))
+        .select(*rows.columns, evaluated_once(root=root, marc=marc))
     )
 
 
 def with_strict_record(rows: DataFrame, xml: str) -> DataFrame:
-    """Parse the named column into ``marc``; a text that is no record fails the job."""
+    """Replace the named column by its parsed ``marc``; a text that is no record fails the job."""
     checked = F.expr(f"""if(
         root IN ('record', 'collection') OR {xml} IS NULL,
         marc,
@@ -92,29 +103,47 @@ def as_xml_row(record: str) -> Column:
         )) AS datafield)""")
 
 
-def _without_asides(xml: Column) -> Column:
-    """The text without comments and instructions. Inside the root, empty CDATA takes their place."""
-    emptied = F.regexp_replace(xml, f"(?s)({_CDATA})|{_ASIDES}", f"$1{_EMPTY_CDATA}")
-    run = rf"(?:\Q{_EMPTY_CDATA}\E\s*)++"
-    has_any = xml.contains("<!") | xml.contains("<?")
-    return F.when(has_any, F.regexp_replace(emptied, rf"\A\s*{run}|{run}\z", "")).otherwise(xml)
+def _cut_apart(text: str, tags: Sequence[str] | None) -> Column:
+    """The record in a text of the rigid layout, where every attribute has a fixed offset."""
+    wanted = "" if tags is None else "|".join(tag.rstrip("X") for tag in tags) or "none"
+    control_field = r'controlfield tag="(...">[^<]*)'
+    data_field = rf'(?s)datafield tag="(?={wanted})(..." ind1="." ind2=".">.*?)datafield>'
+    subfield = r'subfield code="(.">[^<]*)'
+    return F.expr(f"""struct(
+        regexp_extract({text}, 'leader>([^<]*)') AS leader,
+        transform(regexp_extract_all({text}, '{control_field}'), f -> struct(
+            substr(f, 1, 3) AS tag, substr(f, 6) AS value)) AS controlfields,
+        transform(regexp_extract_all({text}, '{data_field}'), f -> struct(
+            substr(f, 1, 3) AS tag, substr(f, 12, 1) AS ind1, substr(f, 21, 1) AS ind2,
+            transform(regexp_extract_all(f, '{subfield}'), s -> struct(
+                substr(s, 1, 1) AS code, substr(s, 4) AS value)) AS subfields
+        )) AS datafields)""")
 
 
-def _prepared(xml: Column, tags: Sequence[str] | None) -> Column:
-    """The text with a period before each end tag, so that no value is all blanks to the parser."""
-    up_to_end_tag = rf"(?s)\G((?:{_CDATA}|[^<]++|<(?!/))*+)</"
-    shortened = xml if tags is None else F.regexp_replace(xml, _skippable_field(tags), "")
-    return F.when(xml.contains("<![CDATA["), F.regexp_replace(xml, up_to_end_tag, "$1.</")).otherwise(
-        F.replace(shortened, F.lit("</"), F.lit(".</"))
-    )
+def _without_asides(text: str) -> Column:
+    """The text without declaration, comments and instructions; empty CDATA fills inner gaps."""
+    body = F.regexp_replace(text, _DECLARATION, "")
+    emptied = F.regexp_replace(body, f"(?s)(?=<[!?])(?:({_CDATA})|{_ASIDES})", f"$1{_EMPTY_CDATA}")
+    gaps = rf"(?:\Q{_EMPTY_CDATA}\E\s*)++"
+    trimmed = F.regexp_replace(emptied, rf"\A\s*{gaps}|{gaps}\z", "")
+    return F.when(F.rlike(text, F.lit(r"<(?:!|\?(?!xml\s))")), trimmed).otherwise(body)
+
+
+def _outer_name(bare: str) -> Column:
+    """The name of the first tag, if the text also ends with a tag of that name."""
+    first = F.regexp_extract(bare, rf"\A\s*<{_NAME}", 1)
+    last = F.regexp_extract(F.substring_index(bare, "<", -1), rf"\A/?{_NAME}[^>]*>\s*\z", 1)
+    return F.when(first == last, last)
 
 
-def _skippable_field(tags: Sequence[str]) -> str:
-    """A pattern for data fields that are unwanted, and so plainly written that they are sound."""
-    not_wanted = "".join(f"(?!{tag.rstrip('X')})" for tag in tags)
-    subfield = rf'<subfield code="\w">[^<>&{_FORBIDDEN}]*+</subfield>'
-    opening = rf'<datafield tag="{not_wanted}\d+" ind1="[\w ]" ind2="[\w ]">'
-    return rf"{opening}(?:[ \n]*+{subfield})*+[ \n]*+</datafield>"
+def _parsed_in_envelope(bare: str) -> Column:
+    """Inside an envelope the parser has to read to the very end, and a second root shows up.
+
+    A period goes before each end tag, so that no value is all blanks to the parser.
+    """
+    marked = F.regexp_replace(bare, rf"(?s)\G((?:[^<]++|{_CDATA}|<(?!/))*+)</", "$1.</")
+    enveloped = F.concat(F.lit("<whole-body>"), marked, F.lit("</whole-body>"))
+    return F.from_xml(enveloped, _ENVELOPE_SCHEMA, _READ_OPTIONS)
 
 
 def _as_one_record(records: str) -> Column:

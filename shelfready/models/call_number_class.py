@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize
+from shelfready.cluster import materialize, spread
 from shelfready.functions import marc
 from shelfready.functions.text import word_set
 from shelfready.models.classifiers import with_predicted_class
@@ -22,7 +22,7 @@ def predict_classes(responses: DataFrame) -> DataFrame:
     call_numbers = F.concat(*(marc.subfield_values("marc", tag, "a") for tag in ("050", "090")))
     classed = F.filter(call_numbers, lambda number: number.rlike(_CLASSED_CALL_NUMBER))
     versions = record_versions(
-        parsed(responses, ["050", "090", "6XX"]),
+        parsed(spread(responses), ["050", "090", "6XX"]),
         known_class=F.substring(F.get(classed, 0), 1, 1),
         headings=F.array_join(marc.subfield_values("marc", "6XX", "a"), " "),
     )

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize
+from shelfready.cluster import materialize, spread
 from shelfready.functions import marc
 from shelfready.functions.text import null_if_empty, repair_utf8, word_set
 from shelfready.models.classifiers import named_tokens, with_score
@@ -32,7 +32,7 @@ def predict_duplicates(
     thus stays connected, while the output grows linearly instead of with the square of the group.
     """
     bibs = materialize(
-        with_checked_isbn(bib_text).select("bib_id", "isbn13", _description().alias("description"))
+        with_checked_isbn(spread(bib_text)).select("bib_id", "isbn13", _description().alias("description"))
     )
     groups = materialize(
         bibs.where("size(description.title) > 0")

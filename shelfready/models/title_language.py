@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize
+from shelfready.cluster import materialize, spread
 from shelfready.functions.text import repair_utf8
 from shelfready.models.classifiers import with_predicted_class
 
@@ -18,7 +18,7 @@ def predict_languages(bib_text: DataFrame) -> DataFrame:
     training, so that the accuracy can be measured on ``is_test`` rows.
     """
     titles = materialize(
-        bib_text.select(
+        spread(bib_text).select(
             "bib_id",
             F.regexp_substr("language_code", F.lit(r"\A[a-z]{3}\z")).alias("known_lang"),
             F.expr("bib_id % 5 = 0 AS is_test"),

@@ -36,7 +36,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     labels = labels.withColumn("least", F.min("component").over(Window.partitionBy("node")))
     merged = connected_components(labels.select("component", "least"), edges_per_task)
     return materialize(
-        labels.where("component = least")
+        labels.select("node", "least")
+        .distinct()
         .transform(skew_safe_join, merged.toDF("least", "merged"), "least", "left")
         .selectExpr("node", "coalesce(merged, least) AS component")
     )

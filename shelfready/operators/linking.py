@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize, run_together
+from shelfready.cluster import materialize, run_together, spread
 from shelfready.functions import marc
 from shelfready.functions.text import first_token, word_set
 from shelfready.operators.graph import chain_ends, connected_components
@@ -49,7 +49,7 @@ def editions(responses: DataFrame) -> DataFrame:
     listed = F.transform(marc.subfield_values("marc", "020", "a"), first_token)
     identifiers = F.array_distinct(F.array_append(F.array_compact(listed), F.col("identifier")))
     links = materialize(
-        record_versions(parsed(responses, ["020"]), identifier=F.explode(identifiers))
+        record_versions(parsed(spread(responses), ["020"]), identifier=F.explode(identifiers))
         .select("oclcnum", "identifier")
         .distinct()
     )
@@ -73,7 +73,7 @@ def current_numbers(responses: DataFrame, cache: DataFrame) -> DataFrame:
     """Each merged-away control number, where its merges end, and the cache entries citing it."""
     merged_in = F.explode(marc.subfield_values("marc", "019", "a"))
     merges = materialize(
-        record_versions(parsed(responses, ["019"]), old_number=merged_in)
+        record_versions(parsed(spread(responses), ["019"]), old_number=merged_in)
         .where("old_number != oclcnum")
         .groupBy("old_number")
         .agg(F.max_by("oclcnum", recency()).alias("successor"))
@@ -90,7 +90,7 @@ def similar_titles(tables: Tables, min_similarity: Fraction) -> DataFrame:
     """For the waiting titles without an ISBN, every union record with a similar title."""
     words = word_set(marc.title_proper("marc"))
     bibs = waiting_bibs(tables, words=words).where("isbn IS NULL").select("bib_id", "words")
-    versions = record_versions(parsed(tables.lookup_responses, ["245"]), words=words)
+    versions = record_versions(parsed(spread(tables.lookup_responses), ["245"]), words=words)
     records = newest_per_number(versions).select("oclcnum", "words")
     long_enough = F.size("words") >= _MIN_TITLE_WORDS
     sides = [partial(materialize, side.where(long_enough)) for side in (bibs, records)]

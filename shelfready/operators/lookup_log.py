@@ -6,7 +6,7 @@ A dummy ISBN can own a large part of the log, so no window here runs over the ra
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize, run_together
+from shelfready.cluster import materialize, run_together, spread
 from shelfready.functions.copy_rules import MEMBER
 from shelfready.functions.dates import slot_start
 from shelfready.operators.responses import IS_ANSWER, LOOKUP_KEY, judged, recency, triaged
@@ -32,7 +32,7 @@ def answer_versions(responses: DataFrame) -> DataFrame:
     continue elsewhere, so just those two pass through a window over the whole key.
     """
     state = F.expr("struct(oclcnum, elvi, guess_general AS guess) AS state")
-    answers = judged(responses).where(IS_ANSWER)
+    answers = judged(spread(responses)).where(IS_ANSWER)
     answers = answers.select(*LOOKUP_KEY, "fetched_at", "response_id", state).distinct()
     runs = materialize(_runs_within_blocks(answers))
     at_edge = F.expr("run_no = 1 OR valid_to IS NULL")
@@ -92,7 +92,7 @@ def _runs_within_blocks(answers: DataFrame) -> DataFrame:
 def upgrade_waits(responses: DataFrame) -> DataFrame:
     """For ISBNs whose first answer was not member copy: how often, and how soon, that changed."""
     per_isbn = (
-        judged(responses.where("id_kind = 'isbn'"))
+        judged(spread(responses).where("id_kind = 'isbn'"))
         .where(IS_ANSWER)
         .groupBy("identifier")
         .agg(
@@ -120,7 +120,7 @@ def upgrade_waits(responses: DataFrame) -> DataFrame:
 def failing_keys(responses: DataFrame) -> DataFrame:
     """The keys whose attempts since their last answer, if they ever had one, all went wrong."""
     attempts = materialize(
-        triaged(responses).select(*LOOKUP_KEY, "outcome", recency().alias("attempt"))
+        triaged(spread(responses)).select(*LOOKUP_KEY, "outcome", recency().alias("attempt"))
     )
     last_answers = (
         attempts.where(IS_ANSWER).groupBy(*LOOKUP_KEY).agg(F.max("attempt").alias("answer"))

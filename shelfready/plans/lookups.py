@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize
+from shelfready.cluster import materialize, spread
 from shelfready.functions.copy_rules import FEATURE_COLUMNS, GUESS_COLUMNS
 from shelfready.operators import lookup_log
 from shelfready.operators.responses import judged, newest_per_key, parsed, triaged
@@ -15,7 +15,7 @@ from shelfready.sources.workspace import Workspace
 def response_triage(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The outcome of every distinct response; invalid ones go to a quarantine with their bodies."""
     outcomes = materialize(
-        triaged(Tables(spark, data_dir).lookup_responses)
+        triaged(spread(Tables(spark, data_dir).lookup_responses))
         .withColumn("body", F.expr("if(outcome = 'invalid', body, null)"))
         .distinct()
     )
@@ -40,7 +40,7 @@ def record_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct response judged by the general, the video and the call-number-free rule."""
-    verdicts = judged(Tables(spark, data_dir).lookup_responses)
+    verdicts = judged(spread(Tables(spark, data_dir).lookup_responses))
     return verdicts.select("response_id", *GUESS_COLUMNS).distinct()
 
 

@@ -3,13 +3,19 @@
 _COMMON = {
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-WRITE_OPTIONS = {**_COMMON, "emptyValue": ""}
+WRITE_OPTIONS = {**_COMMON, "lineSep": "\n", "emptyValue": ""}
 READ_OPTIONS = {**_COMMON, "multiLine": True}
 
-# For headed files: a heading or a record that does not fit the declared schema fails the job.
-STRICT_READ_OPTIONS = {**READ_OPTIONS, "header": True, "enforceSchema": False, "mode": "FAILFAST"}
+# For our own files: a heading or a record that does not fit the declared schema fails the job.
+STRICT_READ_OPTIONS = {
+    **READ_OPTIONS,
+    "lineSep": "\n",
+    "header": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+}

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfready.functions.evaluation import evaluated_once
 from shelfready.functions.marcxml import as_xml_row, with_strict_record
 
 _COLLECTION = 'collection xmlns="http://www.loc.gov/MARC21/slim"'
 
 # What may stand between records: white space, declarations, comments and the collection's tags.
-_FILLER = r"(?s)\A(?:[\s\x{FEFF}]|<\?.*?\?>|<!--.*?-->|</?(?:[\w.-]+:)?collection\b[^>]*>)*+"
+_FILLER = r"(?s)\A(?:[\s\x{FEFF}]|<\?.*?\?>|<!--.*?-->|</?(?:[\w.-]+:)?collection\b[^>]*>)*+\z"
 
 
 def write_dump(records: DataFrame, path: str) -> None:
@@ -21,15 +20,14 @@ def write_dump(records: DataFrame, path: str) -> None:
 def read_dump(spark: SparkSession, path: str, record_tag: str = "record") -> DataFrame:
     """The records of a dump in the column ``marc``; anything that is no record fails the job.
 
-    Files are cut at the records' end tags, so even one huge file is read by many tasks. Name the
+    Files are cut at the records' start tags, so even one huge file is read by many tasks. Name the
     tag with its prefix if it has one, as in ``marc:record``.
     """
-    end_tag = f"</{record_tag}>"
-    elements = (
-        spark.read.schema("value string")
-        .text(path, lineSep=end_tag)
-        .select(evaluated_once(piece=F.regexp_replace("value", _FILLER, "")))
-        .where("piece != ''")
-        .select(F.concat("piece", F.lit(end_tag)).alias("xml"))
-    )
+    start, end = f"<{record_tag}", f"</{record_tag}>"
+    piece = F.col("value")
+    ends_cleanly = F.substring_index(piece, end, -1).rlike(_FILLER)
+    up_to_end = F.concat(F.substring_index(piece, end, 1), F.lit(end))
+    element = F.concat(F.lit(start), F.when(ends_cleanly, up_to_end).otherwise(piece))
+    pieces = spark.read.schema("value string").text(path, lineSep=start)
+    elements = pieces.where(piece.contains(end) | ~ends_cleanly).select(element.alias("xml"))
     return with_strict_record(elements, "xml")

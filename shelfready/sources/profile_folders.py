@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from shelfready.cluster import run_together
 from shelfready.sources.files import Folder
+from shelfready.sources.tables import small_table
 
 # What Spark percent-encodes in the name of a partition folder, and its name for an empty value.
 _ESCAPED_CHARACTERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -46,6 +47,9 @@ def read_profiles(
     root: Folder, folders: Sequence[Folder], schema: str, file_format: str, **options: object
 ) -> DataFrame:
     """The rows in the given profile folders, with the profile's name as the last column."""
-    reader = root.spark.read.schema(f"{schema}, profile string").option("basePath", root.path)
+    schema = f"{schema}, profile string"
+    if not folders:
+        return small_table(root.spark, schema)
+    reader = root.spark.read.schema(schema).option("basePath", root.path)
     rows = reader.load([folder.path for folder in folders], file_format, **options)
     return rows.fillna({"profile": ""})

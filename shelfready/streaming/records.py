@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize
+from shelfready.cluster import materialize, spread
 from shelfready.functions import copy_rules
 from shelfready.functions.dates import stamp
 from shelfready.functions.marc import RECORD_TYPE
@@ -58,7 +58,7 @@ def cache_refresh(tables: Tables, workspace: Workspace, run_date: date, max_age:
     answers = VersionedTable(folder / "answers", f"{_KEY}, {_RESPONSE}, {values}", newest)
 
     def store(batch: DataFrame, _: int) -> None:
-        wanted = skew_safe_join(batch, due.select(*LOOKUP_KEY).distinct(), LOOKUP_KEY)
+        wanted = skew_safe_join(spread(batch), due.select(*LOOKUP_KEY).distinct(), LOOKUP_KEY)
         arrived = answers.add(newest(judged(wanted).where(IS_SETTLED).select(*answers.columns)))
         improved = answers.read().join(arrived, [*LOOKUP_KEY, "response_id"], "left_semi")
         results = skew_safe_join(due, improved, LOOKUP_KEY)
@@ -79,7 +79,7 @@ def record_store(tables: Tables, workspace: Workspace) -> StreamJob:
 
     def store(batch: DataFrame, _: int) -> None:
         invalid_body = F.expr("if(outcome = 'invalid', body, null)")
-        responses = materialize(parsed(batch).withColumn("body", invalid_body))
+        responses = materialize(parsed(spread(batch)).withColumn("body", invalid_body))
         records.add(newest_per_number(record_versions(responses, marc=F.col("marc"))))
         quarantine.add(responses.where("outcome = 'invalid'").select(*quarantine.columns).distinct())
 
@@ -101,7 +101,7 @@ def member_alerts(tables: Tables, workspace: Workspace) -> StreamJob:
     def store(batch: DataFrame, _: int) -> None:
         awaited = bibs.select("identifier").distinct()
         members = (
-            judged(skew_safe_join(batch.where("id_kind = 'isbn'"), awaited, "identifier"))
+            judged(skew_safe_join(spread(batch).where("id_kind = 'isbn'"), awaited, "identifier"))
             .where(F.col("guess_general") == copy_rules.MEMBER)
             .select("identifier", "response_id", "fetched_at", "oclcnum")
         )
