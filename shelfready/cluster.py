@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily run compiles more classes than the default cache of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs share one session, and isolating it makes compiling each class slower.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -68,6 +70,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Rows sorted into one range per core, ahead of a write that is partitioned by ``order[0]``.
+
+    Each folder then gets few files, and a folder with very many rows is still written in parallel.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(cores, *order).sortWithinPartitions(*order)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once and return their results; any failure is raised."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:

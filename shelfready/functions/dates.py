@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STAMP_PATTERN = "yyyyMMdd"
+DISPLAY_PATTERN = "MM/dd/yyyy"
 
 # Picklists are refreshed on five days of the week, from Tuesday to Saturday.
 _A_TUESDAY = date(1970, 1, 6)

@@ -36,4 +36,5 @@ def predict_classes(responses: DataFrame) -> DataFrame:
             word_set("headings").alias("tokens"),
         )
     )
-    return with_predicted_class(records, "known_class", "predicted_class", _SMOOTHING).drop("tokens")
+    predicted = with_predicted_class(records, "known_class", "predicted_class", _SMOOTHING)
+    return predicted.drop("tokens")

@@ -31,9 +31,8 @@ def predict_duplicates(
     paired with the lowest, which stands for them all towards other descriptions. Every duplicate
     thus stays connected, while the output grows linearly instead of with the square of the group.
     """
-    bibs = materialize(
-        with_checked_isbn(spread(bib_text)).select("bib_id", "isbn13", _description().alias("description"))
-    )
+    checked = with_checked_isbn(spread(bib_text))
+    bibs = materialize(checked.select("bib_id", "isbn13", _description().alias("description")))
     groups = materialize(
         bibs.where("size(description.title) > 0")
         .groupBy("description")

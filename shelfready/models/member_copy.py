@@ -60,9 +60,9 @@ def _waiting_bibs_with_verdicts(tables: Tables) -> DataFrame:
         "has_subject": marc.has_field("marc", SUBJECT_TAGS),
         "f008": marc.first_control("marc", "008"),
     }
-    titles = unshelved_titles(tables.replace(bib_text=with_checked_isbn(tables.bib_text)), **details)
+    checked = tables.replace(bib_text=with_checked_isbn(tables.bib_text))
     return (
-        skew_safe_join(titles, per_shelf, "mfhd_id")
+        skew_safe_join(unshelved_titles(checked, **details), per_shelf, "mfhd_id")
         .groupBy("bib_id", "language_code", "bib_format", "isbn", *details)
         .agg(*summed_up)
         .withColumnRenamed("created", "oldest_created")

@@ -7,7 +7,7 @@ from shelfready.cluster import materialize, spread
 from shelfready.functions.text import repair_utf8
 from shelfready.models.classifiers import with_predicted_class
 
-_GRAM_LENGTHS = (1, 2, 3, 4)
+_GRAM_LENGTHS = (1, 3)
 _SMOOTHING = 0.05
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfready.functions import copy_rules
 from shelfready.functions.dates import age_in_days
 from shelfready.functions.isbn import looks_numeric
-from shelfready.operators.responses import IS_SETTLED, LOOKUP_KEY, judged, newest_per_key
+from shelfready.operators.responses import IS_SETTLED, LOOKUP_KEY, judged, newest_for_keys
 from shelfready.operators.skew import skew_safe_join
 from shelfready.sources.tables import column_names
 
@@ -88,7 +88,7 @@ def resolve(states: DataFrame, responses: DataFrame) -> DataFrame:
     ``source`` is ``cache``, ``no_isbn``, ``lookup`` or, without a usable response,
     ``unanswered``. Only due keys are parsed. ``states`` is read twice: materialize it first.
     """
-    newest = newest_per_key(responses, due_pairs(states))
+    newest = newest_for_keys(responses, due_pairs(states))
     answers = judged(newest).select(*LOOKUP_KEY, "outcome", *ANSWER_COLUMNS)
     source = F.expr(f"""
         CASE WHEN cache_state = 'fresh' THEN 'cache'

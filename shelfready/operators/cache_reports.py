@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize
+from shelfready.cluster import materialize, spread
 from shelfready.functions import copy_rules
 from shelfready.functions.dates import next_run_day
 from shelfready.operators.cache import NO_ISBN, PAIR, entry_age, lookup_pairs, resolve
 from shelfready.operators.responses import LOOKUP_KEY, judged, recency
-from shelfready.operators.skew import skew_safe_join
+from shelfready.operators.skew import possibly_among, skew_safe_join
 
 
 def freshness(states: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def expiry_calendar(states: DataFrame, max_age: int) -> DataFrame:
         )
     )
     # Fresh entries fall due within twice max_age days, so this window sees only that many rows.
-    return due_days.withColumn("n_entries_so_far", F.sum("n_entries").over(Window.orderBy("due_on")))
+    so_far = F.sum("n_entries").over(Window.orderBy("due_on"))
+    return due_days.withColumn("n_entries_so_far", so_far)
 
 
 def age_tradeoff(states: DataFrame, responses: DataFrame, lifetimes: Sequence[int]) -> DataFrame:
@@ -105,12 +106,11 @@ def provenance(cache: DataFrame, responses: DataFrame) -> DataFrame:
     )
     key_and_day = [*LOOKUP_KEY, "day"]
     current = materialize(_current_responses(entries.select(*key_and_day).dropna(), responses))
-    cited = skew_safe_join(responses, current.select("response_id").distinct(), "response_id")
+    cited = possibly_among(spread(responses), current, ["response_id"])
     verdicts = judged(cited).select("response_id", *copy_rules.GUESS_COLUMNS).distinct()
-    logged_guess = copy_rules.guess_for_rule()
     return (
         skew_safe_join(entries, current.join(verdicts, "response_id"), key_and_day, "left")
-        .withColumn("logged_guess", logged_guess)
+        .withColumn("logged_guess", copy_rules.guess_for_rule())
         .selectExpr(
             *PAIR,
             "response_id",

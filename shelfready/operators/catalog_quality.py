@@ -93,6 +93,19 @@ def shared_isbns(bib_text: DataFrame) -> DataFrame:
     )
 
 
+def unasked_repairs(tables: Tables) -> DataFrame:
+    """Valid ISBNs that waiting titles have in a spoiled form and that were never asked intact."""
+    checked = tables.replace(bib_text=with_checked_isbn(tables.bib_text).where("needs_repair"))
+    spoiled = (
+        waiting_bibs(checked, isbn13=F.col("isbn13"))
+        .groupBy("isbn13")
+        .agg(F.count("*").alias("n_bibs"), F.min("bib_id").alias("first_bib_id"))
+    )
+    asked = tables.lookup_responses.where("id_kind = 'isbn'").selectExpr("identifier AS isbn")
+    asked_intact = with_checked_isbn(asked.distinct()).where("NOT needs_repair").select("isbn13")
+    return spoiled.join(asked_intact.distinct(), "isbn13", "left_anti")
+
+
 def catalogued_twins(tables: Tables) -> DataFrame:
     """The waiting bibs for which another bib with the same ISBN is already on the shelf.
 
@@ -138,8 +151,9 @@ def catalogued_twins(tables: Tables) -> DataFrame:
 
 def signal_agreement(tables: Tables) -> DataFrame:
     """Items by location and by each combination of the three signs of waiting."""
+    bibs = tables.bib_text.select("bib_id", lacks_902().alias("no_902"))
     shelves = (
-        tables.bib_mfhd.join(tables.bib_text.withColumn("no_902", lacks_902()).drop("marc"), "bib_id")
+        tables.bib_mfhd.join(bibs, "bib_id")
         .groupBy("mfhd_id")
         .agg(F.bool_or("no_902").alias("no_902"))
         .join(tables.mfhd_master, "mfhd_id")

@@ -208,9 +208,10 @@ def _description(record: str) -> Column:
         F.when(F.length(fixed) > last, marc.positions(fixed, first, last)).alias(point)
         for point, (first, last) in _COMPARED_POSITIONS.items()
     ]
+    values = {point: marc.first_subfield(record, *at) for point, at in _COMPARED_SUBFIELDS.items()}
     texts = [
-        strip_trailing(F.lower(marc.first_subfield(record, *where)), _CLOSING_PUNCTUATION).alias(point)
-        for point, where in _COMPARED_SUBFIELDS.items()
+        strip_trailing(F.lower(value), _CLOSING_PUNCTUATION).alias(point)
+        for point, value in values.items()
     ]
     return F.struct(*codes, *texts)
 

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfready.functions.dates import parse_stamp, run_days_through, stamp
+from shelfready.functions.dates import DISPLAY_PATTERN, parse_stamp, run_days_through, stamp
 from shelfready.operators.skew import skew_safe_join
 from shelfready.sources.tables import SCHEMAS, small_table
 
@@ -116,6 +116,26 @@ def missed_runs(history: DataFrame, run_date: date) -> DataFrame:
     )
 
 
+def latest_state(history: DataFrame, run_date: date) -> DataFrame:
+    """Each picklist's last size up to the run date, its change, and the run days missed since."""
+    by_date = Window.partitionBy("profile").orderBy("run_date")
+    runs_behind = run_days_through(F.lit(run_date)) - run_days_through("run_date")
+    return (
+        daily_points(history)
+        .where(F.col("run_date") <= F.lit(run_date))
+        .withColumn("change_items", F.col("n_items") - F.lag("n_items").over(by_date))
+        .withColumn("is_last", F.lead("run_date").over(by_date).isNull())
+        .where("is_last")
+        .select(
+            "profile",
+            F.date_format("run_date", DISPLAY_PATTERN).alias("freshness_date"),
+            "n_items",
+            "change_items",
+            runs_behind.cast("int").alias("runs_behind"),
+        )
+    )
+
+
 def jumps(history: DataFrame, min_items: int = 5, min_share: float = 0.25) -> DataFrame:
     """The points that lie far from the median of the five points before them."""
     five_before = Window.partitionBy("profile").orderBy("run_date").rowsBetween(-5, -1)

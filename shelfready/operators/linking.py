@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 
 from shelfready.cluster import materialize, run_together, spread
 from shelfready.functions import marc
+from shelfready.functions.copy_rules import MEMBER
 from shelfready.functions.text import first_token, word_set
+from shelfready.operators.catalog_quality import with_checked_isbn
 from shelfready.operators.graph import chain_ends, connected_components
-from shelfready.operators.responses import newest_per_number, parsed, recency, record_versions
+from shelfready.operators.responses import (
+    judged,
+    newest_per_number,
+    parsed,
+    recency,
+    record_versions,
+    records_for_isbns,
+)
 from shelfready.operators.similarity import similar_pairs
-from shelfready.operators.skew import skew_safe_join
+from shelfready.operators.skew import one_per_group, skew_safe_join
 from shelfready.operators.waiting import waiting_bibs
 from shelfready.sources.tables import Tables
 
@@ -86,6 +95,35 @@ def current_numbers(responses: DataFrame, cache: DataFrame) -> DataFrame:
     )
 
 
+def copy_under_other_keys(tables: Tables) -> DataFrame:
+    """For waiting titles whose own lookup shows no member copy, member copy that lists their ISBN.
+
+    ISBNs are compared in their 13-digit form. Only a record's newest version counts, and of
+    several records the newest is taken.
+    """
+    checked = tables.replace(bib_text=with_checked_isbn(tables.bib_text))
+    bibs = waiting_bibs(checked, isbn13=F.col("isbn13")).where("isbn13 IS NOT NULL")
+    bibs = materialize(bibs.select("bib_id", "isbn", "isbn13", "n_items"))
+    is_member = F.col("guess_general") == MEMBER
+    served = records_for_isbns(tables.lookup_responses, bibs).where(is_member).select("isbn")
+
+    versions = record_versions(
+        judged(spread(tables.lookup_responses), ["020"]),
+        callno=F.col("callno"),
+        listed=F.when(is_member, marc.subfield_values("marc", "020", "a")),
+    )
+    listings = (
+        with_checked_isbn(newest_per_number(versions).withColumn("isbn", F.explode("listed")))
+        .select("isbn13", "oclcnum", "callno", "response_id", "fetched_at")
+        .transform(one_per_group, ["isbn13"], F.max_by, recency())
+    )
+    return (
+        skew_safe_join(bibs, served, "isbn", "left_anti")
+        .transform(skew_safe_join, listings, "isbn13")
+        .select("bib_id", "isbn13", "n_items", "oclcnum", "callno", "response_id")
+    )
+
+
 def similar_titles(tables: Tables, min_similarity: Fraction) -> DataFrame:
     """For the waiting titles without an ISBN, every union record with a similar title."""
     words = word_set(marc.title_proper("marc"))

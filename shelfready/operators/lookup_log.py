@@ -195,8 +195,8 @@ def redundancy(responses: DataFrame, max_age: int) -> DataFrame:
         )
     )
     along_key = Window.partitionBy(*LOOKUP_KEY).orderBy("day")
-    answered_before = F.max("answered_on").over(along_key.rowsBetween(Window.unboundedPreceding, -1))
-    still_cached = F.datediff("day", answered_before) < max_age
+    earlier_days = along_key.rowsBetween(Window.unboundedPreceding, -1)
+    still_cached = F.datediff("day", F.max("answered_on").over(earlier_days)) < max_age
     n_redundant = F.when(still_cached, F.col("n_lookups")).otherwise(F.col("n_same_day"))
     return (
         days.withColumn("n_redundant", n_redundant)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfready.functions import copy_rules, marc
 from shelfready.functions.marcxml import with_document
-from shelfready.operators.skew import one_per_group
+from shelfready.operators.skew import one_per_group, possibly_among
 
 LOOKUP_KEY = ["identifier", "id_kind"]
 OUTCOMES = ("record", "not_found", "invalid", "failed", "no_response")
@@ -73,10 +73,15 @@ def judged(responses: DataFrame, more_tags: Sequence[str] | None = ()) -> DataFr
     )
 
 
-def newest_per_key(responses: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """The newest response of each lookup key, or of each key in ``keys``, still unparsed."""
-    newest = one_per_group(responses.drop("error_msg"), LOOKUP_KEY, F.max_by, recency())
-    return newest if keys is None else newest.join(keys.select(*LOOKUP_KEY).distinct(), LOOKUP_KEY)
+def newest_per_key(responses: DataFrame) -> DataFrame:
+    """The newest response of each lookup key, still unparsed."""
+    return one_per_group(responses.drop("error_msg"), LOOKUP_KEY, F.max_by, recency())
+
+
+def newest_for_keys(responses: DataFrame, keys: DataFrame) -> DataFrame:
+    """The newest response of each key in ``keys``. Few other bodies get as far as a shuffle."""
+    newest = newest_per_key(possibly_among(responses, keys, LOOKUP_KEY))
+    return newest.join(keys.select(*LOOKUP_KEY).distinct(), LOOKUP_KEY)
 
 
 def records_for_isbns(
@@ -84,7 +89,7 @@ def records_for_isbns(
 ) -> DataFrame:
     """The current union record for each ``isbn`` of ``titles`` that has one, judged."""
     keys = titles.where("isbn IS NOT NULL").selectExpr("isbn AS identifier", "'isbn' AS id_kind")
-    newest = newest_per_key(responses.where("id_kind = 'isbn'"), keys)
+    newest = newest_for_keys(responses.where("id_kind = 'isbn'"), keys)
     found = judged(newest, more_tags).where("outcome = 'record'")
     return found.withColumnRenamed("identifier", "isbn")
 

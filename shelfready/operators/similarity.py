@@ -19,9 +19,9 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
     sides. Both inputs are read twice: materialize them first.
 
     Equal sets are compared once, however many rows have them. The sizes of two sets fix how many
-    words they must share, and so how many each can spare. With words ordered rarest first, the first
-    two shared words come no later than that. Those words and the two sizes are the join key, so
-    common words do not bring sets together.
+    words they must share, and so how many each can spare. With words ordered rarest first, the
+    first two shared words come no later than that. Those words and the two sizes are the join key,
+    so common words do not bring sets together.
     """
     sides = left.selectExpr("words", "true AS is_left").union(right.selectExpr("words", "false"))
     sets = materialize(
@@ -30,11 +30,13 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
         .agg(F.expr("any(is_left) AS in_left"), F.expr("any(NOT is_left) AS in_right"))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
-    ranked = materialize(_rarest_first(sets))
+    ranked = materialize(_rarest_first(sets, threshold))
     shared = "size(array_intersect(left_words, right_words))"
+    equal_sets = sets.where("in_left AND in_right").selectExpr("words", "words", "1D")
     matches = (
         _join_keys(ranked, "left", threshold)
         .join(_join_keys(ranked, "right", threshold), "key")
+        .where("left_id != right_id")
         .select("left_id", "right_id")
         .distinct()
         .join(sets.selectExpr("set_id AS left_id", "words AS left_words"), "left_id")
@@ -43,6 +45,7 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
         .withColumn("n_either", F.expr("size(left_words) + size(right_words) - n_shared"))
         .where(f"n_shared * {threshold.denominator} >= n_either * {threshold.numerator}")
         .selectExpr("left_words", "right_words", "n_shared / n_either AS similarity")
+        .union(equal_sets)
     )
     return (
         left.withColumnRenamed("words", "left_words")
@@ -52,15 +55,26 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
     )
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set as ``ranked``, the hashes of its words in one global order of rising frequency."""
+def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set that could match another as ``ranked``: its word hashes in one global order.
+
+    A word is the rarer, the fewer pairs of different sets it could bring together. A set's first
+    ``n_private`` words could bring none together.
+    """
     identity = ["set_id", "in_left", "in_right"]
     words = sets.select(*identity, F.explode("words").alias("word"))
     words = words.withColumn("word", F.xxhash64("word"))
+    n_pairs = "double(count_if(in_left)) * count_if(in_right) - count_if(in_left AND in_right)"
+    rarity = words.groupBy("word").agg(F.expr(f"{n_pairs} AS n_pairs"))
     return (
-        skew_safe_join(words, words.groupBy("word").count(), "word")
+        skew_safe_join(words, rarity, "word")
         .groupBy(*identity)
-        .agg(F.expr("sort_array(collect_list((`count`, word))).word AS ranked"))
+        .agg(
+            F.expr("sort_array(collect_list((n_pairs, word))).word AS ranked"),
+            F.expr("count(*) AS n"),
+            F.expr("count_if(n_pairs = 0) AS n_private"),
+        )
+        .where(f"(n - n_private) * {threshold.denominator} >= n * {threshold.numerator}")
     )
 
 
@@ -76,10 +90,10 @@ def _join_keys(ranked: DataFrame, side: str, threshold: Fraction) -> DataFrame:
     sizes = "n, partner_n" if side == "left" else "partner_n, n"
     return (
         ranked.where(f"in_{side}")
-        .withColumn("n", F.size("ranked").cast("bigint"))
         .withColumn("partner_n", F.explode(F.expr(partner_sizes)))
         .withColumn("overlap", F.expr(overlap))
-        .withColumn("i", F.explode(F.expr("sequence(0, n - overlap)")))
+        .where("n_private <= n - overlap")
+        .withColumn("i", F.explode(F.expr("sequence(n_private, n - overlap)")))
         .withColumn("j", F.explode(F.expr(second_places)))
         .selectExpr(f"set_id AS {side}_id", f"xxhash64({sizes}, ranked[i], ranked[j]) AS key")
     )

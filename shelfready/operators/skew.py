@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfready.cluster import materialize
 
+# 2**22 words of 64 bits: at most four million broadcast rows, and few false hits below 10**8 keys.
+_BITMAP_WORDS = 1 << 22
+
 
 def skew_safe_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -24,6 +27,20 @@ def skew_safe_join(
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, most rows whose key is not in ``wanted``; an exact join must follow.
+
+    The wanted keys are hashed into a bitmap of fixed size, so the broadcast is bounded however many
+    they are. More keys only let more unwanted rows through.
+    """
+    key_hash = f"xxhash64({', '.join(on)})"
+    word = F.expr(f"pmod(shiftright({key_hash}, 6), {_BITMAP_WORDS})")
+    bit = f"shiftleft(1L, int({key_hash} & 63))"
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
+    return marked.where(f"bits & {bit} != 0").drop("word", "bits")
+
+
 def in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the rows into blocks of even size that follow ``order``, numbered in ``block``.
 

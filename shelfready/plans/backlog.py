@@ -35,7 +35,9 @@ def backlog_rollup(spark: SparkSession, data_dir: str, *, run_date: date = RUN_D
     return backlog.rollup(backlog.summary(Tables(spark, data_dir), run_date))
 
 
-def backlog_age_bands(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def backlog_age_bands(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+) -> DataFrame:
     """The waiting items of each location, counted by how long they have waited."""
     return backlog.age_bands(Tables(spark, data_dir), run_date)
 

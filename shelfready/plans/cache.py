@@ -69,7 +69,9 @@ def lookup_schedule(
     return lookup_log.schedule(_worklist(run), per_batch)
 
 
-def cache_callno_clean(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def cache_callno_clean(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Store the cache without stray delimiters in its call numbers, and tell which changed."""
     workspace = Workspace(spark, work_dir)
     cleaned = strip_delimiters("callno")
@@ -90,8 +92,8 @@ def cache_entry_audit(
 ) -> DataFrame:
     """Which cache entries are dead weight, or rest on an ISBN that has since been corrected."""
     run = PicklistRun.open(spark, data_dir, work_dir, run_date, max_age)
-    entries = run.workspace.read_cache(run.tables)
-    return cache_reports.entry_audit(entries, run.selected(), run.tables.mfhd_item, run_date, max_age)
+    entries, items = run.workspace.read_cache(run.tables), run.tables.mfhd_item
+    return cache_reports.entry_audit(entries, run.selected(), items, run_date, max_age)
 
 
 def cache_expiry_calendar(

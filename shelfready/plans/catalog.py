@@ -28,6 +28,11 @@ def isbn_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("bib_id", "isbn_state", "isbn13", "needs_repair")
 
 
+def repaired_isbn_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ISBNs worth fetching in 13-digit form because hyphens or blanks spoil their lookups."""
+    return catalog_quality.unasked_repairs(Tables(spark, data_dir))
+
+
 def duplicate_bibs_by_isbn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title records that share a valid ISBN, however it was typed."""
     return catalog_quality.shared_isbns(Tables(spark, data_dir).bib_text)

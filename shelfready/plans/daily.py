@@ -67,7 +67,7 @@ def daily_run(
     _, summary = run_together(
         spark,
         partial(run.record, counts),
-        partial(workspace.publish, f"{name}/summary-{start.run_no}", _summary(rows, counts, added)),
+        partial(workspace.publish, f"{name}/summary", _summary(rows, counts, added)),
     )
     journal.finish(start)
     return summary

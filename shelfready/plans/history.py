@@ -31,12 +31,19 @@ def history_append(
 
 
 def picklist_trends(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write each picklist's series to ``trends``, scaled for its sparkline, and return the points."""
+    """Write each picklist's series to ``trends``, scaled for its sparkline, and return it."""
     points = materialize(history.sparklines(_history(spark, data_dir, work_dir)))
     write_series(points, (Workspace(spark, work_dir).root / "trends").path)
     return points
 
 
+def picklist_index(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The lines of a download page: each picklist's size, its last change and how fresh it is."""
+    return history.latest_state(_history(spark, data_dir, work_dir), run_date)
+
+
 def trend_extent(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each series' range of dates, range of counts and last point."""
     return history.extents(_history(spark, data_dir, work_dir)).drop("latest_seq")

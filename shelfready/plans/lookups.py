@@ -74,6 +74,8 @@ def approx_distinct_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_log.distinct_estimates(Tables(spark, data_dir).lookup_responses)
 
 
-def frequent_identifiers(spark: SparkSession, data_dir: str, *, min_share: float = 0.001) -> DataFrame:
+def frequent_identifiers(
+    spark: SparkSession, data_dir: str, *, min_share: float = 0.001
+) -> DataFrame:
     """The few lookup keys, mostly dummies and junk, that take a large share of all requests."""
     return lookup_log.frequent_keys(Tables(spark, data_dir).lookup_responses, min_share)

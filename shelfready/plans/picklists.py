@@ -72,7 +72,7 @@ def custom_report(
     run_date: date = RUN_DATE,
     max_age: int = MAX_AGE,
 ) -> DataFrame:
-    """Export the picklist of a user's own profile, apart from the standard ones under ``custom``."""
+    """Export the picklist of a user's own profile, apart from the others under ``custom``."""
     tables, workspace = Tables(spark, data_dir), Workspace(spark, work_dir)
     tables = tables.replace(
         report_profiles=profile_table(tables.shelf_location, definition),
@@ -96,7 +96,8 @@ def recheck_one_profile(
     With ``select``, a selection run refreshes the profile's stage first.
     """
     tables = Tables(spark, data_dir)
-    tables = tables.replace(report_profiles=tables.report_profiles.where(F.col("profile") == profile))
+    only_this = tables.report_profiles.where(F.col("profile") == profile)
+    tables = tables.replace(report_profiles=only_this)
     run = PicklistRun(tables, Workspace(spark, work_dir), run_date, max_age=0)
     if select:
         run.stage()
@@ -164,7 +165,7 @@ def picklist_review_sample(
 
 
 def _judged_columns(rows: DataFrame) -> DataFrame:
-    return materialize(rows.select("profile", "member_rule", "keep_rule", "item_id", "bib_id", "isbn"))
+    return materialize(rows.select("profile", "keep_rule", *cache.PAIR, "bib_id", "isbn"))
 
 
 def _enriched(run: PicklistRun, rows: DataFrame) -> DataFrame:

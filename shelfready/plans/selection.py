@@ -49,7 +49,7 @@ def candidates_item_range(
 ) -> DataFrame:
     """Select and stage each named range of item ids on its own, to split up or resume a large run.
 
-    By default the ranges are the lowest quarter, the middle half and the highest quarter of the ids.
+    By default these are the lowest quarter, the middle half and the highest quarter of the ids.
     """
     run = PicklistRun(Tables(spark, data_dir), Workspace(spark, work_dir))
     profiles = run.profiles

@@ -11,7 +11,8 @@ SELECT *, f001 AS oclcnum, leader[18] AS elvi, leader[7] AS record_type,
        ([s.value FOR s IN subs IF s.name = '050a']
            || [s.value FOR s IN subs IF s.name = '050b'])[1] AS first050,
        [v FOR v IN [f.subfields[1].value FOR f IN datafields IF f.tag = '090']
-           || [f.subfields[2].value FOR f IN datafields IF f.tag = '090'] IF v <> ''][1] AS first090,
+           || [f.subfields[2].value FOR f IN datafields IF f.tag = '090'] IF v <> ''][1]
+           AS first090,
        list_has_any(tags, ['050', '090']) AS present,
        list_contains(tags, '050') AND coalesce(regexp_matches(first050, '[0-9]'), true)
            OR list_contains(tags, '090') AND coalesce(regexp_matches(first090, '[0-9]'), true)

@@ -27,7 +27,9 @@ def stream_cache_refresh(
     return records.cache_refresh(tables, workspace, run_date, max_age).catch_up()
 
 
-def stream_record_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_record_store(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep the newest version of every union record seen, and return an index of the store."""
     stored = records.record_store(Tables(spark, data_dir), Workspace(spark, work_dir)).catch_up()
     details = {**copy_rules.features("marc"), "title": marc.title_proper("marc")}
@@ -36,29 +38,39 @@ def stream_record_store(spark: SparkSession, data_dir: str, work_dir: str | None
     )
 
 
-def stream_member_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_member_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Note for each waiting title when member copy first turned up."""
     alerts = records.member_alerts(Tables(spark, data_dir), Workspace(spark, work_dir)).catch_up()
     return alerts.withColumnsRenamed({"identifier": "isbn", "fetched_at": "member_since"})
 
 
-def stream_lookup_health(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_lookup_health(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep hourly counts of lookup outcomes, to watch the union catalog while a run goes on."""
     return monitoring.lookup_health(Tables(spark, data_dir), Workspace(spark, work_dir)).catch_up()
 
 
-def stream_lookup_bursts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_lookup_bursts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Spot bursts in which one key is asked again and again, which abuses the remote service."""
     slots = monitoring.lookup_slots(Tables(spark, data_dir), Workspace(spark, work_dir)).catch_up()
     return monitoring.bursts(slots)
 
 
-def stream_backlog_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_backlog_counts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep backlog size and age by language current as item statuses arrive."""
     totals = counts.backlog_counts(Tables(spark, data_dir), Workspace(spark, work_dir)).catch_up()
     return totals.drop("last_batch")
 
 
-def stream_history_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_history_append(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Collect count lines as runs report them, storing each distinct line once."""
     return counts.history_lines(Tables(spark, data_dir), Workspace(spark, work_dir)).catch_up()

@@ -55,6 +55,11 @@ def edition_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.editions(Tables(spark, data_dir).lookup_responses)
 
 
+def copy_under_other_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member copy that is in the log already, for titles whose own lookup did not show any."""
+    return linking.copy_under_other_keys(Tables(spark, data_dir))
+
+
 def merged_number_resolution(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

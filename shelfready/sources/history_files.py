@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfready.cluster import in_ranges
 from shelfready.functions.dates import parse_stamp
 from shelfready.sources.csv_dialect import READ_OPTIONS, WRITE_OPTIONS
 
@@ -11,11 +12,8 @@ _OLD_LAYOUT = "run_stamp string, count_text string, profile string, misshapen_li
 
 def write_series(sparklines: DataFrame, path: str) -> None:
     """Replace the published series: a folder of headed files per profile, in order of appending."""
-    order = ("profile", "run_seq")
-    n_tasks = sparklines.sparkSession.sparkContext.defaultParallelism
-    ordered = sparklines.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    writer = ordered.write.partitionBy("profile").options(**WRITE_OPTIONS)
-    writer.csv(path, mode="overwrite", header=True)
+    writer = in_ranges(sparklines, "profile", "run_seq").write.partitionBy("profile")
+    writer.options(**WRITE_OPTIONS).csv(path, mode="overwrite", header=True)
 
 
 def read_old_history(spark: SparkSession, path: str) -> DataFrame:

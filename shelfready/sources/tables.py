@@ -55,6 +55,8 @@ CATALOG_TABLES = (
 # What earlier runs left behind. Before the first run these do not exist, and count as empty.
 STATE_TABLES = ("lookup_cache", "count_history")
 
+_NO_FILE_IS_TOO_OLD = "36500d"
+
 
 def column_names(table: str) -> list[str]:
     """The declared columns of a table, in order."""
@@ -102,7 +104,7 @@ class Tables:
         # As a pattern the name may match a single file; a plain path would have to be a folder.
         return (
             self.spark.readStream.schema(SCHEMAS[table])
-            .option("maxBytesPerTrigger", max_bytes_per_batch)
+            .options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=_NO_FILE_IS_TOO_OLD)
             .parquet(self.path(f"{{{table}}}"))
         )
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfready.cluster import in_ranges
 from shelfready.sources.files import Folder
 from shelfready.sources.tables import small_table
 
@@ -89,8 +90,10 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str) -> int:
         number = max(self._started(), default=0) + 1
-        writer = rows.select(*self.columns).write.partitionBy(self._partition_by)
-        writer.parquet(self._path(number))
+        rows = rows.select(*self.columns)
+        if self._partition_by:
+            rows = in_ranges(rows, *dict.fromkeys([*self._partition_by, *self.columns]))
+        rows.write.partitionBy(self._partition_by).parquet(self._path(number))
         (self.folder / "_commits").mark(f"{number}.{kind}")
         return number
 

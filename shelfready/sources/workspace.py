@@ -40,11 +40,11 @@ class Workspace:
         return self.root / "streams" / name
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Overwrite the Parquet table ``name`` and return it as read back."""
-        path = (self.root / name).path
-        rows.write.parquet(path, mode="overwrite")
-        return self.root.spark.read.schema(rows.schema).parquet(path)
+        """Store the rows as the next version of the table ``name``, and return them as stored."""
+        table = VersionedTable(self.root / name, rows.schema.toNullable().toDDL())
+        table.replace(rows)
+        return table.read()
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
-        """Set rows aside for someone to look at, replacing those last set aside under ``name``."""
+        """Set rows aside, under ``quarantine/<name>``, for someone to look at."""
         return self.publish(f"quarantine/{name}", rows)

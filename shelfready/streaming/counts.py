@@ -27,9 +27,9 @@ def backlog_counts(tables: Tables, workspace: Workspace) -> StreamJob:
     """
     folder = workspace.stream_folder("backlog_counts")
     totals = VersionedTable(folder / "totals", _BACKLOG_SCHEMA)
-    shelves = materialize(
-        unshelved_titles(tables).groupBy("mfhd_id", "language_code").agg(F.count("*").alias("n_links"))
-    )
+    by_shelf = unshelved_titles(tables).groupBy("mfhd_id", "language_code")
+    shelves = materialize(by_shelf.agg(F.count("*").alias("n_links")))
+    last_status_at = F.max("item_status_date").alias("last_status_at")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         stored = totals.read()
@@ -37,7 +37,7 @@ def backlog_counts(tables: Tables, workspace: Workspace) -> StreamJob:
             return
         arrived = (
             batch.groupBy("item_id")
-            .agg(F.count("*").alias("n_statuses"), F.max("item_status_date").alias("last_status_at"))
+            .agg(F.count("*").alias("n_statuses"), last_status_at)
             .join(tables.mfhd_item, "item_id")
             .transform(skew_safe_join, shelves, "mfhd_id")
             .selectExpr(

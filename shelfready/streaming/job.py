@@ -10,8 +10,10 @@ from shelfready.cluster import session_defaults
 from shelfready.sources.files import Folder
 from shelfready.sources.versioned import VersionedTable
 
-# No row is ever too late, so state is never dropped. It therefore lives on disk, not on the heap.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # Batches can be small and parsing is costly, so files are cut finer than usual.
+    "spark.sql.files.openCostInBytes": "512k",
+    # No row is ever too late, so state is never dropped. It lives on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -42,7 +44,7 @@ class StreamJob:
             .foreachBatch(self.store)
         )
         one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-        with session_defaults(spark, {**_STATE_SETTINGS, **one_store_per_core}):
+        with session_defaults(spark, {**_STREAM_SETTINGS, **one_store_per_core}):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

@@ -19,9 +19,9 @@ def lookup_health(tables: Tables, workspace: Workspace) -> StreamJob:
     per_outcome = [F.expr(f"count_if(outcome = '{name}') AS n_{name}") for name in OUTCOMES]
     counts = (
         triaged(tables.stream("lookup_responses"))
-        .select("response_id", "id_kind", "outcome", slot_start("fetched_at", 60).alias("hour_start"))
+        .select("response_id", "id_kind", "outcome", "fetched_at")
         .dropDuplicates(["response_id"])
-        .groupBy("id_kind", "hour_start")
+        .groupBy("id_kind", slot_start("fetched_at", 60).alias("hour_start"))
         .agg(F.count("*").alias("n_responses"), *per_outcome)
     )
     return _upserting(workspace.stream_folder("lookup_health"), counts, "id_kind", "hour_start")

@@ -19,12 +19,13 @@ from shelfready.operators.responses import (
     IS_SETTLED,
     LOOKUP_KEY,
     judged,
+    newest_per_key,
     newest_per_number,
     parsed,
     recency,
     record_versions,
 )
-from shelfready.operators.skew import one_per_group, skew_safe_join
+from shelfready.operators.skew import one_per_group, possibly_among, skew_safe_join
 from shelfready.operators.waiting import waiting_bibs
 from shelfready.sources.tables import SCHEMAS, Tables
 from shelfready.sources.versioned import VersionedTable, last_write_wins
@@ -51,15 +52,12 @@ def cache_refresh(tables: Tables, workspace: Workspace, run_date: date, max_age:
         due_table.replace(cache.due_pairs(states))
     due = due_table.read()
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return one_per_group(rows, LOOKUP_KEY, F.max_by, recency())
-
     values = ", ".join(f"{name} string" for name in cache.ANSWER_COLUMNS)
-    answers = VersionedTable(folder / "answers", f"{_KEY}, {_RESPONSE}, {values}", newest)
+    answers = VersionedTable(folder / "answers", f"{_KEY}, {_RESPONSE}, {values}", newest_per_key)
 
     def store(batch: DataFrame, _: int) -> None:
-        wanted = skew_safe_join(spread(batch), due.select(*LOOKUP_KEY).distinct(), LOOKUP_KEY)
-        arrived = answers.add(newest(judged(wanted).where(IS_SETTLED).select(*answers.columns)))
+        settled = judged(possibly_among(spread(batch), due, LOOKUP_KEY)).where(IS_SETTLED)
+        arrived = answers.add(newest_per_key(settled.select(*answers.columns)))
         improved = answers.read().join(arrived, [*LOOKUP_KEY, "response_id"], "left_semi")
         results = skew_safe_join(due, improved, LOOKUP_KEY)
         results = results.withColumn("guess", copy_rules.guess_for_rule())
@@ -81,7 +79,8 @@ def record_store(tables: Tables, workspace: Workspace) -> StreamJob:
         invalid_body = F.expr("if(outcome = 'invalid', body, null)")
         responses = materialize(parsed(spread(batch)).withColumn("body", invalid_body))
         records.add(newest_per_number(record_versions(responses, marc=F.col("marc"))))
-        quarantine.add(responses.where("outcome = 'invalid'").select(*quarantine.columns).distinct())
+        invalid = responses.where("outcome = 'invalid'")
+        quarantine.add(invalid.select(*quarantine.columns).distinct())
 
     return StreamJob(folder, tables.stream("lookup_responses"), store, records)
 
@@ -99,9 +98,8 @@ def member_alerts(tables: Tables, workspace: Workspace) -> StreamJob:
     alerts = VersionedTable(folder / "alerts", schema, earliest)
 
     def store(batch: DataFrame, _: int) -> None:
-        awaited = bibs.select("identifier").distinct()
         members = (
-            judged(skew_safe_join(spread(batch).where("id_kind = 'isbn'"), awaited, "identifier"))
+            judged(possibly_among(spread(batch).where("id_kind = 'isbn'"), bibs, ["identifier"]))
             .where(F.col("guess_general") == copy_rules.MEMBER)
             .select("identifier", "response_id", "fetched_at", "oclcnum")
         )

@@ -12,6 +12,7 @@ ISBNS = [
 ]
 TITLES = [b"Plain", b"Cut \xc3", b' "Quoted", \\ and\r\nbroken ', b"\xef\xbf\xbd\xff", b"", None]
 LANGUAGES = ["eng", "eng", "eng", "spa", "spa", "ara", "rus", "ENG", "eng ", "", None]
+SUBJECT_TAGS = ["650", "650", "653", "657", "677"]
 NUMBERS = ["001", "002", "003", "04", "4", "005", "006", "007"]
 # The night in which clocks in New York skipped the hour from two to three.
 CLOCK_CHANGE = datetime(2023, 3, 12, 1, 0)
@@ -28,11 +29,11 @@ def _record(pick):
         field("020", a=pick.choice(["111 (v. 1)", " 222", "333", ""])),
         field("040", "  ", ("b", "eng"), ("b", ""), ("b", "fre")),
         field("042", a=pick.choice(["pcc", " PCC ", "lccopycat"])),
-        field("050", pick.choice(["00", "04", "10"]), a=pick.choice(["PR6045", "QA76", "MLCS", ""])),
+        field("050", pick.choice(["00", "04", "10"]), a=pick.choice(["PR60", "QA76", "MLCS", ""])),
         field("090", b=pick.choice([".A1", ""]), a="LAW"),
         field("245", a=pick.choice(["One two three /", "one two three four", "A & <b> c", " "])),
         field("260", b=pick.choice(["Press,", "PRESS", "Other"])),
-        field(pick.choice(["650", "650", "653", "657", "677"]), " 0", a=pick.choice(["Bees.", ". "])),
+        field(pick.choice(SUBJECT_TAGS), " 0", a=pick.choice(["Bees.", ". "])),
         field("904", e=pick.choice(["20200101", "1999", ""]), a="x"),
     ]
     return record(
@@ -48,11 +49,12 @@ def _record(pick):
 def _local_record(pick):
     marc = _record(pick)
     marc["datafields"] += pick.choice([[], [], [], [field("902", a="")], [field("902", a="done")]])
+    with_nulls = [field("904") | {"subfields": None}, field("904", e=None), field(None, a="?")]
     damage = [
         {"datafields": None},
         {"controlfields": None, "leader": None},
         {"controlfields": [{"tag": "008", "value": ""}, {"tag": "008", "value": "x" * 16}]},
-        {"datafields": [field("904") | {"subfields": None}, field("904", e=None), field(None, a="?")]},
+        {"datafields": with_nulls},
     ]
     return pick.choice([None, marc | pick.choice(damage), marc, marc, marc, marc])
 
@@ -102,11 +104,19 @@ def _catalog(pick):
             for mfhd_id in range(300)
         ],
         "mfhd_item": [
-            {"item_id": n, "mfhd_id": pick.choice([*range(310), None]), "create_date": pick.choice(dates)}
+            {
+                "item_id": n,
+                "mfhd_id": pick.choice([*range(310), None]),
+                "create_date": pick.choice(dates),
+            }
             for n in range(-5, 400)
         ],
         "item_status": [
-            {"item_id": n, "item_status": pick.choice([22, 22, 22, 1]), "item_status_date": pick.choice(dates)}
+            {
+                "item_id": n,
+                "item_status": pick.choice([22, 22, 22, 1]),
+                "item_status_date": pick.choice(dates),
+            }
             for n in pick.choices(range(-5, 410), k=700)
         ],
         "item_barcode": [{"item_id": n} for n in pick.choices(range(-5, 410), k=700)],

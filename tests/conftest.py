@@ -14,7 +14,8 @@ def spark():
     session = (
         session_builder("shelfready tests")
         .master("local[*]")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "2g")
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.showConsoleProgress", "false")

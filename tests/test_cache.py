@@ -24,7 +24,7 @@ def data_dir(spark, tmp_path):
     isbns = {1: "found", 2: "found", 3: "error", 4: "silent", 5: None}
     tables = shelved(*({"bib_id": n, "isbn": isbn} for n, isbn in isbns.items()))
     tables["report_profiles"] = [{"profile": "english", "isbn_mode": "any"}]
-    tables["lookup_cache"] = [entry(n, days, guess="old") for n, days in [(1, 29), (2, 30), (4, 30)]]
+    tables["lookup_cache"] = [entry(*aged, guess="old") for aged in [(1, 29), (2, 30), (4, 30)]]
     tables["lookup_responses"] = [
         {"response_id": 1, "identifier": "found", "body": as_xml(member_record())},
         {"response_id": 2, "identifier": "error", "http_status": 503},

@@ -92,7 +92,7 @@ def test_a_recheck_touches_only_its_own_list_and_rule(spark, awkward_dir, after_
     def the_rest():
         files = files_under(after_a_run / "picklists")
         entries = Workspace(spark, str(after_a_run)).cache.read().where("member_rule != 'recap'")
-        return {name: files[name] for name in files if name.endswith(".csv") and "recap" not in name}, bag(entries)
+        return {name: files[name] for name in files if "recap" not in name}, bag(entries)
 
     before = the_rest()
     recheck_one_profile(spark, awkward_dir, str(after_a_run), select=False)

@@ -37,7 +37,7 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
                   FROM ({statements()["waiting_items"]}) WHERE create_date IS NOT NULL)
             GROUP BY language_code""",
     )
-    rows = {row.language_code: row for row in approx_backlog_age_quantiles(spark, data_dir).collect()}
+    rows = {row[0]: row for row in approx_backlog_age_quantiles(spark, data_dir).collect()}
     assert len(rows) == len(exact)
     for language, ages in exact:
         assert rows[language].n_items == len(ages)
@@ -57,8 +57,9 @@ def test_every_frequent_key_is_found_with_its_exact_count(spark, data_dir):
 
 
 def test_samples_are_drawn_from_their_picklists(spark, data_dir):
-    listed = statements()["build_picklists"]
-    _, exact = run_sql(data_dir, f"SELECT profile, list(DISTINCT item_id) FROM ({listed}) GROUP BY 1")
+    picklists = statements()["build_picklists"]
+    listed = f"SELECT profile, list(DISTINCT item_id) FROM ({picklists}) GROUP BY profile"
+    _, exact = run_sql(data_dir, listed)
     sample = picklist_review_sample(spark, data_dir).collect()
     for profile, items in exact:
         drawn, size = [row for row in sample if row.profile == profile], min(20, len(items))

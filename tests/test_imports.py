@@ -43,21 +43,23 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, settings):
 
 
 def test_a_dump_that_is_cut_off_fails_the_load(spark, tmp_path):
-    (tmp_path / "cut.xml").write_text(f"<collection>{as_xml(record()) * 2}".removesuffix("</record>"))
+    two_records = f"<collection>{as_xml(record()) * 2}"
+    (tmp_path / "cut.xml").write_text(two_records.removesuffix("</record>"))
     with pytest.raises(Exception, match="not a well-formed MARCXML"):
         load_marcxml_dump(spark, str(tmp_path))
 
 
 def test_old_histories_are_imported_once(spark, tmp_path):
     (tmp_path / "old").mkdir()
-    lines = ["Date,Count,p", *["20240102,5,p"] * 2, "20240102,6,p", "20240103,1.5,p", "20240104,1,p,x"]
+    lines = ["20240102,5,p", "20240102,5,p", "20240102,6,p"]
+    lines += ["Date,Count,p", "20240103,1.5,p", "20240104,1,p,x"]
     (tmp_path / "old/p.csv").write_bytes("\r\n".join(lines).encode())
     arguments = spark, f"{tmp_path}/old", f"{tmp_path}/work"
     day = date(2024, 1, 2)
     assert bag(import_history(*arguments)) == {("p", 6, 2, 1, 3, day, day): 1}
     assert bag(import_history(*arguments)) == {("p", 6, 0, 3, 3, None, None): 1}
     assert spark.read.parquet(f"{tmp_path}/work/imported_history").count() == 2
-    assert spark.read.parquet(f"{tmp_path}/work/quarantine/history_lines").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/work/quarantine/history_lines/version=2").count() == 3
 
 
 def test_the_catalog_comes_out_of_a_database_as_it_went_in(spark, awkward_dir, tmp_path):

@@ -31,13 +31,15 @@ def test_every_waiting_bib_gets_its_label_and_a_score(spark, awkward_dir):
     labels = f"""
         SELECT bib_id, bool_or(guess = 'member') AS is_member, bib_id % 5 = 0 AS is_test
         FROM ({statements()["waiting_items"]}) w
-        LEFT JOIN lookup_cache c ON c.item_id = w.item_id AND member_rule = 'general' AND guess <> ''
+        LEFT JOIN lookup_cache c
+            ON c.item_id = w.item_id AND member_rule = 'general' AND guess <> ''
         GROUP BY bib_id"""
     assert_matches_sql(rows.where("score BETWEEN 0 AND 1").drop("score"), awkward_dir, labels)
 
 
 def test_without_verdicts_every_title_has_an_even_chance(spark, tmp_path):
-    rows = predictions.member_copy_predictor(spark, write_extract(tmp_path, **shelved({"bib_id": 1})))
+    data_dir = write_extract(tmp_path, **shelved({"bib_id": 1}))
+    rows = predictions.member_copy_predictor(spark, data_dir)
     assert bag(rows) == {(1, None, False, 0.5): 1}
 
 
@@ -54,7 +56,10 @@ def test_languages_are_never_learned_from_test_rows_or_odd_codes(spark, tmp_path
         (6, "ENG", "the house", "eng"),
         (7, "eng", "", None),
     ]
-    bibs = [{"bib_id": n, "language_code": code, "title_brief": t.encode()} for n, code, t, _ in cases]
+    bibs = [
+        {"bib_id": bib_id, "language_code": code, "title_brief": title.encode()}
+        for bib_id, code, title, _ in cases
+    ]
     rows = predictions.language_from_title(spark, write_extract(tmp_path, bib_text=bibs))
     assert bag(rows, "bib_id", "predicted_lang") == {(case[0], case[3]): 1 for case in cases}
 
@@ -72,7 +77,8 @@ def test_a_class_is_read_from_the_first_real_call_number(spark, tmp_path):
         record(field("050", a="PR1"), number="12"),
     ]
     responses = [
-        {"response_id": n, "identifier": "1", "body": as_xml(marc)} for n, marc in enumerate(records)
+        {"response_id": n, "identifier": "1", "body": as_xml(marc)}
+        for n, marc in enumerate(records)
     ]
     data_dir = write_extract(tmp_path, lookup_responses=responses)
     rows = predictions.call_number_class_predictor(spark, data_dir)

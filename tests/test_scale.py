@@ -66,7 +66,9 @@ def test_running_totals_carry_over_between_blocks(spark, many_partitions):
 
 
 @pytest.mark.parametrize("n_blocks", [13, 150])
-def test_versions_are_stitched_across_blocks(spark, awkward_dir, many_partitions, settings, n_blocks):
+def test_versions_are_stitched_across_blocks(
+    spark, awkward_dir, many_partitions, settings, n_blocks
+):
     settings({"spark.sql.shuffle.partitions": n_blocks})
     versions = record_version_history(spark, awkward_dir)
     assert_matches_sql(versions, awkward_dir, statements()["record_version_history"])

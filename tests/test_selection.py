@@ -42,7 +42,9 @@ def test_barcodes_repeat_everywhere_and_orders_only_where_vendors_are_shown(spar
 
 
 @pytest.mark.parametrize("profile", ["plain", "a/b: 100%", ""])
-def test_a_rerun_replaces_only_its_own_stage_even_with_nothing(spark, awkward_dir, tmp_path, profile):
+def test_a_rerun_replaces_only_its_own_stage_even_with_nothing(
+    spark, awkward_dir, tmp_path, profile
+):
     before = bag(select_candidates(spark, awkward_dir, str(tmp_path)))
     names = sorted({row[0] for row in before})
     assert profile in names

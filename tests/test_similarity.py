@@ -11,7 +11,7 @@ from shelfready.sources.tables import small_table
 from tests.support import bag, plain
 
 
-@pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(2, 3), Fraction(1, 2), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(text) for text in ("0.7", "2/3", "1/2", "1")])
 def test_no_pair_is_missed_at_any_length(spark, threshold):
     pick = random.Random(6)
     vocabulary = [f"w{n}" for n in range(90)]

@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from shelfready.plans import streams
 from shelfready.plans.sql import statements
-from shelfready.sources.workspace import Workspace
 from shelfready.sources.tables import Tables
+from shelfready.sources.workspace import Workspace
 from shelfready.streaming import counts
 from shelfready.streaming.job import StreamJob
 from tests.support import assert_matches_sql, bag, run_sql
@@ -80,6 +80,7 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
 
 def test_the_record_store_sets_invalid_responses_aside(spark, awkward_dir, tmp_path):
     streams.stream_record_store(spark, awkward_dir, str(tmp_path))
-    invalid = f"SELECT response_id FROM ({statements()['response_triage']}) WHERE outcome = 'invalid'"
+    outcomes = statements()["response_triage"]
+    invalid = f"SELECT response_id FROM ({outcomes}) WHERE outcome = 'invalid'"
     stored = spark.read.parquet(f"{tmp_path}/streams/record_store/quarantine")
     assert bag(stored, "response_id") == dict.fromkeys(run_sql(awkward_dir, invalid)[1], 1)
