@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 from shelfready.functions.evaluation import evaluated_once
 
 # The rigid layout: attributes in their usual order, and no entities, comments or other asides.
-_PLAIN_RECORD = r"""(?x)\A(?:<\?xml\ version="1\.0"\ encoding="UTF-8"\?>)?[\ \n]*+
-    <(|marc:)record(?:\ xmlns(?::marc)?="[\w:/.]*+")?>[\ \n]*+
-    <\1leader>[^<>&\p{Cntrl}]++</\1leader>[\ \n]*+
-    (?:<\1controlfield\ tag="\d{3}">[^<>&\p{Cntrl}]*+</\1controlfield>[\ \n]*+)*+
-    (?:<\1datafield\ tag="\d{3}"\ ind1="[\w\ ]"\ ind2="[\w\ ]">[\ \n]*+
-        (?:<\1subfield\ code="\w">[^<>&\p{Cntrl}]*+</\1subfield>[\ \n]*+)*+
-    </\1datafield>[\ \n]*+)*+
-    </\1record>[\ \n]*+\z"""
+# Here a blank stands for any indentation, \x20 for one blank, and \3 for the prefix. Of the first
+# two groups exactly one is set, which ties the collection's end tag to its start tag.
+_PLAIN_TEXT = r"[^<>&\p{Cntrl}]"
+_PLAIN_NAMESPACE = r'(?:\x20xmlns(?::marc)?="[\w:/.]*+")?'
+_PLAIN_RECORD = (
+    r'\A(?:<\?xml\x20version="1\.0"\x20encoding="UTF-8"\?>)? '
+    rf"(?:<collection{_PLAIN_NAMESPACE}>()|()) <(|marc:)record{_PLAIN_NAMESPACE}> "
+    rf"<\3leader>{_PLAIN_TEXT}++</\3leader> "
+    rf'(?:<\3controlfield\x20tag="\d\d\d">{_PLAIN_TEXT}*+</\3controlfield> )*+'
+    r'(?:<\3datafield\x20tag="\d\d\d"\x20ind1="[\w\x20]"\x20ind2="[\w\x20]"> '
+    rf'(?:<\3subfield\x20code="\w">{_PLAIN_TEXT}*+</\3subfield> )*+'
+    r"</\3datafield> )*+"
+    r"</\3record> (?:\1</collection>|\2) \z"
+).replace(" ", r"[ \n]*+")
 
 _DECLARATION = r"""\A\x{FEFF}?(?:<\?xml(?:\s+[a-z]+\s*=\s*(["'])[\w.-]+\1)+\s*\?>)?"""
 _CDATA = r"<!\[CDATA\[.*?]]>"
@@ -51,36 +57,38 @@ _READ_OPTIONS = {
 
 
 def with_document(rows: DataFrame, xml: Column, tags: Sequence[str] | None = None) -> DataFrame:
-    """Parse a text into the added columns ``root`` and ``marc``.
+    """Parse a text into the added columns ``marc`` and ``is_diagnostics``.
 
-    ``root`` is ``record``, ``collection`` or ``diagnostics``, without any prefix; it is null for
-    other roots and for text that is not well-formed. The records of a collection count as one.
+    The root element may be a ``record``, a ``collection``, whose records count as one, or
+    ``diagnostics``. Any other root, and text that is not well-formed, gives neither.
     With ``tags``, such as ``("050", "6XX")``, other data fields may be left out to save time.
     """
     n_roots = """CASE outer_name WHEN 'record' THEN size(envelope.record)
                                  WHEN 'collection' THEN size(envelope.collection)
                                  WHEN 'diagnostics' THEN size(envelope.diagnostics) END"""
-    root = F.expr(f"""CASE WHEN is_plain THEN 'record'
-        WHEN envelope._corrupt_record IS NULL AND {n_roots} = 1 THEN outer_name END""")
-    records = F.expr("coalesce(envelope.record, get(envelope.collection, 0).record)")
+    is_sound = f"envelope._corrupt_record IS NULL AND {n_roots} = 1"
+    findings = {
+        "is_diagnostics": f"({is_sound} AND outer_name = 'diagnostics') IS TRUE",
+        "records": f"""CASE WHEN {is_sound}
+            THEN coalesce(envelope.record, get(envelope.collection, 0).record) END""",
+    }
     is_plain = F.col("is_plain")
     marc = F.when(is_plain, _cut_apart("text", tags)).otherwise(_as_one_record("records"))
     return (
         rows.withColumns({"text": xml, "is_plain": xml.rlike(_PLAIN_RECORD)})
-        .withColumn("bare", F.when(~is_plain, _without_asides("text")))
+        .withColumn("bare", F.when(~is_plain, F.regexp_replace("text", _DECLARATION, "")))
+        .withColumn("bare", _without_asides("bare"))
         .withColumns({"envelope": _parsed_in_envelope("bare"), "outer_name": _outer_name("bare")})
-        .withColumn("records", records)
-        .select(*rows.columns, evaluated_once(root=root, marc=marc))
+        .withColumns({name: F.expr(sql) for name, sql in findings.items()})
+        .select(*rows.columns, evaluated_once(marc=marc, is_diagnostics=F.col("is_diagnostics")))
     )
 
 
 def with_strict_record(rows: DataFrame, xml: str) -> DataFrame:
     """Replace the named column by its parsed ``marc``; a text that is no record fails the job."""
-    checked = F.expr(f"""if(
-        root IN ('record', 'collection') OR {xml} IS NULL,
-        marc,
-        raise_error(concat('not a well-formed MARCXML record: ', {xml})))""")
-    return with_document(rows, F.col(xml)).withColumn("marc", checked).drop("root", xml)
+    failure = f"raise_error(concat('not a well-formed MARCXML record: ', {xml}))"
+    checked = F.expr(f"if(marc IS NULL AND {xml} IS NOT NULL, {failure}, marc)")
+    return with_document(rows, F.col(xml)).withColumn("marc", checked).drop("is_diagnostics", xml)
 
 
 def as_xml_row(record: str) -> Column:
@@ -120,13 +128,13 @@ def _cut_apart(text: str, tags: Sequence[str] | None) -> Column:
         )) AS datafields)""")
 
 
-def _without_asides(text: str) -> Column:
-    """The text without declaration, comments and instructions; empty CDATA fills inner gaps."""
-    body = F.regexp_replace(text, _DECLARATION, "")
-    emptied = F.regexp_replace(body, f"(?s)(?=<[!?])(?:({_CDATA})|{_ASIDES})", f"$1{_EMPTY_CDATA}")
+def _without_asides(bare: str) -> Column:
+    """The text without comments and instructions; inside the root, empty CDATA fills the gaps."""
+    emptied = F.regexp_replace(bare, f"(?s)({_CDATA})|{_ASIDES}", f"$1{_EMPTY_CDATA}")
     gaps = rf"(?:\Q{_EMPTY_CDATA}\E\s*)++"
     trimmed = F.regexp_replace(emptied, rf"\A\s*{gaps}|{gaps}\z", "")
-    return F.when(F.rlike(text, F.lit(r"<(?:!|\?(?!xml\s))")), trimmed).otherwise(body)
+    has_any = F.expr(f"contains({bare}, '<!') OR contains({bare}, '<?')")
+    return F.when(has_any, trimmed).otherwise(F.col(bare))
 
 
 def _outer_name(bare: str) -> Column:
@@ -141,7 +149,9 @@ def _parsed_in_envelope(bare: str) -> Column:
 
     A period goes before each end tag, so that no value is all blanks to the parser.
     """
-    marked = F.regexp_replace(bare, rf"(?s)\G((?:[^<]++|{_CDATA}|<(?!/))*+)</", "$1.</")
+    outside_cdata = F.regexp_replace(bare, rf"(?s)\G((?:[^<]++|{_CDATA}|<(?!/))*+)</", "$1.</")
+    everywhere = F.replace(bare, F.lit("</"), F.lit(".</"))
+    marked = F.when(F.col(bare).contains("[CDATA["), outside_cdata).otherwise(everywhere)
     enveloped = F.concat(F.lit("<whole-body>"), marked, F.lit("</whole-body>"))
     return F.from_xml(enveloped, _ENVELOPE_SCHEMA, _READ_OPTIONS)
 

@@ -170,17 +170,19 @@ def signal_agreement(tables: Tables) -> DataFrame:
 
 
 def broken_links(tables: Tables) -> DataFrame:
-    """Every row that fails a check, as ``check_name`` and the row itself in JSON."""
-    offenders = {}
+    """The rows that fail a check: ``check_name``, the row in JSON, and ``n_rows`` it stands for."""
+
+    def tagged(check: str, rows: DataFrame, columns: str = "*", n_rows: str = "1L") -> DataFrame:
+        row = f"to_json(struct({columns})) AS offending_row"
+        return rows.selectExpr(f"'{check}' AS check_name", row, f"{n_rows} AS n_rows")
+
+    repeated = tables.bib_mfhd.groupBy("bib_id", "mfhd_id").count().where("`count` > 1")
+    offenders = [tagged(REPEATED_LINK, repeated, "bib_id, mfhd_id", "`count` - 1")]
     for check, (table, key, other) in LINK_CHECKS.items():
         known = getattr(tables, other).select(key).distinct()
-        offenders[check] = skew_safe_join(getattr(tables, table), known, key, "left_anti")
-    offenders[REPEATED_LINK] = tables.bib_mfhd.exceptAll(tables.bib_mfhd.distinct())
-    tagged = (
-        rows.selectExpr(f"'{check}' AS check_name", "to_json(struct(*)) AS offending_row")
-        for check, rows in offenders.items()
-    )
-    return reduce(DataFrame.union, tagged)
+        unmatched = skew_safe_join(getattr(tables, table), known, key, "left_anti")
+        offenders.append(tagged(check, unmatched))
+    return reduce(DataFrame.union, offenders)
 
 
 def integrity_summary(tables: Tables, offenders: DataFrame) -> DataFrame:
@@ -194,5 +196,5 @@ def integrity_summary(tables: Tables, offenders: DataFrame) -> DataFrame:
         .select(F.explode(F.lit(checks)).alias("check_name"), "n_checked")
         for table, checks in checks_by_table.items()
     )
-    n_bad = offenders.groupBy("check_name").agg(F.count("*").alias("n_bad"))
+    n_bad = offenders.groupBy("check_name").agg(F.sum("n_rows").alias("n_bad"))
     return reduce(DataFrame.union, sizes).join(n_bad, "check_name", "left").fillna(0)

@@ -17,13 +17,17 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``component``, its least connected node, for two columns of undirected edges.
 
-    The edges are cut into parts of bounded size, and each task contracts its part. A node that
-    lies in several parts bridges their contracted nodes. The bridges form a smaller graph, which
-    is solved the same way. Nodes that only link to themselves are left out.
+    The edges are cut into parts of bounded size, at least one per core, and each task contracts
+    its part. A node that lies in several parts bridges their contracted nodes. The bridges form a
+    smaller graph, which is solved the same way. Nodes that only link to themselves are left out.
     """
+    return _components(edges, edges_per_task, edges.sparkSession.sparkContext.defaultParallelism)
+
+
+def _components(edges: DataFrame, edges_per_task: int, min_parts: int = 1) -> DataFrame:
     edges = materialize(edges.toDF("node", "component").where("node != component").distinct())
     n_edges = edges.count()
-    n_parts = max(1, math.ceil(n_edges / edges_per_task))
+    n_parts = max(min_parts, math.ceil(n_edges / edges_per_task))
     # An edge goes with the end that drew the higher lot, so that neighbours meet. Cutting ranges
     # rather than hashing spreads even a hub's edges evenly.
     lots = [F.xxhash64(F.lit(n_edges), end) for end in edges.columns]
@@ -34,7 +38,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     # A node has at most one label per part, which bounds this window.
     labels = labels.withColumn("least", F.min("component").over(Window.partitionBy("node")))
-    merged = connected_components(labels.select("component", "least"), edges_per_task)
+    merged = _components(labels.select("component", "least"), edges_per_task)
     return materialize(
         labels.select("node", "least")
         .distinct()
@@ -44,6 +48,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def _contract_each_part(parts: DataFrame) -> DataFrame:
+    """Label each node with the least node that it reaches within its own part."""
+
     def contract(batches):
         batches = list(batches)
         if not batches:
@@ -54,6 +60,7 @@ def _contract_each_part(parts: DataFrame) -> DataFrame:
         nodes = ends.dictionary.take(order)
         a, b = np.split(np.argsort(order)[ends.indices.to_numpy()], 2)
         root = np.arange(len(nodes))
+        # Hang the higher root of each edge under the lower one, then flatten the trees.
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root != root[root]).any():

@@ -36,14 +36,14 @@ def parsed(responses: DataFrame, tags: Sequence[str] | None = None) -> DataFrame
     With ``tags``, only those data fields are sure to be in the record. No body stops the job.
     """
     is_complete = (
-        F.expr(f"root IS NOT NULL AND length(marc.leader) >= {_MIN_LEADER_LENGTH}")
+        F.expr(f"length(marc.leader) >= {_MIN_LEADER_LENGTH}")
         & marc.first_control("marc", "001").isNotNull()
         & (F.length(marc.first_control("marc", "008")) >= _MIN_008_LENGTH)
     )
     outcome = (
         F.when(F.expr("http_status IS NULL"), "no_response")
         .when(F.expr("http_status != 200"), "failed")
-        .when(F.expr("root = 'diagnostics'"), "not_found")
+        .when(F.col("is_diagnostics"), "not_found")
         .when(is_complete, "record")
         .otherwise("invalid")
     )
@@ -51,7 +51,7 @@ def parsed(responses: DataFrame, tags: Sequence[str] | None = None) -> DataFrame
         with_document(responses, F.expr("if(http_status = 200, body, null)"), tags)
         .withColumn("outcome", outcome)
         .withColumn("marc", F.expr("if(outcome = 'record', marc, null)"))
-        .drop("root")
+        .drop("is_diagnostics")
     )
 
 

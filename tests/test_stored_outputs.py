@@ -72,6 +72,6 @@ def test_quarantines_get_the_offending_rows(spark, tmp_path):
     catalog_integrity_check(spark, data_dir, str(tmp_path))
     assert bag(spark.read.parquet(f"{tmp_path}/quarantine/responses"), "body") == {("<cut",): 1}
     assert bag(spark.read.parquet(f"{tmp_path}/quarantine/links/version=1")) == {
-        ("repeated_link", '{"bib_id":1,"mfhd_id":1}'): 1,
-        ("link_without_bib", '{"bib_id":9,"mfhd_id":1}'): 1,
+        ("repeated_link", '{"bib_id":1,"mfhd_id":1}', 1): 1,
+        ("link_without_bib", '{"bib_id":9,"mfhd_id":1}', 1): 1,
     }
