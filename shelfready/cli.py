@@ -6,6 +6,7 @@ Every job in :mod:`shelfready.plans` is a command, and its keyword arguments are
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -53,6 +54,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and store its result or show the start of it."""
     options = vars(_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("shelfready").setLevel(logging.INFO)
     result = job(session_builder(f"shelfready {job.__name__}").getOrCreate(), **options)
     if output:
         result.write.parquet(output)

@@ -2,8 +2,7 @@
 
 Any text can go through Spark's ``from_xml``. On its own that is too lax for MARC: it drops values
 that are all blanks, loses the text before a comment, and accepts junk after the root element. The
-steps around it close those gaps. Most records, though, come in one rigid layout, and those are cut
-apart by position in a third of the time.
+steps around it close those gaps. Plainly written records take the short cut in ``plain_marcxml``.
 """
 
 from collections.abc import Sequence
@@ -12,31 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfready.functions.evaluation import evaluated_once
-
-# The rigid layout: attributes in their usual order, and no entities, comments or other asides.
-# Here a blank stands for any indentation, \x20 for one blank, and \3 for the prefix. Of the first
-# two groups exactly one is set, which ties the collection's end tag to its start tag.
-_PLAIN_TEXT = r"[^<>&\p{Cntrl}]"
-_PLAIN_NAMESPACE = r'(?:\x20xmlns(?::marc)?="[\w:/.]*+")?'
-_PLAIN_RECORD = (
-    r'\A(?:<\?xml\x20version="1\.0"\x20encoding="UTF-8"\?>)? '
-    rf"(?:<collection{_PLAIN_NAMESPACE}>()|()) <(|marc:)record{_PLAIN_NAMESPACE}> "
-    rf"<\3leader>{_PLAIN_TEXT}++</\3leader> "
-    rf'(?:<\3controlfield\x20tag="\d\d\d">{_PLAIN_TEXT}*+</\3controlfield> )*+'
-    r'(?:<\3datafield\x20tag="\d\d\d"\x20ind1="[\w\x20]"\x20ind2="[\w\x20]"> '
-    rf'(?:<\3subfield\x20code="\w">{_PLAIN_TEXT}*+</\3subfield> )*+'
-    r"</\3datafield> )*+"
-    r"</\3record> (?:\1</collection>|\2) \z"
-).replace(" ", r"[ \n]*+")
+from shelfready.functions.plain_marcxml import cut_apart, is_plain
 
 _DECLARATION = r"""\A\x{FEFF}?(?:<\?xml(?:\s+[a-z]+\s*=\s*(["'])[\w.-]+\1)+\s*\?>)?"""
 _CDATA = r"<!\[CDATA\[.*?]]>"
 _EMPTY_CDATA = "<![CDATA[]]>"
+# Comments, processing instructions and the document type.
 _ASIDES = (
     r"<!--(?:(?!--).)*+-->"
     r"|<\?(?!xml[\s?])[\w.-]+(?:\s.*?)?\?>"
     r"|<!DOCTYPE[^>\[]*(?:\[.*?])?\s*>"
 )
+# An element's name, captured without its prefix.
 _NAME = r"(?:[^\s<>/:]+:)?([^\s<>/]+)"
 _FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
 
@@ -72,11 +58,11 @@ def with_document(rows: DataFrame, xml: Column, tags: Sequence[str] | None = Non
         "records": f"""CASE WHEN {is_sound}
             THEN coalesce(envelope.record, get(envelope.collection, 0).record) END""",
     }
-    is_plain = F.col("is_plain")
-    marc = F.when(is_plain, _cut_apart("text", tags)).otherwise(_as_one_record("records"))
+    plain = F.col("plain")
+    marc = F.when(plain, cut_apart("text", tags)).otherwise(_as_one_record("records"))
     return (
-        rows.withColumns({"text": xml, "is_plain": xml.rlike(_PLAIN_RECORD)})
-        .withColumn("bare", F.when(~is_plain, F.regexp_replace("text", _DECLARATION, "")))
+        rows.withColumns({"text": xml, "plain": is_plain(xml)})
+        .withColumn("bare", F.when(~plain, F.regexp_replace("text", _DECLARATION, "")))
         .withColumn("bare", _without_asides("bare"))
         .withColumns({"envelope": _parsed_in_envelope("bare"), "outer_name": _outer_name("bare")})
         .withColumns({name: F.expr(sql) for name, sql in findings.items()})
@@ -111,23 +97,6 @@ def as_xml_row(record: str) -> Column:
         )) AS datafield)""")
 
 
-def _cut_apart(text: str, tags: Sequence[str] | None) -> Column:
-    """The record in a text of the rigid layout, where every attribute has a fixed offset."""
-    wanted = "" if tags is None else "|".join(tag.rstrip("X") for tag in tags) or "none"
-    control_field = r'controlfield tag="(...">[^<]*)'
-    data_field = rf'(?s)datafield tag="(?={wanted})(..." ind1="." ind2=".">.*?)datafield>'
-    subfield = r'subfield code="(.">[^<]*)'
-    return F.expr(f"""struct(
-        regexp_extract({text}, 'leader>([^<]*)') AS leader,
-        transform(regexp_extract_all({text}, '{control_field}'), f -> struct(
-            substr(f, 1, 3) AS tag, substr(f, 6) AS value)) AS controlfields,
-        transform(regexp_extract_all({text}, '{data_field}'), f -> struct(
-            substr(f, 1, 3) AS tag, substr(f, 12, 1) AS ind1, substr(f, 21, 1) AS ind2,
-            transform(regexp_extract_all(f, '{subfield}'), s -> struct(
-                substr(s, 1, 1) AS code, substr(s, 4) AS value)) AS subfields
-        )) AS datafields)""")
-
-
 def _without_asides(bare: str) -> Column:
     """The text without comments and instructions; inside the root, empty CDATA fills the gaps."""
     emptied = F.regexp_replace(bare, f"(?s)({_CDATA})|{_ASIDES}", f"$1{_EMPTY_CDATA}")

@@ -1,6 +1,7 @@
 """The daily run: select, look up, update the cache, export the picklists, record the counts."""
 
 import hashlib
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -19,6 +20,8 @@ from shelfready.sources.journal import RunJournal
 from shelfready.sources.tables import CATALOG_TABLES, Tables, small_table
 from shelfready.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 _SOURCES = ("cache", "lookup", "no_isbn", "unanswered")
 
 
@@ -32,11 +35,14 @@ def daily_run(
     max_age: int = MAX_AGE,
     select: bool = True,
     look_up: bool = True,
+    first_item: int | None = None,
+    last_item: int | None = None,
 ) -> DataFrame:
     """Do a day's whole work for the named profiles, or for all, and sum it up per profile.
 
-    ``select`` stages the candidates. ``look_up`` judges the staged candidates, updates the cache
-    and exports the picklists. The picklists' sizes are recorded whatever the switches.
+    ``select`` stages the candidates, within the range of item ids if one is given. ``look_up``
+    judges the staged candidates, updates the cache and exports the picklists. The picklists' sizes
+    are recorded whatever the switches.
 
     A run that was stopped is finished by calling it again with the same arguments. It judges from
     the cache as the first attempt found it, and every write can be repeated, so outputs and summary
@@ -54,12 +60,14 @@ def daily_run(
     if look_up and not select:
         workspace.stage.require(run.profiles)
 
-    run_together(spark, run.adopt_history, *([run.stage] if select else []))
+    selection = [partial(run.stage, first_item, last_item)] if select else []
+    run_together(spark, run.adopt_history, *selection)
 
-    options = repr((run.profiles, max_age, select, look_up)).encode()
+    options = repr((run.profiles, max_age, select, look_up, first_item, last_item)).encode()
     name = f"runs/{stamp(run_date)}-{hashlib.sha256(options).hexdigest()[:12]}"
     journal = RunJournal(workspace.root / name)
     start = journal.begin(workspace.cache.version(), workspace.history.version())
+    log.info("%s starts from %s", name, start)
 
     rows = run.look_up_staged(start.cache_version)[0] if look_up else _unjudged(run)
     counts = run.exported_counts()

@@ -1,5 +1,6 @@
 """The steps of a picklist run, which the jobs combine in different ways."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -16,6 +17,8 @@ from shelfready.sources.picklist_files import PICKLIST_COLUMNS
 from shelfready.sources.tables import Tables
 from shelfready.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PicklistRun:
@@ -55,6 +58,7 @@ class PicklistRun:
     def stage(self, first_item: int | None = None, last_item: int | None = None) -> None:
         """Select the candidates and replace these profiles' stages with them."""
         self.workspace.stage.write(candidates(self.tables, first_item, last_item), self.profiles)
+        log.info("staged the candidates of %d profiles", len(self.profiles))
 
     def staged(self) -> DataFrame:
         """The candidates with their rules, from the stage alone."""
@@ -74,11 +78,13 @@ class PicklistRun:
         """Store the cache with the results merged in as its next version."""
         current = self.workspace.read_cache(self.tables)
         self.workspace.cache.replace(cache.upserted(current, results, self.run_date))
+        log.info("stored the cache of %s", self.run_date)
 
     def export(self, rows: DataFrame, results: DataFrame) -> DataFrame:
         """Overwrite these profiles' CSV picklists, and return their rows."""
         picklists = materialize(picklist_rows(cache.enriched(rows, results)))
         self.workspace.picklists.write(picklists, self.with_vendor)
+        log.info("exported the picklists to %s", self.workspace.picklists.folder.path)
         return picklists.select(*PICKLIST_COLUMNS)
 
     def build_picklists(self) -> DataFrame:
@@ -112,4 +118,5 @@ class PicklistRun:
         stored = self.workspace.history.read()
         missing = history.unrecorded(stored, counts, self.run_date)
         lines = history.new_lines(stored, missing, self.run_date)
+        log.info("sizes to record: %s", missing or "none")
         return self.workspace.history.add(lines) if missing else lines

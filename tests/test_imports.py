@@ -1,5 +1,6 @@
 """Bringing outside data in. The broken files are made up for the tests."""
 
+import shutil
 from datetime import date
 from xml.etree import ElementTree
 
@@ -7,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfready.functions.marc import RECORD_TYPE
-from shelfready.plans.imports import extract_catalog, import_history, load_marcxml_dump
+from shelfready.plans.imports import (
+    extract_catalog,
+    import_history,
+    load_marcxml_dump,
+    write_standard_profiles,
+)
 from shelfready.sources.database import CatalogDatabase
 from shelfready.sources.marcxml_dump import read_dump, write_dump
 from shelfready.sources.tables import CATALOG_TABLES, Tables, small_table
@@ -62,6 +68,15 @@ def test_old_histories_are_imported_once(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/work/quarantine/history_lines/version=2").count() == 3
 
 
+def test_the_standard_profiles_are_those_of_the_sample_extract(spark, data_root, tmp_path):
+    def comparable(profiles):
+        return bag(profiles.withColumn("location_codes", F.sort_array("location_codes")))
+
+    shutil.copy(data_root / "sf0.01/shelf_location.parquet", tmp_path)
+    sample = Tables(spark, str(data_root / "sf0.01")).report_profiles
+    assert comparable(write_standard_profiles(spark, str(tmp_path))) == comparable(sample)
+
+
 def test_the_catalog_comes_out_of_a_database_as_it_went_in(spark, awkward_dir, tmp_path):
     # Spark bundles Derby, which here runs in memory inside this process and opens no port.
     java, url = spark._jvm.java, "jdbc:derby:memory:catalog"
