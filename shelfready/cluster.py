@@ -1,6 +1,7 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -27,6 +28,7 @@ SESSION_SETTINGS = {
 }
 
 _MAX_CONCURRENT_ACTIONS = 8
+_SETTINGS_LOCK = threading.Lock()
 
 
 def session_builder(app_name: str = "shelfready") -> SparkSession.Builder:
@@ -89,11 +91,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Inside the block, apply those of the settings that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -11,7 +11,7 @@ from shelfready.functions.text import null_if_empty, repair_utf8, word_set
 from shelfready.models.classifiers import named_tokens, with_score
 from shelfready.operators.catalog_quality import with_checked_isbn
 from shelfready.operators.similarity import similar_pairs
-from shelfready.operators.skew import skew_safe_join
+from shelfready.operators.skew import possibly_among, skew_safe_join
 
 _MIN_TITLE_SIMILARITY = Fraction(2, 3)
 _IMPRINT_TAGS = ("260", "264")
@@ -23,36 +23,43 @@ def predict_duplicates(
 ) -> DataFrame:
     """The pairs of bibs that probably describe one edition, with a ``score``.
 
-    Bibs are compared if their titles are similar and their publisher and year do not differ. A
-    logistic regression scores how the descriptions agree. It learns from the pairs in which both
-    have a valid ISBN, except those whose lower id is even: these are ``is_test``.
+    Bibs are compared if they have one publisher and year and similar titles, or if one lacks an
+    imprint and the titles are equal. A logistic regression scores how the descriptions agree. It
+    learns from the pairs in which both have a valid ISBN, except those whose lower id is even:
+    these are ``is_test``.
 
     Bibs with identical descriptions are copies. Of more than ``max_paired_copies`` copies, each is
     paired with the lowest, which stands for them all towards other descriptions. Every duplicate
     thus stays connected, while the output grows linearly instead of with the square of the group.
     """
-    checked = with_checked_isbn(spread(bib_text))
-    bibs = materialize(checked.select("bib_id", "isbn13", _description().alias("description")))
+    bibs = materialize(
+        with_checked_isbn(spread(bib_text))
+        .select(F.expr("(bib_id, isbn13) AS bib"), _description().alias("description"))
+        .withColumn("group_key", F.unhex(F.md5(F.to_json("description"))))
+    )
     groups = materialize(
         bibs.where("size(description.title) > 0")
-        .groupBy("description")
-        .agg(F.min(F.struct("bib_id", "isbn13")).alias("lead"), F.count("*").alias("n_copies"))
+        .groupBy("group_key")
+        .agg(
+            F.min("bib").alias("lead"),
+            F.count("*").alias("n_copies"),
+            F.any_value("description").alias("description"),
+        )
     )
-    members = skew_safe_join(bibs, groups, "description").selectExpr(
-        "(bib_id, isbn13) AS bib",
-        "description",
-        "lead",
-        f"n_copies <= {max_paired_copies} OR bib_id = lead.bib_id AS is_paired",
+    related = materialize(_related_groups(groups))
+    involved = related.select(F.explode(F.array("group_a", "group_b")).alias("group_key"))
+    members = skew_safe_join(
+        bibs.drop("description"), possibly_among(groups, involved, ["group_key"]), "group_key"
     )
-    paired = members.where("is_paired")
+    is_paired = F.expr(f"n_copies <= {max_paired_copies} OR bib.bib_id = lead.bib_id")
+    paired = members.where(is_paired).select("group_key", "bib", "description")
     compared = (
-        _similar_groups(groups)
-        .join(paired.selectExpr("lead AS lead_a", "bib AS a"), "lead_a")
-        .join(paired.selectExpr("lead AS lead_b", "bib AS b"), "lead_b")
-        .where("lead_a != lead_b OR a < b")
+        related.join(paired.toDF("group_a", "a", "ours"), "group_a")
+        .join(paired.toDF("group_b", "b", "theirs"), "group_b")
+        .where("group_a != group_b OR a.bib_id < b.bib_id")
         .select("a", "b", "ours", "theirs", "similarity")
     )
-    represented = members.where("NOT is_paired").selectExpr(
+    represented = members.where(~is_paired).selectExpr(
         "lead", "bib", "description", "description", "1D"
     )
     pairs = materialize(
@@ -89,21 +96,24 @@ def _description() -> Column:
     )
 
 
-def _similar_groups(groups: DataFrame) -> DataFrame:
-    """Each unordered pair of descriptions worth comparing, a description with itself included."""
-    # Tagging the title's words with the imprint confines the similarity join to equal imprints.
-    # One side also comes untagged, to be found by the descriptions that have no imprint.
-    imprint = "concat_ws(' ', description.publisher, string(description.year))"
-    words = "transform(description.title, word -> concat(tag, '/', word)) AS words"
-    left = groups.withColumn("tag", F.expr(imprint)).selectExpr(
-        "lead AS lead_a", "description AS ours", "tag AS imprint_a", words
-    )
-    right = groups.withColumn("tag", F.explode(F.expr(f"array_distinct(array({imprint}, ''))")))
-    right = right.selectExpr(
-        "lead AS lead_b", "description AS theirs", f"{imprint} AS imprint_b", words
+def _related_groups(groups: DataFrame) -> DataFrame:
+    """Each unordered pair of groups worth comparing, with the similarity of their titles."""
+    # Hashing each word together with the imprint confines the similarity join to equal imprints.
+    imprint = "description.publisher, description.year"
+    words = f"sort_array(transform(description.title, word -> xxhash64({imprint}, word)))"
+    tagged = groups.selectExpr("group_key", words)
+    sides = (tagged.toDF(name, "words") for name in ("group_a", "group_b"))
+    same_imprint = similar_pairs(*sides, _MIN_TITLE_SIMILARITY).where("group_a < group_b")
+
+    lacks_imprint = F.expr("description.publisher IS NULL AND description.year IS NULL")
+    titled = ["group_key", F.xxhash64("description.title")]
+    brief = groups.where(lacks_imprint).select(*titled).toDF("group_a", "title")
+    full = groups.where(~lacks_imprint).select(*titled).toDF("group_b", "title")
+    return (
+        same_imprint.select("group_a", "group_b", "similarity")
+        .union(brief.join(full, "title").selectExpr("group_a", "group_b", "1D"))
+        .union(groups.where("n_copies > 1").selectExpr("group_key", "group_key", "1D"))
     )
-    pairs = similar_pairs(left, right, _MIN_TITLE_SIMILARITY)
-    return pairs.where("imprint_a != imprint_b OR lead_a <= lead_b")
 
 
 def _agreement() -> Column:

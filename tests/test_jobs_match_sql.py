@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfready.cli import jobs
@@ -8,15 +10,24 @@ from tests.support import assert_matches_sql
 
 JOBS = jobs()
 STATEMENTS = statements()
-STATED_JOBS = sorted(JOBS.keys() & STATEMENTS.keys())
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_extract(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir):
+    """The selected comparisons, run a few at a time: on small data one job leaves cores idle."""
+    folders = {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir}
+
+    def compare(name, extract):
+        data_dir = folders[extract]
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+@pytest.mark.parametrize("extract", ["sample", "awkward"])
+@pytest.mark.parametrize("name", sorted(JOBS.keys() & STATEMENTS.keys()))
+def test_job_matches_its_sql(request, comparisons, name, extract):
+    comparisons[request.node.name].result()
