@@ -44,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfready-")
     if context.getCheckpointDir() is None:
@@ -63,6 +63,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the session busy. A cluster may still grow, so its cores are a floor."""
+    cores = spark.sparkContext.defaultParallelism
+    if _is_single_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Rows of a scan, dealt out over all cores if the scan is too small to occupy them.
 
@@ -73,12 +81,12 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
-    """Rows sorted into one range per core, ahead of a write that is partitioned by ``order[0]``.
+    """Rows sorted into ranges of even size, ahead of a write that is partitioned by ``order[0]``.
 
     Each folder then gets few files, and a folder with very many rows is still written in parallel.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartitionByRange(cores, *order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(parallelism(rows.sparkSession), *order)
+    return ranges.sortWithinPartitions(*order)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -100,3 +108,7 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str | int]) ->
         finally:
             for key in unset:
                 spark.conf.unset(key)
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -10,13 +10,13 @@ from shelfready.models.classifiers import with_predicted_class
 from shelfready.operators.responses import newest_per_number, parsed, record_versions
 
 _CLASSED_CALL_NUMBER = "^[A-Z]{1,3}[0-9]"
-_SMOOTHING = 0.3
+_SMOOTHING = 0.1
 
 
 def predict_classes(responses: DataFrame) -> DataFrame:
     """For the newest version of each record with subjects, its class letter and a suggested one.
 
-    The model is naive Bayes over the words of the headings. Records whose number ends in 0 or 5
+    The model is naive Bayes over the headings and their words. Records whose number ends in 0 or 5
     are kept out of training, so that the accuracy can be measured on ``is_test`` rows.
     """
     call_numbers = F.concat(*(marc.subfield_values("marc", tag, "a") for tag in ("050", "090")))
@@ -24,16 +24,17 @@ def predict_classes(responses: DataFrame) -> DataFrame:
     versions = record_versions(
         parsed(spread(responses), ["050", "090", "6XX"]),
         known_class=F.substring(F.get(classed, 0), 1, 1),
-        headings=F.array_join(marc.subfield_values("marc", "6XX", "a"), " "),
+        headings=F.transform(marc.subfield_values("marc", "6XX", "a"), word_set),
     )
+    whole_headings = F.expr("transform(headings, words -> concat('=', array_join(words, ' ')))")
     records = materialize(
         newest_per_number(versions)
-        .where("headings != ''")
+        .where("size(headings) > 0")
         .select(
             "oclcnum",
             "known_class",
             F.expr("right(oclcnum, 1) IN ('0', '5') AS is_test"),
-            word_set("headings").alias("tokens"),
+            F.concat(whole_headings, F.flatten("headings")).alias("tokens"),
         )
     )
     predicted = with_predicted_class(records, "known_class", "predicted_class", _SMOOTHING)

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize
+from shelfready.cluster import materialize, parallelism
 from shelfready.operators.skew import skew_safe_join
 
 EDGES_PER_TASK = 1_000_000
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     its part. A node that lies in several parts bridges their contracted nodes. The bridges form a
     smaller graph, which is solved the same way. Nodes that only link to themselves are left out.
     """
-    return _components(edges, edges_per_task, edges.sparkSession.sparkContext.defaultParallelism)
+    return _components(edges, edges_per_task, parallelism(edges.sparkSession))
 
 
 def _components(edges: DataFrame, edges_per_task: int, min_parts: int = 1) -> DataFrame:

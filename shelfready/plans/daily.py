@@ -71,12 +71,12 @@ def daily_run(
 
     rows = run.look_up_staged(start.cache_version)[0] if look_up else _unjudged(run)
     counts = run.exported_counts()
-    added = unrecorded(workspace.history.read(start.history_version), counts, run_date)
-    _, summary = run_together(
-        spark,
-        partial(run.record, counts),
-        partial(workspace.publish, f"{name}/summary", _summary(rows, counts, added)),
-    )
+
+    def sum_up() -> DataFrame:
+        added = unrecorded(workspace.history.read(start.history_version), counts, run_date)
+        return workspace.publish(f"{name}/summary", _summary(rows, counts, added))
+
+    _, summary = run_together(spark, partial(run.record, counts), sum_up)
     journal.finish(start)
     return summary
 

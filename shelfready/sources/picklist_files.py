@@ -82,9 +82,11 @@ class PicklistFiles:
     def _write_layout(self, picklists: DataFrame, profiles: list[str], layout: Mapping) -> None:
         cells = {name: as_spreadsheet_text(name) for name in _WRAPPED}
         cells["item_created"] = F.col("item_created").cast("string")
+        # The row number lets the sort cut even a huge run of repeated rows into several files.
         ordered = (
             picklists.where(F.col("profile").isin(profiles))
-            .orderBy("profile", "language_code", "item_id", "bib_id", "vendor")
+            .withColumn("row_no", F.monotonically_increasing_id())
+            .orderBy("profile", "language_code", "item_id", "bib_id", "vendor", "row_no")
             .withColumns(cells)
             .select("profile", *layout)
         )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfready.cluster import session_defaults
+from shelfready.cluster import parallelism, session_defaults
 from shelfready.sources.files import Folder
 from shelfready.sources.versioned import VersionedTable
 
@@ -43,8 +43,8 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(self.store)
         )
-        one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-        with session_defaults(spark, {**_STREAM_SETTINGS, **one_store_per_core}):
+        state_stores = {"spark.sql.shuffle.partitions": parallelism(spark)}
+        with session_defaults(spark, {**_STREAM_SETTINGS, **state_stores}):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

@@ -66,7 +66,7 @@ def test_languages_are_never_learned_from_test_rows_or_odd_codes(spark, tmp_path
 
 def test_classes_are_suggested_well(spark, data_dir):
     rows = predictions.call_number_class_predictor(spark, data_dir).where("is_test")
-    assert rows.selectExpr("avg(int(known_class = predicted_class))").first()[0] > 0.65
+    assert rows.selectExpr("avg(int(known_class = predicted_class))").first()[0] > 0.72
 
 
 def test_a_class_is_read_from_the_first_real_call_number(spark, tmp_path):

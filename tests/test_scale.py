@@ -1,6 +1,7 @@
 """What must stay true on large inputs: split hot keys, lean scans, and one parse per body."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
 
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from shelfready.cluster import shared_folder
 from shelfready.operators.candidates import candidates
 from shelfready.operators.responses import judged
-from shelfready.operators.skew import skew_safe_join, with_running_totals
+from shelfready.operators.skew import possibly_among, skew_safe_join, with_running_totals
 from shelfready.plans.backlog import oldest_per_location
+from shelfready.plans.cache import lookup_schedule
+from shelfready.plans.catalog import bound_with_groups
 from shelfready.plans.lookups import record_version_history, redundant_lookups
 from shelfready.plans.sql import statements
 from shelfready.sources.tables import Tables, small_table
@@ -74,6 +77,26 @@ def test_versions_are_stitched_across_blocks(
     assert_matches_sql(versions, awkward_dir, statements()["record_version_history"])
 
 
+@pytest.mark.parametrize("job", [lookup_schedule, record_version_history, bound_with_groups])
+def test_a_result_is_rebuilt_unchanged_after_all_shuffle_output_is_lost(
+    spark, awkward_dir, many_partitions, job
+):
+    result = job(spark, awkward_dir)
+    before = Counter(result.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert Counter(result.collect()) == before
+
+
+def test_a_full_bitmap_lets_more_rows_through_but_loses_none(spark, monkeypatch):
+    rows, wanted = spark.range(-20_000, 20_000), spark.range(-500, 500)
+    assert possibly_among(rows, wanted, ["id"]).count() < 1010
+    monkeypatch.setattr("shelfready.operators.skew._BITMAP_WORDS", 8)
+    passed = bag(possibly_among(rows, wanted, ["id"]))
+    assert set(passed.values()) == {1}
+    assert bag(wanted) < passed
+
+
 def test_an_item_range_reaches_all_three_item_scans(spark, awkward_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(candidates(Tables(spark, awkward_dir), first_item=100))
