@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfready.cluster import materialize
 from shelfready.functions.text import sql_list
 
 _MAX_FEATURES = 1 << 15
@@ -42,16 +43,19 @@ def with_score(rows: DataFrame, label: str, fallback: Column, shrinkage: float)
     ``shrinkage`` is the ridge penalty on the summed loss, so it fades as the examples grow.
     Without examples of both kinds the score is ``fallback``.
     """
-    examples = _examples(rows, label)
-    n_examples, n_true = examples.agg(F.count("*"), F.count_if(label)).first()
-    if n_true in (0, n_examples):
+    # Equal examples are merged and weighted, so that the iterations run over far fewer rows.
+    by_example = _examples(rows, label).groupBy("tokens", F.col(label).cast("int").alias("label"))
+    examples = materialize(by_example.count())
+    per_label = dict(examples.groupBy("label").sum("count").collect())
+    if len(per_label) < 2:
         return rows.withColumn("score", fallback.cast("double"))
 
     hashing = _hashing(_MAX_FEATURES)
+    penalty = shrinkage / sum(per_label.values())
     learner = LogisticRegression(
-        regParam=shrinkage / n_examples, standardization=False, maxIter=40, tol=1e-4
+        weightCol="count", regParam=penalty, standardization=False, maxIter=40, tol=1e-4
     )
-    model = learner.fit(hashing.transform(examples.withColumn("label", F.col(label).cast("int"))))
+    model = learner.fit(hashing.transform(examples))
     score = F.get(vector_to_array(F.col("probability")), 1)
     return model.transform(hashing.transform(rows)).select(*rows.columns, score.alias("score"))
 

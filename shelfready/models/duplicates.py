@@ -14,6 +14,7 @@ from shelfready.operators.similarity import similar_pairs
 from shelfready.operators.skew import possibly_among, skew_safe_join
 
 _MIN_TITLE_SIMILARITY = Fraction(2, 3)
+_MAX_DESCRIPTIONS_OF_A_TELLING_TITLE = 20
 _IMPRINT_TAGS = ("260", "264")
 _SHRINKAGE = 2.0
 
@@ -98,17 +99,18 @@ def _description() -> Column:
 
 def _related_groups(groups: DataFrame) -> DataFrame:
     """Each unordered pair of groups worth comparing, with the similarity of their titles."""
+    parts = ("group_key", "description.title", "description.publisher", "description.year")
+    titles = materialize(_with_telling_title(groups).select(*parts))
     # Hashing each word together with the imprint confines the similarity join to equal imprints.
-    imprint = "description.publisher, description.year"
-    words = f"sort_array(transform(description.title, word -> xxhash64({imprint}, word)))"
-    tagged = groups.selectExpr("group_key", words)
+    words = "sort_array(transform(title, word -> xxhash64(publisher, year, word)))"
+    tagged = titles.selectExpr("group_key", words)
     sides = (tagged.toDF(name, "words") for name in ("group_a", "group_b"))
     same_imprint = similar_pairs(*sides, _MIN_TITLE_SIMILARITY).where("group_a < group_b")
 
-    lacks_imprint = F.expr("description.publisher IS NULL AND description.year IS NULL")
-    titled = ["group_key", F.xxhash64("description.title")]
-    brief = groups.where(lacks_imprint).select(*titled).toDF("group_a", "title")
-    full = groups.where(~lacks_imprint).select(*titled).toDF("group_b", "title")
+    lacks_imprint = F.expr("publisher IS NULL AND year IS NULL")
+    titled = ["group_key", F.xxhash64("title")]
+    brief = titles.where(lacks_imprint).select(*titled).toDF("group_a", "title")
+    full = titles.where(~lacks_imprint).select(*titled).toDF("group_b", "title")
     return (
         same_imprint.select("group_a", "group_b", "similarity")
         .union(brief.join(full, "title").selectExpr("group_a", "group_b", "1D"))
@@ -116,6 +118,18 @@ def _related_groups(groups: DataFrame) -> DataFrame:
     )
 
 
+def _with_telling_title(groups: DataFrame) -> DataFrame:
+    """Leave out titles that are common even within one imprint, such as "Report".
+
+    Such a title is no evidence, so its bibs are duplicates only if they agree in everything.
+    """
+    imprint_and_title = "xxhash64(description.publisher, description.year, description.title)"
+    keyed = groups.withColumn("title_key", F.expr(imprint_and_title))
+    counts = keyed.groupBy("title_key").count()
+    common = counts.where(F.col("count") > _MAX_DESCRIPTIONS_OF_A_TELLING_TITLE)
+    return skew_safe_join(keyed, common, "title_key", "left_anti")
+
+
 def _agreement() -> Column:
     points = ("place", "publisher", "edition", "language", "format")
     return named_tokens(

@@ -124,7 +124,7 @@ def age_quantiles(tables: Tables, run_date: date) -> DataFrame:
     languages = unshelved_titles(tables).select("mfhd_id", "language_code").distinct()
     ages = F.percentile_approx(age_in_days("create_date", run_date), [0.5, 0.9, 0.99])
     return (
-        items_in_process(tables, repeats=False)
+        items_in_process(tables)
         .where("create_date IS NOT NULL")
         .join(languages, "mfhd_id")
         .groupBy("language_code")
@@ -139,7 +139,7 @@ def quarterly_stack(tables: Tables, run_date: date) -> DataFrame:
         items_in_process(tables)
         .where(age_in_days("create_date", run_date) >= 0)
         .groupBy("mfhd_id", F.trunc("create_date", "quarter").alias("quarter_start"))
-        .agg(F.count("*").alias("n_statuses"))
+        .agg(F.sum("n_statuses").alias("n_statuses"))
     )
     titles = (
         unshelved_titles(tables)

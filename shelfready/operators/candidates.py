@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfready.functions import marc
 from shelfready.operators.skew import skew_safe_join
-from shelfready.operators.waiting import items_in_process, unshelved_titles
+from shelfready.operators.waiting import IN_PROCESS, in_process_rows, unshelved_titles
 from shelfready.sources.stage import CANDIDATE_COLUMNS
 from shelfready.sources.tables import Tables
 
@@ -60,7 +60,7 @@ def candidates(
         .join(suppliers.unionByName(no_supplier), ["bib_id", "with_vendor"])
     )
 
-    items = items_in_process(tables)
+    items = in_process_rows(tables)
     if first_item is not None:
         items = items.where(F.col("item_id") >= first_item)
     if last_item is not None:
@@ -69,6 +69,21 @@ def candidates(
     return barcoded.join(titles, "mfhd_id").select(*CANDIDATE_COLUMNS)
 
 
+def distinct_candidates(tables: Tables) -> DataFrame:
+    """Each combination of profile, item and bib once, with its ``isbn``.
+
+    Repeats are removed from the inputs, before the joins could multiply them with each other.
+    """
+    vendor_lines = tables.order_line.where("vendor_code IS NOT NULL")
+    without_repeats = tables.replace(
+        bib_mfhd=tables.bib_mfhd.distinct(),
+        item_status=tables.item_status.where(IN_PROCESS).dropDuplicates(["item_id"]),
+        item_barcode=tables.item_barcode.dropDuplicates(["item_id"]),
+        order_line=vendor_lines.dropDuplicates(["bib_id"]),
+    )
+    return candidates(without_repeats).select("profile", "item_id", "bib_id", "isbn")
+
+
 def with_rules(candidate_rows: DataFrame, report_profiles: DataFrame) -> DataFrame:
     """Add each candidate's ``member_rule`` and ``keep_rule``."""
     rules = report_profiles.select("profile", "member_rule", "keep_rule")

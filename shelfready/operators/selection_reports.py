@@ -16,7 +16,7 @@ from shelfready.operators.candidates import (
     vendor_orders,
 )
 from shelfready.operators.skew import skew_safe_join
-from shelfready.operators.waiting import IN_PROCESS
+from shelfready.operators.waiting import items_in_process
 from shelfready.sources.tables import Tables
 
 _ORDER_FITS = "(NOT with_vendor OR n_orders IS NOT NULL)"
@@ -142,13 +142,8 @@ def overlap(candidate_rows: DataFrame) -> DataFrame:
 
 def _item_repeats(tables: Tables) -> DataFrame:
     """Each item in process once, with ``n_statuses`` and ``n_barcodes`` (null for none)."""
-    statuses = tables.item_status.where(IN_PROCESS).groupBy("item_id")
-    barcodes = tables.item_barcode.groupBy("item_id")
-    return (
-        statuses.agg(F.count("*").alias("n_statuses"))
-        .join(tables.mfhd_item, "item_id")
-        .join(barcodes.agg(F.count("*").alias("n_barcodes")), "item_id", "left")
-    )
+    barcodes = tables.item_barcode.groupBy("item_id").agg(F.count("*").alias("n_barcodes"))
+    return items_in_process(tables).join(barcodes, "item_id", "left")
 
 
 def _with_orders(titles: DataFrame, tables: Tables) -> DataFrame:

@@ -57,47 +57,46 @@ def uncatalogued_bibs(bib_text: DataFrame, **details: Column) -> DataFrame:
     )
 
 
-def unshelved_titles(tables: Tables, *, repeats: bool = True, **details: Column) -> DataFrame:
+def unshelved_titles(tables: Tables, **details: Column) -> DataFrame:
     """One row per link from an uncatalogued bib to an MFHD without a call number."""
-    links = tables.bib_mfhd if repeats else tables.bib_mfhd.distinct()
     shelves = tables.mfhd_master.where(NO_CALL_NUMBER).select("mfhd_id", "location_id")
     return (
-        links.join(shelves, "mfhd_id")
+        tables.bib_mfhd.join(shelves, "mfhd_id")
         .join(uncatalogued_bibs(tables.bib_text, **details), "bib_id")
         .join(tables.shelf_location, "location_id")
     )
 
 
-def items_in_process(tables: Tables, *, repeats: bool = True) -> DataFrame:
-    """The items that are in process: once per such status row or, without repeats, once."""
-    statuses = tables.item_status.where(IN_PROCESS)
-    if not repeats:
-        statuses = statuses.select("item_id").distinct()
-    return statuses.join(tables.mfhd_item, "item_id")
+def in_process_rows(tables: Tables) -> DataFrame:
+    """The items that are in process, once for each status row that says so."""
+    return tables.item_status.where(IN_PROCESS).join(tables.mfhd_item, "item_id")
+
+
+def items_in_process(tables: Tables) -> DataFrame:
+    """Each item that is in process once, with its number of such status rows in ``n_statuses``."""
+    statuses = tables.item_status.where(IN_PROCESS).groupBy("item_id")
+    return statuses.agg(F.count("*").alias("n_statuses")).join(tables.mfhd_item, "item_id")
 
 
 def waiting_rows(tables: Tables) -> DataFrame:
     """Every combination of a waiting item with a bib; repeated links and statuses repeat it."""
-    return items_in_process(tables).join(unshelved_titles(tables), "mfhd_id")
+    return in_process_rows(tables).join(unshelved_titles(tables), "mfhd_id")
 
 
-def waiting_titles(tables: Tables, *, repeats: bool = True, **details: Column) -> DataFrame:
+def waiting_titles(tables: Tables, **details: Column) -> DataFrame:
     """The links behind :func:`waiting_rows`, each with its ``n_rows`` and ``oldest_created``."""
     per_shelf = (
-        items_in_process(tables, repeats=repeats)
+        items_in_process(tables)
         .groupBy("mfhd_id")
-        .agg(F.count("*").alias("n_rows"), F.min("create_date").alias("oldest_created"))
+        .agg(F.sum("n_statuses").alias("n_rows"), F.min("create_date").alias("oldest_created"))
     )
-    titles = unshelved_titles(tables, repeats=repeats, **details)
-    return skew_safe_join(titles, per_shelf, "mfhd_id")
+    return skew_safe_join(unshelved_titles(tables, **details), per_shelf, "mfhd_id")
 
 
 def waiting_bibs(tables: Tables, **details: Column) -> DataFrame:
     """Each waiting bib once, with the number of its distinct waiting items in ``n_items``."""
     shelves = tables.mfhd_master.where(NO_CALL_NUMBER).join(tables.shelf_location, "location_id")
-    per_shelf = (
-        items_in_process(tables, repeats=False).groupBy("mfhd_id").count().join(shelves, "mfhd_id")
-    )
+    per_shelf = items_in_process(tables).groupBy("mfhd_id").count().join(shelves, "mfhd_id")
     per_bib = (
         tables.bib_mfhd.distinct()
         .transform(skew_safe_join, per_shelf, "mfhd_id")
@@ -114,4 +113,4 @@ def waiting_pieces(tables: Tables) -> DataFrame:
         .groupBy("mfhd_id", "location_id", "location_name")
         .agg(F.min("bib_id").alias("bib_id"), F.min_by("title", "bib_id").alias("title"))
     )
-    return items_in_process(tables, repeats=False).join(per_shelf, "mfhd_id")
+    return items_in_process(tables).join(per_shelf, "mfhd_id")

@@ -25,7 +25,7 @@ def cache_freshness(
 ) -> DataFrame:
     """Whether each candidate's cache entry is missing, stale or fresh, with the fresh values."""
     run = PicklistRun.open(spark, data_dir, work_dir, run_date, max_age)
-    return cache_reports.freshness(run.states(run.selected()))
+    return cache_reports.freshness(run.states(run.selected_once()))
 
 
 def cache_upsert(
@@ -38,7 +38,7 @@ def cache_upsert(
 ) -> DataFrame:
     """Merge the day's lookup results into the stored cache, deleting nothing, and return it."""
     run = PicklistRun.open(spark, data_dir, work_dir, run_date, max_age)
-    run.update_cache(materialize(run.results(run.selected())))
+    run.update_cache(materialize(run.results(run.selected_once())))
     return run.workspace.cache.read()
 
 
@@ -93,7 +93,7 @@ def cache_entry_audit(
     """Which cache entries are dead weight, or rest on an ISBN that has since been corrected."""
     run = PicklistRun.open(spark, data_dir, work_dir, run_date, max_age)
     entries, items = run.workspace.read_cache(run.tables), run.tables.mfhd_item
-    return cache_reports.entry_audit(entries, run.selected(), items, run_date, max_age)
+    return cache_reports.entry_audit(entries, run.selected_once(), items, run_date, max_age)
 
 
 def cache_expiry_calendar(
@@ -106,7 +106,7 @@ def cache_expiry_calendar(
 ) -> DataFrame:
     """The coming run days on which the fresh entries fall due, to foresee the lookup load."""
     run = PicklistRun.open(spark, data_dir, work_dir, run_date, max_age)
-    return cache_reports.expiry_calendar(run.states(run.selected()), max_age)
+    return cache_reports.expiry_calendar(run.states(run.selected_once()), max_age)
 
 
 def cache_age_tradeoff(
@@ -119,7 +119,7 @@ def cache_age_tradeoff(
 ) -> DataFrame:
     """Lookups saved against member copy missed, for several cache lifetimes in days."""
     run = PicklistRun.open(spark, data_dir, work_dir, run_date)
-    states = run.states(run.selected())
+    states = run.states(run.selected_once())
     return cache_reports.age_tradeoff(states, run.tables.lookup_responses, lifetimes)
 
 
@@ -131,4 +131,4 @@ def cache_provenance(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def _worklist(run: PicklistRun) -> DataFrame:
-    return cache.worklist(run.states(run.selected()), run.tables.mfhd_item)
+    return cache.worklist(run.states(run.selected_once()), run.tables.mfhd_item)

@@ -128,7 +128,7 @@ def verdict_conflicts(
 ) -> DataFrame:
     """The items that count as member copy for one team and not for another."""
     run = PicklistRun.open(spark, data_dir, work_dir, run_date, max_age)
-    return picklists.conflicts(_enriched(run, run.selected()))
+    return picklists.conflicts(_enriched(run, run.selected_once()))
 
 
 def picklist_changes(
@@ -141,7 +141,7 @@ def picklist_changes(
 ) -> DataFrame:
     """The items that would join or leave each picklist if every item were rechecked today."""
     run = PicklistRun.open(spark, data_dir, work_dir, run_date, max_age)
-    rows = _judged_columns(run.selected())
+    rows = materialize(run.selected_once())
     # A pair that is not fresh is looked up either way, so only the fresh ones can move.
     fresh = materialize(run.states(rows).where("cache_state = 'fresh'"))
     rechecked = cache_reports.rechecked(fresh, run.tables.lookup_responses)
@@ -160,14 +160,10 @@ def picklist_review_sample(
 ) -> DataFrame:
     """A repeatable random sample of each picklist, for checking the verdicts by hand."""
     run = PicklistRun.open(spark, data_dir, work_dir, run_date, max_age)
-    listed = picklists.picklist_rows(_enriched(run, run.selected()))
+    listed = picklists.picklist_rows(_enriched(run, run.selected_once()))
     return picklists.random_sample(listed, size, seed)
 
 
-def _judged_columns(rows: DataFrame) -> DataFrame:
-    return materialize(rows.select("profile", "keep_rule", *cache.PAIR, "bib_id", "isbn"))
-
-
 def _enriched(run: PicklistRun, rows: DataFrame) -> DataFrame:
-    rows = _judged_columns(rows)
+    rows = materialize(rows.select("profile", "keep_rule", *cache.PAIR, "bib_id", "isbn"))
     return cache.enriched(rows, run.results(rows))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfready.cluster import materialize, run_together
 from shelfready.operators import cache, history
-from shelfready.operators.candidates import candidates, with_rules
+from shelfready.operators.candidates import candidates, distinct_candidates, with_rules
 from shelfready.operators.picklists import picklist_rows
 from shelfready.settings import MAX_AGE, RUN_DATE
 from shelfready.sources.picklist_files import PICKLIST_COLUMNS
@@ -55,6 +55,10 @@ class PicklistRun:
         """The candidates with their rules, straight from the catalog."""
         return with_rules(candidates(self.tables), self.tables.report_profiles)
 
+    def selected_once(self) -> DataFrame:
+        """The distinct candidates with their rules, for jobs in which repeats do not count."""
+        return with_rules(distinct_candidates(self.tables), self.tables.report_profiles)
+
     def stage(self, first_item: int | None = None, last_item: int | None = None) -> None:
         """Select the candidates and replace these profiles' stages with them."""
         self.workspace.stage.write(candidates(self.tables, first_item, last_item), self.profiles)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfready.cluster import run_together
 from shelfready.operators import selection_reports
-from shelfready.operators.candidates import candidates
+from shelfready.operators.candidates import candidates, distinct_candidates
 from shelfready.operators.profiles import only_profiles
 from shelfready.operators.waiting import WAITING_COLUMNS, waiting_rows
 from shelfready.plans.run import PicklistRun
@@ -76,7 +76,7 @@ def unrouted_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far profiles share items, so that two teams do not go looking for the same piece."""
-    return selection_reports.overlap(candidates(Tables(spark, data_dir)))
+    return selection_reports.overlap(distinct_candidates(Tables(spark, data_dir)))
 
 
 def repeated_candidate_causes(spark: SparkSession, data_dir: str) -> DataFrame:

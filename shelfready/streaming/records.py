@@ -14,7 +14,7 @@ from shelfready.functions import copy_rules
 from shelfready.functions.dates import stamp
 from shelfready.functions.marc import RECORD_TYPE
 from shelfready.operators import cache
-from shelfready.operators.candidates import candidates, with_rules
+from shelfready.operators.candidates import distinct_candidates, with_rules
 from shelfready.operators.responses import (
     IS_SETTLED,
     LOOKUP_KEY,
@@ -47,7 +47,7 @@ def cache_refresh(tables: Tables, workspace: Workspace, run_date: date, max_age:
         workspace.cache.replace(tables.lookup_cache)
     due_table = VersionedTable(folder / "due", f"item_id bigint, member_rule string, {_KEY}")
     if not due_table.version():
-        rows = with_rules(candidates(tables), tables.report_profiles)
+        rows = with_rules(distinct_candidates(tables), tables.report_profiles)
         states = cache.cache_states(rows, workspace.cache.read(), run_date, max_age)
         due_table.replace(cache.due_pairs(states))
     due = due_table.read()

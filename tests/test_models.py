@@ -104,3 +104,13 @@ def test_a_large_group_of_copies_stays_connected_without_all_its_pairs(spark, tm
     pairs = predict_duplicates(bib_text, max_paired_copies=10).where(F.col("score").between(0, 1))
     expected = [*((0, n) for n in range(1, 50)), *combinations((60, 61, 62), 2)]
     assert bag(pairs, "bib_a", "bib_b") == dict.fromkeys(expected, 1)
+
+
+def test_bibs_with_a_common_title_are_paired_only_if_they_agree_in_everything(spark, tmp_path):
+    def report(bib_id, pages):
+        fields = field("245", a="Report"), field("264", b="Press"), field("300", a=f"{pages} p.")
+        return {"bib_id": bib_id, "marc": record(*fields)}
+
+    bibs = [*(report(n, pages=n) for n in range(50)), report(50, pages=7)]
+    pairs = predictions.duplicate_bib_matcher(spark, write_extract(tmp_path, bib_text=bibs))
+    assert bag(pairs, "bib_a", "bib_b") == {(7, 50): 1}

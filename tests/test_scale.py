@@ -12,13 +12,14 @@ from shelfready.cluster import shared_folder
 from shelfready.operators.candidates import candidates
 from shelfready.operators.responses import judged
 from shelfready.operators.skew import possibly_among, skew_safe_join, with_running_totals
-from shelfready.plans.backlog import oldest_per_location
+from shelfready.plans.backlog import backlog_summary, oldest_per_location
 from shelfready.plans.cache import lookup_schedule
 from shelfready.plans.catalog import bound_with_groups
 from shelfready.plans.lookups import record_version_history, redundant_lookups
+from shelfready.plans.selection import selection_funnel
 from shelfready.plans.sql import statements
 from shelfready.sources.tables import Tables, small_table
-from tests.support import assert_matches_sql, bag, final_plan
+from tests.support import assert_matches_sql, bag, final_plan, shelved, write_extract
 
 
 @pytest.fixture
@@ -61,6 +62,17 @@ def test_selection_splits_a_collection_with_a_third_of_all_items(spark, data_roo
     assert "(skew=true) [mfhd_id" in final_plan(candidates(tables))
 
 
+def test_jobs_that_only_count_never_multiply_repeated_rows(spark, tmp_path):
+    # Joined row by row, this one item would give 10**15 candidates.
+    tables = shelved({"bib_id": 1, "isbn": "1"})
+    for name in ("bib_mfhd", "item_status", "item_barcode"):
+        tables[name] *= 100_000
+    data_dir = write_extract(tmp_path, **tables)
+    assert selection_funnel(spark, data_dir).first().n_candidates == 10**15
+    assert backlog_summary(spark, data_dir).first().total == 10**10
+    assert lookup_schedule(spark, data_dir).first().n_items == 1
+
+
 def test_running_totals_carry_over_between_blocks(spark, many_partitions):
     amounts = random.Random(8).choices(range(9), k=1000)
     rows = small_table(spark, "n int, amount int", enumerate(amounts))
