@@ -35,6 +35,8 @@ RECORD_DEFAULTS = {
 RESULT_DEFAULTS = {"guess": "", **RECORD_DEFAULTS}
 ANSWER_COLUMNS = [*RECORD_DEFAULTS, *copy_rules.GUESS_COLUMNS]
 
+_IS_DUE = "(cache_state != 'fresh' AND identifier IS NOT NULL)"
+
 
 def entry_age(run_date: date) -> Column:
     """Days between ``checked_on`` and the run date, either way, so that wrong dates expire too."""
@@ -68,8 +70,7 @@ def cache_states(
 
 def due_pairs(states: DataFrame) -> DataFrame:
     """The pairs that need a lookup and have something to look up."""
-    due = states.where("cache_state != 'fresh' AND identifier IS NOT NULL")
-    return due.select(*PAIR, *LOOKUP_KEY)
+    return states.where(_IS_DUE).select(*PAIR, *LOOKUP_KEY)
 
 
 def worklist(states: DataFrame, mfhd_item: DataFrame) -> DataFrame:
@@ -86,10 +87,12 @@ def resolve(states: DataFrame, responses: DataFrame) -> DataFrame:
     """One result per pair, from its fresh cache entry or else from its key's newest response.
 
     ``source`` is ``cache``, ``no_isbn``, ``lookup`` or, without a usable response,
-    ``unanswered``. Only due keys are parsed. ``states`` is read twice: materialize it first.
+    ``unanswered``. Only the due pairs are shuffled, and only their responses are parsed.
+    ``states`` is read several times: materialize it first.
     """
-    newest = newest_for_keys(responses, due_pairs(states))
-    answers = judged(newest).select(*LOOKUP_KEY, "outcome", *ANSWER_COLUMNS)
+    due = due_pairs(states)
+    answers = judged(newest_for_keys(responses, due))
+    answers = answers.select(*LOOKUP_KEY, "outcome", *ANSWER_COLUMNS)
     source = F.expr(f"""
         CASE WHEN cache_state = 'fresh' THEN 'cache'
              WHEN identifier IS NULL THEN 'no_isbn'
@@ -101,7 +104,8 @@ def resolve(states: DataFrame, responses: DataFrame) -> DataFrame:
         for name, default in RESULT_DEFAULTS.items()
     ]
     return (
-        skew_safe_join(states, answers, LOOKUP_KEY, "left")
+        skew_safe_join(due, answers, LOOKUP_KEY, "left")
+        .unionByName(states.where(f"NOT {_IS_DUE}"), allowMissingColumns=True)
         .withColumns({"source": source, "guess": copy_rules.guess_for_rule()})
         .selectExpr(*PAIR, "identifier", "source", *values)
     )

@@ -37,6 +37,19 @@ def last_write_wins(*key: str) -> Merge:
     return merge
 
 
+def read_published(folder: Folder) -> DataFrame:
+    """The last whole version of a table, for readers that know neither its schema nor its merge."""
+    whole = [number for number, kind in _commits(folder).items() if kind == _WHOLE]
+    if not whole:
+        raise FileNotFoundError(f"no complete version under {folder.path}")
+    return folder.spark.read.parquet((folder / f"version={max(whole)}").path)
+
+
+def _commits(folder: Folder) -> dict[int, str]:
+    markers = (name.split(".") for name in (folder / "_commits").names())
+    return {int(number): kind for number, kind in markers}
+
+
 class VersionedTable:
     """A stored table with one writer at a time."""
 
@@ -51,7 +64,7 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of the last complete write; 0 if there is none."""
-        return max(self._commits(), default=0)
+        return max(_commits(self.folder), default=0)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were at ``version``."""
@@ -63,7 +76,7 @@ class VersionedTable:
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Merge in ``rows``, at most one per key, by writing just them; return them as stored."""
-        number = self._write(rows, _CHANGES)
+        number = self._write(rows, _CHANGES if self.version() else _WHOLE)
         if len(self._live()) > _MAX_PENDING_CHANGES:
             self.compact()
         return self._read([number])
@@ -99,14 +112,11 @@ class VersionedTable:
 
     def _live(self, version: int | None = None) -> list[int]:
         """The last whole version and the changes after it."""
-        kinds = {n: kind for n, kind in self._commits().items() if version is None or n <= version}
+        commits = _commits(self.folder).items()
+        kinds = {n: kind for n, kind in commits if version is None or n <= version}
         base = max((n for n, kind in kinds.items() if kind == _WHOLE), default=0)
         return sorted(number for number in kinds if number >= base)
 
-    def _commits(self) -> dict[int, str]:
-        markers = (name.split(".") for name in (self.folder / "_commits").names())
-        return {int(number): kind for number, kind in markers}
-
     def _started(self) -> list[int]:
         return sorted(int(name.removeprefix("version=")) for name in self.folder.names())
 

@@ -8,7 +8,7 @@ from shelfready.sources.files import Folder
 from shelfready.sources.picklist_files import PicklistFiles
 from shelfready.sources.stage import CandidateStage
 from shelfready.sources.tables import SCHEMAS, Tables
-from shelfready.sources.versioned import VersionedTable, last_write_wins
+from shelfready.sources.versioned import VersionedTable, last_write_wins, read_published
 
 
 class Workspace:
@@ -45,6 +45,10 @@ class Workspace:
         table.replace(rows)
         return table.read()
 
+    def published(self, name: str) -> DataFrame:
+        """The rows last published under ``name``, such as ``worklist`` or ``quarantine/links``."""
+        return read_published(self.root / name)
+
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Set rows aside, under ``quarantine/<name>``, for someone to look at."""
         return self.publish(f"quarantine/{name}", rows)

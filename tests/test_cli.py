@@ -2,10 +2,18 @@
 
 import json
 
-from shelfready.cli import main
+import pytest
+
+from shelfready.cli import jobs, main
 from tests.support import bag
 
 
+def test_the_help_lists_every_job(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["--help"])
+    assert set(jobs()) <= set(capsys.readouterr().out.split())
+
+
 def test_options_reach_the_job(spark, awkward_dir, tmp_path):
     options = ["--profiles", "plain", "recap", "--run-date", "2024-03-05", "--no-look-up"]
     folders = ["--work-dir", f"{tmp_path}/work", "--output", f"{tmp_path}/out"]

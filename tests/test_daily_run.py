@@ -1,6 +1,7 @@
 """The daily run as a whole: its outputs, its switches, and stopping it half way."""
 
 import shutil
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,6 +69,20 @@ def test_a_second_run_on_the_day_looks_nothing_up_and_records_nothing(
     assert outputs(spark, after_a_run) == outputs(spark, unbroken[0])
 
 
+def test_months_later_the_stored_cache_has_expired_and_the_history_goes_on(
+    spark, awkward_dir, after_a_run
+):
+    history = Workspace(spark, str(after_a_run)).history
+    before = bag(history.read())
+    summary = daily_run(spark, awkward_dir, str(after_a_run), run_date=date(2024, 6, 4))
+    assert set(bag(summary, "n_cache", "history_added")) == {(0, True)}
+    added = bag(history.read()) - before
+    assert {line[1:] for line in added} == {
+        (row.profile, "20240604", row.n_picklist) for row in summary.collect()
+    }
+    assert min(line[0] for line in added) > max(line[0] for line in before)
+
+
 def test_selection_and_lookup_can_run_separately(spark, awkward_dir, unbroken, tmp_path):
     with pytest.raises(ValueError, match="no candidates are staged"):
         daily_run(spark, awkward_dir, str(tmp_path), select=False)

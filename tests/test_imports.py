@@ -17,6 +17,7 @@ from shelfready.plans.imports import (
 from shelfready.sources.database import CatalogDatabase
 from shelfready.sources.marcxml_dump import read_dump, write_dump
 from shelfready.sources.tables import CATALOG_TABLES, Tables, small_table
+from shelfready.sources.workspace import Workspace
 from tests.support import as_xml, bag, field, member_record, plain, record
 
 
@@ -65,7 +66,7 @@ def test_old_histories_are_imported_once(spark, tmp_path):
     assert bag(import_history(*arguments)) == {("p", 6, 2, 1, 3, day, day): 1}
     assert bag(import_history(*arguments)) == {("p", 6, 0, 3, 3, None, None): 1}
     assert spark.read.parquet(f"{tmp_path}/work/imported_history").count() == 2
-    assert spark.read.parquet(f"{tmp_path}/work/quarantine/history_lines/version=2").count() == 3
+    assert Workspace(spark, f"{tmp_path}/work").published("quarantine/history_lines").count() == 3
 
 
 def test_the_standard_profiles_are_those_of_the_sample_extract(spark, data_root, tmp_path):

@@ -14,6 +14,7 @@ from shelfready.plans.lookups import response_triage
 from shelfready.sources.files import Folder
 from shelfready.sources.tables import small_table
 from shelfready.sources.versioned import VersionedTable, last_write_wins
+from shelfready.sources.workspace import Workspace
 from tests.support import bag, shelved, write_extract
 
 SCHEMA = "key int, value string"
@@ -36,6 +37,13 @@ def test_changes_merge_and_earlier_versions_stay_readable(spark, table):
     assert len(table.superseded()) == 2
 
 
+def test_many_small_changes_are_folded_together_on_the_way(spark, table):
+    for n in range(20):
+        table.add(small_table(spark, SCHEMA, [(n % 3, str(n))]))
+    assert dict(table.read().collect()) == {0: "18", 1: "19", 2: "17"}
+    assert len(table.superseded()) == 17
+
+
 def test_a_failed_write_is_raised_and_leaves_the_table_as_it_was(spark, table):
     table.replace(small_table(spark, SCHEMA, [(1, "a")]))
     with pytest.raises(Exception, match="disk full"):
@@ -70,8 +78,9 @@ def test_quarantines_get_the_offending_rows(spark, tmp_path):
     data_dir = write_extract(tmp_path / "extract", **tables)
     response_triage(spark, data_dir, str(tmp_path))
     catalog_integrity_check(spark, data_dir, str(tmp_path))
-    assert bag(spark.read.parquet(f"{tmp_path}/quarantine/responses"), "body") == {("<cut",): 1}
-    assert bag(spark.read.parquet(f"{tmp_path}/quarantine/links/version=1")) == {
+    workspace = Workspace(spark, str(tmp_path))
+    assert bag(workspace.published("quarantine/responses"), "body") == {("<cut",): 1}
+    assert bag(workspace.published("quarantine/links")) == {
         ("repeated_link", '{"bib_id":1,"mfhd_id":1}', 1): 1,
         ("link_without_bib", '{"bib_id":9,"mfhd_id":1}', 1): 1,
     }
