@@ -3,6 +3,8 @@
 A dummy ISBN can own a large part of the log, so no window here runs over the raw rows of a key.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from shelfready.settings import SECONDS_PER_LOOKUP
 # 2**14 buckets give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
+_BUCKETS_PER_POSSIBLE_FREQUENT_KEY = 4
+
 
 def schedule(worklist: DataFrame, per_batch: int) -> DataFrame:
     """The worklist as a queue, longest-waiting first, cut into batches."""
@@ -229,15 +233,16 @@ def distinct_estimates(responses: DataFrame) -> DataFrame:
 def frequent_keys(responses: DataFrame, min_share: float) -> DataFrame:
     """The keys with more than ``min_share`` of all rows.
 
-    A fixed-size summary names the suspects, and only those are counted, so the many rare keys are
-    never shuffled.
+    Rows are first counted in a fixed number of hash buckets. A frequent key can only be in a
+    bucket above the same share, and only those are counted by key, so few rare keys are shuffled.
     """
-    keys = responses.select("id_kind", "identifier", F.xxhash64(*LOOKUP_KEY).alias("key"))
-    n_total, (suspects,) = run_together(
-        responses.sparkSession, responses.count, keys.freqItems(["key"], min_share).first
-    )
+    n_buckets = math.ceil(_BUCKETS_PER_POSSIBLE_FREQUENT_KEY / min_share)
+    bucket = F.pmod(F.xxhash64(*LOOKUP_KEY), F.lit(n_buckets))
+    sizes = dict(responses.groupBy(bucket).count().collect())
+    n_total = sum(sizes.values())
+    heavy = [number for number, size in sizes.items() if size > n_total * min_share]
     return (
-        keys.where(F.expr(f"key IN ({', '.join(map(str, suspects)) or 'null'})"))
+        responses.where(bucket.isin(heavy))
         .groupBy("id_kind", "identifier")
         .agg(F.count("*").alias("approx_count"))
         .where(F.col("approx_count") > n_total * min_share)
