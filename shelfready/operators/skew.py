@@ -14,7 +14,7 @@ _BITMAP_WORDS = 1 << 22
 def skew_safe_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution can always split over many tasks.
+    """An equi-join whose hot keys adaptive execution is able to split over many tasks.
 
     Spark splits an oversized join partition only if both sides come straight from a shuffle. A
     side that was just grouped or joined on the same key skips its shuffle, and the hot key then

@@ -15,7 +15,8 @@ def spark():
         session_builder("shelfready tests")
         .master("local[*]")
         .config("spark.driver.memory", "2g")
-        .config("spark.buffer.pageSize", "2m")
+        # Small pages, just short of 2 MB so that with its header each fills whole G1 regions.
+        .config("spark.buffer.pageSize", "2047k")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.showConsoleProgress", "false")
