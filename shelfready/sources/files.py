@@ -20,6 +20,11 @@ class Folder:
         system, path = self._resolve()
         return system.exists(path)
 
+    def uri(self) -> str:
+        """The path in full, with its scheme, for readers that do not know Spark's default one."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toString()
+
     def names(self) -> list[str]:
         """The visible entries, sorted; none if the folder does not exist."""
         system, path = self._resolve()
