@@ -27,7 +27,12 @@ from shelfready.llm.texts import (
 
 SUBWORD_SIZES = range(3, 7)
 THRESHOLD = 0.5
-_TRAINING_BATCH_BYTES = 1 << 20
+_BATCH_BYTES = 1 << 20
+# Every bag is padded with so many zero vectors, about thirty words' worth, so that a stray n-gram
+# does not condemn a text of two words.
+_PADDING = 500
+# Telling subwords are about a hundredth of a toxic text. Shares in percent keep the steps even.
+_PERCENT = 100
 
 
 @dataclass(frozen=True)
@@ -35,24 +40,26 @@ class Training:
     """The bounds and settings of training.
 
     The sample has ``max_docs_per_label`` documents of either label at most, chosen by hash. Up to
-    ``max_subwords`` subwords get a vector of their own: those that are most surely more common in
-    toxic documents, with a G-test statistic of ``min_evidence`` or more. All others share one
+    ``max_subwords`` subwords get a vector: those that toxic documents have ``min_lift`` times as
+    often as others, with a G-test statistic of ``min_evidence`` or more. The rest have the zero
     vector, so that chance features of a few toxic documents are not learned. What is collected is
     one count per sampled document and chosen subword at most, however long the texts are.
     """
 
     max_docs_per_label: int = 3000
     max_subwords: int = 4096
+    min_lift: float = 4.0
     min_evidence: float = 15.0
     dimensions: int = 16
     steps: int = 200
     learning_rate: float = 0.1
+    weight_decay: float = 0.05
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Subword hashes, a vector for each and a last one for all others, and the softmax layer."""
+    """Subword hashes, a vector for each, and the softmax layer."""
 
     subwords: np.ndarray
     embeddings: np.ndarray
@@ -62,14 +69,14 @@ class ToxicityModel:
     def probabilities(self, texts: pa.StringArray) -> np.ndarray:
         """How likely each text is toxic."""
         # The layer is linear, so the mean of its outputs is its output for the mean vector.
-        margins = np.diff(self.embeddings @ self.weights)[:, 0]
+        margins = _margins(self.embeddings, self.weights)
         words = split_words(texts)
         sums, counts = np.zeros((2, len(words.vocabulary)))
         for owners, hashes in character_ngrams(letters_only(words.vocabulary), SUBWORD_SIZES):
             sums += np.bincount(owners, margins[_vector_rows(hashes, self.subwords)], len(sums))
             counts += np.bincount(owners, minlength=len(counts))
         n_subwords = words.totals(counts)
-        margin = words.totals(sums) / np.maximum(n_subwords, 1) + np.diff(self.bias)
+        margin = _PERCENT * words.totals(sums) / (n_subwords + _PADDING) + np.diff(self.bias)
         return np.where(n_subwords > 0, _second_of_softmax(margin), 0.0)
 
 
@@ -85,12 +92,12 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     def bags(texts):
         words = split_words(texts)
         rows, columns, counts = map(np.concatenate, zip(*_subword_counts(words, subwords)))
-        shares = counts / np.bincount(rows, counts)[rows]
+        shares = _PERCENT * counts / (np.bincount(rows, counts)[rows] + _PADDING)
         order, sizes = np.argsort(rows, kind="stable"), np.bincount(rows, minlength=len(texts))
         return as_lists(columns[order], sizes), as_lists(shares[order].astype(np.float32), sizes)
 
     schema, carry = "columns array<int>, shares array<float>", ["doc_id", "toxic"]
-    table = map_texts(sample, bags, schema, carry, _TRAINING_BATCH_BYTES).toArrow()
+    table = map_texts(sample, bags, schema, carry, _BATCH_BYTES).toArrow()
     return _fit(subwords, table.sort_by("doc_id"), training)
 
 
@@ -108,7 +115,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        batches = text_batches(pa.table({"text": texts}).to_batches(), _TRAINING_BATCH_BYTES)
+        batches = text_batches(pa.table({"text": texts}).to_batches(), _BATCH_BYTES)
         return pa.array(np.concatenate([model.probabilities(part["text"]) for part in batches]))
 
     return docs.where(toxicity(whole_text()) < THRESHOLD)
@@ -137,7 +144,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
 
 def _telling_subwords(sample: DataFrame, training: Training) -> np.ndarray:
     def count_documents(batches):
-        for batch in text_batches(batches, _TRAINING_BATCH_BYTES):
+        for batch in text_batches(batches, _BATCH_BYTES):
             words, toxic = split_words(batch["text"]), batch["toxic"].to_numpy()
             for owners, hashes in character_ngrams(letters_only(words.vocabulary), SUBWORD_SIZES):
                 encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
@@ -158,7 +165,8 @@ def _telling_subwords(sample: DataFrame, training: Training) -> np.ndarray:
     clean, toxic = F.col("clean"), F.col("toxic")
     apart = log_likelihood(clean, n_clean) + log_likelihood(toxic, n_toxic)
     evidence = 2 * (apart - log_likelihood(clean + toxic, n_clean + n_toxic))
-    telling = found.where((evidence >= training.min_evidence) & (toxic * n_clean > clean * n_toxic))
+    has_lift = toxic * n_clean > training.min_lift * clean * n_toxic
+    telling = found.where(has_lift & (evidence >= training.min_evidence))
     best = telling.orderBy(evidence.desc(), "subword").limit(training.max_subwords)
     return best.toArrow()["subword"].to_numpy().view(np.uint64)
 
@@ -172,6 +180,11 @@ def _vector_rows(hashes: np.ndarray, subwords: np.ndarray) -> np.ndarray:
     return pc.index_in(hashes, pa.array(subwords)).fill_null(len(subwords)).to_numpy()
 
 
+def _margins(embeddings: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """By how much each vector, and last the zero vector, puts the toxic logit above the other."""
+    return np.append(np.diff(embeddings @ weights), 0)
+
+
 def _second_of_softmax(margin: np.ndarray) -> np.ndarray:
     """The softmax of two logits depends on their difference alone."""
     return np.exp(-np.logaddexp(0, -margin))
@@ -184,17 +197,21 @@ def _fit(subwords: np.ndarray, bags: pa.Table, training: Training) -> ToxicityMo
     columns, shares = (pc.list_flatten(bags[name]).to_numpy() for name in ("columns", "shares"))
 
     random = np.random.default_rng(training.seed)
-    embeddings = random.normal(0, 0.01, (len(subwords) + 1, training.dimensions))
+    embeddings = random.normal(0, 0.01, (len(subwords), training.dimensions))
     weights = random.normal(0, 0.1, (training.dimensions, 2))
     bias = np.array([2.0, -2.0])
     parameters = (embeddings, weights, bias)
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for step in range(1, training.steps + 1):
-        margins = np.diff(embeddings @ weights)[:, 0]
+        margins = _margins(embeddings, weights)
         margin = np.bincount(rows, shares * margins[columns], len(toxic)) + np.diff(bias)
-        errors = (_second_of_softmax(margin) - toxic) / max(len(toxic), 1)
-        by_subword = np.outer(np.bincount(columns, shares * errors[rows], len(margins)), [-1, 1])
-        gradients = (by_subword @ weights.T, embeddings.T @ by_subword, errors.sum() * np.array([-1, 1]))
+        errors = _second_of_softmax(margin) - toxic
+        by_subword = np.bincount(columns, shares * errors[rows], len(margins))[:-1, None] * [-1, 1]
+        gradients = (
+            by_subword @ weights.T + training.weight_decay * embeddings,
+            embeddings.T @ by_subword + training.weight_decay * weights,
+            errors.sum() * np.array([-1, 1]),
+        )
         for values, gradient, (mean, square) in zip(parameters, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
