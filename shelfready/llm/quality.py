@@ -149,8 +149,9 @@ def _repeat_words(words: Words) -> np.ndarray:
     """Windows are told apart exactly: first by text and two words, then by the third word."""
     starts = np.flatnonzero(words.rows[:-2] == words.rows[2:])
     base = len(words.vocabulary)
-    pairs = _numbered((words.rows[starts] * base + words.codes[starts]) * base + words.codes[starts + 1])
-    windows = _numbered(pairs * base + words.codes[starts + 2])
+    first, second, third = (words.codes[starts + shift] for shift in range(3))
+    pairs = _numbered((words.rows[starts] * base + first) * base + second)
+    windows = _numbered(pairs * base + third)
     repeated = starts[np.bincount(windows)[windows] > 1]
     covered = np.zeros(len(words.codes), bool)
     covered[repeated[:, None] + np.arange(3)] = True
