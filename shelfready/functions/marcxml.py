@@ -1,8 +1,9 @@
 """MARCXML text to nested records and back, without leaving the JVM.
 
 Any text can go through Spark's ``from_xml``. On its own that is too lax for MARC: it drops values
-that are all blanks, loses the text before a comment, and accepts junk after the root element. The
-steps around it close those gaps. Plainly written records take the short cut in ``plain_marcxml``.
+that are all blanks, loses the text before a comment or a nested element, knows no declared
+entities, and accepts junk after the root element. The steps here and in ``xml_syntax`` close those
+gaps. Plainly written records take the short cut in ``plain_marcxml``.
 """
 
 from collections.abc import Sequence
@@ -10,21 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfready.functions import xml_syntax
 from shelfready.functions.evaluation import evaluated_once
 from shelfready.functions.plain_marcxml import cut_apart, is_plain
 
-_DECLARATION = r"""\A\x{FEFF}?(?:<\?xml(?:\s+[a-z]+\s*=\s*(["'])[\w.-]+\1)+\s*\?>)?"""
-_CDATA = r"<!\[CDATA\[.*?]]>"
-_EMPTY_CDATA = "<![CDATA[]]>"
-# Comments, processing instructions and the document type.
-_ASIDES = (
-    r"<!--(?:(?!--).)*+-->"
-    r"|<\?(?!xml[\s?])[\w.-]+(?:\s.*?)?\?>"
-    r"|<!DOCTYPE[^>\[]*(?:\[.*?])?\s*>"
-)
 # An element's name, captured without its prefix.
-_NAME = r"(?:[^\s<>/:]+:)?([^\s<>/]+)"
-_FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
+_NAME = r"(?:[^\s<>/:]++:)?+([^\s<>/]++)"
+_TEXT_ELEMENTS = ("leader", "controlfield", "subfield")
 
 _RECORD_ELEMENT = (
     "struct<leader: array<string>, controlfield: array<struct<_tag: string, _VALUE: string>>,"
@@ -62,9 +55,11 @@ def with_document(rows: DataFrame, xml: Column, tags: Sequence[str] | None = Non
     marc = F.when(plain, cut_apart("text", tags)).otherwise(_as_one_record("records"))
     return (
         rows.withColumns({"text": xml, "plain": is_plain(xml)})
-        .withColumn("bare", F.when(~plain, F.regexp_replace("text", _DECLARATION, "")))
-        .withColumn("bare", _without_asides("bare"))
-        .withColumns({"envelope": _parsed_in_envelope("bare"), "outer_name": _outer_name("bare")})
+        .withColumn("bare", F.when(~plain, xml_syntax.without_prolog(F.col("text"))))
+        .withColumn("bare", xml_syntax.without_asides(F.col("bare")))
+        .withColumn("flat", xml_syntax.without_tags_inside(F.col("bare"), *_TEXT_ELEMENTS))
+        .withColumn("envelope", _parsed_in_envelope("bare", "flat"))
+        .withColumn("outer_name", _outer_name("bare"))
         .withColumns({name: F.expr(sql) for name, sql in findings.items()})
         .select(*rows.columns, evaluated_once(marc=marc, is_diagnostics=F.col("is_diagnostics")))
     )
@@ -84,7 +79,7 @@ def as_xml_row(record: str) -> Column:
     """
 
     def legal(text: str) -> str:
-        return f"regexp_replace({text}, r'[{_FORBIDDEN}]', '')"
+        return f"regexp_replace({text}, r'[{xml_syntax.FORBIDDEN}]', '')"
 
     return F.expr(f"""struct(
         coalesce({legal(f"{record}.leader")}, '') AS leader,
@@ -97,15 +92,6 @@ def as_xml_row(record: str) -> Column:
         )) AS datafield)""")
 
 
-def _without_asides(bare: str) -> Column:
-    """The text without comments and instructions; inside the root, empty CDATA fills the gaps."""
-    emptied = F.regexp_replace(bare, f"(?s)({_CDATA})|{_ASIDES}", f"$1{_EMPTY_CDATA}")
-    gaps = rf"(?:\Q{_EMPTY_CDATA}\E\s*)++"
-    trimmed = F.regexp_replace(emptied, rf"\A\s*{gaps}|{gaps}\z", "")
-    has_any = F.expr(f"contains({bare}, '<!') OR contains({bare}, '<?')")
-    return F.when(has_any, trimmed).otherwise(F.col(bare))
-
-
 def _outer_name(bare: str) -> Column:
     """The name of the first tag, if the text also ends with a tag of that name."""
     first = F.regexp_extract(bare, rf"\A\s*<{_NAME}", 1)
@@ -113,15 +99,17 @@ def _outer_name(bare: str) -> Column:
     return F.when(first == last, last)
 
 
-def _parsed_in_envelope(bare: str) -> Column:
+def _parsed_in_envelope(bare: str, flat: str) -> Column:
     """Inside an envelope the parser has to read to the very end, and a second root shows up.
 
-    A period goes before each end tag, so that no value is all blanks to the parser.
+    A period goes before each end tag, so that no value is all blanks to the parser. If tags were
+    taken out of values to make ``flat``, the text with them follows, only to be checked.
     """
-    outside_cdata = F.regexp_replace(bare, rf"(?s)\G((?:[^<]++|{_CDATA}|<(?!/))*+)</", "$1.</")
-    everywhere = F.replace(bare, F.lit("</"), F.lit(".</"))
-    marked = F.when(F.col(bare).contains("[CDATA["), outside_cdata).otherwise(everywhere)
-    enveloped = F.concat(F.lit("<whole-body>"), marked, F.lit("</whole-body>"))
+    enveloped = F.expr(f"""concat(
+        '<whole-body>',
+        replace({flat}, '</', '.</'),
+        if({flat} = {bare}, '', concat('<as-written>', {bare}, '</as-written>')),
+        '</whole-body>')""")
     return F.from_xml(enveloped, _ENVELOPE_SCHEMA, _READ_OPTIONS)
 
 

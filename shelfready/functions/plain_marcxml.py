@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INDENT = r"[ \n]*+"
-_CHARACTER = r"[^<>&\p{Cntrl}]"
+_CHARACTER = r"[^<>&\p{Cntrl}\x{FFFE}\x{FFFF}]"
 _NAMESPACE = r'(?: xmlns(?::marc)?="[\w:/.]*+")?'
 
 

@@ -1,13 +1,14 @@
 """Parsing response bodies. All damaged XML here is made up for the tests."""
 
 import random
+import time
 from xml.etree import ElementTree
 
 import pytest
 
 from shelfready.operators.responses import parsed, triaged
 from shelfready.sources.tables import small_table
-from tests.support import as_xml, field, fixed_field, member_record, plain, record
+from tests.support import as_xml, bag, field, fixed_field, member_record, plain, record
 
 RECORD = member_record(field("245", "10", a=" Título 書 ", b=" ", c=""), number="007")
 XML = as_xml(RECORD)
@@ -26,6 +27,13 @@ SAME_RECORD = {
     "comments": f"<!-- a -->{XML.replace('Tít', 'T<!-- </record> -->ít')}<?done?> <!-- z -->",
     "cdata": XML.replace("> <", "><![CDATA[ ]]><"),
     "doctype": f"<!DOCTYPE record>{XML}",
+    "declared entity": '<!DOCTYPE record [<!ENTITY t "Título">]>' + XML.replace("Título", "&t;"),
+    "entities of all kinds": """<?xml version="1.0"?><!-- a --><!DOCTYPE record SYSTEM "a.dtd" [
+        <!-- <!ENTITY t "no"> ]> --> <!ELEMENT record ANY> <!ENTITY e SYSTEM "unused">
+        <!ENTITY t 'T&i;tulo'> <!ENTITY t "second"> <!ENTITY i "&#60;i>&#237;</i>">
+        <!ENTITY tag "245"> <!ENTITY amp "&#38;#38;">]>"""
+    + XML.replace("Título", "&t;").replace('"245"', '"&tag;"'),
+    "nested elements": XML.replace("Título", "T<i>í<b a='>'>t</b></i><br/>ulo"),
     "split over two records": "<collection>"
     + XML.replace('<datafield tag="650"', '</record><record><leader>x</leader><datafield tag="650"')
     + "</collection>",
@@ -53,6 +61,20 @@ OUTCOMES = [
     (200, XML.replace("Orchards", "A & B"), "invalid"),
     (200, XML.replace("Orchards", "\x01"), "invalid"),
     (200, f' <?xml version="1.0"?>{XML}', "invalid"),
+    (200, f'<?xml foo="1"?>{XML}', "invalid"),
+    (200, f'<?xml encoding="UTF-8" version="1.0"?>{XML}', "invalid"),
+    (200, "<?xml" + ' a="1"' * 3000 + f"?>{XML}", "invalid"),
+    (200, XML.replace("Orchards", "<!DOCTYPE a>"), "invalid"),
+    (200, f"<!DOCTYPE a><!DOCTYPE a>{XML}", "invalid"),
+    (200, f"{XML}<!DOCTYPE a>", "invalid"),
+    (200, f"<![CDATA[]]>{XML}", "invalid"),
+    (200, f"{XML}<![CDATA[]]>", "invalid"),
+    (200, XML.replace("Orchards", "\uffff"), "invalid"),
+    (200, f"<!-- \ufffe -->{XML}", "invalid"),
+    (200, XML.replace("Orchards", "<i>a</b>"), "invalid"),
+    (200, XML.replace("Orchards", "&a;"), "invalid"),
+    (200, '<!DOCTYPE r [<!ENTITY a "&a;">]>' + XML.replace("Orchards", "&a;"), "invalid"),
+    (200, '<!DOCTYPE r [<!ENTITY a SYSTEM "a.txt">]>' + XML.replace("Orchards", "&a;"), "invalid"),
 ]
 
 
@@ -83,6 +105,31 @@ def test_bare_elements_are_kept_and_quoted_markup_is_text(spark):
     assert result[2] == ((None, None, None, ()), (None, None, None, ((None, ""), (None, "</a>"))))
 
 
+def test_entities_mean_nothing_in_cdata_and_their_quotes_end_no_attribute(spark):
+    extra = '<datafield tag="&q;"><subfield>&q;<![CDATA[&q;]]>&amp;q;</subfield></datafield>'
+    body = as_xml(record()).replace("</record>", f"{extra}</record>")
+    (result,) = records_in(spark, [f"""<!DOCTYPE record [<!ENTITY q '"'>]>{body}"""])
+    assert result[2] == (('"', None, None, ((None, '"&q;&q;'),)),)
+
+
+def test_an_entity_that_expands_without_bound_is_invalid(spark):
+    levels = "".join(f'<!ENTITY e{n} "{f"&e{n + 1};" * 10}">' for n in range(5))
+    body = f'<!DOCTYPE r [{levels}<!ENTITY e5 "{"x" * 10_000}">]>{XML.replace("Orchards", "&e0;")}'
+    assert records_in(spark, [body]) == [None]
+
+
+def test_no_repetition_overflows_or_stalls_a_pattern(spark):
+    pieces = [*"a <>&\"'-?]:", ' a="1"', "<a", "<a>", "<a/>", "</a>", "&a;", "<!--", "<!---->"]
+    pieces += ["<?a", "<?a?>", "<![CDATA[", "<![CDATA[]]>", "<!DOCTYPE a", "<subfield>", "<leader "]
+    pieces += ['<!ENTITY a "b">', '<subfield code="a"></subfield>']
+    places = ["@" + XML, XML + "@", XML + "<@", "<?xml @?>" + XML, XML.replace("Orchards", "@")]
+    places += ['<!DOCTYPE a [<!ENTITY a "b">@]>' + XML, XML.replace("</data", "@</data", 1)]
+    bodies = [at.replace("@", piece * (100_000 // len(piece))) for at in places for piece in pieces]
+    rows, start = responses(spark, [(200, body) for body in bodies]), time.monotonic()
+    outcomes = bag(triaged(rows.repartition(4)), "outcome")
+    assert set(outcomes) == {("record",), ("invalid",)} and time.monotonic() - start < 60
+
+
 def test_random_damage_is_read_as_a_strict_parser_reads_it(spark):
     pick = random.Random(1)
     pieces = [*"<>&\"'/ \nx", "&amp;", "&#32;", "<!-- c -->", "<![CDATA[<]]>", "</x>", "\r\n", ""]
