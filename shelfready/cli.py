@@ -19,6 +19,7 @@ from shelfready import plans
 from shelfready.cluster import session_builder
 from shelfready.operators.profiles import Profile
 from shelfready.plans.selection import ItemRange
+from shelfready.rules import Rules
 from shelfready.sources.database import CatalogDatabase
 
 # How an option is read, by the annotation of its argument.
@@ -53,10 +54,13 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and store its result or show the start of it."""
     options = vars(_parser().parse_args(arguments))
-    job, output = options.pop("job"), options.pop("output")
+    job, output, rules = (options.pop(name) for name in ("job", "output", "rules"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfready").setLevel(logging.INFO)
-    result = job(session_builder(f"shelfready {job.__name__}").getOrCreate(), **options)
+    spark = session_builder(f"shelfready {job.__name__}").getOrCreate()
+    if rules:
+        rules.apply(spark)
+    result = job(spark, **options)
     if output:
         result.write.parquet(output)
     else:
@@ -72,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir")
         command.add_argument("--output", help="a new folder for the result, as Parquet")
+        command.add_argument("--rules", type=Rules.parse, metavar="JSON", help="local rules")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             default = date.today() if option.name == "run_date" else option.default
             flag = f"--{option.name.replace('_', '-')}"

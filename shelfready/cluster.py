@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize several independent DataFrames at once."""
+    shared_folder(frames[0].sparkSession)
+    return run_together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks keep the session busy. A cluster may still grow, so its cores are a floor."""
     cores = spark.sparkContext.defaultParallelism
@@ -71,13 +78,15 @@ def parallelism(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Rows of a scan, dealt out over all cores if the scan is too small to occupy them.
 
-    This pays before costly work per row. Any input of cluster size is returned as it is.
+    This pays before costly work per row. Any input of cluster size is returned as it is. If
+    ``rows`` is what a join has left of a scan, name that ``scan``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    n_splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * n_splits <= cores else rows
 
 
 def in_ranges(rows: DataFrame, *order: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfready.cluster import materialize
@@ -16,17 +16,9 @@ from shelfready.operators.waiting import (
     waiting_pieces,
     waiting_titles,
 )
+from shelfready.rules import Rules
 from shelfready.sources.tables import Tables
 
-# The languages of the weekly snapshot, by group. These differ from the picklist profiles.
-LANGUAGE_GROUPS = {
-    "Arabic": ("ara",),
-    "Turkish": ("tur",),
-    "Latin American": ("spa", "por", "cat"),
-    "Cyrillic": ("rus", "ukr", "bul", "srp", "chu", "chv", "tat", "aze", "bel"),
-    "Roman": ("eng", "fre", "ger", "ita", "dut", "rum", "lat"),
-}
-
 AGE_BANDS = {
     "n_under_90d": "age < 90",
     "n_under_1y": "age BETWEEN 90 AND 364",
@@ -35,16 +27,15 @@ AGE_BANDS = {
     "n_undated": "age IS NULL",
 }
 
-_IN_A_GROUP = f"language_code IN ({sql_list(*sum(LANGUAGE_GROUPS.values(), ()))})"
-
 
-def language_group(language: str) -> Column:
-    """The group of the language in the named column, or null."""
+def with_language_group(rows: DataFrame, language: str) -> DataFrame:
+    """The rows whose language, in the named column, is in a group, with that ``lang_group``."""
     cases = (
-        f"WHEN {language} IN ({sql_list(*codes)}) THEN '{group}'"
-        for group, codes in LANGUAGE_GROUPS.items()
+        f"WHEN {language} IN ({sql_list(*codes)}) THEN {sql_list(group)}"
+        for group, codes in Rules.of(rows.sparkSession).language_groups.items()
     )
-    return F.expr(f"CASE {' '.join(cases)} END")
+    grouped = rows.withColumn("lang_group", F.expr(f"CASE {' '.join(cases)} END"))
+    return grouped.where("lang_group IS NOT NULL")
 
 
 def summary(tables: Tables, run_date: date) -> DataFrame:
@@ -55,7 +46,7 @@ def summary(tables: Tables, run_date: date) -> DataFrame:
     titles = waiting_titles(tables, f904e=marc.first_subfield("marc", "904", "e"))
     oldest_day = F.to_date(F.min("oldest_created"))
     return (
-        titles.where(_IN_A_GROUP)
+        with_language_group(titles, "language_code")
         .groupBy(F.col("language_code").alias("lang"))
         .agg(
             F.sum("n_rows").alias("total"),
@@ -72,9 +63,10 @@ def summary(tables: Tables, run_date: date) -> DataFrame:
 def treemap_tiles(summary_rows: DataFrame) -> DataFrame:
     """Each language of a summary with its group, its age in years and its tile as JSON."""
     tile = F.expr("struct(total AS value, lang, lang_group AS `group`, age, maxdate)")
-    return summary_rows.select(
+    grouped = with_language_group(summary_rows, "lang")
+    return grouped.select(
         "lang",
-        language_group("lang").alias("lang_group"),
+        "lang_group",
         "total",
         whole_years(F.col("max_age_in_days")).alias("age"),
         F.col("maxdate").cast("string"),
@@ -85,7 +77,7 @@ def rollup(summary_rows: DataFrame) -> DataFrame:
     """A summary at each tier of the treemap: language, group and overall."""
     oldest = F.max("max_age_in_days")
     return (
-        summary_rows.withColumn("lang_group", language_group("lang"))
+        with_language_group(summary_rows, "lang")
         .rollup("lang_group", "lang")
         .agg(
             F.expr("decode(grouping_id(), 0, 'language', 1, 'group', 'all') AS tier"),
@@ -142,9 +134,8 @@ def quarterly_stack(tables: Tables, run_date: date) -> DataFrame:
         .agg(F.sum("n_statuses").alias("n_statuses"))
     )
     titles = (
-        unshelved_titles(tables)
-        .where(_IN_A_GROUP)
-        .groupBy("mfhd_id", language_group("language_code").alias("lang_group"))
+        with_language_group(unshelved_titles(tables), "language_code")
+        .groupBy("mfhd_id", "lang_group")
         .agg(F.count("*").alias("n_links"))
     )
     # From here on there is at most one row per language group and quarter.

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from shelfready.functions import copy_rules
 from shelfready.functions.dates import age_in_days
 from shelfready.functions.isbn import looks_numeric
-from shelfready.operators.responses import IS_SETTLED, LOOKUP_KEY, judged, newest_for_keys
+from shelfready.functions.text import strip_delimiters
+from shelfready.operators.responses import IS_SETTLED, LOOKUP_KEY, current
 from shelfready.operators.skew import skew_safe_join
+from shelfready.rules import Rules
 from shelfready.sources.tables import column_names
 
 PAIR = ["item_id", "member_rule"]
@@ -45,9 +47,11 @@ def entry_age(run_date: date) -> Column:
 
 def lookup_pairs(candidate_rows: DataFrame) -> DataFrame:
     """Each pair among the candidates with its lookup key, whose ``identifier`` may be null."""
+    is_strict = Rules.of(candidate_rows.sparkSession).strict_identifiers
+    identifier = F.when(looks_numeric("isbn"), F.col("isbn")) if is_strict else F.col("isbn")
     return (
         candidate_rows.groupBy(*PAIR)
-        .agg(F.min_by("isbn", "bib_id").alias("identifier"))
+        .agg(F.min_by(identifier, "bib_id").alias("identifier"))
         .withColumn("id_kind", copy_rules.id_kind_for_rule())
     )
 
@@ -91,8 +95,7 @@ def resolve(states: DataFrame, responses: DataFrame) -> DataFrame:
     ``states`` is read several times: materialize it first.
     """
     due = due_pairs(states)
-    answers = judged(newest_for_keys(responses, due))
-    answers = answers.select(*LOOKUP_KEY, "outcome", *ANSWER_COLUMNS)
+    answers = current(responses, "outcome", *ANSWER_COLUMNS, keys=due)
     source = F.expr(f"""
         CASE WHEN cache_state = 'fresh' THEN 'cache'
              WHEN identifier IS NULL THEN 'no_isbn'
@@ -108,9 +111,17 @@ def resolve(states: DataFrame, responses: DataFrame) -> DataFrame:
         .unionByName(states.where(f"NOT {_IS_DUE}"), allowMissingColumns=True)
         .withColumns({"source": source, "guess": copy_rules.guess_for_rule()})
         .selectExpr(*PAIR, "identifier", "source", *values)
+        .transform(with_tidy_call_numbers)
     )
 
 
+def with_tidy_call_numbers(results: DataFrame) -> DataFrame:
+    """The results without stray delimiters in ``callno``, if the rules ask for that."""
+    if not Rules.of(results.sparkSession).clean_call_numbers:
+        return results
+    return results.withColumn("callno", strip_delimiters("callno"))
+
+
 def enriched(candidate_rows: DataFrame, results: DataFrame) -> DataFrame:
     """Every candidate row with the result of its pair; its own ``isbn`` is never null."""
     rows = skew_safe_join(candidate_rows, results.drop("identifier"), PAIR)
@@ -123,7 +134,6 @@ def as_entries(results: DataFrame, run_date: date) -> DataFrame:
     return results.withColumns(stamped).select(*column_names("lookup_cache"))
 
 
-def upserted(cache: DataFrame, results: DataFrame, run_date: date) -> DataFrame:
-    """The cache after a run. Misses are cached too; an unanswered pair keeps what it had."""
-    written = as_entries(results.where("source IN ('lookup', 'no_isbn')"), run_date)
-    return written.unionByName(cache.join(written, PAIR, "left_anti"))
+def new_entries(results: DataFrame, run_date: date) -> DataFrame:
+    """What a run writes to the cache. Misses count too; an unanswered pair keeps what it had."""
+    return as_entries(results.where("source IN ('lookup', 'no_isbn')"), run_date)

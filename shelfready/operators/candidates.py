@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfready.cluster import materialize_together
 from shelfready.functions import marc
-from shelfready.operators.skew import skew_safe_join
-from shelfready.operators.waiting import IN_PROCESS, in_process_rows, unshelved_titles
+from shelfready.operators.skew import product_join, skew_safe_join
+from shelfready.operators.waiting import counted_titles, items_in_process
 from shelfready.sources.stage import CANDIDATE_COLUMNS
 from shelfready.sources.tables import Tables
 
@@ -20,11 +21,16 @@ ISBN_FITS = (
     "CASE isbn_mode WHEN 'any' THEN true WHEN 'raw' THEN has_typed_isbn ELSE isbn IS NOT NULL END"
 )
 TITLE_FITS = " AND ".join([IS_SHOWN, LANGUAGE_FITS, FORMAT_FITS, ISBN_FITS])
+# These need the column that with_order_counts adds.
+ORDER_FITS = "(NOT with_vendor OR n_orders IS NOT NULL)"
+ROWS_PER_ITEM = "n_links * if(with_vendor, n_orders, 1)"
+
+_ORDER_KEY = ["bib_id", "with_vendor"]
 
 
 def titles_by_profile(tables: Tables, how: str = "inner") -> DataFrame:
-    """Each unshelved title beside each profile that lists its location."""
-    titles = unshelved_titles(
+    """Each unshelved title, with its ``n_links``, beside each profile that lists its location."""
+    titles = counted_titles(
         tables,
         has_typed_isbn=F.expr("(isbn != '') IS TRUE"),
         place=marc.publication_place("marc"),
@@ -41,50 +47,85 @@ def vendor_orders(tables: Tables) -> DataFrame:
     return lines.selectExpr("bib_id", "vendor_code AS vendor")
 
 
+def with_order_counts(titles: DataFrame, tables: Tables) -> DataFrame:
+    """Add ``n_orders``, a bib's lines with a vendor, if it has any and the profile shows them."""
+    orders = vendor_orders(tables).groupBy("bib_id").agg(F.count("*").alias("n_orders"))
+    return skew_safe_join(titles, _for_vendor_profiles(orders, tables), _ORDER_KEY, "left")
+
+
+def counted_items(tables: Tables) -> DataFrame:
+    """Each item in process once, with ``n_statuses`` and ``n_barcodes`` (null for none)."""
+    barcodes = tables.item_barcode.groupBy("item_id").agg(F.count("*").alias("n_barcodes"))
+    return items_in_process(tables).join(barcodes, "item_id", "left")
+
+
+def pickable_items(
+    tables: Tables, first_item: int | None = None, last_item: int | None = None
+) -> DataFrame:
+    """The barcoded items in process within a range of ids, with their repeats as ``n_copies``."""
+    items = counted_items(tables).where("n_barcodes IS NOT NULL")
+    if first_item is not None:
+        items = items.where(F.col("item_id") >= first_item)
+    if last_item is not None:
+        items = items.where(F.col("item_id") <= last_item)
+    n_copies = "n_statuses * n_barcodes AS n_copies"
+    return items.selectExpr("item_id", "mfhd_id", "create_date", n_copies)
+
+
 def candidates(
     tables: Tables, first_item: int | None = None, last_item: int | None = None
 ) -> DataFrame:
     """The waiting items of every profile, within an inclusive range of item ids if one is given.
 
     An item comes once per link, status row and barcode row, and for profiles that show vendors
-    once per order line. An item without a barcode cannot be picked and is left out.
+    once per order line. An item without a barcode cannot be picked and is left out. Repeats travel
+    as counts, and become rows only after the last join has spread them.
     """
-    # Every bib also gets one vendorless row for the profiles that ignore orders. That makes this
-    # an inner join, in which a bib with very many order lines can be split like any hot key.
-    suppliers = vendor_orders(tables).withColumn("with_vendor", F.lit(True))
-    no_supplier = tables.bib_text.selectExpr("bib_id", "null AS vendor", "false AS with_vendor")
+    titles = titles_by_profile(tables).where(TITLE_FITS)
+    shown = [name for name in CANDIDATE_COLUMNS if name in titles.columns]
+    orders = vendor_orders(tables).groupBy("bib_id", "vendor").agg(F.count("*").alias("n_orders"))
+    titles, orders, items = materialize_together(
+        titles.select(*shown, "mfhd_id", "with_vendor", "n_links"),
+        _for_vendor_profiles(orders, tables).drop("with_vendor"),
+        pickable_items(tables, first_item, last_item),
+    )
+    ordered = product_join(titles.where("with_vendor"), orders, "bib_id")
     titles = (
-        titles_by_profile(tables)
-        .where(TITLE_FITS)
-        .withColumn("place", F.expr("if(with_vendor, place, null)"))
-        .join(suppliers.unionByName(no_supplier), ["bib_id", "with_vendor"])
+        ordered.unionByName(titles.where("NOT with_vendor").drop("place"), allowMissingColumns=True)
+        .withColumn("n_copies", F.expr("n_links * coalesce(n_orders, 1)"))
+        .select(*shown, "vendor", "mfhd_id", "n_copies")
     )
-
-    items = in_process_rows(tables)
-    if first_item is not None:
-        items = items.where(F.col("item_id") >= first_item)
-    if last_item is not None:
-        items = items.where(F.col("item_id") <= last_item)
-    barcoded = skew_safe_join(items, tables.item_barcode.select("item_id"), "item_id")
-    return barcoded.join(titles, "mfhd_id").select(*CANDIDATE_COLUMNS)
+    return product_join(items, titles, "mfhd_id").select(*CANDIDATE_COLUMNS)
 
 
 def distinct_candidates(tables: Tables) -> DataFrame:
-    """Each combination of profile, item and bib once, with its ``isbn``.
+    """Each profile's items once, with the id and ``isbn`` of their lowest bib, and ``n_rows``.
 
-    Repeats are removed from the inputs, before the joins could multiply them with each other.
+    ``n_rows`` is the number of the item's rows among the profile's :func:`candidates`. Titles are
+    reduced to one per MFHD and profile before they meet the items, so nothing multiplies.
     """
-    vendor_lines = tables.order_line.where("vendor_code IS NOT NULL")
-    without_repeats = tables.replace(
-        bib_mfhd=tables.bib_mfhd.distinct(),
-        item_status=tables.item_status.where(IN_PROCESS).dropDuplicates(["item_id"]),
-        item_barcode=tables.item_barcode.dropDuplicates(["item_id"]),
-        order_line=vendor_lines.dropDuplicates(["bib_id"]),
+    titles = (
+        with_order_counts(titles_by_profile(tables).where(TITLE_FITS), tables)
+        .where(ORDER_FITS)
+        .groupBy("mfhd_id", "profile")
+        .agg(
+            F.min("bib_id").alias("bib_id"),
+            F.min_by("isbn", "bib_id").alias("isbn"),
+            F.expr(f"sum({ROWS_PER_ITEM}) AS n_title_rows"),
+        )
+    )
+    return skew_safe_join(pickable_items(tables), titles, "mfhd_id").selectExpr(
+        "profile", "item_id", "bib_id", "isbn", "n_copies * n_title_rows AS n_rows"
     )
-    return candidates(without_repeats).select("profile", "item_id", "bib_id", "isbn")
 
 
 def with_rules(candidate_rows: DataFrame, report_profiles: DataFrame) -> DataFrame:
     """Add each candidate's ``member_rule`` and ``keep_rule``."""
     rules = report_profiles.select("profile", "member_rule", "keep_rule")
     return candidate_rows.join(rules, "profile")
+
+
+def _for_vendor_profiles(orders: DataFrame, tables: Tables) -> DataFrame:
+    """The rows, marked ``with_vendor``. If no profile shows vendors, no order is even read."""
+    is_needed = not tables.report_profiles.where("with_vendor").isEmpty()
+    return orders.where(F.lit(is_needed)).withColumn("with_vendor", F.lit(True))

@@ -10,8 +10,8 @@ from shelfready.functions import isbn, marc
 from shelfready.functions.copy_rules import DOCUMENTED_SUBJECT_TAGS, is_literary
 from shelfready.functions.evaluation import evaluated_once
 from shelfready.functions.text import first_token, null_if_empty, repair_utf8
-from shelfready.operators.skew import skew_safe_join
-from shelfready.operators.waiting import IN_PROCESS, NO_CALL_NUMBER, lacks_902, waiting_bibs
+from shelfready.operators.skew import possibly_among, skew_safe_join
+from shelfready.operators.waiting import NO_CALL_NUMBER, in_process, lacks_902, waiting_bibs
 from shelfready.sources.tables import Tables
 
 # Each check: the table checked, its id, and the table in which that id must occur.
@@ -79,17 +79,18 @@ def with_checked_isbn(bib_text: DataFrame) -> DataFrame:
 
 def shared_isbns(bib_text: DataFrame) -> DataFrame:
     """Each valid ISBN that several bibs have, with those bibs and how much they differ."""
+    bibs = with_checked_isbn(bib_text).where("isbn13 IS NOT NULL")
+    bibs = materialize(bibs.select("isbn13", "bib_id", "language_code", "title_brief"))
+    shared = bibs.groupBy("isbn13").count().where("`count` > 1")
     return (
-        with_checked_isbn(bib_text)
-        .where("isbn13 IS NOT NULL")
+        skew_safe_join(bibs, shared, "isbn13", "left_semi")
         .groupBy("isbn13")
         .agg(
             F.count("*").alias("n_bibs"),
             F.sort_array(F.collect_list("bib_id")).alias("bib_ids"),
-            F.count_distinct(null_if_empty("language_code")).alias("n_languages"),
-            F.count_distinct("title_brief").alias("n_titles"),
+            F.expr("bigint(size(collect_set(nullif(language_code, '')))) AS n_languages"),
+            F.expr("bigint(size(collect_set(title_brief))) AS n_titles"),
         )
-        .where("n_bibs > 1")
     )
 
 
@@ -159,9 +160,9 @@ def signal_agreement(tables: Tables) -> DataFrame:
         .join(tables.mfhd_master, "mfhd_id")
         .selectExpr("mfhd_id", "location_id", f"{NO_CALL_NUMBER} AS no_call_number", "no_902")
     )
-    in_process = tables.item_status.where(IN_PROCESS).selectExpr("item_id", "true AS in_process")
+    marked = in_process(tables.item_status).selectExpr("item_id", "true AS in_process")
     return (
-        tables.mfhd_item.join(in_process.distinct(), "item_id", "left")
+        tables.mfhd_item.join(marked.distinct(), "item_id", "left")
         .fillna({"in_process": False})
         .transform(skew_safe_join, shelves, "mfhd_id")
         .groupBy("location_id", "in_process", "no_call_number", "no_902")
@@ -179,9 +180,12 @@ def broken_links(tables: Tables) -> DataFrame:
     repeated = tables.bib_mfhd.groupBy("bib_id", "mfhd_id").count().where("`count` > 1")
     offenders = [tagged(REPEATED_LINK, repeated, "bib_id, mfhd_id", "`count` - 1")]
     for check, (table, key, other) in LINK_CHECKS.items():
-        known = getattr(tables, other).select(key).distinct()
-        unmatched = skew_safe_join(getattr(tables, table), known, key, "left_anti")
-        offenders.append(tagged(check, unmatched))
+        rows, known = getattr(tables, table), getattr(tables, other).select(key).distinct()
+        if "marc" in rows.columns:
+            # The ids are checked on their own, so that few whole records reach a shuffle.
+            unknown = materialize(rows.select(key).join(known, key, "left_anti"))
+            rows = possibly_among(rows, unknown, [key])
+        offenders.append(tagged(check, skew_safe_join(rows, known, key, "left_anti")))
     return reduce(DataFrame.union, offenders)
 
 

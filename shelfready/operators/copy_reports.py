@@ -7,7 +7,7 @@ from shelfready.cluster import materialize
 from shelfready.functions import copy_rules, marc
 from shelfready.functions.copy_rules import MEMBER, NOT_MEMBER, general_test
 from shelfready.functions.text import strip_trailing
-from shelfready.operators.responses import judged, newest_per_key, parsed, records_for_isbns
+from shelfready.operators.responses import current, records_for_isbns
 from shelfready.operators.skew import skew_safe_join, top_per_group
 from shelfready.operators.waiting import waiting_bibs
 from shelfready.sources.tables import Tables
@@ -36,7 +36,7 @@ def vendor_yield(tables: Tables) -> DataFrame:
         .groupBy("vendor_code", "isbn")
         .agg(F.count("*").alias("n"))
     )
-    records = records_for_isbns(tables.lookup_responses, supplied).select("isbn", "guess_general")
+    records = records_for_isbns(tables.lookup_responses, supplied, "guess_general")
     tests = {
         "n_bibs": "true",
         "n_with_isbn": "isbn IS NOT NULL",
@@ -54,7 +54,7 @@ def vendor_yield(tables: Tables) -> DataFrame:
 def language_agreement(tables: Tables) -> DataFrame:
     """Waiting titles by their catalog language and the language of their union record."""
     titles = _titles_by_language_and_isbn(tables)
-    records = records_for_isbns(tables.lookup_responses, titles).select("isbn", "lang")
+    records = records_for_isbns(tables.lookup_responses, titles, "lang")
     with_this_code = F.sum("n_bibs").over(Window.partitionBy("language_code"))
     return (
         titles.join(records, "isbn")
@@ -71,8 +71,8 @@ def top_headings(tables: Tables, per_language: int) -> DataFrame:
     topics = marc.subfield_values("marc", "650", "a", ind2="0")
     headings = F.array_distinct(F.transform(topics, lambda topic: strip_trailing(topic, " .")))
     counts = (
-        records_for_isbns(tables.lookup_responses, titles)
-        .select("isbn", F.explode(F.array_remove(headings, "")).alias("heading"))
+        records_for_isbns(tables.lookup_responses, titles, headings.alias("headings"))
+        .select("isbn", F.explode(F.array_remove("headings", "")).alias("heading"))
         .join(titles, "isbn")
         .groupBy("language_code", "heading")
         .agg(F.sum("n_bibs").alias("n_bibs"))
@@ -91,8 +91,8 @@ def confirmations(tables: Tables) -> DataFrame:
     bibs = waiting_bibs(tables, ours=_description("marc")).select("bib_id", "isbn", "ours")
     bibs = materialize(bibs.where("isbn IS NOT NULL"))
     tags = [tag for tags, _ in _COMPARED_SUBFIELDS.values() for tag in tags]
-    records = records_for_isbns(tables.lookup_responses, bibs, tags)
-    records = records.select("isbn", "oclcnum", _description("marc").alias("theirs"))
+    theirs = _description("marc").alias("theirs")
+    records = records_for_isbns(tables.lookup_responses, bibs, "oclcnum", theirs, more_tags=tags)
     flags = [f"{point}_ok" for point in _POINTS]
     return _compared(bibs, records).select("bib_id", "oclcnum", *flags, "confirmed")
 
@@ -102,18 +102,17 @@ def overlays(tables: Tables) -> DataFrame:
     details = {"ours": _description("marc"), "our_fields": marc.data_fields("marc", _LOCAL_TAGS)}
     bibs = waiting_bibs(tables, **details).select("bib_id", "isbn", *details)
     bibs = materialize(bibs.where("isbn IS NOT NULL"))
-    records = (
-        records_for_isbns(tables.lookup_responses, bibs, more_tags=None)
-        .where(F.col("guess_general") == MEMBER)
-        .select(
-            "isbn",
-            "oclcnum",
-            "marc.leader",
-            marc.first_control("marc", "008").alias("f008"),
-            marc.data_fields("marc", _LOCAL_TAGS, exclude=True).alias("their_fields"),
-            _description("marc").alias("theirs"),
-        )
-    )
+    records = records_for_isbns(
+        tables.lookup_responses,
+        bibs,
+        "guess_general",
+        "oclcnum",
+        "marc.leader",
+        marc.first_control("marc", "008").alias("f008"),
+        marc.data_fields("marc", _LOCAL_TAGS, exclude=True).alias("their_fields"),
+        _description("marc").alias("theirs"),
+        more_tags=None,
+    ).where(F.col("guess_general") == MEMBER)
     merged = "concat(their_fields, our_fields) AS datafields"
     confirmed = _compared(bibs, records).where("confirmed")
     return confirmed.selectExpr("bib_id", "oclcnum", "leader", "f008", merged)
@@ -125,11 +124,11 @@ def weak_copy_reasons(responses: DataFrame) -> DataFrame:
         "CASE WHEN usable_call_number THEN 'usable' WHEN has_call_number THEN 'unusable'"
         " ELSE 'absent' END AS call_number"
     )
-    lacks_subject = "NOT (has_subject OR literary) AS lacks_subject"
+    derived = call_number, "NOT (has_subject OR literary) AS lacks_subject"
     return (
-        judged(newest_per_key(responses))
+        current(responses, "guess_general", "elvi", "electronic", *map(F.expr, derived))
         .where(F.col("guess_general") == NOT_MEMBER)
-        .groupBy("elvi", F.expr(call_number), F.expr(lacks_subject), "electronic")
+        .groupBy("elvi", "call_number", "lacks_subject", "electronic")
         .agg(F.count("*").alias("n_keys"))
     )
 
@@ -152,11 +151,11 @@ def rule_variants(responses: DataFrame) -> DataFrame:
             count_if(unchanged AND NOT {variant}) AS n_lost)""")
         for variant in variants
     ]
-    has_documented_subject = marc.has_field("marc", copy_rules.DOCUMENTED_SUBJECT_TAGS)
+    documented = marc.has_field("marc", copy_rules.DOCUMENTED_SUBJECT_TAGS)
+    traits = *copy_rules.traits("marc"), documented.alias("has_documented_subject")
     return (
-        judged(newest_per_key(responses))
+        current(responses, "outcome", *traits)
         .where("outcome = 'record'")
-        .withColumn("has_documented_subject", has_documented_subject)
         .withColumns({"unchanged": general_test(), **variants})
         .agg(F.array(*figures).alias("figures"))
         .select(F.inline("figures"))
@@ -165,8 +164,6 @@ def rule_variants(responses: DataFrame) -> DataFrame:
 
 def field_usage(tables: Tables) -> DataFrame:
     """How often each tag and subfield code has a value, in the local and in the union records."""
-    local = tables.bib_text.selectExpr("'local' AS corpus", "marc")
-    union = parsed(newest_per_key(tables.lookup_responses)).selectExpr("'union' AS corpus", "marc")
     # Sorting puts a record's equal codes side by side, so that the first of each can be marked.
     # Records are then counted without an id, and only per-task sums are shuffled.
     used = """sort_array(flatten(transform(
@@ -177,10 +174,12 @@ def field_usage(tables: Tables) -> DataFrame:
     marked = """transform(used, (u, i) -> struct(
         u.name, u.n_chars, u.name IS DISTINCT FROM get(used, i - 1).name AS is_first))"""
     all_records = F.sum("n_opening").over(Window.partitionBy("corpus"))
+    summary = F.expr("marc IS NOT NULL AS is_record"), F.expr(f"{used} AS used")
+    local = tables.bib_text.select(F.lit("local").alias("corpus"), *summary)
+    union = current(tables.lookup_responses, *summary, more_tags=None)
     return (
-        local.union(union)
-        .where("marc IS NOT NULL")
-        .selectExpr("corpus", f"{used} AS used")
+        local.union(union.selectExpr("'union'", "is_record", "used"))
+        .where("is_record")
         .selectExpr("corpus", f"posexplode_outer({marked}) AS (place, subfield)")
         .groupBy("corpus", F.col("subfield.name").alias("name"))
         .agg(

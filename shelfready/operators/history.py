@@ -9,7 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfready.functions.dates import DISPLAY_PATTERN, parse_stamp, run_days_through, stamp
+from shelfready.functions.dates import (
+    DISPLAY_PATTERN,
+    STAMP_PATTERN,
+    parse_stamp,
+    run_days_through,
+    stamp,
+)
 from shelfready.operators.skew import skew_safe_join
 from shelfready.sources.tables import SCHEMAS, small_table
 
@@ -36,6 +42,30 @@ def new_lines(history: DataFrame, counts: Mapping[str, int], run_date: date) ->
     return numbered.withColumn("run_seq", F.col("run_seq") + last_seq)
 
 
+def reported_lines(history: DataFrame, lines: DataFrame) -> DataFrame:
+    """The readable ``lines`` that the history lacks, numbered on from its end in their order."""
+    shift = history.agg(F.zeroifnull(F.max("run_seq")) + 1).scalar()
+    shift -= lines.agg(F.min("run_seq")).scalar()
+    return _missing_from(history, lines.withColumn("run_seq", F.col("run_seq") + shift))
+
+
+def after_imported(history: DataFrame, imported: DataFrame) -> DataFrame:
+    """The history with the imported lines that it lacks, as if they had been appended first.
+
+    Their ``run_seq`` is negative and follows their dates, and within a day their counts.
+    """
+    within_day = F.row_number().over(Window.partitionBy("profile", "run_date").orderBy("n_items"))
+    day = F.datediff("run_date", F.lit(date.max)).cast("bigint") - 1
+    numbered = imported.withColumn("run_seq", day * 10**10 + within_day)
+    return _missing_from(history, numbered).unionByName(history)
+
+
+def _missing_from(history: DataFrame, lines: DataFrame) -> DataFrame:
+    missing = lines.join(readable_lines(history).select(*LINE).distinct(), LINE, "left_anti")
+    run_stamp = F.date_format("run_date", STAMP_PATTERN).alias("run_stamp")
+    return missing.select("run_seq", "profile", run_stamp, "n_items")
+
+
 def readable_lines(history: DataFrame) -> DataFrame:
     """The lines with a real date, as ``run_date``, and a count."""
     run_date = parse_stamp("run_stamp").alias("run_date")

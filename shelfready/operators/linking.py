@@ -1,12 +1,11 @@
 """Things that belong together: bound volumes, editions, merged records and look-alike titles."""
 
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize, run_together, spread
+from shelfready.cluster import materialize, materialize_together, spread
 from shelfready.functions import marc
 from shelfready.functions.copy_rules import MEMBER
 from shelfready.functions.text import first_token, word_set
@@ -105,7 +104,7 @@ def copy_under_other_keys(tables: Tables) -> DataFrame:
     bibs = waiting_bibs(checked, isbn13=F.col("isbn13")).where("isbn13 IS NOT NULL")
     bibs = materialize(bibs.select("bib_id", "isbn", "isbn13", "n_items"))
     is_member = F.col("guess_general") == MEMBER
-    served = records_for_isbns(tables.lookup_responses, bibs).where(is_member).select("isbn")
+    served = records_for_isbns(tables.lookup_responses, bibs, "guess_general").where(is_member)
 
     versions = record_versions(
         judged(spread(tables.lookup_responses), ["020"]),
@@ -131,6 +130,6 @@ def similar_titles(tables: Tables, min_similarity: Fraction) -> DataFrame:
     versions = record_versions(parsed(spread(tables.lookup_responses), ["245"]), words=words)
     records = newest_per_number(versions).select("oclcnum", "words")
     long_enough = F.size("words") >= _MIN_TITLE_WORDS
-    sides = [partial(materialize, side.where(long_enough)) for side in (bibs, records)]
-    pairs = similar_pairs(*run_together(tables.spark, *sides), min_similarity)
+    sides = materialize_together(bibs.where(long_enough), records.where(long_enough))
+    pairs = similar_pairs(*sides, min_similarity)
     return pairs.select("bib_id", "oclcnum", "similarity")

@@ -32,7 +32,7 @@ def picklist_rows(enriched_rows: DataFrame) -> DataFrame:
 
 
 def quality_mix(enriched_rows: DataFrame) -> DataFrame:
-    """Rows and distinct items by profile and grade of copy, with every subtotal."""
+    """The sum of ``n_rows`` and the items by profile and grade of copy, with every subtotal."""
     grade = F.expr(f"""
         CASE WHEN guess = '{NOT_MEMBER}' THEN 'weak'
              WHEN guess != '{MEMBER}' THEN 'none'
@@ -42,7 +42,7 @@ def quality_mix(enriched_rows: DataFrame) -> DataFrame:
     return (
         enriched_rows.withColumn("grade", grade)
         .cube("profile", "grade")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("item_id").alias("n_items"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct("item_id").alias("n_items"))
     )
 
 

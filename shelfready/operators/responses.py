@@ -1,7 +1,7 @@
 """From the raw log of union catalog responses to outcomes, records, features and verdicts.
 
-Parsing is the costly step and the bodies are the bulk of the data. So a job either parses at the
-scan and shuffles only what it extracted, or picks its responses first and parses just those.
+Parsing is the costly step and the bodies are the bulk of the data. So every job parses at the
+scan, as few bodies as it can, and shuffles only what it has extracted from them.
 """
 
 from collections.abc import Sequence
@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfready.cluster import materialize, spread
 from shelfready.functions import copy_rules, marc
 from shelfready.functions.marcxml import with_document
-from shelfready.operators.skew import one_per_group, possibly_among
+from shelfready.operators.skew import one_per_group, possibly_among, surely_not_among
+from shelfready.rules import Rules
 
 LOOKUP_KEY = ["identifier", "id_kind"]
 OUTCOMES = ("record", "not_found", "invalid", "failed", "no_response")
@@ -55,6 +57,22 @@ def parsed(responses: DataFrame, tags: Sequence[str] | None = None) -> DataFrame
     )
 
 
+def distinct_records(responses: DataFrame) -> DataFrame:
+    """``response_id`` and ``marc`` of each response with a record, once however often it came.
+
+    The ids alone tell which responses came twice, so that few records need a shuffle.
+    """
+    responses = responses.where("http_status = 200")
+    repeated = materialize(responses.groupBy("response_id").count().where("`count` > 1"))
+    single, doubtful = (
+        parsed(spread(sift(responses, repeated, ["response_id"]), scan=responses))
+        .where("outcome = 'record'")
+        .select("response_id", "marc")
+        for sift in (surely_not_among, possibly_among)
+    )
+    return single.union(doubtful.dropDuplicates(["response_id"]))
+
+
 def triaged(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome`` alone."""
     return parsed(responses, tags=()).drop("marc")
@@ -65,33 +83,53 @@ def judged(responses: DataFrame, more_tags: Sequence[str] | None = ()) -> DataFr
 
     ``marc`` has the fields that the rules read and ``more_tags``; ``None`` asks for all.
     """
-    tags = None if more_tags is None else (*copy_rules.JUDGED_TAGS, *more_tags)
+    subject_tags = Rules.of(responses.sparkSession).subject_tags
+    tags = None if more_tags is None else (*copy_rules.JUDGED_TAGS, *subject_tags, *more_tags)
     return (
         parsed(responses, tags)
-        .withColumns({**copy_rules.features("marc"), **copy_rules.traits("marc")})
+        .withColumns({**copy_rules.features("marc"), **copy_rules.traits("marc", subject_tags)})
         .withColumns(copy_rules.verdicts())
     )
 
 
-def newest_per_key(responses: DataFrame) -> DataFrame:
-    """The newest response of each lookup key, still unparsed."""
-    return one_per_group(responses.drop("error_msg"), LOOKUP_KEY, F.max_by, recency())
+def newest_per_key(rows: DataFrame) -> DataFrame:
+    """The row of each lookup key's newest response."""
+    return one_per_group(rows, LOOKUP_KEY, F.max_by, recency())
+
 
+def current(
+    responses: DataFrame,
+    *columns: Column | str,
+    keys: DataFrame | None = None,
+    more_tags: Sequence[str] | None = (),
+) -> DataFrame:
+    """``columns`` over the :func:`judged` newest response of each key, or of each of ``keys``.
 
-def newest_for_keys(responses: DataFrame, keys: DataFrame) -> DataFrame:
-    """The newest response of each key in ``keys``. Few other bodies get as far as a shuffle."""
-    newest = newest_per_key(possibly_among(responses, keys, LOOKUP_KEY))
-    return newest.join(keys.select(*LOOKUP_KEY).distinct(), LOOKUP_KEY)
+    The winners are picked without reading a body, and a bitmap of them spares most other bodies
+    their parse. The rest are parsed at the scan, so only ``columns`` are ever sorted or shuffled.
+    """
+    identity = [*LOOKUP_KEY, "response_id", "fetched_at"]
+    winners = newest_per_key(responses.select(*identity))
+    if keys is not None:
+        winners = winners.join(keys.select(*LOOKUP_KEY).distinct(), LOOKUP_KEY)
+    winners = materialize(winners.select("response_id"))
+    likely = spread(possibly_among(responses, winners, ["response_id"]), scan=responses)
+    described = judged(likely, more_tags).select(*identity, *columns)
+    return described.dropDuplicates(["response_id"]).join(winners, "response_id")
 
 
 def records_for_isbns(
-    responses: DataFrame, titles: DataFrame, more_tags: Sequence[str] | None = ()
+    responses: DataFrame,
+    titles: DataFrame,
+    *columns: Column | str,
+    more_tags: Sequence[str] | None = (),
 ) -> DataFrame:
-    """The current union record for each ``isbn`` of ``titles`` that has one, judged."""
+    """``isbn`` and ``columns`` of the current union record, for the ISBNs of ``titles``."""
     keys = titles.where("isbn IS NOT NULL").selectExpr("isbn AS identifier", "'isbn' AS id_kind")
-    newest = newest_for_keys(responses.where("id_kind = 'isbn'"), keys)
-    found = judged(newest, more_tags).where("outcome = 'record'")
-    return found.withColumnRenamed("identifier", "isbn")
+    by_isbn = responses.where("id_kind = 'isbn'")
+    found = current(by_isbn, "outcome", *columns, keys=keys, more_tags=more_tags)
+    records = found.where("outcome = 'record'").withColumnRenamed("identifier", "isbn")
+    return records.drop("id_kind", "response_id", "fetched_at", "outcome")
 
 
 def newest_per_number(records: DataFrame) -> DataFrame:

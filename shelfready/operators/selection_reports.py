@@ -6,27 +6,27 @@ They multiply counts of links, statuses, barcodes and orders instead of forming
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfready.cluster import materialize_together
 from shelfready.operators.candidates import (
     FORMAT_FITS,
     IS_SHOWN,
     ISBN_FITS,
     LANGUAGE_FITS,
+    ORDER_FITS,
+    ROWS_PER_ITEM,
     TITLE_FITS,
+    counted_items,
     titles_by_profile,
-    vendor_orders,
+    with_order_counts,
 )
-from shelfready.operators.skew import skew_safe_join
-from shelfready.operators.waiting import items_in_process
+from shelfready.operators.skew import product_join, skew_safe_join
 from shelfready.sources.tables import Tables
 
-_ORDER_FITS = "(NOT with_vendor OR n_orders IS NOT NULL)"
-_ROWS_PER_LINK = "if(with_vendor, n_orders, 1)"
-
 
 def funnel(tables: Tables) -> DataFrame:
     """For each profile, the number of waiting rows left after each selection test in turn."""
     per_shelf = (
-        _item_repeats(tables)
+        counted_items(tables)
         .groupBy("mfhd_id")
         .agg(
             F.expr("sum(n_statuses) AS n_waiting"),
@@ -42,16 +42,16 @@ def funnel(tables: Tables) -> DataFrame:
         "n_unsuppressed": (IS_SHOWN, "n_waiting"),
         "n_isbn": (ISBN_FITS, "n_waiting"),
         "n_barcoded": ("true", "n_with_barcode"),
-        "n_ordered": (_ORDER_FITS, "n_with_barcode"),
-        "n_candidates": ("true", f"n_per_barcode * {_ROWS_PER_LINK}"),
+        "n_ordered": (ORDER_FITS, "n_with_barcode"),
+        "n_candidates": ("true", "n_per_barcode * if(with_vendor, n_orders, 1)"),
     }
     passed, counts = "true", []
     for name, (test, weight) in steps.items():
         passed = f"{passed} AND {test}"
-        counts.append(F.expr(f"sum({weight}) FILTER (WHERE {passed}) AS {name}"))
+        counts.append(F.expr(f"sum(n_links * {weight}) FILTER (WHERE {passed}) AS {name}"))
 
-    links = skew_safe_join(_with_orders(titles_by_profile(tables), tables), per_shelf, "mfhd_id")
-    per_profile = links.groupBy("profile").agg(*counts)
+    titles = with_order_counts(titles_by_profile(tables), tables)
+    per_profile = skew_safe_join(titles, per_shelf, "mfhd_id").groupBy("profile").agg(*counts)
     return tables.report_profiles.select("profile").join(per_profile, "profile", "left").fillna(0)
 
 
@@ -62,48 +62,49 @@ def unrouted(tables: Tables) -> DataFrame:
         "format": FORMAT_FITS,
         "language": LANGUAGE_FITS,
         "isbn": ISBN_FITS,
-        "no_order": _ORDER_FITS,
+        "no_order": ORDER_FITS,
     }
     first_failure = " ".join(f"WHEN NOT ({test}) THEN {n}" for n, test in enumerate(tests.values()))
     # The profile that gets furthest decides; past the last test there is no reason left.
     furthest = F.max(F.expr(f"CASE {first_failure} ELSE {len(tests)} END"))
     titles = (
-        _with_orders(titles_by_profile(tables, "left"), tables)
+        with_order_counts(titles_by_profile(tables, "left"), tables)
         .groupBy("mfhd_id", "bib_id", "language_code", "location_id", "suppress_in_opac")
         .agg(F.get(F.lit(list(tests)), furthest).alias("title_reason"))
     )
-    reason = (
-        f"CASE WHEN NOT {IS_SHOWN} THEN 'suppressed' WHEN n_barcodes IS NULL THEN 'no_barcode'"
-        " ELSE title_reason END AS reason"
+    reason = F.expr(
+        f"CASE WHEN NOT {IS_SHOWN} THEN 'suppressed' WHEN NOT has_barcode THEN 'no_barcode'"
+        " ELSE title_reason END"
     )
-    return (
-        _item_repeats(tables)
-        .join(titles, "mfhd_id")
-        .selectExpr("item_id", "bib_id", "language_code", "location_id", reason)
+    # A title meets only those items, with or without a barcode, with which it has a reason.
+    meeting = F.struct("mfhd_id", "has_barcode").alias("meeting")
+    reasons = (
+        titles.withColumn("has_barcode", F.explode(F.lit([True, False])))
+        .select(meeting, "bib_id", "language_code", "location_id", reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
+    items = counted_items(tables).withColumn("has_barcode", F.expr("n_barcodes IS NOT NULL"))
+    items, reasons = materialize_together(items.select(meeting, "item_id"), reasons)
+    pairs = product_join(items, reasons, "meeting")
+    return pairs.select("item_id", "bib_id", "language_code", "location_id", "reason")
 
 
 def repeat_causes(tables: Tables) -> DataFrame:
     """The items that a profile lists more than once, with the counts that multiply to that."""
     titles = (
-        _with_orders(titles_by_profile(tables).where(TITLE_FITS), tables)
-        .where(_ORDER_FITS)
-        .groupBy("profile", "mfhd_id", "bib_id")
-        .agg(
-            F.count("*").alias("n_links"),
-            F.expr(f"sum({_ROWS_PER_LINK}) AS n_title_rows"),
-            F.expr("max(n_orders) FILTER (WHERE with_vendor) AS n_order_lines"),
-        )
+        with_order_counts(titles_by_profile(tables).where(TITLE_FITS), tables)
+        .where(ORDER_FITS)
         .groupBy("profile", "mfhd_id")
         .agg(
             F.count("*").alias("n_bibs"),
-            *(F.sum(name).alias(name) for name in ("n_links", "n_title_rows", "n_order_lines")),
+            F.sum("n_links").alias("n_links"),
+            F.expr(f"sum({ROWS_PER_ITEM}) AS n_title_rows"),
+            F.sum("n_orders").alias("n_order_lines"),
         )
     )
     causes = ("n_bibs", "n_links", "n_statuses", "n_barcodes", "n_order_lines")
     return (
-        _item_repeats(tables)
+        counted_items(tables)
         .join(titles, "mfhd_id")
         .withColumn("n_rows", F.expr("n_title_rows * n_statuses * n_barcodes"))
         .where("n_rows > 1")
@@ -138,14 +139,3 @@ def overlap(candidate_rows: DataFrame) -> DataFrame:
         .where("profile_a < profile_b")
         .withColumn("jaccard", F.expr("n_shared / (n_a + n_b - n_shared)"))
     )
-
-
-def _item_repeats(tables: Tables) -> DataFrame:
-    """Each item in process once, with ``n_statuses`` and ``n_barcodes`` (null for none)."""
-    barcodes = tables.item_barcode.groupBy("item_id").agg(F.count("*").alias("n_barcodes"))
-    return items_in_process(tables).join(barcodes, "item_id", "left")
-
-
-def _with_orders(titles: DataFrame, tables: Tables) -> DataFrame:
-    orders = vendor_orders(tables).groupBy("bib_id").agg(F.count("*").alias("n_orders"))
-    return skew_safe_join(titles, orders, "bib_id", "left")

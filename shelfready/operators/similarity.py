@@ -5,8 +5,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize
-from shelfready.operators.skew import skew_safe_join
+from shelfready.cluster import materialize, materialize_together
+from shelfready.operators.skew import product_join, skew_safe_join
 
 # Sets that must share up to this many words are keyed by two words, longer ones by one.
 _MAX_OVERLAP_FOR_WORD_PAIRS = 16
@@ -33,9 +33,9 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
     ranked = materialize(_rarest_first(sets, threshold))
     shared = "size(array_intersect(left_words, right_words))"
     equal_sets = sets.where("in_left AND in_right").selectExpr("words", "words", "1D")
-    matches = (
-        _join_keys(ranked, "left", threshold)
-        .join(_join_keys(ranked, "right", threshold), "key")
+    keys = [_join_keys(ranked, side, threshold) for side in ("left", "right")]
+    matches = materialize(
+        product_join(*materialize_together(*keys), "key")
         .where("left_id != right_id")
         .select("left_id", "right_id")
         .distinct()
@@ -47,12 +47,9 @@ def similar_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
         .selectExpr("left_words", "right_words", "n_shared / n_either AS similarity")
         .union(equal_sets)
     )
-    return (
-        left.withColumnRenamed("words", "left_words")
-        .join(matches, "left_words")
-        .join(right.withColumnRenamed("words", "right_words"), "right_words")
-        .drop("left_words", "right_words")
-    )
+    halves = product_join(left.withColumnRenamed("words", "left_words"), matches, "left_words")
+    halves = materialize(halves.drop("left_words").withColumnRenamed("right_words", "words"))
+    return product_join(halves, right, "words").drop("words")
 
 
 def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -5,11 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize
+from shelfready.cluster import materialize, parallelism
 
 # 2**22 words of 64 bits: at most four million broadcast rows, and few false hits below 10**8 keys.
 _BITMAP_WORDS = 1 << 22
 
+# A tile of a product is about this many rows on each side, and so many tasks share the tiles.
+_TILE_SIDE = 512
+_MIN_TILE_TASKS = 64
+
 
 def skew_safe_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -27,18 +31,89 @@ def skew_safe_join(
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def product_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """An inner equi-join whose output is spread evenly, also if a key is frequent on both sides.
+
+    Adaptive execution goes by the size of the input, and misses a few thousand rows that multiply
+    to millions. Here both sides are counted first, and the product of each large key is cut into
+    tiles. A row with the column ``n_copies`` stands for that many, and is repeated only inside its
+    tile; count equal rows that way, since they would all fall in one tile. Both sides are read
+    several times: materialize them first.
+    """
+    sides = {"left": _with_copies(left, "left"), "right": _with_copies(right, "right")}
+    counts = [rows.select(on, f"{side}_copies") for side, rows in sides.items()]
+
+    def n_parts(own: str, other: str) -> str:
+        return f"ceil({own} / greatest({_TILE_SIDE}, {_TILE_SIDE**2} / {other}))"
+
+    large = (
+        counts[0]
+        .unionByName(counts[1], allowMissingColumns=True)
+        .groupBy(on)
+        .agg(*(F.sum(f"{side}_copies").alias(f"{side}_total") for side in sides))
+        .where(f"double(left_total) * right_total > {_TILE_SIDE**2}")
+        .withColumn("left_parts", F.expr(n_parts("left_total", "right_total")))
+        .withColumn("right_parts", F.expr(n_parts("right_total", "left_total")))
+    )
+    (n_tiles,) = large.selectExpr("sum(double(left_parts) * right_parts)").first()
+    if n_tiles:
+        large = materialize(large)
+        n_tasks = int(min(n_tiles, max(_MIN_TILE_TASKS, parallelism(left.sparkSession))))
+        tile = [on, "left_part", "right_part"]
+        tiles = [
+            _in_tiles(skew_safe_join(sides[side], large, on), side, other)
+            .select(*sides[side].columns, *tile[1:])
+            .repartition(n_tasks, *tile)
+            .hint("merge")
+            for side, other in (("left", "right"), ("right", "left"))
+        ]
+        rest = [skew_safe_join(rows, large, on, "left_anti") for rows in sides.values()]
+        tiled = tiles[0].join(tiles[1], tile).drop(*tile[1:])
+        joined = skew_safe_join(*rest, on).unionByName(tiled)
+    else:
+        joined = skew_safe_join(*sides.values(), on)
+    repeated = joined.withColumn("copy", F.expr("explode(sequence(1, left_copies * right_copies))"))
+    return repeated.drop("copy", "left_copies", "right_copies")
+
+
+def _with_copies(rows: DataFrame, side: str) -> DataFrame:
+    copies = F.col("n_copies") if "n_copies" in rows.columns else F.lit(1)
+    return rows.withColumn(f"{side}_copies", copies.cast("long")).drop("n_copies")
+
+
+def _in_tiles(rows: DataFrame, side: str, other: str) -> DataFrame:
+    """Deal a side's rows over its parts, cutting up any that overfill one, once per other part."""
+    copies, part_size = F.col(f"{side}_copies"), F.expr(f"ceil({side}_total / {side}_parts)")
+    return (
+        rows.withColumn("lot", F.hash(*rows.columns))
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.ceil(copies / part_size) - 1)))
+        .withColumn(f"{side}_part", F.expr(f"pmod(lot + piece, {side}_parts)"))
+        .withColumn(f"{side}_copies", F.least(part_size, copies - F.col("piece") * part_size))
+        .withColumn(f"{other}_part", F.expr(f"explode(sequence(0, {other}_parts - 1))"))
+    )
+
+
 def possibly_among(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop, without a shuffle, most rows whose key is not in ``wanted``; an exact join must follow.
 
     The wanted keys are hashed into a bitmap of fixed size, so the broadcast is bounded however many
     they are. More keys only let more unwanted rows through.
     """
+    return _sifted(rows, wanted, on, "bits & {bit} != 0")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that :func:`possibly_among` drops."""
+    return _sifted(rows, wanted, on, "zeroifnull(bits) & {bit} = 0")
+
+
+def _sifted(rows: DataFrame, wanted: DataFrame, on: Sequence[str], test: str) -> DataFrame:
     key_hash = f"xxhash64({', '.join(on)})"
     word = F.expr(f"pmod(shiftright({key_hash}, 6), {_BITMAP_WORDS})")
     bit = f"shiftleft(1L, int({key_hash} & 63))"
     bitmap = wanted.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bit}) AS bits"))
-    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
-    return marked.where(f"bits & {bit} != 0").drop("word", "bits")
+    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    return marked.where(test.format(bit=bit)).drop("word", "bits")
 
 
 def in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -4,19 +4,20 @@ No field says so. An item most likely waits if its status is "in process", its s
 (MFHD) has no call number, and its title record (bib) lacks the 902$a that cataloguers add.
 
 Titles and items meet at the MFHD, many to many. Each side is reduced on its own first, so that
-reports which only count never form the combinations. Consecutive joins use different keys, which
-leaves adaptive execution free to split a hot MFHD, such as a gift collection.
+reports which only count never form the combinations. Where they are formed, a hot MFHD such as a
+gift collection is cut into tiles.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfready.cluster import materialize_together
 from shelfready.functions import marc
 from shelfready.functions.text import first_token, repair_utf8
-from shelfready.operators.skew import skew_safe_join
+from shelfready.operators.skew import product_join, skew_safe_join
+from shelfready.rules import Rules
 from shelfready.sources.tables import Tables
 
-IN_PROCESS = "item_status = 22"
 NO_CALL_NUMBER = "normalized_call_no IS NULL OR normalized_call_no = ''"
 
 WAITING_COLUMNS = (
@@ -67,20 +68,29 @@ def unshelved_titles(tables: Tables, **details: Column) -> DataFrame:
     )
 
 
-def in_process_rows(tables: Tables) -> DataFrame:
-    """The items that are in process, once for each status row that says so."""
-    return tables.item_status.where(IN_PROCESS).join(tables.mfhd_item, "item_id")
+def counted_titles(tables: Tables, **details: Column) -> DataFrame:
+    """The distinct rows of :func:`unshelved_titles`, with their number in ``n_links``."""
+    links = tables.bib_mfhd.groupBy("bib_id", "mfhd_id").agg(F.count("*").alias("n_links"))
+    return unshelved_titles(tables.replace(bib_mfhd=links), **details)
+
+
+def in_process(item_status: DataFrame) -> DataFrame:
+    """The status rows that say "in process"."""
+    code = Rules.of(item_status.sparkSession).in_process_status
+    return item_status.where(F.col("item_status") == code)
 
 
 def items_in_process(tables: Tables) -> DataFrame:
     """Each item that is in process once, with its number of such status rows in ``n_statuses``."""
-    statuses = tables.item_status.where(IN_PROCESS).groupBy("item_id")
+    statuses = in_process(tables.item_status).groupBy("item_id")
     return statuses.agg(F.count("*").alias("n_statuses")).join(tables.mfhd_item, "item_id")
 
 
 def waiting_rows(tables: Tables) -> DataFrame:
     """Every combination of a waiting item with a bib; repeated links and statuses repeat it."""
-    return in_process_rows(tables).join(unshelved_titles(tables), "mfhd_id")
+    items = items_in_process(tables).withColumnRenamed("n_statuses", "n_copies")
+    titles = counted_titles(tables).withColumnRenamed("n_links", "n_copies")
+    return product_join(*materialize_together(items, titles), "mfhd_id")
 
 
 def waiting_titles(tables: Tables, **details: Column) -> DataFrame:

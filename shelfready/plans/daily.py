@@ -41,8 +41,8 @@ def daily_run(
     """Do a day's whole work for the named profiles, or for all, and sum it up per profile.
 
     ``select`` stages the candidates, within the range of item ids if one is given. ``look_up``
-    judges the staged candidates, updates the cache and exports the picklists. The picklists' sizes
-    are recorded whatever the switches.
+    judges the staged candidates, updates the cache and exports the picklists. The sizes of the
+    picklists that exist are recorded whatever the switches.
 
     A run that was stopped is finished by calling it again with the same arguments. It judges from
     the cache as the first attempt found it, and every write can be repeated, so outputs and summary
@@ -74,7 +74,7 @@ def daily_run(
 
     def sum_up() -> DataFrame:
         added = unrecorded(workspace.history.read(start.history_version), counts, run_date)
-        return workspace.publish(f"{name}/summary", _summary(rows, counts, added))
+        return workspace.publish(f"{name}/summary", _summary(rows, run.profiles, counts, added))
 
     _, summary = run_together(spark, partial(run.record, counts), sum_up)
     journal.finish(start)
@@ -87,7 +87,9 @@ def _unjudged(run: PicklistRun) -> DataFrame:
     return rows.selectExpr("profile", "'' AS source", "'' AS guess")
 
 
-def _summary(rows: DataFrame, counts: dict[str, int], added: dict[str, int]) -> DataFrame:
+def _summary(
+    rows: DataFrame, profiles: Sequence[str], counts: dict[str, int], added: dict[str, int]
+) -> DataFrame:
     figures = rows.groupBy("profile").agg(
         F.count("*").alias("n_candidates"),
         *(F.expr(f"count_if(source = '{source}') AS n_{source}") for source in _SOURCES),
@@ -96,7 +98,7 @@ def _summary(rows: DataFrame, counts: dict[str, int], added: dict[str, int]) ->
     exported = small_table(
         rows.sparkSession,
         "profile string, n_picklist bigint, history_added boolean",
-        [(profile, count, profile in added) for profile, count in counts.items()],
+        [(profile, counts.get(profile, 0), profile in added) for profile in profiles],
     )
     summary = exported.join(figures, "profile", "left").fillna(0)
     return summary.select(*figures.columns, "n_picklist", "history_added")

@@ -80,4 +80,6 @@ def picklist_count_forecast(
 
 
 def _history(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
-    return Workspace(spark, work_dir).read_history(Tables(spark, data_dir))
+    workspace = Workspace(spark, work_dir)
+    own, imported = workspace.read_history(Tables(spark, data_dir)), workspace.imported_history
+    return history.after_imported(own, imported.read()) if imported.version() else own

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfready.cluster import materialize, spread
 from shelfready.functions.copy_rules import FEATURE_COLUMNS, GUESS_COLUMNS
 from shelfready.operators import lookup_log
-from shelfready.operators.responses import judged, newest_per_key, parsed, triaged
+from shelfready.operators.responses import current, distinct_records, judged, triaged
 from shelfready.settings import MAX_AGE
 from shelfready.sources.tables import Tables
 from shelfready.sources.workspace import Workspace
@@ -25,14 +25,13 @@ def response_triage(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def marcxml_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record in every distinct response that has one, nested like the local records."""
-    responses = Tables(spark, data_dir).lookup_responses.where("http_status = 200")
-    records = parsed(responses.select("response_id", "http_status", "body").distinct())
-    return records.where("outcome = 'record'").select("response_id", "marc.*")
+    records = distinct_records(Tables(spark, data_dir).lookup_responses)
+    return records.select("response_id", "marc.*")
 
 
 def record_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row of cataloguing features per lookup key, from its newest response."""
-    features = judged(newest_per_key(Tables(spark, data_dir).lookup_responses))
+    features = current(Tables(spark, data_dir).lookup_responses, "outcome", *FEATURE_COLUMNS)
     return features.select(
         "id_kind", "identifier", "response_id", "fetched_at", "outcome", *FEATURE_COLUMNS
     )

@@ -115,7 +115,7 @@ def copy_quality_mix(
 ) -> DataFrame:
     """The candidates by profile and quality of copy, with subtotals, to plan who takes them."""
     run = PicklistRun.open(spark, data_dir, work_dir, run_date, max_age)
-    return picklists.quality_mix(_enriched(run, run.selected()))
+    return picklists.quality_mix(_enriched(run, run.selected_once(), "n_rows"))
 
 
 def verdict_conflicts(
@@ -164,6 +164,6 @@ def picklist_review_sample(
     return picklists.random_sample(listed, size, seed)
 
 
-def _enriched(run: PicklistRun, rows: DataFrame) -> DataFrame:
-    rows = materialize(rows.select("profile", "keep_rule", *cache.PAIR, "bib_id", "isbn"))
+def _enriched(run: PicklistRun, rows: DataFrame, *more: str) -> DataFrame:
+    rows = materialize(rows.select("profile", "keep_rule", *cache.PAIR, "bib_id", "isbn", *more))
     return cache.enriched(rows, run.results(rows))

@@ -79,9 +79,9 @@ class PicklistRun:
         return cache.resolve(states, self.tables.lookup_responses)
 
     def update_cache(self, results: DataFrame) -> None:
-        """Store the cache with the results merged in as its next version."""
-        current = self.workspace.read_cache(self.tables)
-        self.workspace.cache.replace(cache.upserted(current, results, self.run_date))
+        """Merge the results into the stored cache, by writing the new entries alone."""
+        self.workspace.adopt_cache(self.tables)
+        self.workspace.cache.add(cache.new_entries(results, self.run_date))
         log.info("stored the cache of %s", self.run_date)
 
     def export(self, rows: DataFrame, results: DataFrame) -> DataFrame:
@@ -113,9 +113,11 @@ class PicklistRun:
             self.workspace.history.replace(self.tables.count_history)
 
     def exported_counts(self) -> dict[str, int]:
-        """The number of records in each profile's picklist files; 0 if it has none."""
-        counts = self.workspace.picklists.read(self.profiles).groupBy("profile").count()
-        return dict.fromkeys(self.profiles, 0) | dict(counts.collect())
+        """The number of records in each picklist that was ever exported; 0 for an empty one."""
+        files = self.workspace.picklists
+        exported = [profile for profile in self.profiles if files.has(profile)]
+        counts = files.read(exported).groupBy("profile").count()
+        return dict.fromkeys(exported, 0) | dict(counts.collect())
 
     def record(self, counts: dict[str, int]) -> DataFrame:
         """Append and return the day's lines that the history lacks; without any, write nothing."""

@@ -33,6 +33,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files under this path."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def first_line(self, name: str) -> str:
         """The first line of a text file in this folder."""
         system, path = (self / name)._resolve()

@@ -58,6 +58,10 @@ class PicklistFiles:
                 writes.append(partial(self._write_layout, picklists, profiles, layout))
         run_together(self.folder.spark, *writes)
 
+    def has(self, profile: str) -> bool:
+        """Whether the profile's list was ever exported, even without rows."""
+        return profile_folder(self.folder, profile).exists()
+
     def read(self, profiles: Sequence[str] | None = None) -> DataFrame:
         """The records of the given lists, or of all, as typed rows.
 

@@ -5,6 +5,7 @@ A job that stops half way thus leaves the table as it was, and a job may read th
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,11 @@ from shelfready.cluster import in_ranges
 from shelfready.sources.files import Folder
 from shelfready.sources.tables import small_table
 
-# Reduces the rows of several versions, told apart by the column "version", to the table's rows.
+# Reduces the rows of consecutive versions, told apart by the columns "version" and "is_oldest", to
+# the rows of one. Merging some first and the result with the rest must give the same.
 Merge = Callable[[DataFrame], DataFrame]
 
-_WHOLE = "whole"
-_CHANGES = "changes"
-_MAX_PENDING_CHANGES = 16
+_MAX_LIVE_VERSIONS = 16
 
 
 def keep_all(rows: DataFrame) -> DataFrame:
@@ -28,26 +28,56 @@ def keep_all(rows: DataFrame) -> DataFrame:
 
 
 def last_write_wins(*key: str) -> Merge:
-    """The merge of a table in which a written row replaces the stored row with its key."""
+    """The merge of a table in which a written row replaces the stored row with its key.
+
+    The oldest version, usually by far the largest, is only filtered by the keys of the others.
+    """
 
     def merge(rows: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*rows.columns), "version")
-        return rows.groupBy(*key).agg(latest.alias("latest")).select("latest.*")
+        keyed = rows.withColumn("whole_key", F.struct(*key))
+        oldest, later = keyed.where("is_oldest"), keyed.where("NOT is_oldest")
+        untouched = oldest.join(later.select("whole_key"), "whole_key", "left_anti")
+        latest = later.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), "version").alias("row"))
+        return untouched.select(*rows.columns).union(latest.select("row.*"))
 
     return merge
 
 
 def read_published(folder: Folder) -> DataFrame:
-    """The last whole version of a table, for readers that know neither its schema nor its merge."""
-    whole = [number for number, kind in _commits(folder).items() if kind == _WHOLE]
-    if not whole:
+    """A table that is written whole each time, for readers that do not know its schema."""
+    commits = _commits(folder)
+    if not commits:
         raise FileNotFoundError(f"no complete version under {folder.path}")
-    return folder.spark.read.parquet((folder / f"version={max(whole)}").path)
+    if commits[-1].covers_from:
+        raise ValueError(f"{folder.path} has changes to merge; read it through its own table")
+    return folder.spark.read.parquet((folder / f"version={commits[-1].number}").path)
+
+
+class _Commit(NamedTuple):
+    """A complete version, which stands for itself and all earlier ones from ``covers_from`` on.
+
+    Its marker is ``<number>.whole``, ``<number>.changes`` or ``<number>.from-<covers_from>``. The
+    number of the stream batch that it stores, if any, follows after another period.
+    """
+
+    number: int
+    covers_from: int
+    batch: int | None = None
+
+    @classmethod
+    def parse(cls, marker: str) -> "_Commit":
+        number, kind, *batch = marker.split(".")
+        covers_from = {"whole": 0, "changes": number}.get(kind, kind.removeprefix("from-"))
+        return cls(*map(int, (number, covers_from, *batch)))
 
+    def marker(self) -> str:
+        usual = {0: "whole", self.number: "changes"}
+        kind = usual.get(self.covers_from, f"from-{self.covers_from}")
+        return f"{self.number}.{kind}" + ("" if self.batch is None else f".{self.batch}")
 
-def _commits(folder: Folder) -> dict[int, str]:
-    markers = (name.split(".") for name in (folder / "_commits").names())
-    return {int(number): kind for number, kind in markers}
+
+def _commits(folder: Folder) -> list[_Commit]:
+    return sorted(map(_Commit.parse, (folder / "_commits").names()))
 
 
 class VersionedTable:
@@ -64,58 +94,80 @@ class VersionedTable:
 
     def version(self) -> int:
         """The number of the last complete write; 0 if there is none."""
-        return max(_commits(self.folder), default=0)
+        return max(self._live(), default=0)
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether a stream's batch was added, for merges that must not get it twice."""
+        return any(commit.batch == batch for commit in _commits(self.folder))
+
+    def read(self, version: int | None = None, only: Merge = keep_all) -> DataFrame:
+        """The rows as they are now, or as they were at ``version``.
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were at ``version``."""
-        return self._read(self._live(version))
+        ``only`` may drop whole keys before the versions are merged.
+        """
+        return self._read(self._live(version), only)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, _WHOLE)
+        self._write(rows, covers_from=0)
 
-    def add(self, rows: DataFrame) -> DataFrame:
+    def add(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Merge in ``rows``, at most one per key, by writing just them; return them as stored."""
-        number = self._write(rows, _CHANGES if self.version() else _WHOLE)
-        if len(self._live()) > _MAX_PENDING_CHANGES:
-            self.compact()
+        number = self._write(rows, None if self.version() else 0, batch)
+        if len(live := self._live()) > _MAX_LIVE_VERSIONS:
+            self._fold(live, self._worth_folding(live))
         return self._read([number])
 
     def compact(self) -> None:
-        """Fold the pending changes into one version, so that readers have nothing to merge."""
-        if len(self._live()) > 1:
-            self.replace(self.read())
+        """Rewrite the whole table as one version, so that readers have nothing to merge."""
+        if len(live := self._live()) > 1:
+            self._fold(live, 0)
 
     def superseded(self) -> list[str]:
         """Folders that the current table no longer needs, for a retention job to remove."""
-        oldest_live = min(self._live(), default=0)
-        return [self._path(number) for number in self._started() if number < oldest_live]
+        live, last = self._live(), self.version()
+        return [self._path(n) for n in self._started() if n < last and n not in live]
+
+    def _worth_folding(self, live: list[int]) -> int:
+        """The place of the oldest version that the later ones together have outgrown.
+
+        A row is thus rewritten only when its version doubles, and a large one stays as it is.
+        """
+        sizes = [Folder(self.folder.spark, self._path(number)).size() for number in live]
+        outgrown = (n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :]))
+        return next(outgrown, len(live) - 2)
+
+    def _fold(self, live: list[int], first: int) -> None:
+        self._write(self._read(live[first:]), live[first] if first else 0)
 
-    def _read(self, numbers: list[int]) -> DataFrame:
+    def _read(self, numbers: list[int], only: Merge = keep_all) -> DataFrame:
         if not numbers:
             return small_table(self.folder.spark, self._schema)
         reader = self.folder.spark.read.schema(f"{self._schema}, version int")
         stored = reader.option("basePath", self.folder.path).parquet(*map(self._path, numbers))
         # Spark stores the partition value '' as null.
-        stored = stored.fillna("", self._partition_by) if self._partition_by else stored
-        merged = stored if len(numbers) == 1 else self._merge(stored)
-        return merged.select(*self.columns)
+        stored = only(stored.fillna("", self._partition_by) if self._partition_by else stored)
+        if len(numbers) > 1:
+            stored = self._merge(stored.withColumn("is_oldest", F.col("version") == numbers[0]))
+        return stored.select(*self.columns)
 
-    def _write(self, rows: DataFrame, kind: str) -> int:
+    def _write(self, rows: DataFrame, covers_from: int | None, batch: int | None = None) -> int:
         number = max(self._started(), default=0) + 1
         rows = rows.select(*self.columns)
         if self._partition_by:
             rows = in_ranges(rows, *dict.fromkeys([*self._partition_by, *self.columns]))
         rows.write.partitionBy(self._partition_by).parquet(self._path(number))
-        (self.folder / "_commits").mark(f"{number}.{kind}")
+        commit = _Commit(number, number if covers_from is None else covers_from, batch)
+        (self.folder / "_commits").mark(commit.marker())
         return number
 
     def _live(self, version: int | None = None) -> list[int]:
-        """The last whole version and the changes after it."""
-        commits = _commits(self.folder).items()
-        kinds = {n: kind for n, kind in commits if version is None or n <= version}
-        base = max((n for n, kind in kinds.items() if kind == _WHOLE), default=0)
-        return sorted(number for number in kinds if number >= base)
+        """The versions that no later one stands for, oldest first."""
+        live = []
+        for commit in _commits(self.folder):
+            if version is None or commit.number <= version:
+                live = [*(number for number in live if number < commit.covers_from), commit.number]
+        return live
 
     def _started(self) -> list[int]:
         return sorted(int(name.removeprefix("version=")) for name in self.folder.names())

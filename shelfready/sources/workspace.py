@@ -25,6 +25,16 @@ class Workspace:
         self.history = VersionedTable(
             self.root / "history", SCHEMAS["count_history"], partition_by=["profile"]
         )
+        self.imported_history = VersionedTable(
+            self.root / "imported_history",
+            "profile string, run_date date, n_items bigint",
+            partition_by=["profile"],
+        )
+
+    def adopt_cache(self, tables: Tables) -> None:
+        """Take over the cache that came with the extract, unless one is stored already."""
+        if not self.cache.version():
+            self.cache.replace(tables.lookup_cache)
 
     def read_cache(self, tables: Tables, version: int | None = None) -> DataFrame:
         """The stored cache; until one is stored, the cache that came with the extract."""

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfready.cluster import materialize
-from shelfready.operators.history import distinct_lines, readable_lines
+from shelfready.operators.history import distinct_lines, readable_lines, reported_lines
 from shelfready.operators.skew import skew_safe_join
-from shelfready.operators.waiting import IN_PROCESS, unshelved_titles
+from shelfready.operators.waiting import in_process, unshelved_titles
 from shelfready.sources.tables import Tables
 from shelfready.sources.versioned import VersionedTable
 from shelfready.sources.workspace import Workspace
@@ -58,12 +58,21 @@ def backlog_counts(tables: Tables, workspace: Workspace) -> StreamJob:
             )
         )
 
-    return StreamJob(folder, tables.stream("item_status").where(IN_PROCESS), store, totals)
+    return StreamJob(folder, in_process(tables.stream("item_status")), store, totals)
 
 
 def history_lines(tables: Tables, workspace: Workspace) -> StreamJob:
-    """Store each distinct readable count line once, with the lowest ``run_seq`` it came with."""
+    """Store each distinct readable count line once, with the lowest ``run_seq`` it came with.
+
+    Once the workspace keeps a history of its own, the reports no longer read the arriving files.
+    New lines are then appended to that history as well.
+    """
     folder = workspace.stream_folder("history_lines")
     lines = VersionedTable(folder / "lines", _HISTORY_SCHEMA, distinct_lines)
-    arriving = readable_lines(tables.stream("count_history"))
-    return StreamJob(folder, arriving, lambda batch, _: lines.add(distinct_lines(batch)), lines)
+
+    def store(batch: DataFrame, _: int) -> None:
+        arrived = lines.add(distinct_lines(batch))
+        if workspace.history.version():
+            workspace.history.add(reported_lines(workspace.history.read(), arrived))
+
+    return StreamJob(folder, readable_lines(tables.stream("count_history")), store, lines)

@@ -10,15 +10,8 @@ from shelfready.cluster import parallelism, session_defaults
 from shelfready.sources.files import Folder
 from shelfready.sources.versioned import VersionedTable
 
-_STREAM_SETTINGS = {
-    # Batches can be small and parsing is costly, so files are cut finer than usual.
-    "spark.sql.files.openCostInBytes": "512k",
-    # No row is ever too late, so state is never dropped. It lives on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Batches can be small and parsing is costly, so files are cut finer than usual.
+_STREAM_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
 
 
 @dataclass(frozen=True)
@@ -38,17 +31,15 @@ class StreamJob:
         spark = self.folder.spark
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            self.rows.writeStream.outputMode("update")
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
+            self.rows.writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
             .foreachBatch(self.store)
         )
-        state_stores = {"spark.sql.shuffle.partitions": parallelism(spark)}
-        with session_defaults(spark, {**_STREAM_SETTINGS, **state_stores}):
+        partitions = {"spark.sql.shuffle.partitions": parallelism(spark)}
+        with session_defaults(spark, {**_STREAM_SETTINGS, **partitions}):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Work off the files that have arrived, and return the table."""
         self.start().awaitTermination()
-        self.table.compact()
         return self.table.read()

@@ -1,13 +1,21 @@
-"""Streams that watch the lookups themselves. Each response counts once, however late it comes."""
+"""Streams that watch the lookups themselves. Each response counts once, however late it comes.
 
-from pyspark.sql import DataFrame, Window
+A watermark would drop late responses, and without one Spark's state would grow for ever. So the ids
+seen are kept in a table by day instead. Copies of a response share its day, and a batch therefore
+reads only the days that it touches. It then adds its own counts to the stored ones.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfready.cluster import materialize
 from shelfready.functions.dates import slot_start
 from shelfready.operators.responses import LOOKUP_KEY, OUTCOMES, triaged
 from shelfready.sources.files import Folder
 from shelfready.sources.tables import Tables
-from shelfready.sources.versioned import VersionedTable, last_write_wins
+from shelfready.sources.versioned import VersionedTable
 from shelfready.sources.workspace import Workspace
 from shelfready.streaming.job import StreamJob
 
@@ -16,15 +24,14 @@ BURST_GAP_MINUTES = 30
 
 def lookup_health(tables: Tables, workspace: Workspace) -> StreamJob:
     """Keep the number of responses of each outcome, by kind of key and clock hour."""
-    per_outcome = [F.expr(f"count_if(outcome = '{name}') AS n_{name}") for name in OUTCOMES]
-    counts = (
-        triaged(tables.stream("lookup_responses"))
-        .select("response_id", "id_kind", "outcome", "fetched_at")
-        .dropDuplicates(["response_id"])
-        .groupBy("id_kind", slot_start("fetched_at", 60).alias("hour_start"))
-        .agg(F.count("*").alias("n_responses"), *per_outcome)
+    counts = {"n_responses": F.lit(1)}
+    counts |= {f"n_{name}": F.expr(f"int(outcome = '{name}')") for name in OUTCOMES}
+    return _totalling(
+        workspace.stream_folder("lookup_health"),
+        triaged(tables.stream("lookup_responses")),
+        key=["id_kind", slot_start("fetched_at", 60).alias("hour_start")],
+        **{name: (F.sum, count) for name, count in counts.items()},
     )
-    return _upserting(workspace.stream_folder("lookup_health"), counts, "id_kind", "hour_start")
 
 
 def lookup_slots(tables: Tables, workspace: Workspace) -> StreamJob:
@@ -33,18 +40,14 @@ def lookup_slots(tables: Tables, workspace: Workspace) -> StreamJob:
     Responses in one slot are always in one burst, so slots are all that :func:`bursts` needs.
     Unlike a session window, they spread a hot key over many tasks and need no watermark.
     """
-    slots = (
-        tables.stream("lookup_responses")
-        .select("response_id", *LOOKUP_KEY, "fetched_at")
-        .dropDuplicates(["response_id"])
-        .groupBy(*LOOKUP_KEY, slot_start("fetched_at", BURST_GAP_MINUTES).alias("slot"))
-        .agg(
-            F.min("fetched_at").alias("first_at"),
-            F.max("fetched_at").alias("last_at"),
-            F.count("*").alias("n_responses"),
-        )
+    return _totalling(
+        workspace.stream_folder("lookup_slots"),
+        tables.stream("lookup_responses"),
+        key=[*LOOKUP_KEY, slot_start("fetched_at", BURST_GAP_MINUTES).alias("slot")],
+        first_at=(F.min, F.col("fetched_at")),
+        last_at=(F.max, F.col("fetched_at")),
+        n_responses=(F.sum, F.lit(1)),
     )
-    return _upserting(workspace.stream_folder("lookup_slots"), slots, *LOOKUP_KEY, "slot")
 
 
 def bursts(slots: DataFrame) -> DataFrame:
@@ -65,7 +68,37 @@ def bursts(slots: DataFrame) -> DataFrame:
     )
 
 
-def _upserting(folder: Folder, totals: DataFrame, *key: str) -> StreamJob:
-    """Store a streaming aggregate, whose batches bring the new totals of the groups they touch."""
-    table = VersionedTable(folder / "totals", totals.schema.toDDL(), last_write_wins(*key))
-    return StreamJob(folder, totals, lambda batch, _: table.add(batch), table)
+def _totalling(
+    folder: Folder,
+    responses: DataFrame,
+    key: Sequence[Column | str],
+    **figures: tuple[Callable[[str], Column], Column],
+) -> StreamJob:
+    """Keep totals by ``key``. A figure is the sum, least or greatest of a value per response."""
+    key_names = responses.select(*key).columns
+    rows = responses.select(
+        "response_id",
+        F.expr("coalesce(string(date(fetched_at)), '') AS day"),
+        *key,
+        *(value.alias(name) for name, (_, value) in figures.items()),
+    )
+
+    def total(parts: DataFrame) -> DataFrame:
+        merged = (merge(name).alias(name) for name, (merge, _) in figures.items())
+        return parts.groupBy(*key_names).agg(*merged)
+
+    totals = VersionedTable(folder / "totals", total(rows).schema.toNullable().toDDL(), total)
+    seen = VersionedTable(folder / "seen", "response_id bigint, day string", partition_by=["day"])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # The ids are stored last, so a batch that comes again after a stop is still new to them.
+        if seen.has_batch(batch_id):
+            return
+        batch = materialize(batch.distinct())
+        days = [row.day for row in batch.select("day").distinct().collect()]
+        new = batch.join(seen.read().where(F.col("day").isin(days)), "response_id", "left_anti")
+        if not totals.has_batch(batch_id):
+            totals.add(total(new), batch_id)
+        seen.add(new, batch_id)
+
+    return StreamJob(folder, rows, store, totals)

@@ -43,8 +43,7 @@ def cache_refresh(tables: Tables, workspace: Workspace, run_date: date, max_age:
     made fresh thus still gives way to a newer response, also after a restart.
     """
     folder = workspace.stream_folder(f"cache_refresh-{stamp(run_date)}")
-    if not workspace.cache.version():
-        workspace.cache.replace(tables.lookup_cache)
+    workspace.adopt_cache(tables)
     due_table = VersionedTable(folder / "due", f"item_id bigint, member_rule string, {_KEY}")
     if not due_table.version():
         rows = with_rules(distinct_candidates(tables), tables.report_profiles)
@@ -56,10 +55,14 @@ def cache_refresh(tables: Tables, workspace: Workspace, run_date: date, max_age:
     answers = VersionedTable(folder / "answers", f"{_KEY}, {_RESPONSE}, {values}", newest_per_key)
 
     def store(batch: DataFrame, _: int) -> None:
-        settled = judged(possibly_among(spread(batch), due, LOOKUP_KEY)).where(IS_SETTLED)
+        # Every bitmap and every shuffle here is as small as the batch, however large the tables.
+        asked = materialize(possibly_among(due, batch, LOOKUP_KEY))
+        wanted = spread(possibly_among(batch, asked, LOOKUP_KEY), scan=batch)
+        settled = judged(wanted).where(IS_SETTLED)
         arrived = answers.add(newest_per_key(settled.select(*answers.columns)))
-        improved = answers.read().join(arrived, [*LOOKUP_KEY, "response_id"], "left_semi")
-        results = skew_safe_join(due, improved, LOOKUP_KEY)
+        newest = answers.read(only=lambda rows: possibly_among(rows, arrived, LOOKUP_KEY))
+        improved = newest.join(arrived, [*LOOKUP_KEY, "response_id"], "left_semi")
+        results = cache.with_tidy_call_numbers(skew_safe_join(asked, improved, LOOKUP_KEY))
         results = results.withColumn("guess", copy_rules.guess_for_rule())
         workspace.cache.add(cache.as_entries(results, run_date))
 
@@ -98,11 +101,13 @@ def member_alerts(tables: Tables, workspace: Workspace) -> StreamJob:
     alerts = VersionedTable(folder / "alerts", schema, earliest)
 
     def store(batch: DataFrame, _: int) -> None:
+        batch = batch.where("id_kind = 'isbn'")
+        asked = materialize(possibly_among(bibs, batch, ["identifier"]))
         members = (
-            judged(possibly_among(spread(batch).where("id_kind = 'isbn'"), bibs, ["identifier"]))
+            judged(spread(possibly_among(batch, asked, ["identifier"]), scan=batch))
             .where(F.col("guess_general") == copy_rules.MEMBER)
             .select("identifier", "response_id", "fetched_at", "oclcnum")
         )
-        alerts.add(skew_safe_join(bibs, earliest(members, "identifier"), "identifier"))
+        alerts.add(skew_safe_join(asked, earliest(members, "identifier"), "identifier"))
 
     return StreamJob(folder, tables.stream("lookup_responses"), store, alerts)

@@ -8,6 +8,7 @@ from xml.sax.saxutils import escape
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -80,6 +81,15 @@ def as_xml(marc):
     return f"<record><leader>{marc['leader']}</leader>{''.join([*controls, *fields])}</record>"
 
 
+def answers(*rounds):
+    """A lookup log, numbered from 1, that answers each identifier with its record or with none."""
+    found = [answer for answered in rounds for answer in answered.items()]
+    return [
+        {"response_id": n, "identifier": key, "body": as_xml(marc) if marc else "<diagnostics/>"}
+        for n, (key, marc) in enumerate(found, start=1)
+    ]
+
+
 def shelved(*bibs):
     """Catalog tables in which each bib has one waiting, barcoded item that shares its id."""
     ids = [bib["bib_id"] for bib in bibs]
@@ -119,6 +129,15 @@ def bag(rows, *columns):
     return Counter(map(plain, rows.select(*columns or "*").collect()))
 
 
+def assert_rows(result, *rows):
+    assert bag(result) == Counter(map(plain, rows))
+
+
+def task_sizes(rows):
+    """How many rows each task of a DataFrame's last stage returns."""
+    return [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def run_sql(data_dir, statement):
     """The column names and the rows of a DuckDB query over an extract."""
     with duckdb.connect() as connection:

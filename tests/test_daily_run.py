@@ -11,6 +11,7 @@ from shelfready.plans.picklists import recheck_one_profile
 from shelfready.plans.run import PicklistRun
 from shelfready.plans.sql import statements
 from shelfready.sources.journal import RunJournal
+from shelfready.sources.tables import Tables
 from shelfready.sources.workspace import Workspace
 from tests.support import assert_matches_sql, bag, files_under
 
@@ -87,8 +88,9 @@ def test_selection_and_lookup_can_run_separately(spark, awkward_dir, unbroken, t
     with pytest.raises(ValueError, match="no candidates are staged"):
         daily_run(spark, awkward_dir, str(tmp_path), select=False)
     selected = daily_run(spark, awkward_dir, str(tmp_path), look_up=False)
-    lines = bag(Workspace(spark, str(tmp_path)).history.read().drop("run_seq"))
-    assert all((row.profile, "20240201", 0) in lines for row in selected.collect())
+    assert set(bag(selected, "n_picklist", "history_added")) == {(0, False)}
+    lines = Workspace(spark, str(tmp_path)).history.read()
+    assert bag(lines) == bag(Tables(spark, awkward_dir).count_history)
     assert not (tmp_path / "cache").exists()
     daily_run(spark, awkward_dir, str(tmp_path), select=False)
     assert outputs(spark, tmp_path)[:2] == outputs(spark, unbroken[0])[:2]

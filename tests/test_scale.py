@@ -1,6 +1,7 @@
 """What must stay true on large inputs: split hot keys, lean scans, and one parse per body."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
@@ -9,17 +10,37 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfready.cluster import shared_folder
-from shelfready.operators.candidates import candidates
+from shelfready.operators.candidates import candidates, distinct_candidates, pickable_items
 from shelfready.operators.responses import judged
-from shelfready.operators.skew import possibly_among, skew_safe_join, with_running_totals
+from shelfready.operators.skew import (
+    possibly_among,
+    product_join,
+    skew_safe_join,
+    with_running_totals,
+)
 from shelfready.plans.backlog import backlog_summary, oldest_per_location
-from shelfready.plans.cache import lookup_schedule
+from shelfready.plans.cache import cache_upsert, lookup_schedule, lookup_worklist
 from shelfready.plans.catalog import bound_with_groups
-from shelfready.plans.lookups import record_version_history, redundant_lookups
-from shelfready.plans.selection import selection_funnel
+from shelfready.plans.lookups import (
+    marcxml_parse,
+    record_features,
+    record_version_history,
+    redundant_lookups,
+)
+from shelfready.plans.picklists import copy_quality_mix
+from shelfready.plans.selection import selection_funnel, unrouted_items, waiting_items
 from shelfready.plans.sql import statements
+from shelfready.plans.union_records import marc_field_usage, non_member_reasons, rule_variant_impact
 from shelfready.sources.tables import Tables, small_table
-from tests.support import assert_matches_sql, bag, final_plan, shelved, write_extract
+from tests.support import (
+    answers,
+    assert_matches_sql,
+    bag,
+    final_plan,
+    shelved,
+    task_sizes,
+    write_extract,
+)
 
 
 @pytest.fixture
@@ -59,7 +80,82 @@ def test_selection_splits_a_collection_with_a_third_of_all_items(spark, data_roo
         item_status=items.select("item_id", "item_status"),
         item_barcode=items.select("item_id"),
     )
-    assert "(skew=true) [mfhd_id" in final_plan(candidates(tables))
+    assert re.search(r"\(skew=true\) \[key_hash#\w+, mfhd_id", final_plan(candidates(tables)))
+
+
+def one_hot_key(size, *crowded):
+    """One waiting item of one bib, with so many bibs, items, or other rows added to them."""
+    tables = shelved({"bib_id": 0, "isbn": "1"})
+    rows = {
+        "bibs": {"bib_text": "bib_id", "bib_mfhd": "bib_id"},
+        "items": {"mfhd_item": "item_id", "item_status": "item_id", "item_barcode": "item_id"},
+        "statuses": {"item_status": None},
+        "barcodes": {"item_barcode": None},
+    }
+    for name in crowded:
+        for table, key in rows[name].items():
+            tables[table] = [tables[table][0] | ({key: n} if key else {}) for n in range(size)]
+    return tables
+
+
+@pytest.mark.parametrize("crowded", [("bibs", "items"), ("statuses", "barcodes")])
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_a_product_of_small_sides_is_spread(spark, settings, tmp_path, crowded, broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast})
+    rows = candidates(Tables(spark, write_extract(tmp_path, **one_hot_key(3000, *crowded))))
+    sizes = task_sizes(rows)
+    assert sum(sizes) == 3000 * 3000 and max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.parametrize("job", [waiting_items, unrouted_items])
+def test_other_products_of_bibs_and_items_are_spread(spark, tmp_path, job):
+    tables = one_hot_key(3000, "bibs", "items") | {"report_profiles": []}
+    sizes = task_sizes(job(spark, write_extract(tmp_path, **tables)))
+    assert sum(sizes) == 3000 * 3000 and max(sizes) < sum(sizes) / 4
+
+
+def test_tiles_give_the_rows_of_a_plain_join(spark, monkeypatch):
+    monkeypatch.setattr("shelfready.operators.skew._TILE_SIDE", 4)
+    pick = random.Random(3)
+    left, right = (
+        [(pick.choice([0, 0, 1, None, n]), n, pick.choice([1, 1, 2, 23])) for n in range(40)]
+        for _ in range(2)
+    )
+    expected = {(k, a, b): m * n for k, a, m in left for j, b, n in right if k == j is not None}
+    left = small_table(spark, "key int, a int, n_copies int", left)
+    right = small_table(spark, "key int, b int, n_copies int", right)
+    assert bag(product_join(left, right, "key")) == expected
+
+
+def test_lookups_never_pair_the_bibs_of_a_shelf_with_its_items(spark, tmp_path):
+    tables = one_hot_key(100_000, "bibs", "items")
+    data_dir = write_extract(tmp_path, **tables, lookup_responses=answers({"1": None}))
+    assert lookup_worklist(spark, data_dir).first().n_items == 100_000
+    assert cache_upsert(spark, data_dir).count() == 100_000
+    assert set(bag(copy_quality_mix(spark, data_dir), "n_rows")) == {(10**10,)}
+
+
+def test_orders_are_not_read_unless_a_profile_shows_vendors(spark, tmp_path):
+    tables = Tables(spark, write_extract(tmp_path, **one_hot_key(1)))
+    # A deliberately broken file, made up for the test.
+    (tmp_path / "order_line.parquet").write_text("not Parquet")
+    assert candidates(tables).count() == distinct_candidates(tables).count() == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [record_features, marcxml_parse, non_member_reasons, rule_variant_impact, marc_field_usage],
+)
+def test_no_body_of_a_large_log_is_sorted_or_shuffled(spark, awkward_dir, settings, job):
+    settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.adaptive.enabled": "false"})
+    nodes, scans = [job(spark, awkward_dir)._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if "body#" in node.output().toString():
+            assert not re.search("Sort|Exchange|Aggregate", node.nodeName())
+            scans += node.children().isEmpty()
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    assert scans
 
 
 def test_jobs_that_only_count_never_multiply_repeated_rows(spark, tmp_path):
@@ -111,7 +207,7 @@ def test_a_full_bitmap_lets_more_rows_through_but_loses_none(spark, monkeypatch)
 
 def test_an_item_range_reaches_all_three_item_scans(spark, awkward_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = final_plan(candidates(Tables(spark, awkward_dir), first_item=100))
+    plan = final_plan(pickable_items(Tables(spark, awkward_dir), first_item=100))
     assert plan.count("GreaterThanOrEqual(item_id,100)") == 3
     assert "EqualTo(item_status,22)" in plan
 

@@ -44,6 +44,16 @@ def test_many_small_changes_are_folded_together_on_the_way(spark, table):
     assert len(table.superseded()) == 17
 
 
+def test_small_changes_never_rewrite_a_large_version(spark, table, tmp_path):
+    table.replace(spark.range(20_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    for n in range(18):
+        table.add(small_table(spark, SCHEMA, [(n % 3, str(n))]), batch=n)
+    assert dict(table.read().where("key < 3").collect()) == {0: "15", 1: "16", 2: "17"}
+    assert table.read().count() == 20_000 and table.has_batch(0) and not table.has_batch(18)
+    assert spark.read.parquet(str(tmp_path)).count() == 20_000 + 18 + 3
+    assert len(table.superseded()) == 16 and f"{tmp_path}/version=1" not in table.superseded()
+
+
 def test_a_failed_write_is_raised_and_leaves_the_table_as_it_was(spark, table):
     table.replace(small_table(spark, SCHEMA, [(1, "a")]))
     with pytest.raises(Exception, match="disk full"):

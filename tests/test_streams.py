@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfready.plans import streams
 from shelfready.plans.sql import statements
-from shelfready.sources.tables import Tables
+from shelfready.sources.tables import SCHEMAS, Tables
 from shelfready.sources.workspace import Workspace
 from shelfready.streaming import counts
 from shelfready.streaming.job import StreamJob
@@ -64,6 +64,20 @@ def test_late_rows_a_crash_and_a_replay_change_nothing(
     assert_matches_sql(run(), awkward_dir, statements()[name])
 
 
+@pytest.mark.parametrize("name", [name for name in SOURCES if SOURCES[name] == "lookup_responses"])
+def test_five_new_responses_write_only_a_few_rows(spark, data_root, tmp_path, name):
+    data_dir, work_dir, log = tmp_path / "extract", tmp_path / "work", "lookup_responses.parquet"
+    (data_dir / log).mkdir(parents=True)
+    for table in SCHEMAS.keys() - {"lookup_responses"}:
+        shutil.copy(data_root / f"sf0.01/{table}.parquet", data_dir)
+    responses, written = pq.read_table(data_root / "sf0.01" / log), []
+    for number, part in enumerate([responses[:-5], responses[-5:]]):
+        pq.write_table(part, data_dir / log / f"{number}.parquet")
+        getattr(streams, name)(spark, str(data_dir), str(work_dir))
+        written.append(sum(pq.read_metadata(file).num_rows for file in work_dir.rglob("*.parquet")))
+    assert written[1] - written[0] < written[0] / 10
+
+
 def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
     arrivals = deliveries(awkward_dir, tmp_path / "extract", "count_history")
     next(arrivals)
