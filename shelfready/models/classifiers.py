@@ -5,6 +5,8 @@ Both functions read ``rows`` several times: materialize them first. Rows with ``
 without a label are scored but never learned from.
 """
 
+import math
+
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -14,8 +16,10 @@ from pyspark.sql import functions as F
 from shelfready.cluster import materialize
 from shelfready.functions.text import sql_list
 
-_MAX_FEATURES = 1 << 15
-_MAX_MODEL_WEIGHTS = 1 << 23
+# Tokens are hashed into this many features, whatever the data.
+N_FEATURES = 1 << 15
+# Naive Bayes scores each class on its own, so many classes are learned as several models of 32 MB.
+_CLASSES_PER_MODEL = 128
 
 
 def with_predicted_class(rows: DataFrame, label: str, output: str, smoothing: float) -> DataFrame:
@@ -24,40 +28,59 @@ def with_predicted_class(rows: DataFrame, label: str, output: str, smoothing: fl
     The labels are collected, so they must come from a bounded set such as short codes.
     """
     examples = _examples(rows, label)
-    classes = sorted(row[label] for row in examples.select(label).distinct().collect())
+    sizes = dict(examples.groupBy(label).count().collect())
+    classes = sorted(sizes)
     if len(classes) < 2:
         return rows.withColumn(output, F.lit(classes[0] if classes else None).cast("string"))
 
-    names = F.expr(f"array({sql_list(*classes)})")
-    hashing = _hashing(min(_MAX_FEATURES, _MAX_MODEL_WEIGHTS // len(classes)))
-    numbered = examples.withColumn("label", F.array_position(names, F.col(label)) - 1)
-    learner = NaiveBayes(smoothing=smoothing, probabilityCol="", rawPredictionCol="")
-    scored = learner.fit(hashing.transform(numbered)).transform(hashing.transform(rows))
-    predicted = F.get(names, F.col("prediction").cast("int"))
-    return scored.select(*rows.columns, predicted.alias(output))
-
-
-def with_score(rows: DataFrame, label: str, fallback: Column, shrinkage: float) -> DataFrame:
+    n_models = math.ceil(len(classes) / _CLASSES_PER_MODEL)
+    scored = rows.withColumn("best", F.lit(None).cast("struct<score: double, name: string>"))
+    for number in range(n_models):
+        own = classes[number::n_models]
+        names = F.expr(f"array({sql_list(*own)})")
+        place = F.array_position(names, F.col(label)) - 1
+        numbered = examples.withColumn("label", place).where("label >= 0")
+        model = NaiveBayes(smoothing=smoothing, probabilityCol="").fit(_hashed(numbered))
+        # A model's priors are shares of its own examples. Times their number, all are comparable.
+        prior_scale = math.log(sum(sizes[name] + smoothing for name in own))
+        best = F.struct(
+            (F.array_max(vector_to_array(F.col("rawPrediction"))) + prior_scale).alias("score"),
+            F.get(names, F.col("prediction").cast("int")).alias("name"),
+        )
+        scored = model.transform(_hashed(materialize(scored) if number else scored))
+        scored = scored.select(*rows.columns, F.greatest("best", best).alias("best"))
+    return scored.select(*rows.columns, F.col("best.name").alias(output))
+
+
+def with_score(
+    rows: DataFrame,
+    label: str,
+    fallback: Column,
+    shrinkage: float,
+    examples: DataFrame | None = None,
+) -> DataFrame:
     """Add ``score``, the chance that the boolean ``label`` is true given the row's ``tokens``.
 
+    It is learned from ``rows``, or from ``examples`` that each stand for ``n_examples``.
     ``shrinkage`` is the ridge penalty on the summed loss, so it fades as the examples grow.
     Without examples of both kinds the score is ``fallback``.
     """
+    if examples is None:
+        examples = _examples(rows, label).withColumn("n_examples", F.lit(1))
     # Equal examples are merged and weighted, so that the iterations run over far fewer rows.
-    by_example = _examples(rows, label).groupBy("tokens", F.col(label).cast("int").alias("label"))
-    examples = materialize(by_example.count())
-    per_label = dict(examples.groupBy("label").sum("count").collect())
+    by_example = examples.groupBy("tokens", F.col(label).cast("int").alias("label"))
+    examples = materialize(by_example.agg(F.sum("n_examples").alias("n")).where("n > 0"))
+    per_label = dict(examples.groupBy("label").sum("n").collect())
     if len(per_label) < 2:
         return rows.withColumn("score", fallback.cast("double"))
 
-    hashing = _hashing(_MAX_FEATURES)
     penalty = shrinkage / sum(per_label.values())
     learner = LogisticRegression(
-        weightCol="count", regParam=penalty, standardization=False, maxIter=40, tol=1e-4
+        weightCol="n", regParam=penalty, standardization=False, maxIter=40, tol=1e-4
     )
-    model = learner.fit(hashing.transform(examples))
+    model = learner.fit(_hashed(examples))
     score = F.get(vector_to_array(F.col("probability")), 1)
-    return model.transform(hashing.transform(rows)).select(*rows.columns, score.alias("score"))
+    return model.transform(_hashed(rows)).select(*rows.columns, score.alias("score"))
 
 
 def named_tokens(**features: str) -> Column:
@@ -70,5 +93,6 @@ def _examples(rows: DataFrame, label: str) -> DataFrame:
     return rows.where(f"{label} IS NOT NULL AND NOT is_test")
 
 
-def _hashing(n_features: int) -> HashingTF:
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True)
+def _hashed(rows: DataFrame) -> DataFrame:
+    hashing = HashingTF(numFeatures=N_FEATURES, binary=True)
+    return hashing.setInputCol("tokens").setOutputCol("features").transform(rows)

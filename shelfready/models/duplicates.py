@@ -11,70 +11,77 @@ from shelfready.functions.text import null_if_empty, repair_utf8, word_set
 from shelfready.models.classifiers import named_tokens, with_score
 from shelfready.operators.catalog_quality import with_checked_isbn
 from shelfready.operators.similarity import similar_pairs
-from shelfready.operators.skew import possibly_among, skew_safe_join
+from shelfready.operators.skew import product_join, skew_safe_join
 
 _MIN_TITLE_SIMILARITY = Fraction(2, 3)
-_MAX_DESCRIPTIONS_OF_A_TELLING_TITLE = 20
 _IMPRINT_TAGS = ("260", "264")
 _SHRINKAGE = 2.0
 
 
-def predict_duplicates(
-    bib_text: DataFrame, min_score: float = 0.5, max_paired_copies: int = 100
-) -> DataFrame:
+def predict_duplicates(bib_text: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The pairs of bibs that probably describe one edition, with a ``score``.
 
     Bibs are compared if they have one publisher and year and similar titles, or if one lacks an
     imprint and the titles are equal. A logistic regression scores how the descriptions agree. It
-    learns from the pairs in which both have a valid ISBN, except those whose lower id is even:
-    these are ``is_test``.
+    learns from the pairs in which both have a valid ISBN and an odd id, so never from those whose
+    lower id is even: these are ``is_test``.
 
-    Bibs with identical descriptions are copies. Of more than ``max_paired_copies`` copies, each is
-    paired with the lowest, which stands for them all towards other descriptions. Every duplicate
-    thus stays connected, while the output grows linearly instead of with the square of the group.
+    Bibs with identical descriptions form a group, and two groups are scored once. Only the accepted
+    ones become pairs of bibs, spread over as many tasks as their number calls for.
     """
     bibs = materialize(
         with_checked_isbn(spread(bib_text))
-        .select(F.expr("(bib_id, isbn13) AS bib"), _description().alias("description"))
+        .select("bib_id", "isbn13", _description().alias("description"))
         .withColumn("group_key", F.unhex(F.md5(F.to_json("description"))))
     )
     groups = materialize(
         bibs.where("size(description.title) > 0")
         .groupBy("group_key")
-        .agg(
-            F.min("bib").alias("lead"),
-            F.count("*").alias("n_copies"),
-            F.any_value("description").alias("description"),
-        )
+        .agg(F.count("*").alias("n_bibs"), F.any_value("description").alias("description"))
     )
-    related = materialize(_related_groups(groups))
-    involved = related.select(F.explode(F.array("group_a", "group_b")).alias("group_key"))
-    members = skew_safe_join(
-        bibs.drop("description"), possibly_among(groups, involved, ["group_key"]), "group_key"
+    described = groups.select("group_key", "description")
+    compared = materialize(
+        _related_groups(groups)
+        .transform(skew_safe_join, described.toDF("group_a", "ours"), "group_a")
+        .transform(skew_safe_join, described.toDF("group_b", "theirs"), "group_b")
+        .select("group_a", "group_b", "similarity", _agreement().alias("tokens"))
     )
-    is_paired = F.expr(f"n_copies <= {max_paired_copies} OR bib.bib_id = lead.bib_id")
-    paired = members.where(is_paired).select("group_key", "bib", "description")
-    compared = (
-        related.join(paired.toDF("group_a", "a", "ours"), "group_a")
-        .join(paired.toDF("group_b", "b", "theirs"), "group_b")
+    examples = _labelled_pair_counts(compared, bibs)
+    scored = with_score(compared, "same_isbn", F.col("similarity"), _SHRINKAGE, examples)
+    accepted = scored.where(F.col("score") >= min_score).select("group_a", "group_b", "score")
+
+    members = bibs.selectExpr("group_key", "(bib_id, isbn13)")
+    halves = product_join(materialize(accepted), members.toDF("group_a", "a"), "group_a")
+    return (
+        product_join(materialize(halves), members.toDF("group_b", "b"), "group_b")
         .where("group_a != group_b OR a.bib_id < b.bib_id")
-        .select("a", "b", "ours", "theirs", "similarity")
-    )
-    represented = members.where(~is_paired).selectExpr(
-        "lead", "bib", "description", "description", "1D"
-    )
-    pairs = materialize(
-        compared.union(represented).select(
-            F.expr("least(a.bib_id, b.bib_id) AS bib_a"),
-            F.expr("greatest(a.bib_id, b.bib_id) AS bib_b"),
-            F.expr("a.isbn13 = b.isbn13 AS same_isbn"),
-            F.expr("least(a.bib_id, b.bib_id) % 2 = 0 AS is_test"),
-            "similarity",
-            _agreement().alias("tokens"),
+        .selectExpr(
+            "least(a.bib_id, b.bib_id) AS bib_a",
+            "greatest(a.bib_id, b.bib_id) AS bib_b",
+            "a.isbn13 = b.isbn13 AS same_isbn",
+            "least(a.bib_id, b.bib_id) % 2 = 0 AS is_test",
+            "score",
         )
     )
-    scored = with_score(pairs, "same_isbn", F.col("similarity"), _SHRINKAGE)
-    return scored.where(F.col("score") >= min_score).drop("similarity", "tokens")
+
+
+def _labelled_pair_counts(compared: DataFrame, bibs: DataFrame) -> DataFrame:
+    """How many training pairs with and without ``same_isbn`` lie behind each pair of groups."""
+    labelled = bibs.where("isbn13 IS NOT NULL AND bib_id % 2 != 0")
+    per_isbn = materialize(labelled.groupBy("group_key", "isbn13").count())
+    per_group = per_isbn.groupBy("group_key").sum("count").toDF("group_b", "n_all")
+    with_same = per_isbn.toDF("group_b", "isbn13", "n_same")
+    # Within one group, a bib is not its own partner and each pair is seen from both ends.
+    counts = """stack(2,
+        true, n_a * (n_same - within) / (1 + within),
+        false, n_a * (n_all - n_same) / (1 + within)) AS (same_isbn, n_examples)"""
+    return (
+        product_join(compared, per_isbn.toDF("group_a", "isbn13", "n_a"), "group_a")
+        .transform(skew_safe_join, per_group, "group_b")
+        .transform(skew_safe_join, with_same, ["group_b", "isbn13"], "left")
+        .withColumns({"n_same": F.zeroifnull("n_same"), "within": F.expr("int(group_a = group_b)")})
+        .selectExpr("tokens", counts)
+    )
 
 
 def _description() -> Column:
@@ -100,7 +107,7 @@ def _description() -> Column:
 def _related_groups(groups: DataFrame) -> DataFrame:
     """Each unordered pair of groups worth comparing, with the similarity of their titles."""
     parts = ("group_key", "description.title", "description.publisher", "description.year")
-    titles = materialize(_with_telling_title(groups).select(*parts))
+    titles = groups.select(*parts)
     # Hashing each word together with the imprint confines the similarity join to equal imprints.
     words = "sort_array(transform(title, word -> xxhash64(publisher, year, word)))"
     tagged = titles.selectExpr("group_key", words)
@@ -113,23 +120,11 @@ def _related_groups(groups: DataFrame) -> DataFrame:
     full = titles.where(~lacks_imprint).select(*titled).toDF("group_b", "title")
     return (
         same_imprint.select("group_a", "group_b", "similarity")
-        .union(brief.join(full, "title").selectExpr("group_a", "group_b", "1D"))
-        .union(groups.where("n_copies > 1").selectExpr("group_key", "group_key", "1D"))
+        .union(product_join(brief, full, "title").selectExpr("group_a", "group_b", "1D"))
+        .union(groups.where("n_bibs > 1").selectExpr("group_key", "group_key", "1D"))
     )
 
 
-def _with_telling_title(groups: DataFrame) -> DataFrame:
-    """Leave out titles that are common even within one imprint, such as "Report".
-
-    Such a title is no evidence, so its bibs are duplicates only if they agree in everything.
-    """
-    imprint_and_title = "xxhash64(description.publisher, description.year, description.title)"
-    keyed = groups.withColumn("title_key", F.expr(imprint_and_title))
-    counts = keyed.groupBy("title_key").count()
-    common = counts.where(F.col("count") > _MAX_DESCRIPTIONS_OF_A_TELLING_TITLE)
-    return skew_safe_join(keyed, common, "title_key", "left_anti")
-
-
 def _agreement() -> Column:
     points = ("place", "publisher", "edition", "language", "format")
     return named_tokens(

@@ -1,17 +1,29 @@
 """The models: accuracy on rows kept out of training, and what they do with little to learn from."""
 
 from itertools import combinations
+from math import comb
 
 import pytest
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from shelfready.models.duplicates import predict_duplicates
+from shelfready.models.classifiers import with_predicted_class
 from shelfready.plans import predictions
 from shelfready.plans.catalog import duplicate_bibs_by_isbn
 from shelfready.plans.sql import statements
-from shelfready.sources.tables import Tables
-from tests.support import as_xml, assert_matches_sql, bag, field, record, shelved, write_extract
+from shelfready.sources.tables import small_table
+from tests.support import (
+    as_xml,
+    assert_matches_sql,
+    assert_rows,
+    bag,
+    field,
+    record,
+    shelved,
+    task_sizes,
+    write_extract,
+)
 
 
 @pytest.fixture
@@ -93,24 +105,42 @@ def test_duplicates_are_found_without_their_isbns(spark, data_dir):
     assert found[True,] / (found[True,] + found[False,]) > 0.9
 
 
-def test_a_large_group_of_copies_stays_connected_without_all_its_pairs(spark, tmp_path):
-    def bib(bib_id, title, publisher="Press"):
-        return {"bib_id": bib_id, "marc": record(field("245", a=title), field("264", b=publisher))}
+def described(bib_id, title, publisher="Press", pages=100, isbn=None):
+    fields = field("245", a=title), field("264", b=publisher), field("300", a=f"{pages} p.")
+    return {"bib_id": bib_id, "isbn": isbn, "marc": record(*fields)}
 
-    bibs = [bib(n, "Collected poems and letters") for n in range(50)]
-    bibs += [bib(50, "Collected poems and letters", publisher="Other")]
-    bibs += [bib(n, "On bees") for n in (60, 61)] + [{"bib_id": 62, "title_brief": b"On bees."}]
-    bib_text = Tables(spark, write_extract(tmp_path, bib_text=bibs)).bib_text
-    pairs = predict_duplicates(bib_text, max_paired_copies=10).where(F.col("score").between(0, 1))
-    expected = [*((0, n) for n in range(1, 50)), *combinations((60, 61, 62), 2)]
-    assert bag(pairs, "bib_a", "bib_b") == dict.fromkeys(expected, 1)
 
+def test_only_similar_titles_of_one_imprint_or_of_none_are_paired(spark, tmp_path):
+    bibs = [described(n, "Collected poems", publisher) for n, publisher in enumerate("AAB")]
+    bibs += [described(n, "On bees") for n in (6, 7)] + [{"bib_id": 8, "title_brief": b"On bees."}]
+    pairs = predictions.duplicate_bib_matcher(spark, write_extract(tmp_path, bib_text=bibs))
+    scored = pairs.where(F.col("score").between(0, 1)).select("bib_a", "bib_b")
+    assert_rows(scored, (0, 1), *combinations((6, 7, 8), 2))
 
-def test_bibs_with_a_common_title_are_paired_only_if_they_agree_in_everything(spark, tmp_path):
-    def report(bib_id, pages):
-        fields = field("245", a="Report"), field("264", b="Press"), field("300", a=f"{pages} p.")
-        return {"bib_id": bib_id, "marc": record(*fields)}
 
-    bibs = [*(report(n, pages=n) for n in range(50)), report(50, pages=7)]
+@pytest.mark.parametrize(("n_copies", "n_variants"), [(101, 21), (1000, 200)])
+def test_groups_of_any_size_give_all_their_pairs(spark, tmp_path, n_copies, n_variants):
+    bibs = [described(n, "Collected poems", isbn="0306406152") for n in range(n_copies)]
+    bibs += [described(5000 + n, "Report", pages=n, isbn="0140449132") for n in range(n_variants)]
     pairs = predictions.duplicate_bib_matcher(spark, write_extract(tmp_path, bib_text=bibs))
-    assert bag(pairs, "bib_a", "bib_b") == {(7, 50): 1}
+    sizes = task_sizes(pairs.where("same_isbn AND bib_a < bib_b"))
+    assert sum(sizes) == pairs.distinct().count() == comb(n_copies, 2) + comb(n_variants, 2)
+    assert max(sizes) < 300_000
+
+
+@pytest.mark.parametrize("n_classes", [20, 400])
+def test_the_number_of_classes_does_not_change_the_width(spark, monkeypatch, n_classes):
+    widths, fit = set(), NaiveBayes.fit
+
+    def noting_the_width(learner, rows):
+        model = fit(learner, rows)
+        widths.add(model.numFeatures)
+        return model
+
+    monkeypatch.setattr(NaiveBayes, "fit", noting_the_width)
+    # Every class has its own word. A text without any word goes to the largest class.
+    rows = [(f"c{n}", [f"w{n}", f"v{n}"], False) for n in [*range(n_classes), 13]]
+    rows.append(("c13", [], True))
+    rows = small_table(spark, "name string, tokens array<string>, is_test boolean", rows)
+    assert with_predicted_class(rows, "name", "guess", 0.05).where("name != guess").isEmpty()
+    assert widths == {32_768}
