@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from fractions import Fraction
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,8 @@ from shelfready.plans.selection import ItemRange
 from shelfready.rules import Rules
 from shelfready.sources.database import CatalogDatabase
 
+Job = Callable[..., DataFrame]
+
 # How an option is read, by the annotation of its argument.
 _OPTION_KINDS = {
     bool: {"action": argparse.BooleanOptionalAction},
@@ -35,25 +38,34 @@ _OPTION_KINDS = {
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},
     dict[str, ItemRange] | None: {"type": json.loads, "metavar": "JSON"},
+    dict[str, float] | None: {"type": json.loads, "metavar": "JSON"},
     Profile: {"type": lambda text: Profile(**json.loads(text)), "metavar": "JSON"},
     CatalogDatabase: {"type": CatalogDatabase, "metavar": "JDBC_URL", "required": True},
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> dict[str, Job]:
     """All ready-made jobs by name."""
     found = {}
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, job in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            arguments = list(inspect.signature(job).parameters)
-            if arguments[:2] == ["spark", "data_dir"] and not name.startswith("_"):
-                found[name] = job
+        found |= jobs_in(import_module(module.name))
     return dict(sorted(found.items()))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and store its result or show the start of it."""
-    options = vars(_parser().parse_args(arguments))
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's public functions of a session and a data folder, by name."""
+    return {
+        name: job
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+def main(arguments: Sequence[str] | None = None, commands: dict[str, Job] | None = None) -> None:
+    """Run one of ``commands``, by default of all jobs; store its result or show the start of it."""
+    options = vars(_parser(commands or jobs()).parse_args(arguments))
     job, output, rules = (options.pop(name) for name in ("job", "output", "rules"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfready").setLevel(logging.INFO)
@@ -67,10 +79,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(named_jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfready")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in named_jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
