@@ -141,8 +141,8 @@ def task_sizes(rows):
 def run_sql(data_dir, statement):
     """The column names and the rows of a DuckDB query over an extract."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 
