@@ -81,9 +81,9 @@ def as_xml(marc):
     return f"<record><leader>{marc['leader']}</leader>{''.join([*controls, *fields])}</record>"
 
 
-def answers(*rounds):
+def answers(*fetches):
     """A lookup log, numbered from 1, that answers each identifier with its record or with none."""
-    found = [answer for answered in rounds for answer in answered.items()]
+    found = [answer for answered in fetches for answer in answered.items()]
     return [
         {"response_id": n, "identifier": key, "body": as_xml(marc) if marc else "<diagnostics/>"}
         for n, (key, marc) in enumerate(found, start=1)
