@@ -79,7 +79,7 @@ def as_xml_row(record: str) -> Column:
     """
 
     def legal(text: str) -> str:
-        return f"regexp_replace({text}, r'[{xml_syntax.FORBIDDEN}]', '')"
+        return f"regexp_replace({text}, r'[{xml_syntax.CONTROLS}{xml_syntax.NONCHARACTERS}]', '')"
 
     return F.expr(f"""struct(
         coalesce({legal(f"{record}.leader")}, '') AS leader,

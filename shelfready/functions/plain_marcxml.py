@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfready.functions.xml_syntax import CONTROLS, has_noncharacter
+
 _INDENT = r"[ \n]*+"
-_CHARACTER = r"[^<>&\p{Cntrl}\x{FFFE}\x{FFFF}]"
+_CHARACTER = rf"[^<>&\r{CONTROLS}]"
 _NAMESPACE = r'(?: xmlns(?::marc)?="[\w:/.]*+")?'
 
 
@@ -36,7 +38,7 @@ _DOCUMENT = (
 
 def is_plain(xml: Column) -> Column:
     """Whether the whole text is one record in the rigid layout."""
-    return xml.rlike(_DOCUMENT)
+    return xml.rlike(_DOCUMENT) & ~has_noncharacter(xml)
 
 
 def cut_apart(xml: str, tags: Sequence[str] | None) -> Column:

@@ -8,7 +8,9 @@ to the end of the text, so that nothing is scanned twice.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
+# What XML 1.0 forbids. Java tests a class of single characters much faster than one of ranges.
+CONTROLS = "".join(rf"\x{code:02X}" for code in range(0x20) if chr(code) not in "\t\n\r")
+NONCHARACTERS = "\ufffe\uffff"
 
 # Like other parsers, this one takes entities that nest deeper or expand further for an attack.
 MAX_ENTITY_DEPTH = 40
@@ -51,6 +53,11 @@ _PARTS = (
 _WAS_ASIDE, _WAS_MARKUP = "\x01", "\x02"
 
 
+def has_noncharacter(xml: Column) -> Column:
+    """Whether the text has one of the two forbidden characters that are no control characters."""
+    return xml.contains(NONCHARACTERS[0]) | xml.contains(NONCHARACTERS[1])
+
+
 def without_prolog(xml: Column) -> Column:
     """The text from the root element on, with the entities that its prolog declares written out.
 
@@ -58,7 +65,7 @@ def without_prolog(xml: Column) -> Column:
     """
     rest = F.regexp_replace(xml, _PROLOG, "")
     expanded = F.when(xml.contains("<!ENTITY"), _expanded(F.regexp_extract(xml, _PROLOG, 0), rest))
-    return F.when(~xml.rlike(f"[{FORBIDDEN}]"), expanded.otherwise(rest))
+    return F.when(~xml.rlike(f"[{CONTROLS}]") & ~has_noncharacter(xml), expanded.otherwise(rest))
 
 
 def without_asides(xml: Column) -> Column:
@@ -87,7 +94,8 @@ def without_tags_inside(xml: Column, *names: str) -> Column:
     """The text with empty CDATA for the tags of other elements inside elements of these names."""
     name = rf"(?:[^\s<>/:]++:)?+(?:{'|'.join(names)})(?=[\s/>])"
     pattern = rf"((?:\G(?!\A)|<{name}{_IN_TAG}(?<!/)>)[^<]*+)<(?!/?{name}){_IN_TAG}>"
-    return F.regexp_replace(xml, pattern, "$1<![CDATA[]]>")
+    may_have_any = xml.rlike(rf"<(?=[^/][^<]*+<[^/]){name}")
+    return F.when(may_have_any, F.regexp_replace(xml, pattern, "$1<![CDATA[]]>")).otherwise(xml)
 
 
 def _parts(xml: Column) -> Column:

@@ -55,9 +55,9 @@ def product_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
         .withColumn("left_parts", F.expr(n_parts("left_total", "right_total")))
         .withColumn("right_parts", F.expr(n_parts("right_total", "left_total")))
     )
-    (n_tiles,) = large.selectExpr("sum(double(left_parts) * right_parts)").first()
-    if n_tiles:
+    if not large.isEmpty():
         large = materialize(large)
+        (n_tiles,) = large.selectExpr("sum(double(left_parts) * right_parts)").first()
         n_tasks = int(min(n_tiles, max(_MIN_TILE_TASKS, parallelism(left.sparkSession))))
         tile = [on, "left_part", "right_part"]
         tiles = [

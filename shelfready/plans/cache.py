@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize
 from shelfready.functions.text import strip_delimiters
 from shelfready.operators import cache, cache_reports, lookup_log
 from shelfready.plans.run import PicklistRun
@@ -38,7 +37,7 @@ def cache_upsert(
 ) -> DataFrame:
     """Merge the day's lookup results into the stored cache, deleting nothing, and return it."""
     run = PicklistRun.open(spark, data_dir, work_dir, run_date, max_age)
-    run.update_cache(materialize(run.results(run.selected_once())))
+    run.update_cache(run.results(run.selected_once()))
     return run.workspace.cache.read()
 
 

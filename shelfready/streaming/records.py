@@ -5,11 +5,12 @@ any order, batching or repetition of the input, so these streams need no state b
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize, spread
+from shelfready.cluster import materialize, run_together, spread
 from shelfready.functions import copy_rules
 from shelfready.functions.dates import stamp
 from shelfready.functions.marc import RECORD_TYPE
@@ -43,12 +44,13 @@ def cache_refresh(tables: Tables, workspace: Workspace, run_date: date, max_age:
     made fresh thus still gives way to a newer response, also after a restart.
     """
     folder = workspace.stream_folder(f"cache_refresh-{stamp(run_date)}")
-    workspace.adopt_cache(tables)
     due_table = VersionedTable(folder / "due", f"item_id bigint, member_rule string, {_KEY}")
+    first_steps = [partial(workspace.adopt_cache, tables)]
     if not due_table.version():
         rows = with_rules(distinct_candidates(tables), tables.report_profiles)
-        states = cache.cache_states(rows, workspace.cache.read(), run_date, max_age)
-        due_table.replace(cache.due_pairs(states))
+        states = cache.cache_states(rows, workspace.read_cache(tables), run_date, max_age)
+        first_steps.append(partial(due_table.replace, cache.due_pairs(states)))
+    run_together(tables.spark, *first_steps)
     due = due_table.read()
 
     values = ", ".join(f"{name} string" for name in cache.ANSWER_COLUMNS)
