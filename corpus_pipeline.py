@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet in the shared folder
 and read back as the next stage's ``docs``, so the loss of an executor never repeats an earlier
-stage. All stages but the last return the columns that they were given.
+stage. All stages but the last return the columns of ``documents``, and leave out any others. Each
+treats nulls, repeated rows and long texts as its operator says, and an empty table stays empty.
 """
 
 import string
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 
 from shelfready.cluster import new_shared_folder
 from shelfready.llm import byte_bpe, jobs, line_dedup, mixing, near_duplicates, toxicity
-from shelfready.llm.tables import read_table, tokenizer_file
+from shelfready.llm.tables import column_names, read_table, tokenizer_file
+
+_COLUMNS = column_names("documents")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the corpus's labels rejects; empty ones stay."""
-    return toxicity.drop_toxic(docs, jobs.toxicity_model(spark, docs, sf_dir))
+    return toxicity.drop_toxic(docs.select(_COLUMNS), jobs.toxicity_model(spark, docs, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,20 +28,21 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that thereby loses its last word goes. A null text becomes empty, and stays.
     """
-    cut = line_dedup.drop_repeated_lines(docs)
+    cut = line_dedup.drop_repeated_lines(docs.select(_COLUMNS))
     emptied = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(string.whitespace)) == "")
     counted = cut.withColumn("n_chars", F.length("text").cast("long"))
-    return counted.where(~emptied).select(docs.columns)
+    return counted.where(~emptied).select(_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by a similarity of 0.8 in five-word shingles."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs.select(_COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and shuffle the documents, so that a source's share follows the root of its size."""
-    return mixing.mix(docs, mixing.repetition_rates(docs, exponent=0.5)).select(docs.columns)
+    rates = mixing.repetition_rates(docs, exponent=0.5)
+    return mixing.mix(docs.select(_COLUMNS), rates).select(_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

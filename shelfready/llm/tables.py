@@ -13,10 +13,14 @@ SCHEMAS = {
 }
 
 
+def column_names(table: str) -> list[str]:
+    """The columns of a table, in order."""
+    return [column.split()[0] for column in SCHEMAS[table].split(", ")]
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table, which must have the columns that ``SCHEMAS`` lists."""
-    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
-    return rows.select([column.split()[0] for column in SCHEMAS[table].split(", ")])
+    return spark.read.parquet(f"{data_dir}/{table}.parquet").select(column_names(table))
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:

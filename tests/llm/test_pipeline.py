@@ -3,9 +3,11 @@
 from collections import Counter
 from hashlib import sha256
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from shelfready.llm.tables import read_table
-from tests.llm.support import ODD_ROWS, prose, stored, write_corpus
+from tests.llm.support import CLASHING, ODD_ROWS, prose, stored, write_corpus
 from tests.support import bag
 
 SHARED_LINE = "a line that three documents share"
@@ -31,6 +33,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir,
     types, after = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == types
+        docs = docs.withColumns(dict.fromkeys([*CLASHING, "copy", "n_dropped", "a.b"], F.lit("x")))
         stage(spark, docs, data_dir).write.parquet(f"{tmp_path}/{name}")
         after[name] = docs = spark.read.parquet(f"{tmp_path}/{name}")
 
