@@ -83,8 +83,8 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks in ``toxic`` with 0 or 1.
 
-    Other labels, and labels without a document, are ignored. A document with both labels is toxic,
-    and equal texts count once. Without any toxic document the model finds nothing toxic.
+    Other labels, and labels without a document, are ignored. A document with both labels is toxic.
+    Each id and each text counts once. Without any toxic document the model finds nothing toxic.
     """
     sample = materialize(_sample(docs, labels, training))
     subwords = _telling_subwords(sample, training)
@@ -136,6 +136,8 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(clean.union(toxic)), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
         .groupBy(whole_text())
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
         .repartition(parallelism(docs.sparkSession), "doc_id")
