@@ -90,11 +90,19 @@ def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(
-    spark: SparkSession, data_dir: str, exponent: float = 0.5, epochs: float = 1.0, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    weights: dict[str, float] | None = None,
+    exponent: float = 0.5,
+    epochs: float = 1.0,
+    seed: int = 0,
 ) -> DataFrame:
-    """Repeat and shuffle the documents, so that each source's share follows a power of its size."""
+    """Repeat and shuffle the documents, so that each source has its target share of the text.
+
+    The shares follow ``weights`` or, without any, a power of each source's size.
+    """
     docs = read_table(spark, data_dir, "documents")
-    return mixing.mix(docs, mixing.repetition_rates(docs, exponent=exponent, epochs=epochs), seed)
+    return mixing.mix(docs, mixing.repetition_rates(docs, weights, exponent, epochs), seed)
 
 
 def nearest_neighbours(
