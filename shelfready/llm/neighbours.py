@@ -94,7 +94,7 @@ def build_index(
 
 
 def search(
-    index: Index, queries: DataFrame, k: int = 20, beam_width: int = 160, block_rows: int = 25_000
+    index: Index, queries: DataFrame, k: int = 20, beam_width: int = 256, block_rows: int = 25_000
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` nearest found.
 
