@@ -28,6 +28,11 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(hashes, np.uint64, len(strings))
 
 
+def numbered(values: np.ndarray | pa.Array) -> np.ndarray:
+    """The same number for equal values, counting from 0 in order of their first occurrence."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

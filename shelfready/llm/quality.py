@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfready.llm.arrays import numbered
 from shelfready.llm.texts import Words, map_texts, split_words
 
 MEASUREMENTS = (
@@ -150,8 +151,8 @@ def _repeat_words(words: Words) -> np.ndarray:
     starts = np.flatnonzero(words.rows[:-2] == words.rows[2:])
     base = len(words.vocabulary)
     first, second, third = (words.codes[starts + shift] for shift in range(3))
-    pairs = _numbered((words.rows[starts] * base + first) * base + second)
-    windows = _numbered(pairs * base + third)
+    pairs = numbered((words.rows[starts] * base + first) * base + second)
+    windows = numbered(pairs * base + third)
     repeated = starts[np.bincount(windows)[windows] > 1]
     covered = np.zeros(len(words.codes), bool)
     covered[repeated[:, None] + np.arange(3)] = True
@@ -162,11 +163,6 @@ def _lines_and_repeats(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     split = pc.split_pattern(texts, "\n")
     worded = np.asarray(pc.match_substring_regex(split.flatten(), r"[^\x20\x09-\x0D]"))
     rows = np.repeat(np.arange(len(texts)), split.value_lengths())[worded]
-    distinct = np.unique(_numbered(split.flatten())[worded] * len(texts) + rows)
+    distinct = np.unique(numbered(split.flatten())[worded] * len(texts) + rows)
     n_lines = np.bincount(rows, minlength=len(texts))
     return n_lines, n_lines - np.bincount(distinct % len(texts), minlength=len(texts))
-
-
-def _numbered(values: np.ndarray | pa.Array) -> np.ndarray:
-    """The same small number for equal values."""
-    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfready.cluster import materialize, parallelism
-from shelfready.llm.arrays import as_lists
+from shelfready.llm.arrays import as_lists, numbered, run_starts
 from shelfready.llm.texts import (
     Words,
     character_ngrams,
@@ -40,16 +40,18 @@ class Training:
     """The bounds and settings of training.
 
     The sample has ``max_docs_per_label`` documents of either label at most, chosen by hash. Up to
-    ``max_subwords`` subwords get a vector: those that toxic documents have ``min_lift`` times as
-    often as others, with a G-test statistic of ``min_evidence`` or more. The rest have the zero
-    vector, so that chance features of a few toxic documents are not learned. What is collected is
-    one count per sampled document and chosen subword at most, however long the texts are.
+    ``max_subwords`` subwords get a vector: those that several toxic documents use, ``min_lift``
+    times as often as others do, with a G-test statistic of ``min_evidence`` or more. As evidence, a
+    document counts for ``max_uses`` at most. The rest have the zero vector, so that chance features
+    of a few toxic documents are not learned. What is collected is one count per sampled document
+    and chosen subword at most, however long the texts are.
     """
 
     max_docs_per_label: int = 3000
     max_subwords: int = 4096
     min_lift: float = 4.0
-    min_evidence: float = 15.0
+    min_evidence: float = 25.0
+    max_uses: int = 4
     dimensions: int = 16
     steps: int = 200
     learning_rate: float = 0.1
@@ -70,12 +72,10 @@ class ToxicityModel:
         """How likely each text is toxic."""
         # The layer is linear, so the mean of its outputs is its output for the mean vector.
         margins = _margins(self.embeddings, self.weights)
-        words = split_words(texts)
-        sums, counts = np.zeros((2, len(words.vocabulary)))
-        for owners, hashes in character_ngrams(letters_only(words.vocabulary), SUBWORD_SIZES):
+        words, n_subwords = _bagged_words(texts)
+        sums = np.zeros(len(words.vocabulary))
+        for owners, hashes in character_ngrams(words.vocabulary, SUBWORD_SIZES):
             sums += np.bincount(owners, margins[_vector_rows(hashes, self.subwords)], len(sums))
-            counts += np.bincount(owners, minlength=len(counts))
-        n_subwords = words.totals(counts)
         margin = _PERCENT * words.totals(sums) / (n_subwords + _PADDING) + np.diff(self.bias)
         return np.where(n_subwords > 0, _second_of_softmax(margin), 0.0)
 
@@ -90,9 +90,9 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     subwords = _telling_subwords(sample, training)
 
     def bags(texts):
-        words = split_words(texts)
+        words, n_subwords = _bagged_words(texts)
         rows, columns, counts = map(np.concatenate, zip(*_subword_counts(words, subwords)))
-        shares = _PERCENT * counts / (np.bincount(rows, counts)[rows] + _PADDING)
+        shares = _PERCENT * counts / (n_subwords[rows] + _PADDING)
         order, sizes = np.argsort(rows, kind="stable"), np.bincount(rows, minlength=len(texts))
         return as_lists(columns[order], sizes), as_lists(shares[order].astype(np.float32), sizes)
 
@@ -145,18 +145,19 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
 
 
 def _telling_subwords(sample: DataFrame, training: Training) -> np.ndarray:
-    def count_documents(batches):
+    def count_uses(batches):
         for batch in text_batches(batches, _BATCH_BYTES):
-            words, toxic = split_words(batch["text"]), batch["toxic"].to_numpy()
-            for owners, hashes in character_ngrams(letters_only(words.vocabulary), SUBWORD_SIZES):
+            words, toxic = _bagged_words(batch["text"])[0], batch["toxic"].to_numpy()
+            for owners, hashes in character_ngrams(words.vocabulary, SUBWORD_SIZES):
                 encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
-                rows, codes, _ = words.feature_counts(owners, encoded.indices.to_numpy())
-                found = [np.bincount(codes, toxic[rows] == label) * 1.0 for label in (0, 1)]
+                rows, codes, uses = words.feature_counts(owners, encoded.indices.to_numpy())
+                found = np.zeros((2, len(encoded.dictionary)))
+                np.add.at(found, (toxic[rows], codes), np.minimum(uses, training.max_uses))
                 yield pa.record_batch([encoded.dictionary, *found], ["subword", "clean", "toxic"])
 
     n_clean, n_toxic = sample.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
     found = (
-        sample.mapInArrow(count_documents, "subword long, clean double, toxic double")
+        sample.mapInArrow(count_uses, "subword long, clean double, toxic double")
         .groupBy("subword")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
@@ -165,16 +166,34 @@ def _telling_subwords(sample: DataFrame, training: Training) -> np.ndarray:
         return sum(F.zeroifnull(n * F.log(n / max(total, 1))) for n in (hits, total - hits))
 
     clean, toxic = F.col("clean"), F.col("toxic")
+    n_clean, n_toxic = n_clean * training.max_uses, n_toxic * training.max_uses
     apart = log_likelihood(clean, n_clean) + log_likelihood(toxic, n_toxic)
     evidence = 2 * (apart - log_likelihood(clean + toxic, n_clean + n_toxic))
     has_lift = toxic * n_clean > training.min_lift * clean * n_toxic
-    telling = found.where(has_lift & (evidence >= training.min_evidence))
+    in_several = toxic > training.max_uses
+    telling = found.where(in_several & has_lift & (evidence >= training.min_evidence))
     best = telling.orderBy(evidence.desc(), "subword").limit(training.max_subwords)
     return best.toArrow()["subword"].to_numpy().view(np.uint64)
 
 
+def _bagged_words(texts: pa.StringArray) -> tuple[Words, np.ndarray]:
+    """The words in the texts' bags, reduced to their letters, and each bag's number of subwords.
+
+    A word that follows the same word as before is left out. Spam that repeats one phrase would
+    otherwise multiply a chance likeness to an insult, or drown a real one.
+    """
+    words = split_words(texts)
+    letters, base = letters_only(words.vocabulary), len(words.vocabulary) + 1
+    previous = np.where(run_starts(words.rows), base - 1, np.roll(words.codes, 1))
+    pairs = numbered((words.rows * base + previous) * base + words.codes)
+    is_new = run_starts(np.maximum.accumulate(pairs))
+    words = Words(letters, words.codes[is_new], words.rows[is_new], len(texts))
+    lengths = pc.utf8_length(letters).to_numpy()
+    return words, words.totals(sum(np.maximum(lengths + 3 - size, 0) for size in SUBWORD_SIZES))
+
+
 def _subword_counts(words: Words, subwords: np.ndarray):
-    for owners, hashes in character_ngrams(letters_only(words.vocabulary), SUBWORD_SIZES):
+    for owners, hashes in character_ngrams(words.vocabulary, SUBWORD_SIZES):
         yield words.feature_counts(owners, _vector_rows(hashes, subwords))
 
 
