@@ -64,16 +64,21 @@ def signatures(sets: ShingleSets, n_slots: int) -> np.ndarray:
     the variance. Once a set has filled all its slots, no later step can win, and the set stops.
     """
     best = np.full((len(sets.sizes), n_slots), _EMPTY_SLOT)
-    orders = np.tile(np.arange(n_slots, dtype=np.uint8), len(sets.values))
-    order_starts = np.arange(len(sets.values)) * n_slots
-    states, rows, open_sets = sets.values, sets.rows, sets.sizes > 0
-    for rank in range(n_slots):
-        states = states + 0x9E3779B97F4A7C15
-        draws = mix(states)
-        picks = order_starts + rank + ((draws & 0xFFFFFF) * (n_slots - rank) >> 24).view(np.int64)
-        slots = orders[picks]
-        orders[picks] = orders[order_starts + rank]
-        np.minimum.at(best.ravel(), rows * n_slots + slots, rank << 40 | draws >> 24)
+    # The first step needs no record of the shuffle, and is the last for a set of any great size.
+    slots, values = _step(sets.values, 0, n_slots)
+    np.minimum.at(best.ravel(), sets.rows * n_slots + slots, values)
+    open_sets = (sets.sizes > 0) & (best.max(axis=1) == _EMPTY_SLOT)
+    going_on = open_sets[sets.rows]
+    shingles, rows = sets.values[going_on], sets.rows[going_on]
+    orders = np.tile(np.arange(n_slots, dtype=np.uint8), len(rows))
+    starts = np.arange(len(rows)) * n_slots
+    orders[starts + slots[going_on]] = 0
+
+    for rank in range(1, n_slots):
+        places, values = _step(shingles, rank, n_slots)
+        slots = orders[starts + places]
+        orders[starts + places] = orders[starts + rank]
+        np.minimum.at(best.ravel(), rows * n_slots + slots, values)
 
         unfilled = best[open_sets].max(axis=1) == _EMPTY_SLOT
         if not unfilled.any():
@@ -81,10 +86,17 @@ def signatures(sets: ShingleSets, n_slots: int) -> np.ndarray:
         if not unfilled.all():
             open_sets[open_sets] = unfilled
             going_on = open_sets[rows]
-            states, rows, order_starts = states[going_on], rows[going_on], order_starts[going_on]
+            shingles, rows, starts = shingles[going_on], rows[going_on], starts[going_on]
     return best
 
 
+def _step(shingles: np.ndarray, rank: int, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The place that each shingle's shuffle swaps with ``rank``, and its value, in fixed point."""
+    draws = mix(shingles + (rank + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    places = rank + ((draws & 0xFFFFFF) * (n_slots - rank) >> 24).view(np.int64)
+    return places, rank << 40 | draws >> 24
+
+
 def banding(similarity: float, miss_rate: float) -> tuple[int, int]:
     """The number and width of the widest bands that miss a pair of that similarity so rarely."""
     for width in range(16, 0, -1):
