@@ -94,14 +94,19 @@ def build_index(
 
 
 def search(
-    index: Index, queries: DataFrame, k: int = 20, beam_width: int = 256, block_rows: int = 25_000
+    index: Index,
+    queries: DataFrame,
+    k: int = 20,
+    beam_width: int = 256,
+    block_rows: int = 25_000,
+    brute_force: bool = False,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` nearest found.
 
     The score is the inner product in double precision, and ties go to the smaller id. A query never
     finds its own id. Rows with one id count as one, with their best score. A shard of no more than
-    ``beam_width`` distinct vectors is searched in full. A task holds one shard and about
-    ``block_rows`` queries.
+    ``beam_width`` distinct vectors is searched in full, as all are with ``brute_force``. A task
+    holds one shard and about ``block_rows`` queries.
     """
     queries = materialize(_usable(queries).distinct())
     n_blocks, n_shards = max(1, math.ceil(queries.count() / block_rows)), index.n_shards
@@ -116,13 +121,23 @@ def search(
     asked = in_tasks(queries, f"sequence({first}, {first} + {n_shards - 1})")
 
     def search_shard(nodes: pa.Table, queries: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search_shard(nodes, queries, k, beam_width), _FOUND)
+        if not len(nodes) or not len(queries):
+            return _FOUND.empty_table()
+        return _search_shard(nodes, queries, k, max(beam_width, k + 1), brute_force)
 
     found = nodes.cogroup(asked).applyInArrow(search_shard, from_arrow_schema(_FOUND))
     ranked = top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def recall(index: Index, queries: DataFrame, found: DataFrame, k: int = 20) -> float:
+    """The share of the queries' true ``k`` nearest that a search has ``found``; 1 without any."""
+    pair = ["query_id", "vec_id"]
+    marked = found.select(*pair, F.lit(1).alias("hit"))
+    nearest = search(index, queries, k, brute_force=True).join(marked, pair, "left")
+    return nearest.selectExpr("coalesce(avg(zeroifnull(hit)), 1D)").first()[0]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     return (
         vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
@@ -145,9 +160,9 @@ def _graph(nodes: pa.Table, points: np.ndarray) -> hnsw.Graph:
     return hnsw.Graph(hnsw.scaled(points), layers)
 
 
-def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam_width: int) -> list:
-    if not len(nodes) or not len(queries):
-        return []
+def _search_shard(
+    nodes: pa.Table, queries: pa.Table, k: int, width: int, brute_force: bool
+) -> pa.Table:
     nodes = nodes.sort_by("node")
     points, asked, query_ids = _matrix(nodes), _matrix(queries), queries["vec_id"].to_numpy()
     graph = _graph(nodes, points)
@@ -155,7 +170,10 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam_width: int) -
     copies = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1)
 
     def best_of(rows: np.ndarray) -> pa.Table:
-        beams = graph.search(asked[rows], max(beam_width, k + 1))
+        if brute_force:
+            beams = np.argsort(-asked[rows] @ points.T)[:, :width]
+        else:
+            beams = graph.search(asked[rows], width)
         scores = np.zeros(beams.shape)
         # Adding up in order gives equal vectors equal scores, whatever their shard.
         for of_points, of_queries in zip(points.T, asked[rows].T):
@@ -167,7 +185,7 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam_width: int) -
         return _best(pa.table(columns, schema=_FOUND), k)
 
     parts = np.array_split(np.arange(len(asked)), math.ceil(len(asked) / hnsw.SEARCHES_AT_ONCE))
-    return _best(pa.concat_tables(map(best_of, parts)), k).to_batches()
+    return _best(pa.concat_tables(map(best_of, parts)), k)
 
 
 def _best(found: pa.Table, k: int) -> pa.Table:

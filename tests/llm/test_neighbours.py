@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from shelfready.llm import hnsw, jobs
+from shelfready.llm import hnsw, jobs, neighbours
 from shelfready.llm.neighbours import Index, build_index, search
 from tests.llm.support import corpus, stored
 
@@ -71,6 +71,16 @@ def test_a_third_of_all_rows_may_be_one_vector(spark, tmp_path):
     assert recall(found, by_brute_force(rows, range(0, 3000, 20))) >= 0.98
 
 
+def test_recall_is_measured_against_brute_force(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(1500, 48)).tolist()))
+    vectors = corpus(spark, rows, SCHEMA)
+    poor = build_index(vectors, f"{tmp_path}/index", degree=3, beam_width=4, min_shards=1)
+    queries = vectors.where("vec_id < 40")
+    found = search(poor, queries, beam_width=1)
+    expected = recall(listed(found), by_brute_force(rows, range(40)))
+    assert expected < 0.9 and neighbours.recall(poor, queries, found) == pytest.approx(expected)
+
+
 def test_odd_vectors_ties_and_repeated_rows(spark, tmp_path):
     usable = [(0, [1.0, 0.0]), (1, [2.0, 5.0]), (2, [2.0, -5.0]), (3, [-1.0, 0.0])]
     usable.append((-4, [1e150, 1.0]))
