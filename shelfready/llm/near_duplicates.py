@@ -5,8 +5,9 @@ would take the square of its size, so documents meet in *tiles* of bounded size
 compares the full shingle sets of a tile and returns one link per document at most.
 
 1. Documents with equal sets are linked to the least of them, which stands for all.
-2. Every document meets the least one that it shares a bucket with. This joins up nearly every group
-   of copies, however large, with work in proportion to its size.
+2. Every document meets two *anchors*: the least document of all its buckets, and the least of its
+   smallest bucket. This joins up nearly every group of copies, also within a crowd that only shares
+   a passage, with work in proportion to the group's size.
 3. Where a bucket still holds several components, all that could link them are compared. So the
    result is that of verifying every pair of every bucket.
 """
@@ -122,21 +123,23 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """The members of buckets with several documents, and the least of them as ``leader``."""
+    """The members of buckets that have several, with their ``count`` and least id, ``leader``."""
     members = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     leaders = (
         members.groupBy("bucket")
-        .agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-        .where("leader < last")
+        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("count"))
+        .where("count > 1")
     )
-    return skew_safe_join(members, leaders.drop("last"), "bucket")
+    return skew_safe_join(members, leaders, "bucket")
 
 
 def _with_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each member's text, its ``weight`` in a block, and the least of its leaders as ``anchor``."""
+    """Each member's text, its ``weight`` in a block, and its ``anchors``."""
+    # The fraction breaks ties between buckets of one size, and does so alike for all their members.
+    closest = "min_by(leader, count + bucket / 1e20)"
     anchored = materialize(
         members.groupBy("doc_id").agg(
-            F.min("leader").alias("anchor"),
+            F.expr(f"array_distinct(array(min(leader), {closest})) AS anchors"),
             F.greatest(F.max("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight"),
         )
     )
@@ -157,7 +160,8 @@ def _tiles_by_anchor(candidates: DataFrame, similarity: Similarity) -> DataFrame
 
     A few envoys of each block also go to its parent, and so tie the blocks' links together.
     """
-    placed = _in_blocks(candidates.select("doc_id", "anchor", "weight"), "anchor", similarity)
+    families = candidates.select("doc_id", "weight", F.explode("anchors").alias("anchor"))
+    placed = _in_blocks(families, "anchor", similarity)
     parent = f"if(hash(doc_id) % {_ONE_ENVOY_IN} = 0, part DIV 2, part)"
     seats = placed.selectExpr(
         "anchor", f"stack(3, doc_id, part, doc_id, {parent}, anchor, 0L) AS (doc_id, part)"
@@ -171,40 +175,35 @@ def _possible_rivals(
 ) -> DataFrame:
     """The members of buckets with several components, less those that provably link to none.
 
-    A document cannot reach the threshold if too many of its shingles occur in no other document in
-    question. That clears the large buckets of documents which only share a passage.
+    A document cannot reach the threshold if too few of its shingles occur in another component.
+    That clears the large buckets of documents which only share a passage.
     """
-    members = materialize(_in_mixed_buckets(members.select("bucket", "doc_id", "component_id")))
+    members = materialize(members.select("bucket", "doc_id", "component_id"))
+    members = materialize(_in_several_components(members, "bucket"))
 
     def list_shingles(texts):
         sets = shingle_sets(texts, similarity.shingle_words)
         return sets.sizes, as_lists(sets.values.view(np.int64), sets.sizes)
 
-    texts = candidates.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    carry = ["doc_id", F.hash("text").alias("version")]
-    sets = materialize(map_texts(texts, list_shingles, "size long, shingles array<long>", carry))
-    private = (
-        sets.select("doc_id", "version", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(*(F.min(name).alias(name) for name in ("doc_id", "version")), F.count("*").alias("n"))
-        .where("n = 1")
-        .groupBy("doc_id", "version")
-        .agg(F.count("*").alias("n_private"))
-    )
-    shared, threshold = F.col("size") - F.zeroifnull("n_private"), similarity.threshold
+    texts = candidates.join(members.drop("bucket").distinct(), "doc_id")
+    schema, carry = "size long, shingles array<long>", ["doc_id", "component_id"]
+    sets = materialize(map_texts(texts, list_shingles, schema, carry))
+    shingles = sets.select(*carry, "size", F.explode("shingles").alias("shingle"))
+    threshold = similarity.threshold
     possible = (
-        sets.drop("shingles")
-        .join(private, ["doc_id", "version"], "left")
-        .where(shared * threshold.denominator >= F.col("size") * threshold.numerator)
+        _in_several_components(shingles, "shingle")
+        .groupBy("doc_id", "size")
+        .count()
+        .where(f"count * {threshold.denominator} >= size * {threshold.numerator}")
     )
-    return materialize(_in_mixed_buckets(members.join(possible, "doc_id", "left_semi")))
+    members = materialize(members.join(possible, "doc_id", "left_semi"))
+    return materialize(_in_several_components(members, "bucket"))
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    members = materialize(members)
+def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
     is_mixed = (F.min("component_id") < F.max("component_id")).alias("is_mixed")
-    mixed = members.groupBy("bucket").agg(is_mixed).where("is_mixed")
-    return skew_safe_join(members, mixed, "bucket", "left_semi")
+    mixed = rows.groupBy(key).agg(is_mixed).where("is_mixed")
+    return skew_safe_join(rows, mixed, key, "left_semi")
 
 
 def _tiles_of_rivals(rivals: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:

@@ -112,10 +112,10 @@ def test_a_large_group_costs_work_in_proportion_to_its_size(spark, monkeypatch):
 
     monkeypatch.setattr(near_duplicates, "_verified_links", counting)
     copies = [f"{prose('base', 100)} own{n}" for n in range(4000)]
-    quoting = [f"{prose('passage', 70)} {prose(n, 30)}" for n in range(2000)]
+    quoting = [f"{prose('passage', 70)} {prose(n // 2, 30)} own{n}" for n in range(2000)]
     groups = duplicate_groups(corpus(spark, enumerate(copies + quoting)))
-    assert groups.where("kept").count() == 1 + len(quoting)
-    assert sum(seats.values()) < 1.2 * 6000 and max(seats.values()) < 400
+    assert groups.where("kept").count() == 1 + len(quoting) // 2
+    assert sum(seats.values()) < 2 * 6000 and max(seats.values()) < 400
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
