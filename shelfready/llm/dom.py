@@ -37,6 +37,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read thousands of digits. Eight are enough to be beyond the last character.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Deeper elements become siblings, as they do in browsers. Their text stays.
@@ -89,7 +91,7 @@ def parse(html: str) -> Element:
     for text, _, is_end, tag, attributes, bracket in _TOKEN.findall(html):
         if not tag:
             if (text or bracket) and not stack[-1][2]:
-                run.append(unescape(text) or bracket)
+                run.append(_decoded(text) if "&" in text else text or bracket)
                 if n_open["a"]:
                     linked.append(run[-1])
             continue
@@ -109,7 +111,7 @@ def parse(html: str) -> Element:
             _, block, unseen = stack[-1]
             names, hidden = _read_attributes(attributes) if attributes else ((), False)
             hidden = hidden or tag in _UNSEEN
-            if is_block and block.depth < _MAX_DEPTH and not (unseen or hidden):
+            if is_block and block.depth < _MAX_DEPTH:
                 block.content.append(block := Element(tag, names, block.depth + 1))
             if is_block or tag == "a" or n_open[tag] or hidden and tag not in ("html", "body"):
                 stack.append((tag, block, unseen or hidden))
@@ -118,6 +120,10 @@ def parse(html: str) -> Element:
     return root
 
 
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
+
+
 def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
     """An element's names, and whether it is hidden."""
     values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}

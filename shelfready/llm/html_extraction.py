@@ -32,7 +32,7 @@ _LAYOUT_CANDIDATES = 5
 # A slot is judged if it is on three pages, and on more than one group of copies may fill.
 _USUAL = "n_pages >= 3 AND n_pages >= 0.4 * host_pages"
 # It is template if it mostly holds what another page has there too, or mostly links.
-_CONSTANT_SLOT = "n_recurring >= 0.8 * n_pages OR NOT headline AND link_chars >= 0.8 * n_chars"
+_CONSTANT_SLOT = "n_recurring >= 0.8 * n_pages OR heading != 1 AND link_chars >= 0.8 * n_chars"
 # A single text among varying ones, such as a closing line, needs more proof.
 _CONSTANT_TEXT = "n_pages >= 5 AND n_pages >= 0.9 * host_pages"
 
@@ -97,7 +97,7 @@ def _wrappers(aligned: DataFrame) -> DataFrame:
 
     Only what is on a large share of the host's pages is listed, so a wrapper is about page-sized.
     """
-    described = "(b.slot, b.region, b.digest, b.n_chars, b.link_chars, b.headline)"
+    described = "(b.slot, b.region, b.digest, b.n_chars, b.link_chars, b.heading)"
     pages = materialize(
         aligned.where("host IS NOT NULL")
         .withColumn("blocks", F.expr("filter(blocks, block -> NOT block.furniture)"))
@@ -110,7 +110,7 @@ def _wrappers(aligned: DataFrame) -> DataFrame:
         "host", "content", F.inline("blocks")
     )
 
-    slot = ["host", "region", "slot", "headline"]
+    slot = ["host", "region", "slot", "heading"]
     sizes = [F.sum(name).alias(name) for name in ("n_chars", "link_chars")]
     fillings = (
         blocks.groupBy(*slot, "content")

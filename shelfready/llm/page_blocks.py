@@ -16,10 +16,12 @@ _FURNITURE_NAMES = frozenset(
     " sidebar social sponsor sponsored subscribe".split()
 )
 _ARTICLE_NAMES = frozenset("article entry main post story".split())
+_LANDMARKS = frozenset(("h1", "main"))
+_HEADINGS = {"h1": 1, "h2": 2}
 
 BLOCK_TYPE = (
     "struct<slot: long, region: long, path: string, digest: long, n_chars: int, link_chars: int,"
-    " furniture: boolean, headline: boolean, in_story: boolean>"
+    " furniture: boolean, heading: int, in_story: boolean>"
 )
 
 
@@ -28,8 +30,8 @@ class Block(NamedTuple):
 
     ``slot`` names its place in the host's layout, and ``region`` that of the division around it.
     ``path`` lists the labels down to that division. ``digest`` is a hash of slot and text.
-    ``furniture`` is what the markup itself sets apart from the article, and a *story* is an
-    ``article`` element with a headline.
+    ``furniture`` is what the markup itself sets apart from the article, and ``heading`` is 1 or 2
+    for ``h1`` or ``h2``. An ``article`` element is one region, and a *story* if it has an ``h1``.
     """
 
     slot: int
@@ -39,7 +41,7 @@ class Block(NamedTuple):
     n_chars: int
     link_chars: int
     furniture: bool
-    headline: bool
+    heading: int
     in_story: bool
 
 
@@ -52,28 +54,30 @@ def aligned_blocks(page: dom.Element, layout: tuple) -> tuple[list[str], list[Bl
     all_chars, _ = _measure(page, facts)
     texts, blocks = [], []
 
-    def visit(element, slot, region, path, furniture, in_story, in_article):
-        n_chars, has_headline = facts[element]
-        is_story = element.tag == "article" and has_headline
+    def is_story(element):
+        return element.tag == "article" and "h1" in facts[element][1]
+
+    def visit(element, division, slot, region, path, furniture, in_article):
+        n_chars, landmarks = facts[element]
         marks = {element.tag, *element.names}
         in_article = in_article or not _ARTICLE_NAMES.isdisjoint(marks)
         # A frame around most of the page may well be a form, or be named after its sidebar.
-        if not (is_story or has_headline and 2 * n_chars > all_chars):
+        if not (is_story(element) or landmarks and 2 * n_chars > all_chars):
             furniture |= element.tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(marks)
             furniture |= "header" in marks and not in_article
         slot = _hash(f"{element.label} {partners.get(element)}", slot)
-        if element.tag in dom.DIVISIONS and not in_story:
-            region, path, in_story = slot, f"{path}{element.label}/", is_story
+        if element.tag in dom.DIVISIONS and (division.tag != "article" or is_story(element)):
+            division, region, path = element, slot, f"{path}{element.label}/"
         for part in element.content:
             if type(part) is dom.Element:
-                visit(part, slot, region, path, furniture, in_story, in_article)
+                visit(part, division, slot, region, path, furniture, in_article)
                 continue
             sizes = len(part.text), min(part.link_chars, len(part.text))
-            flags = furniture, element.tag == "h1", in_story
+            flags = furniture, _HEADINGS.get(element.tag, 0), is_story(division)
             texts.append(part.text)
             blocks.append(Block(slot, region, path, _hash(part.text, slot), *sizes, *flags))
 
-    visit(page, 0, 0, "", False, False, False)
+    visit(page, page, 0, 0, "", False, False)
     return texts, blocks
 
 
@@ -103,24 +107,27 @@ def article(texts: list[str], blocks: list[Block], template: set[int], yields: d
         if block.path.startswith(main.path) and block.in_story == main.in_story
     ]
     first, last = inside[0], inside[-1]
-    if not any(blocks[place].headline for place in inside):
-        first = max((place for place in range(first) if blocks[place].headline), default=first)
+    if not any(blocks[place].heading == 1 for place in inside):
+        if first and blocks[first - 1].heading == 2:
+            first -= 1
+        first = max((place for place in range(first) if blocks[place].heading == 1), default=first)
     slots = {block.slot for block in blocks[first : last + 1]}
     return "\n".join(
         text
         for text, block in live[first:]
-        if block.slot in slots and (block.region == main.region or block.link_chars < block.n_chars)
+        if block.slot in slots
+        and (block.region == main.region or block.heading or block.link_chars < block.n_chars)
     )
 
 
-def _measure(element: dom.Element, facts: dict) -> tuple[int, bool]:
-    """Note for every element how many characters it holds, and whether it holds a headline."""
-    n_chars, has_headline = 0, element.tag == "h1"
+def _measure(element: dom.Element, facts: dict) -> tuple[int, frozenset]:
+    """Note for every element how many characters, and which landmarks of an article, it holds."""
+    n_chars, landmarks = 0, _LANDMARKS & {element.tag}
     for part in element.content:
-        below = _measure(part, facts) if type(part) is dom.Element else (len(part.text), False)
-        n_chars, has_headline = n_chars + below[0], has_headline or below[1]
-    facts[element] = n_chars, has_headline
-    return n_chars, has_headline
+        below = _measure(part, facts) if type(part) is dom.Element else (len(part.text), ())
+        n_chars, landmarks = n_chars + below[0], landmarks.union(below[1])
+    facts[element] = n_chars, landmarks
+    return n_chars, landmarks
 
 
 def _hash(text: str, seed: int) -> int:

@@ -61,6 +61,11 @@ def unmarked_page(n):
         ("<p>yes</p><div id=readerComments><article><p>a longer no</article></div>", "yes"),
         ("<article><h1>a</h1></article><article><h2>a long teaser</h2></article>", "a"),
         ("<h1>a</h1><section>b</section><h2>c</h2><section>longest</section>", "a\nb\nc\nlongest"),
+        ("<article><h2>a</h2><div>longest</div><div class=end>b</div></article>", "a\nlongest\nb"),
+        ("<div>no</div><h2><a href=/>a</a></h2><div class=text>longest</div>", "a\nlongest"),
+        ("<div class=with-sidebar><main>yes</main></div>", "yes"),
+        ("<p hidden>no<p>a<ul><li>b<ul hidden><li>no</ul></ul>", "a\nb"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="overlong numbers"),
         ("<p>cut <a href='off", "cut"),
     ],
 )
