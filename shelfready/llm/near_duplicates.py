@@ -18,7 +18,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfready.cluster import materialize
@@ -34,6 +34,8 @@ _SKETCH_BATCH_BYTES = 1 << 20
 # However short, a document counts as this many shingles, which bounds the documents in a block.
 _LEAST_WEIGHT = 2048
 _ONE_ENVOY_IN = 16
+# So many blocks of one family, a power of two, form a rack and are numbered on from its number.
+_RACK_BLOCKS = 16
 
 
 @dataclass(frozen=True)
@@ -222,23 +224,48 @@ def _tiles_of_rivals(rivals: DataFrame, candidates: DataFrame, similarity: Simil
     docs = docs.withColumn("family", F.xxhash64("host", is_guest)).join(candidates, "doc_id")
     blocks = materialize(
         _in_blocks(docs, "family", similarity).selectExpr(
-            "doc_id", "component_id AS node", "text", "xxhash64(family, part) AS block"
+            "doc_id",
+            "component_id AS node",
+            "text",
+            f"xxhash64(family, part DIV {_RACK_BLOCKS}) & -{_RACK_BLOCKS} AS rack",
+            f"rack + part % {_RACK_BLOCKS} AS block",
         )
     )
+    placed = rivals.join(blocks.select("doc_id", "rack", "block"), "doc_id")
+    seats = _block_pairs(placed.withColumn("is_guest", is_guest)).selectExpr(
+        "xxhash64(blocks) AS tile", "explode(blocks) AS block"
+    )
+    return skew_safe_join(seats, blocks, "block")
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Each pair of ``blocks`` in which a guest and another member of one bucket may lie, once.
 
+    A group of similar documents shares thousands of buckets, which would all name the same pairs.
+    So buckets only pair whole racks, and the blocks that they touch there travel as bits.
+    """
+    bit = "shiftleft(1, int(block - rack))"
     cells = materialize(
-        rivals.join(blocks.select("doc_id", "block"), "doc_id")
-        .groupBy("bucket", "block")
-        .agg(F.bool_or(is_guest).alias("has_guest"))
+        members.groupBy("bucket", "rack").agg(
+            F.expr(f"bit_or({bit}) AS bits"),
+            F.expr(f"bit_or({bit}) FILTER (WHERE is_guest) AS guest_bits"),
+        )
     )
-    guests = cells.where("has_guest").selectExpr("bucket", "block AS other")
-    seats = (
-        skew_safe_join(cells, guests, "bucket")
-        .selectExpr("array_distinct(sort_array(array(block, other))) AS blocks")
+    guests = cells.where("guest_bits != 0").selectExpr("bucket", "rack AS guest_rack", "guest_bits")
+
+    def blocks(rack: str, bits: str) -> Column:
+        places = f"filter(sequence(0, {_RACK_BLOCKS - 1}), place -> getbit({bits}, place) = 1)"
+        return F.expr(f"explode(transform({places}, place -> {rack} + place))")
+
+    return (
+        skew_safe_join(cells.drop("guest_bits"), guests, "bucket")
+        .groupBy("rack", "guest_rack")
+        .agg(*(F.bit_or(name).alias(name) for name in ("bits", "guest_bits")))
+        .withColumn("block", blocks("rack", "bits"))
+        .withColumn("guest_block", blocks("guest_rack", "guest_bits"))
+        .selectExpr("array_distinct(sort_array(array(block, guest_block))) AS blocks")
         .distinct()
-        .selectExpr("xxhash64(blocks) AS tile", "explode(blocks) AS block")
     )
-    return skew_safe_join(seats, blocks, "block")
 
 
 def _verified_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
