@@ -28,14 +28,14 @@ def _components(edges: DataFrame, edges_per_task: int, min_parts: int = 1) -> Da
     edges = materialize(edges.toDF("node", "component").where("node != component").distinct())
     n_edges = edges.count()
     n_parts = max(min_parts, math.ceil(n_edges / edges_per_task))
+    if n_parts == 1 or not n_edges:
+        return materialize(_contract_each_part(edges.coalesce(1)))
+
     # An edge goes with the end that drew the higher lot, so that neighbours meet. Cutting ranges
     # rather than hashing spreads even a hub's edges evenly.
     lots = [F.xxhash64(F.lit(n_edges), end) for end in edges.columns]
     parts = edges.repartitionByRange(n_parts, F.greatest(*lots), F.least(*lots))
     labels = materialize(_contract_each_part(parts))
-    if n_parts == 1:
-        return labels
-
     # A node has at most one label per part, which bounds this window.
     labels = labels.withColumn("least", F.min("component").over(Window.partitionBy("node")))
     merged = _components(labels.select("component", "least"), edges_per_task)

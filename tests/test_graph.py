@@ -47,3 +47,12 @@ def test_chains_are_followed_to_their_end_and_circles_have_none(spark):
     steps = small_table(spark, "a int, b int", (chain | circle_with_tail).items())
     expected = [(n, 100, 100 - n) for n in chain] + [(n, None, None) for n in circle_with_tail]
     assert bag(chain_ends(steps)) == dict.fromkeys(expected, 1)
+
+
+def test_components_do_not_depend_on_how_many_ranges_are_cut(spark, monkeypatch):
+    chain = spark.range(200).selectExpr("id", "id + 1")
+    cut = type(chain).repartitionByRange
+    monkeypatch.setattr(
+        type(chain), "repartitionByRange", lambda rows, n, *keys: cut(rows, n + 10, *keys)
+    )
+    assert bag(connected_components(chain)) == {(node, 0): 1 for node in range(201)}
