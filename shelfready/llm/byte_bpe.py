@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfready.llm.arrays import as_lists, as_objects, offsets_of
 from shelfready.llm.perfect_hash import PerfectHash
-from shelfready.llm.pieces import BATCH_BYTES, PieceCache, id_lists, join_lists
+from shelfready.llm.pieces import PieceCache, id_lists, join_lists
 from shelfready.llm.texts import map_texts
 
 # The pre-tokens of the GPT-2 family: contractions, letters, numbers, other signs and white space.
@@ -109,7 +109,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False)
         return (ids, vocabulary.decode(ids)) if with_decoded else (ids,)
 
     schema = "token_ids array<int>" + (", decoded binary" if with_decoded else "")
-    return map_texts(docs, compute, schema, batch_bytes=BATCH_BYTES)
+    return map_texts(docs, compute, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -10,9 +10,6 @@ import pyarrow.compute as pc
 
 from shelfready.llm.arrays import as_lists
 
-# Batches of this size hold several uses of an average piece.
-BATCH_BYTES = 4 << 20
-
 
 def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))

@@ -26,6 +26,8 @@ def text_batches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.R
     for batch in batches:
         for part in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[part]
+        # A worker outlives its task, and would otherwise keep the memory of its hungriest one.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
