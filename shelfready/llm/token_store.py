@@ -6,6 +6,7 @@ attempt writes files under new names, and only those in the manifest count. Spar
 manifest last, so a lost executor or a stopped job never leaves a store that is partly readable.
 """
 
+import math
 import uuid
 from collections.abc import Sequence
 from itertools import chain
@@ -31,6 +32,8 @@ DICTIONARY_BYTES = 110 << 10
 DICTIONARY_SAMPLE_DOCS = 2000
 DICTIONARY_SAMPLE_CHARS = 4000
 
+TEXT_BYTES_PER_PART = 256 << 20
+
 _FILES = (
     "part int, number int, file string, first_id long, last_id long, n_docs long, n_tokens long"
 )
@@ -48,7 +51,8 @@ def write(
 
     ``end_id`` is appended to each document, so a null or empty text has that id alone. Rows without
     an id come first, and rows with one id are all stored, in a fixed order. The corpus is cut into
-    ``n_parts`` ranges, each written by one task as files of about ``file_bytes`` at most.
+    ``n_parts`` ranges, by default as many as its size calls for, and one task writes each as files
+    of about ``file_bytes`` at most.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
@@ -56,13 +60,11 @@ def write(
         raise FileExistsError(f"{path} exists already")
     uri, id_bytes = folder.uri(), 2 if max(encoder.n_ids - 1, end_id or 0) < 1 << 16 else 4
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    n_docs, n_bytes = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    n_parts = n_parts or max(parallelism(spark), math.ceil(n_bytes / TEXT_BYTES_PER_PART))
 
-    sample = docs.select("doc_id", F.substring("text", 1, DICTIONARY_SAMPLE_CHARS).alias("text"))
-    sample = sample.orderBy(F.xxhash64("doc_id"), "text").limit(DICTIONARY_SAMPLE_DOCS)
-    ids = encoder(sample.select(whole_text()).toArrow()["text"].combine_chunks().cast(pa.string()))
-    dictionary = token_files.train_dictionary(
-        token_files.serialized(ids, id_bytes, end_id), DICTIONARY_BYTES
-    )
+    samples = token_files.serialized(encoder(_dictionary_sample(docs, n_docs)), id_bytes, end_id)
+    dictionary = token_files.train_dictionary(samples, DICTIONARY_BYTES)
     system, root = token_files.locate(uri)
     system.create_dir(root)
     with system.open_output_stream(f"{root}/dictionary") as stream:
@@ -88,7 +90,7 @@ def write(
 
     order = ["doc_id", F.xxhash64("text")]
     files = (
-        docs.repartitionByRange(n_parts or parallelism(spark), *order)
+        docs.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
         .select("doc_id", whole_text(), F.spark_partition_id().alias("part"))
         .mapInArrow(write_part, _FILES)
@@ -134,6 +136,18 @@ def read(
     return one_each.mapInArrow(read_files, schema)
 
 
+def _dictionary_sample(docs: DataFrame, n_docs: int) -> pa.StringArray:
+    one_in = max(1, math.ceil(n_docs / DICTIONARY_SAMPLE_DOCS))
+    sample = (
+        docs.where(F.xxhash64("doc_id", "text") % one_in == 0)
+        .select(F.substring(whole_text(), 1, DICTIONARY_SAMPLE_CHARS).alias("text"))
+        .distinct()
+        .orderBy(F.xxhash64("text"))
+        .limit(DICTIONARY_SAMPLE_DOCS)
+    )
+    return sample.toArrow()["text"].combine_chunks().cast(pa.string())
+
+
 def _id_column(ids: np.ndarray, lengths: np.ndarray, packed: bool) -> pa.Array:
     if not packed:
         return as_lists(ids.astype(np.int32), lengths)
