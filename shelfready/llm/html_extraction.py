@@ -25,9 +25,9 @@ from shelfready.llm.arrays import as_objects
 from shelfready.llm.joins import join_small_or_large
 from shelfready.llm.page_blocks import BLOCK_TYPE, Block, aligned_blocks, article
 from shelfready.llm.texts import BATCH_BYTES, text_batches, whole_text
-from shelfready.operators.skew import skew_safe_join, top_per_group
+from shelfready.operators.skew import skew_safe_join
 
-# A layout is chosen among this many pages. It only names the slots; all pages judge them.
+# A layout is chosen among up to this many pages. It only names the slots; all pages judge them.
 _LAYOUT_CANDIDATES = 5
 # A slot is judged if it is on three pages, and on more than one group of copies may fill.
 _USUAL = "n_pages >= 3 AND n_pages >= 0.4 * host_pages"
@@ -61,8 +61,8 @@ def _host(url: str) -> Column:
 
 def _layouts(pages: DataFrame) -> DataFrame:
     pages = pages.where("host IS NOT NULL").withColumn("lot", F.xxhash64("page_id", "url"))
-    lots = pages.select("host", "lot").distinct()
-    drawn = top_per_group(lots, "host", ["lot"], _LAYOUT_CANDIDATES, "rank").select("lot")
+    urns = pages.groupBy("host", F.pmod("lot", _LAYOUT_CANDIDATES))
+    drawn = urns.agg(F.min("lot").alias("lot")).select("lot")
     candidates = join_small_or_large(pages, drawn, "lot")
     candidates = candidates.groupBy("host", "lot").agg(F.max("text").alias("text"))
 
