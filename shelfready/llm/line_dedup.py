@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from shelfready.cluster import materialize
 from shelfready.operators.skew import skew_safe_join
 
-# The most frequent keys are dealt over many lanes, which lie in different ranges. A key outside
-# the 100,000 most frequent has under 0.001% of all lines. No result depends on these figures.
+# A key with over a 100,000th of the probed lines is hot, so there are fewer hot keys than that. It
+# is dealt over many lanes, which lie in different ranges. No result depends on these figures.
 _MAX_HOT_KEYS = 100_000
 _HOT_KEY_LANES = 4096
 _ONE_LINE_PROBED_IN = 64
@@ -101,13 +101,12 @@ def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
 def _in_lanes(lines: DataFrame) -> DataFrame:
     """Add ``lane``, which is 0 unless the key is ``hot``."""
+    probed = lines.where(F.xxhash64(*_TEXT, "position") % _ONE_LINE_PROBED_IN == 0)
+    probed = materialize(probed.select(*_KEY))
     hot_keys = (
-        lines.where(F.xxhash64(*_TEXT, "position") % _ONE_LINE_PROBED_IN == 0)
-        .groupBy(*_KEY)
+        probed.groupBy(*_KEY)
         .count()
-        .where("count > 1")
-        .orderBy(F.desc("count"), *_KEY)
-        .limit(_MAX_HOT_KEYS)
+        .where(F.col("count") > max(2, probed.count() / _MAX_HOT_KEYS))
         .select(*_KEY, F.lit(True).alias("hot"))
     )
     return lines.join(F.broadcast(hot_keys), _KEY, "left").withColumns(
