@@ -26,6 +26,28 @@ from shelfready.llm.texts import map_texts
 # The pre-tokens of the GPT-2 family: contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that were added after Unicode 16.0, the version that tiktoken splits by.
+_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = regex.sub(r"\s*(\w+)\s*", lambda found: chr(int(found[1], 16)), f"[{_AFTER_UNICODE_16}]")
+_UNICODE_16_PATTERN = regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{_NEWER}]", SPLIT_PATTERN)
+
+
+def pre_tokenize(texts: pa.StringArray) -> list[list[str]]:
+    """The matches of ``SPLIT_PATTERN`` in each text, with letters and numbers as of Unicode 16.0.
+
+    Newer ones count as other signs. Only the texts that have any take the slower pattern.
+    """
+    patterns = regex.compile(SPLIT_PATTERN), regex.compile(_UNICODE_16_PATTERN, regex.VERSION1)
+    has_newer = pc.match_substring_regex(texts, _NEWER).to_numpy(zero_copy_only=False).tolist()
+    return [patterns[newer].findall(text) for text, newer in zip(as_objects(texts), has_newer)]
+
 
 class Vocabulary:
     """Byte strings in order of rank; a token's rank is its id. Every single byte must be there."""
@@ -48,7 +70,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The token ids of each text."""
-        split = list(map(regex.compile(SPLIT_PATTERN).findall, as_objects(texts)))
+        split = pre_tokenize(texts)
         pre_tokens = pa.array(chain.from_iterable(split), pa.binary())
         ids = self._whole_tokens.find(pre_tokens)
         missed = ids < 0

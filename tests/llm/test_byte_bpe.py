@@ -52,6 +52,24 @@ def test_any_text_gets_the_ids_of_the_library(encoders, texts):
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_character_is_a_letter_or_number_exactly_if_it_is_for_the_library():
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    for kind, example in ((r"\p{L}", "a"), (r"\p{N}", "1")):
+        # The library skips whatever its pattern does not match.
+        sieve = tiktoken.Encoding("", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+        expected = set(bytes(sieve.encode_ordinary("".join(characters))).decode())
+        split = byte_bpe.pre_tokenize(pa.array([example + other for other in characters]))
+        assert {parts[0][1] for parts in split if len(parts) == 1} == expected
+
+
+@pytest.mark.parametrize("new", ["\u088f", "\ua7ce", "\U00011de0", "\U000323b0"])
+def test_the_newest_characters_get_the_ids_of_the_library(encoders, new):
+    vocabulary, expected = encoders
+    text = f"{new}'s a{new}b 1{new}2 {new}{new}. It's é{new}'ll, {new}"
+    assert PieceCache(vocabulary.encode)(pa.array([text])).to_pylist() == [expected(text)]
+
+
 def test_another_vocabulary_with_a_cache_that_keeps_overflowing():
     vocabulary, expected = both_encoders("byte_bpe_multi_50k.tiktoken")
     cache = PieceCache(vocabulary.encode, max_bytes=200)
