@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfready.cluster import parallelism
+from shelfready.cluster import materialize, parallelism, session_defaults
 from shelfready.llm import token_files
 from shelfready.llm.arrays import as_lists, offsets_of
 from shelfready.llm.text_encoder import TextEncoder
@@ -32,7 +32,9 @@ DICTIONARY_BYTES = 110 << 10
 DICTIONARY_SAMPLE_DOCS = 2000
 DICTIONARY_SAMPLE_CHARS = 4000
 
-TEXT_BYTES_PER_PART = 256 << 20
+TEXT_BYTES_PER_PART = 128 << 20
+# A task holds its sorted part, and several copies of the batch on its way to Python beside it.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * BATCH_BYTES}
 
 _FILES = (
     "part int, number int, file string, first_id long, last_id long, n_docs long, n_tokens long"
@@ -95,6 +97,8 @@ def write(
         .select("doc_id", whole_text(), F.spark_partition_id().alias("part"))
         .mapInArrow(write_part, _FILES)
     )
+    with session_defaults(spark, _SMALL_BATCHES):
+        files = materialize(files)
     placed = with_running_totals(files, ["part", "number"], end=F.col("n_tokens"))
     manifest = placed.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end")
     manifest.write.parquet(f"{path}/manifest")
