@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfready.cluster import materialize, parallelism
-from shelfready.llm.arrays import as_lists, numbered, run_starts
+from shelfready.llm.arrays import as_lists, places_in_runs, run_starts
 from shelfready.llm.texts import (
     Words,
     character_ngrams,
@@ -43,8 +43,12 @@ class Training:
     ``max_subwords`` subwords get a vector: those that several toxic documents use, ``min_lift``
     times as often as others do, with a G-test statistic of ``min_evidence`` or more. As evidence, a
     document counts for ``max_uses`` at most. The rest have the zero vector, so that chance features
-    of a few toxic documents are not learned. What is collected is one count per sampled document
+    of a few toxic documents are not learned. What is collected is two counts per sampled document
     and chosen subword at most, however long the texts are.
+
+    Spam that repeats a phrase multiplies any chance likeness to an insult. So each clean document
+    is also learned as clean spam: its most suspect phrase of ``spam_words`` words, repeated to the
+    document's length. That example weighs ``spam_weight`` divided by the number of its phrases.
     """
 
     max_docs_per_label: int = 3000
@@ -52,6 +56,8 @@ class Training:
     min_lift: float = 4.0
     min_evidence: float = 25.0
     max_uses: int = 4
+    spam_words: int = 8
+    spam_weight: float = 0.1
     dimensions: int = 16
     steps: int = 200
     learning_rate: float = 0.1
@@ -91,14 +97,20 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
 
     def bags(texts):
         words, n_subwords = _bagged_words(texts)
-        rows, columns, counts = map(np.concatenate, zip(*_subword_counts(words, subwords)))
-        shares = _PERCENT * counts / (n_subwords[rows] + _PADDING)
-        order, sizes = np.argsort(rows, kind="stable"), np.bincount(rows, minlength=len(texts))
-        return as_lists(columns[order], sizes), as_lists(shares[order].astype(np.float32), sizes)
+        return *_bags(words, subwords, 1 / (n_subwords + _PADDING)), np.ones(len(texts))
+
+    def spam_bags(texts):
+        words, n_subwords = _bagged_words(texts)
+        phrases, n_phrases = _suspect_phrases(words, subwords, training.spam_words)
+        repeats = n_subwords / np.maximum(_n_subwords(phrases), 1)
+        weight = training.spam_weight / np.maximum(n_phrases, 1)
+        return *_bags(phrases, subwords, repeats / (n_subwords + _PADDING)), weight
 
-    schema, carry = "columns array<int>, shares array<float>", ["doc_id", "toxic"]
-    table = map_texts(sample, bags, schema, carry, _BATCH_BYTES).toArrow()
-    return _fit(subwords, table.sort_by("doc_id"), training)
+    schema, carry = "columns array<int>, shares array<float>, weight double", ["doc_id", "toxic"]
+    given = map_texts(sample, bags, schema, carry, _BATCH_BYTES)
+    spam = map_texts(sample.where("toxic = 0"), spam_bags, schema, carry, _BATCH_BYTES)
+    examples = [part.toArrow().sort_by("doc_id") for part in (given, spam)]
+    return _fit(subwords, pa.concat_tables(examples), training)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -177,19 +189,36 @@ def _telling_subwords(sample: DataFrame, training: Training) -> np.ndarray:
 
 
 def _bagged_words(texts: pa.StringArray) -> tuple[Words, np.ndarray]:
-    """The words in the texts' bags, reduced to their letters, and each bag's number of subwords.
-
-    A word that follows the same word as before is left out. Spam that repeats one phrase would
-    otherwise multiply a chance likeness to an insult, or drown a real one.
-    """
+    """All words of the texts, reduced to their letters, and each text's number of subwords."""
     words = split_words(texts)
-    letters, base = letters_only(words.vocabulary), len(words.vocabulary) + 1
-    previous = np.where(run_starts(words.rows), base - 1, np.roll(words.codes, 1))
-    pairs = numbered((words.rows * base + previous) * base + words.codes)
-    is_new = run_starts(np.maximum.accumulate(pairs))
-    words = Words(letters, words.codes[is_new], words.rows[is_new], len(texts))
-    lengths = pc.utf8_length(letters).to_numpy()
-    return words, words.totals(sum(np.maximum(lengths + 3 - size, 0) for size in SUBWORD_SIZES))
+    words = words._replace(vocabulary=letters_only(words.vocabulary))
+    return words, _n_subwords(words)
+
+
+def _n_subwords(words: Words) -> np.ndarray:
+    lengths = pc.utf8_length(words.vocabulary).to_numpy()
+    return words.totals(sum(np.maximum(lengths + 3 - size, 0) for size in SUBWORD_SIZES))
+
+
+def _suspect_phrases(words: Words, subwords: np.ndarray, size: int) -> tuple[Words, np.ndarray]:
+    """Each text's phrase of ``size`` words with the most ``subwords``, and its count of phrases."""
+    hits = np.zeros(len(words.vocabulary))
+    for owners, hashes in character_ngrams(words.vocabulary, SUBWORD_SIZES):
+        hits += np.bincount(owners, _vector_rows(hashes, subwords) < len(subwords), len(hits))
+    starts = places_in_runs(words.rows) % size == 0
+    phrases, rows = np.cumsum(starts) - 1, words.rows[starts]
+    ranked = np.lexsort((-np.bincount(phrases, hits[words.codes]), rows))
+    chosen = np.isin(phrases, ranked[run_starts(rows)])
+    suspects = words._replace(codes=words.codes[chosen], rows=words.rows[chosen])
+    return suspects, np.bincount(rows, minlength=words.n_texts)
+
+
+def _bags(words: Words, subwords: np.ndarray, units: np.ndarray) -> tuple[pa.ListArray, ...]:
+    """Each text's vector rows and their shares, given the share ``units`` of one use in it."""
+    rows, columns, counts = map(np.concatenate, zip(*_subword_counts(words, subwords)))
+    shares = _PERCENT * counts * units[rows]
+    order, sizes = np.argsort(rows, kind="stable"), np.bincount(rows, minlength=words.n_texts)
+    return as_lists(columns[order], sizes), as_lists(shares[order].astype(np.float32), sizes)
 
 
 def _subword_counts(words: Words, subwords: np.ndarray):
@@ -212,8 +241,8 @@ def _second_of_softmax(margin: np.ndarray) -> np.ndarray:
 
 
 def _fit(subwords: np.ndarray, bags: pa.Table, training: Training) -> ToxicityModel:
-    """Lower the cross-entropy of the whole sample by Adam."""
-    toxic = bags["toxic"].to_numpy()
+    """Lower the weighted cross-entropy of all examples by Adam."""
+    toxic, importance = bags["toxic"].to_numpy(), bags["weight"].to_numpy()
     rows = pc.list_parent_indices(bags["columns"]).to_numpy()
     columns, shares = (pc.list_flatten(bags[name]).to_numpy() for name in ("columns", "shares"))
 
@@ -226,7 +255,7 @@ def _fit(subwords: np.ndarray, bags: pa.Table, training: Training) -> ToxicityMo
     for step in range(1, training.steps + 1):
         margins = _margins(embeddings, weights)
         margin = np.bincount(rows, shares * margins[columns], len(toxic)) + np.diff(bias)
-        errors = _second_of_softmax(margin) - toxic
+        errors = importance * (_second_of_softmax(margin) - toxic)
         by_subword = np.bincount(columns, shares * errors[rows], len(margins))[:-1, None] * [-1, 1]
         gradients = (
             by_subword @ weights.T + training.weight_decay * embeddings,
