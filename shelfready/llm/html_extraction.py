@@ -4,7 +4,9 @@
 2. Every page is parsed once and aligned with that layout by simple tree matching, which puts each
    of its text blocks into a *slot*.
 3. Aggregates over all pages of a host yield its *wrapper*. Slots and texts that stay the same are
-   template, and the region with the most varying text holds the content.
+   template, and the region with the most varying text holds the content. A host may have several
+   *designs*, told apart by where the headline stands. A slot is held against its *peers*: the pages
+   of its designs that have its region.
 4. The wrapper is applied to the stored blocks.
 
 What the markup itself sets apart, such as ``nav`` or a class ``ad``, is never content. That decides
@@ -29,12 +31,15 @@ from shelfready.operators.skew import skew_safe_join
 
 # A layout is chosen among up to this many pages. It only names the slots; all pages judge them.
 _LAYOUT_CANDIDATES = 5
-# A slot is judged if it is on three pages, and on more than one group of copies may fill.
-_USUAL = "n_pages >= 3 AND n_pages >= 0.4 * host_pages"
+# A slot is usual among some pages if it is on three, and on more than one group of copies may fill.
+_USUAL_AMONG = "(n_pages >= 3 AND n_pages >= 0.4 * {})".format
+# What recurs under one headline only may be an article's near copies. It counts if it is all over
+# the host, or if the host's headlines tell no pages apart.
+_BEYOND_COPIES = f"(one_headline OR {_USUAL_AMONG('host_pages')})"
 # It is template if it mostly holds what another page has there too, or mostly links.
 _CONSTANT_SLOT = "n_recurring >= 0.8 * n_pages OR heading != 1 AND link_chars >= 0.8 * n_chars"
 # A single text among varying ones, such as a closing line, needs more proof.
-_CONSTANT_TEXT = "n_pages >= 5 AND n_pages >= 0.9 * host_pages"
+_CONSTANT_TEXT = f"n_pages >= 5 AND n_pages >= 0.9 * slot_pages AND (shared OR {_BEYOND_COPIES})"
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -51,7 +56,9 @@ def extract(pages: DataFrame) -> DataFrame:
     aligned = _aligned(join_small_or_large(pages, _layouts(pages), "host", "left"))
     aligned.write.parquet(path, compression="zstd")
     aligned = pages.sparkSession.read.schema(aligned.schema).parquet(path)
-    return _articles(join_small_or_large(aligned, _wrappers(aligned), "host", "left"))
+    regions = F.expr("array_sort(array_distinct(filter(blocks, b -> NOT b.furniture).region))")
+    aligned = aligned.withColumn("outline", F.xxhash64("host", regions))
+    return _articles(join_small_or_large(aligned, _wrappers(aligned), "outline", "left"))
 
 
 def _host(url: str) -> Column:
@@ -93,64 +100,125 @@ def _aligned(pages: DataFrame) -> DataFrame:
 
 
 def _wrappers(aligned: DataFrame) -> DataFrame:
-    """Per ``host``: the slots and digests of its ``template``, and the ``yields`` of its regions.
+    """Per ``outline``: the slots and digests of its ``template``, and its regions' ``yields``.
 
-    Only what is on a large share of the host's pages is listed, so a wrapper is about page-sized.
+    An outline is a host with the set of regions that a page has. Only those regions are listed, so
+    a page's wrapper does not grow with the regions of the host's other designs.
+    """
+    pages = materialize(_distinct_pages(aligned))
+    slots = materialize(_judged_slots(pages))
+    varying = "if(constant, 0, n_chars - link_chars) / design_pages"
+    of_slots = slots.selectExpr(
+        "host",
+        "region",
+        "if(constant, slot, null) AS key",
+        f"if({_USUAL_AMONG('design_pages')}, {varying}, null) AS yield",
+    )
+    place = ["host", "region", "slot"]
+    around = slots.selectExpr(*place, "n_pages AS slot_pages", "host_pages", "one_headline")
+    texts = "inline(array_distinct(transform(blocks, b -> (b.region, b.slot, b.digest))))"
+    of_texts = (
+        pages.selectExpr("host", "headline", texts)
+        .groupBy(*place, "digest")
+        .agg(F.count("*").alias("n_pages"), _under_several_headlines().alias("shared"))
+        .where("n_pages > 1")
+        .transform(skew_safe_join, around, place)
+        .where(_CONSTANT_TEXT)
+        .selectExpr("host", "region", "digest AS key")
+    )
+    regions = (
+        of_slots.unionByName(of_texts, allowMissingColumns=True)
+        .groupBy("host", "region")
+        .agg(F.collect_list("key").alias("template"), F.sum("yield").alias("yield"))
+    )
+    outlines = pages.select("host", "outline", _each_region()).distinct()
+    entry = F.expr("if(yield IS NULL, null, (region, yield))")
+    return (
+        skew_safe_join(outlines, regions, ["host", "region"])
+        .groupBy("outline")
+        .agg(
+            F.flatten(F.collect_list("template")).alias("template"),
+            F.map_from_entries(F.collect_list(entry)).alias("yields"),
+        )
+    )
+
+
+def _distinct_pages(aligned: DataFrame) -> DataFrame:
+    """Each host's different pages, without furniture, and with hashes of design and headline.
+
+    A page without a headline is placed by its first block and named by all its text.
     """
     described = "(b.slot, b.region, b.digest, b.n_chars, b.link_chars, b.heading)"
-    pages = materialize(
+    return (
         aligned.where("host IS NOT NULL")
         .withColumn("blocks", F.expr("filter(blocks, block -> NOT block.furniture)"))
         .where("size(blocks) > 0")
-        .selectExpr("host", f"transform(blocks, b -> {described}) AS blocks")
+        .withColumn("level", F.expr("array_min(array_remove(blocks.heading, 0))"))
+        .withColumn("top", F.expr("filter(blocks, b -> b.heading = zeroifnull(level))"))
+        .selectExpr(
+            "host",
+            "outline",
+            "xxhash64(if(level = 1, array_distinct(top.path), slice(top.path, 1, 1))) AS design",
+            "hash(top.digest) AS headline",
+            f"transform(blocks, b -> {described}) AS blocks",
+        )
         .distinct()
     )
-    hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+
+
+def _judged_slots(pages: DataFrame) -> DataFrame:
+    """The slots that are usual among their peers, their counts, and if they are ``constant``."""
+    hosts = pages.groupBy("host").agg(
+        F.count("*").alias("host_pages"), (~_under_several_headlines()).alias("one_headline")
+    )
+    design = ["host", "design"]
+    designs = pages.groupBy(*design).agg(F.count("*").alias("design_pages"))
+    regions = (
+        pages.select(*design, _each_region())
+        .groupBy(*design, "region")
+        .agg(F.count("*").alias("peer_pages"))
+        .transform(skew_safe_join, designs, design)
+    )
     blocks = pages.withColumn("content", F.xxhash64("blocks.digest")).select(
-        "host", "content", F.inline("blocks")
+        *design, "headline", "content", F.inline("blocks")
     )
 
     slot = ["host", "region", "slot", "heading"]
+    peers = (
+        skew_safe_join(blocks.select(*slot, "design").distinct(), regions, [*design, "region"])
+        .groupBy(*slot)
+        .agg(*(F.sum(name).alias(name) for name in ("peer_pages", "design_pages")))
+    )
     sizes = [F.sum(name).alias(name) for name in ("n_chars", "link_chars")]
     fillings = (
-        blocks.groupBy(*slot, "content")
+        blocks.groupBy(*slot, "headline", "content")
         .agg(F.expr("sum(digest >> 24) AS filling"), *sizes)
         .groupBy(*slot, "filling")
-        .agg(F.count("*").alias("n"), *sizes)
+        .agg(F.count("*").alias("n"), _under_several_headlines().alias("shared"), *sizes)
     )
     slots = fillings.groupBy(*slot).agg(
-        F.expr("sum(n) AS n_pages"), F.expr("sum(if(n > 1, n, 0)) AS n_recurring"), *sizes
-    )
-    regions = (
-        skew_safe_join(slots, hosts, "host")
-        .where(_USUAL)
-        .withColumn("constant", F.expr(_CONSTANT_SLOT))
-        .groupBy("host", "region")
-        .agg(
-            F.expr("collect_list(if(constant, slot, null)) AS template"),
-            F.expr("sum(if(constant, 0, n_chars - link_chars) / host_pages) AS yield"),
-        )
-    )
-    texts = (
-        pages.selectExpr("host", "explode(array_distinct(blocks.digest)) AS digest")
-        .groupBy("host", "digest")
-        .agg(F.count("*").alias("n_pages"))
-        .where("n_pages > 1")
-        .transform(skew_safe_join, hosts, "host")
-        .where(_CONSTANT_TEXT)
-        .selectExpr("host", "array(digest) AS template")
+        F.expr("sum(n) AS n_pages"),
+        F.expr("sum(if(n > 1, n, 0)) AS n_repeated"),
+        F.expr("sum(if(shared, n, 0)) AS n_shared"),
+        *sizes,
     )
     return (
-        regions.selectExpr("host", "template", "(region, yield) AS entry")
-        .unionByName(texts, allowMissingColumns=True)
-        .groupBy("host")
-        .agg(
-            F.flatten(F.collect_list("template")).alias("template"),
-            F.map_from_entries(F.collect_list("entry")).alias("yields"),
-        )
+        skew_safe_join(slots, peers, slot)
+        .where(_USUAL_AMONG("peer_pages"))
+        .transform(skew_safe_join, hosts, "host")
+        .withColumn("n_recurring", F.expr(f"if({_BEYOND_COPIES}, n_repeated, n_shared)"))
+        .withColumn("constant", F.expr(_CONSTANT_SLOT))
     )
 
 
+def _each_region() -> Column:
+    return F.explode(F.array_distinct("blocks.region")).alias("region")
+
+
+def _under_several_headlines() -> Column:
+    return F.min("headline") != F.max("headline")
+
+
 def _articles(pages: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
     def apply(texts: pa.Array, blocks: pa.Array, template: pa.Array, yields: pa.Array) -> pa.Array:

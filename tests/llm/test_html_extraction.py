@@ -122,3 +122,21 @@ def test_template_goes_and_copies_and_odd_rows_stay(spark, monkeypatch, broadcas
     ]
     found = extract(corpus(spark, [case[:3] for case in cases], SCHEMA))
     assert bag(found) == Counter((page_id, url, text) for page_id, url, _, text in cases)
+
+
+def test_each_of_a_hosts_unmarked_designs_is_judged_by_its_own_pages(spark):
+    cases = []
+    for n in range(48):
+        name = ("red", "green", "blue", "grey")[n % 4]
+        title, text = f"Story {n}", prose(n, 3 if n < 4 else 60)
+        page = f"""<div class={name}-text><h1>{title}</h1><p>{text}<p>More {name} news daily.</div>
+            <div class={name}-said><p>{prose(f"said {n}", 12)}</div>
+            <div class={name}-end><p>{prose(name, 150)}</div>"""
+        cases.append((n, f"//news.test/{n}", page, f"{title}\n{text}"))
+    # Near copies with a design to themselves share their article, which is no template.
+    for n in range(50, 56):
+        text = prose("copied", 40)
+        page = f"<div class=rare><h1>Copied</h1><p>{text}<h3>Edition {n}</h3></div>"
+        cases.append((n, f"//news.test/{n}", page, f"Copied\n{text}\nEdition {n}"))
+    found = extract(corpus(spark, [case[:3] for case in cases], SCHEMA))
+    assert bag(found) == Counter((page_id, url, text) for page_id, url, _, text in cases)
