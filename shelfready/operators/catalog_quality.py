@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfready.cluster import materialize
@@ -82,18 +82,24 @@ def shared_isbns(bib_text: DataFrame) -> DataFrame:
     bibs = with_checked_isbn(bib_text).where("isbn13 IS NOT NULL")
     bibs = materialize(bibs.select("isbn13", "bib_id", "language_code", "title_brief"))
     shared = bibs.groupBy("isbn13").count().where("`count` > 1")
+    bibs = skew_safe_join(bibs, shared, "isbn13", "left_semi")
     return (
-        skew_safe_join(bibs, shared, "isbn13", "left_semi")
-        .groupBy("isbn13")
+        bibs.groupBy("isbn13")
         .agg(
             F.count("*").alias("n_bibs"),
             F.sort_array(F.collect_list("bib_id")).alias("bib_ids"),
-            F.expr("bigint(size(collect_set(nullif(language_code, '')))) AS n_languages"),
-            F.expr("bigint(size(collect_set(title_brief))) AS n_titles"),
         )
+        .join(_n_distinct(bibs, null_if_empty("language_code"), "n_languages"), "isbn13")
+        .join(_n_distinct(bibs, F.col("title_brief"), "n_titles"), "isbn13")
     )
 
 
+def _n_distinct(bibs: DataFrame, value: Column, name: str) -> DataFrame:
+    """Count each ISBN's distinct values other than null, without gathering them in one task."""
+    values = bibs.select("isbn13", value.alias("value")).distinct()
+    return values.groupBy("isbn13").agg(F.count("value").alias(name))
+
+
 def unasked_repairs(tables: Tables) -> DataFrame:
     """Valid ISBNs that waiting titles have in a spoiled form and that were never asked intact."""
     checked = tables.replace(bib_text=with_checked_isbn(tables.bib_text).where("needs_repair"))

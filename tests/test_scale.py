@@ -20,7 +20,7 @@ from shelfready.operators.skew import (
 )
 from shelfready.plans.backlog import backlog_summary, oldest_per_location
 from shelfready.plans.cache import cache_upsert, lookup_schedule, lookup_worklist
-from shelfready.plans.catalog import bound_with_groups
+from shelfready.plans.catalog import bound_with_groups, duplicate_bibs_by_isbn
 from shelfready.plans.lookups import (
     marcxml_parse,
     record_features,
@@ -228,6 +228,19 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, awkward_dir):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
 
+def test_only_the_ids_of_a_shared_isbn_are_gathered(spark, tmp_path):
+    described = [("A", "eng"), ("a", "eng"), ("A", "ger"), ("", ""), (None, None)]
+    bibs = [("9780306406157", *pair) for pair in described] + [("9780140449136", None, "")] * 2
+    names = "bib_id", "isbn", "title_brief", "language_code"
+    rows = [dict(zip(names, (n, *bib))) for n, bib in enumerate(bibs)]
+    groups = duplicate_bibs_by_isbn(spark, write_extract(tmp_path, bib_text=rows))
+    assert sorted(map(tuple, groups.collect())) == [
+        ("9780140449136", 2, [5, 6], 0, 0),
+        ("9780306406157", 5, [0, 1, 2, 3, 4], 2, 3),
+    ]
+    assert set(re.findall(r"collect_\w+\((\w+)", final_plan(groups))) == {"bib_id"}
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
