@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from shelfready.cluster import new_shared_folder, spread
 from shelfready.llm import (
     byte_bpe,
+    fill_in_middle,
     html_extraction,
     language_id,
     line_dedup,
     mixing,
     near_duplicates,
     neighbours,
+    packing,
+    periodic_runs,
     quality,
     token_store,
     toxicity,
@@ -143,6 +146,58 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def packed_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    end_id: int = 0,
+    capacity: int = packing.CAPACITY,
+) -> DataFrame:
+    """Tokenize the documents and pack them into as few training sequences as best fit can."""
+    encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    return packing.pack(_documents(spark, data_dir), encoder, end_id, capacity)
+
+
+def packing_report(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    end_id: int = 0,
+    capacity: int = packing.CAPACITY,
+) -> DataFrame:
+    """Pack the documents, and report each piece's checksum, its sequence and its place there."""
+    encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    pieces = packing.cut(_documents(spark, data_dir), encoder, end_id, capacity)
+    summed = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return packing.place(summed, capacity)
+
+
+def infilling_examples(
+    spark: SparkSession, data_dir: str, seed: int = 1, percent: int = 90, unit: str = "code_point"
+) -> DataFrame:
+    """Move a random middle of most documents to their end, for training a model to fill it in."""
+    infilling = fill_in_middle.Infilling(seed, percent, unit=unit)
+    return fill_in_middle.rearrange(_documents(spark, data_dir), infilling)
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange each document for infilling, restore it again, and report digests of both."""
+    digests = {
+        "output_sha256": F.sha2("text", 256),
+        "restored_sha256": F.sha2(fill_in_middle.restored(), 256),
+    }
+    examples = infilling_examples(spark, data_dir).withColumnRenamed("n_units", "n")
+    return examples.withColumns(digests).drop("text")
+
+
+def collapsed_repetitions(
+    spark: SparkSession, data_dir: str, min_words: int = 24, min_periods: int = 3
+) -> DataFrame:
+    """Find the stretches in which a document repeats itself, and cut each to its first period."""
+    repetition = periodic_runs.Repetition(min_words, min_periods)
+    return periodic_runs.collapse(_documents(spark, data_dir), repetition)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 

@@ -1,4 +1,4 @@
-"""What two of the jobs compute, stated in plain DuckDB SQL. The tests compare the jobs with it."""
+"""What some of the jobs compute, stated in plain DuckDB SQL. The tests compare the jobs with it."""
 
 QUALITY_VERDICTS = r"""
 WITH cut AS (
@@ -87,3 +87,37 @@ SELECT
 FROM judged
 GROUP BY row_id, doc_id
 """
+
+INFILLING_ROUND_TRIP = r"""
+WITH drawn AS (
+    SELECT
+        doc_id,
+        coalesce(text, '') AS whole,
+        length(whole) AS n,
+        [('0x' || substr(sha256(concat('1:', doc_id)), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT
+        *,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+             WHEN h[4] % 100 < 20 THEN 'spm'
+             ELSE 'psm' END AS form,
+        least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        substr(whole, 1, low) AS head,
+        substr(whole, low + 1, high - low) AS middle,
+        substr(whole, high + 1) AS tail
+    FROM drawn
+)
+SELECT
+    doc_id,
+    n,
+    form,
+    if(form = 'plain', NULL, low) AS prefix_chars,
+    if(form = 'plain', NULL, high - low) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', head, '<S>', tail, '<M>', middle)
+                     WHEN 'spm' THEN concat('<S>', tail, '<P>', head, '<M>', middle)
+                     ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""

@@ -13,7 +13,7 @@ from tests.support import bag
 
 
 def test_every_job_is_a_command(spark, sample_dir, tmp_path):
-    assert len(jobs_in(jobs)) == 10
+    assert len(jobs_in(jobs)) == 15
     options = ["--weights", '{"src3": 1}', "--epochs", "0.1", "--output", f"{tmp_path}/out"]
     main(["source_mixture", sample_dir, *options], jobs_in(jobs))
     assert set(bag(spark.read.parquet(f"{tmp_path}/out"), "source")) == {("src3",)}
@@ -36,6 +36,7 @@ def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
         jobs.source_mixture,
         jobs.nearest_neighbours,
         jobs.stored_token_report,
+        jobs.packing_report,
     ],
 )
 def test_a_result_is_rebuilt_unchanged_after_all_shuffle_output_is_lost(spark, sample_dir, job):
