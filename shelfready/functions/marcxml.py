@@ -103,13 +103,15 @@ def _parsed_in_envelope(bare: str, flat: str) -> Column:
     """Inside an envelope the parser has to read to the very end, and a second root shows up.
 
     A period goes before each end tag, so that no value is all blanks to the parser. If tags were
-    taken out of values to make ``flat``, the text with them follows, only to be checked.
+    taken out of values to make ``flat``, the text with them follows, only to be checked. A text
+    that names the envelope gets one that is named by its own hash, which it cannot close early.
     """
+    name = f"if(contains({bare}, 'whole-body'), 'whole-body-' || sha2({bare}, 256), 'whole-body')"
     enveloped = F.expr(f"""concat(
-        '<whole-body>',
+        '<', {name}, '>',
         replace({flat}, '</', '.</'),
-        if({flat} = {bare}, '', concat('<as-written>', {bare}, '</as-written>')),
-        '</whole-body>')""")
+        if({flat} = {bare}, '', concat('<again-', {name}, '>', {bare}, '</again-', {name}, '>')),
+        '</', {name}, '>')""")
     return F.from_xml(enveloped, _ENVELOPE_SCHEMA, _READ_OPTIONS)
 
 

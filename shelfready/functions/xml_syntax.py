@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 CONTROLS = "".join(rf"\x{code:02X}" for code in range(0x20) if chr(code) not in "\t\n\r")
 NONCHARACTERS = "\ufffe\uffff"
 
-# Like other parsers, this one takes entities that nest deeper or expand further for an attack.
+# Like other parsers, this one takes what nests deeper or expands further for an attack.
 MAX_ENTITY_DEPTH = 40
+MAX_CONTENT_MODEL_DEPTH = 128
 MAX_EXPANDED_BYTES = 8 << 20
 
-_NAME = r"[\p{L}_:][\p{L}\p{M}\p{N}_:.\xB7-]*+"
+_NAME_CHARACTER = r"[\p{L}\p{M}\p{N}_:.\xB7-]"
+_NAME = rf"[\p{{L}}_:]{_NAME_CHARACTER}*+"
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _IN_TAG = r"""(?:[^<>"']++|"[^<"]*+"|'[^<']*+')*+"""
 
@@ -31,19 +33,47 @@ _DECLARATION = (
 )
 # A comment or a processing instruction.
 _ASIDE = rf"<!--(?:[^-]++|-(?!-))*+-->|<\?(?!(?i:xml)[\s?]){_NAME}(?:\s(?:[^?]++|\?(?!>))*+)?+\?>"
-_EXTERNAL = rf"(?:SYSTEM|PUBLIC\s++{_QUOTED})\s++{_QUOTED}"
+
+
+def _value(without: str) -> str:
+    reference = rf"&(?:{_NAME}|#[0-9]++|#x\p{{XDigit}}++);"
+    return "(?:{})".format("|".join(f"{q}(?:[^{without}&{q}]++|{reference})*+{q}" for q in "\"'"))
+
+
+def _group(item: str, separator: str) -> str:
+    return rf"\(\s*+{item}(?:\s*+[{separator}]\s*+{item})*+\s*+\)"
+
+
+_PUBLIC_CHARACTERS = r"\w \r\n()+,./:=?;!*#@$%-"
+_PUBLIC = rf"""PUBLIC\s++(?:"['{_PUBLIC_CHARACTERS}]*+"|'[{_PUBLIC_CHARACTERS}]*+')"""
+_EXTERNAL = rf"(?:SYSTEM|{_PUBLIC})\s++{_QUOTED}"
+_ATTRIBUTE_TYPE = (
+    r"CDATA|ID(?:REFS?+)?+|ENTITY|ENTITIES|NMTOKENS?+"
+    rf"|NOTATION\s++{_group(_NAME, '|')}|{_group(f'{_NAME_CHARACTER}++', '|')}"
+)
+_ATTRIBUTE = (
+    rf"{_NAME}\s++(?:{_ATTRIBUTE_TYPE})\s++(?:#REQUIRED|#IMPLIED|(?:#FIXED\s++)?+{_value('<')})"
+)
 _DEFINITION = (
-    rf"<!ENTITY\s++(?:%\s++)?+{_NAME}\s++(?:{_QUOTED}|{_EXTERNAL}(?:\s++NDATA\s++{_NAME})?+)\s*+>"
-    rf"""|<!(?:ELEMENT|ATTLIST|NOTATION)\s(?:[^<>"']++|{_QUOTED})*+>|%{_NAME};"""
+    rf"<!ENTITY\s++{_NAME}\s++(?:{_value('%')}|{_EXTERNAL}(?:\s++NDATA\s++{_NAME})?+)\s*+>"
+    rf"|<!ENTITY\s++%\s++{_NAME}\s++(?:{_value('%')}|{_EXTERNAL})\s*+>"
+    rf"""|<!ELEMENT\s++{_NAME}\s++[^<>"']++>"""
+    rf"|<!ATTLIST\s++{_NAME}(?:\s++{_ATTRIBUTE})*+\s*+>"
+    rf"|<!NOTATION\s++{_NAME}\s++(?:{_EXTERNAL}|{_PUBLIC})\s*+>|%{_NAME};"
 )
+# What an element may contain. Its groups nest, so they are checked from the inside out.
+_PARTICLE = rf"{_NAME}[?*+]?+"
+_FLAT_GROUP = rf"(?:{_group(_PARTICLE, '|')}|{_group(_PARTICLE, ',')})"
+_MIXED_CONTENT = rf"\(\s*+#PCDATA\s*+(?:\)\*?+|(?:\|\s*+{_NAME}\s*+)++\)\*)"
+_FLAT_CONTENT_MODEL = rf"EMPTY|ANY|{_MIXED_CONTENT}|{_FLAT_GROUP}[?*+]?+"
 _DOCTYPE = (
     rf"<!DOCTYPE\s++{_NAME}(?:\s++{_EXTERNAL})?+\s*+(?:\[(?:\s++|{_ASIDE}|{_DEFINITION})*+]\s*+)?+>"
 )
 _MISC = rf"(?:\s++|{_ASIDE})*+"
 _PROLOG = rf"\A\x{{FEFF}}?+(?:{_DECLARATION})?+{_MISC}(?:{_DOCTYPE}{_MISC})?+"
 
-_PREDEFINED = r"(?:amp|lt|gt|apos|quot)\s"
-_ENTITY = rf"{_ASIDE}|<!ENTITY\s++(?!{_PREDEFINED})({_NAME})\s++({_QUOTED})|{_QUOTED}"
+_PREDEFINED = "(?:amp|lt|gt|apos|quot)"
+_ENTITY = rf"{_ASIDE}|<!ENTITY\s++(?!{_PREDEFINED}\s)({_NAME})\s++({_QUOTED})|{_QUOTED}"
 _PARTS = (
     r"(?s)<!\[CDATA\[.*?(?:]]>|\z)|<!--.*?(?:-->|\z)|<\?.*?(?:\?>|\z)"
     rf"|&{_NAME};|(?:[^<&]++|<(?![!?]))++|."
@@ -61,11 +91,13 @@ def has_noncharacter(xml: Column) -> Column:
 def without_prolog(xml: Column) -> Column:
     """The text from the root element on, with the entities that its prolog declares written out.
 
-    External entities are never fetched. The result is null if the text has a forbidden character.
+    External entities are never fetched. The result is null if the text has a forbidden character,
+    an ill-formed content model, or an attribute default with an entity that is not declared.
     """
-    rest = F.regexp_replace(xml, _PROLOG, "")
-    expanded = F.when(xml.contains("<!ENTITY"), _expanded(F.regexp_extract(xml, _PROLOG, 0), rest))
-    return F.when(~xml.rlike(f"[{CONTROLS}]") & ~has_noncharacter(xml), expanded.otherwise(rest))
+    prolog, rest = F.regexp_extract(xml, _PROLOG, 0), F.regexp_replace(xml, _PROLOG, "")
+    expanded = F.when(xml.contains("<!ENTITY"), _expanded(prolog, rest)).otherwise(rest)
+    is_sound = ~xml.contains("<!DOCTYPE") | _has_sound_models(prolog) & _has_sound_defaults(prolog)
+    return F.when(is_sound & ~xml.rlike(f"[{CONTROLS}]") & ~has_noncharacter(xml), expanded)
 
 
 def without_asides(xml: Column) -> Column:
@@ -91,11 +123,53 @@ def without_asides(xml: Column) -> Column:
 
 
 def without_tags_inside(xml: Column, *names: str) -> Column:
-    """The text with empty CDATA for the tags of other elements inside elements of these names."""
+    """The text with empty CDATA for all tags inside elements of these names, at any depth.
+
+    The text is cut before each start and end tag of such an element. If part i is the k-th to begin
+    with a start tag, then i and k tell how many are open, so no running count is needed.
+    """
     name = rf"(?:[^\s<>/:]++:)?+(?:{'|'.join(names)})(?=[\s/>])"
-    pattern = rf"((?:\G(?!\A)|<{name}{_IN_TAG}(?<!/)>)[^<]*+)<(?!/?{name}){_IN_TAG}>"
+    parts = F.split(xml, rf"(?=</{name}|<{name}{_IN_TAG}(?<!/)>)")
+    numbered = F.transform(parts, lambda text, i: F.struct(i.alias("i"), text.alias("text")))
+
+    def starts(part: Column) -> Column:
+        return (part.i > 0) & ~part.text.startswith("</")
+
+    def without_tags(part: Column, where: str = "") -> Column:
+        text = F.regexp_replace(part.text, f"{where}<{_IN_TAG}>", "<![CDATA[]]>")
+        return part.withField("text", text)
+
+    def after_start(part: Column, k: Column) -> Column:
+        is_nested = part.i <= 2 * k
+        return F.when(is_nested, without_tags(part)).otherwise(without_tags(part, r"(?!\A)"))
+
+    def after_end(part: Column, k: Column) -> Column:
+        return F.when(part.i > 2 * k, without_tags(part)).otherwise(part)
+
+    flattened = F.concat(
+        F.transform(F.filter(numbered, starts), after_start),
+        F.transform(F.filter(numbered, lambda part: ~starts(part)), after_end),
+    )
     may_have_any = xml.rlike(rf"<(?=[^/][^<]*+<[^/]){name}")
-    return F.when(may_have_any, F.regexp_replace(xml, pattern, "$1<![CDATA[]]>")).otherwise(xml)
+    return F.when(may_have_any, F.array_join(F.sort_array(flattened).text, "")).otherwise(xml)
+
+
+def _has_sound_defaults(prolog: Column) -> Column:
+    declared = rf"""{_ASIDE}|<!ATTLIST((?:[^>"']++|{_QUOTED})*+)|{_QUOTED}"""
+    lists = F.array_join(F.regexp_extract_all(prolog, F.lit(declared), 1), "")
+    used = F.regexp_extract_all(lists, F.lit(f"&(?!{_PREDEFINED};)({_NAME});"), 1)
+    return F.size(F.array_except(used, F.regexp_extract_all(prolog, F.lit(_ENTITY), 1))) == 0
+
+
+def _has_sound_models(prolog: Column) -> Column:
+    declared = rf"{_ASIDE}|<!ELEMENT\s++{_NAME}\s++([^>]++>)|{_QUOTED}"
+    models = F.array_join(F.regexp_extract_all(prolog, F.lit(declared), 1), "")
+    inner_group = rf"(?<=[\s(|,]){_FLAT_GROUP}(?=[\s)|,?*+])"
+    depth = F.least(F.regexp_count(models, F.lit(r"\(")), F.lit(MAX_CONTENT_MODEL_DEPTH))
+    flat = F.aggregate(
+        F.array_repeat(F.lit(0), depth), models, lambda m, _: F.regexp_replace(m, inner_group, "x")
+    )
+    return flat.rlike(rf"\A(?:(?:{_FLAT_CONTENT_MODEL})\s*+>)*+\z")
 
 
 def _parts(xml: Column) -> Column:

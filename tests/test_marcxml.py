@@ -34,6 +34,11 @@ SAME_RECORD = {
         <!ENTITY tag "245"> <!ENTITY amp "&#38;#38;">]>"""
     + XML.replace("Título", "&t;").replace('"245"', '"&tag;"'),
     "nested elements": XML.replace("Título", "T<i>í<b a='>'>t</b></i><br/>ulo"),
+    "subfields inside a subfield": XML.replace(
+        "Título", 'T<subfield code="b">í<subfield>t</subfield><subfield/>u</subfield><i>l</i>o'
+    ),
+    "a leader inside a control field": XML.replace(">007<", ">0<leader>0</leader>7<"),
+    "named like the envelope": XML.replace("<leader>", "<whole-body>x</whole-body><leader>"),
     "split over two records": "<collection>"
     + XML.replace('<datafield tag="650"', '</record><record><leader>x</leader><datafield tag="650"')
     + "</collection>",
@@ -58,6 +63,8 @@ OUTCOMES = [
     (200, XML + "junk", "invalid"),
     (200, XML + XML, "invalid"),
     (200, XML + "<html/>", "invalid"),
+    (200, XML + "</whole-body><whole-body></record>", "invalid"),
+    (200, f"<!DOCTYPE record [<!ELEMENT ((( >]>{XML}", "invalid"),
     (200, XML.replace("Orchards", "A & B"), "invalid"),
     (200, XML.replace("Orchards", "\x01"), "invalid"),
     (200, f' <?xml version="1.0"?>{XML}', "invalid"),
@@ -140,6 +147,25 @@ def test_random_damage_is_read_as_a_strict_parser_reads_it(spark):
     assert records_in(spark, bodies) == [_strictly_parsed(body) for body in bodies]
 
 
+def test_damaged_declarations_are_judged_as_a_strict_parser_judges_them(spark):
+    declarations = [
+        "<!ELEMENT a ((b | c+)*, (d, (e))?, f)+>",
+        "<!ELEMENT a (#PCDATA | b | c)*><!ELEMENT b (#PCDATA)><!ELEMENT c EMPTY>",
+        "<!ATTLIST a b CDATA #IMPLIED c (1|y) 'y' d IDREFS #FIXED '&lt;' e NOTATION (n) #REQUIRED>",
+        """<!NOTATION n PUBLIC "-//A'"><!NOTATION m SYSTEM 'm'><!ENTITY p SYSTEM "p" NDATA n>""",
+        """<!ENTITY % p "a &b; c"><!ENTITY q PUBLIC 'a' "b">""",
+    ]
+    damaged = [
+        text[:place] + piece + text[place + replaced :]
+        for text in declarations
+        for place in range(len(text))
+        for piece, replaced in [("", 1), *((piece, 0) for piece in " x()|,*%&<")]
+    ]
+    bodies = [f"<!DOCTYPE record [{text}]>{XML}" for text in [*declarations, *damaged]]
+    found = dict(zip(bodies, records_in(spark, bodies)))
+    assert [body[: -len(XML)] for body in bodies if found[body] != _strictly_parsed(body)] == []
+
+
 def _strictly_parsed(body):
     try:
         root = ElementTree.fromstring(body)
