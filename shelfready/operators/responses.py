@@ -4,7 +4,7 @@ Parsing is the costly step and the bodies are the bulk of the data. So every job
 scan, as few bodies as it can, and shuffles only what it has extracted from them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from shelfready.cluster import materialize, spread
 from shelfready.functions import copy_rules, marc
 from shelfready.functions.marcxml import with_document
+from shelfready.operators.row_picks import ADDRESS, on_rows_at, with_addresses
 from shelfready.operators.skew import one_per_group, possibly_among, surely_not_among
 from shelfready.rules import Rules
 
 LOOKUP_KEY = ["identifier", "id_kind"]
+IDENTITY = [*LOOKUP_KEY, "response_id", "fetched_at"]
 OUTCOMES = ("record", "not_found", "invalid", "failed", "no_response")
 
 # The union catalog said whether it has the record.
@@ -97,25 +99,38 @@ def newest_per_key(rows: DataFrame) -> DataFrame:
     return one_per_group(rows, LOOKUP_KEY, F.max_by, recency())
 
 
+def judged_picks(
+    responses: DataFrame,
+    pick: Callable[[DataFrame], DataFrame],
+    *columns: Column | str,
+    more_tags: Sequence[str] | None = (),
+) -> DataFrame:
+    """``columns`` over the :func:`judged` responses whose rows ``pick`` keeps.
+
+    ``pick`` gets key, id, time and address of every row, and no body. Exactly the rows that it
+    keeps are parsed, at the scan, so only ``columns`` are ever sorted or shuffled.
+    """
+
+    def described(rows: DataFrame) -> DataFrame:
+        return judged(spread(rows, scan=responses), more_tags).select(*IDENTITY, *columns)
+
+    addressed = with_addresses(responses)
+    return on_rows_at(addressed, pick(addressed.select(*IDENTITY, *ADDRESS)), described)
+
+
 def current(
     responses: DataFrame,
     *columns: Column | str,
     keys: DataFrame | None = None,
     more_tags: Sequence[str] | None = (),
 ) -> DataFrame:
-    """``columns`` over the :func:`judged` newest response of each key, or of each of ``keys``.
+    """``columns`` over the :func:`judged` newest response of each key, or of each of ``keys``."""
 
-    The winners are picked without reading a body, and a bitmap of them spares most other bodies
-    their parse. The rest are parsed at the scan, so only ``columns`` are ever sorted or shuffled.
-    """
-    identity = [*LOOKUP_KEY, "response_id", "fetched_at"]
-    winners = newest_per_key(responses.select(*identity))
-    if keys is not None:
-        winners = winners.join(keys.select(*LOOKUP_KEY).distinct(), LOOKUP_KEY)
-    winners = materialize(winners.select("response_id"))
-    likely = spread(possibly_among(responses, winners, ["response_id"]), scan=responses)
-    described = judged(likely, more_tags).select(*identity, *columns)
-    return described.dropDuplicates(["response_id"]).join(winners, "response_id")
+    def winners(rows: DataFrame) -> DataFrame:
+        newest = newest_per_key(rows)
+        return newest if keys is None else newest.join(keys[LOOKUP_KEY].distinct(), LOOKUP_KEY)
+
+    return judged_picks(responses, winners, *columns, more_tags=more_tags)
 
 
 def records_for_isbns(

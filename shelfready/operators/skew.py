@@ -147,6 +147,32 @@ def with_running_totals(
     return within_block.join(F.broadcast(offsets), "block").select(*rows.columns, *totals)
 
 
+def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows in ``order``, from 0 and without gaps, by one sort in ranges of even size."""
+    ranges = materialize(rows).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Within a partition these ids are consecutive, so each partition's need just one shift.
+    ids = {"block": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    marked = materialize(ranges.withColumns(ids))
+    # There is one row per shuffle partition here, whatever the size of the input.
+    last_position = F.sum(F.count("*")).over(Window.orderBy("block")) - 1
+    shifts = marked.groupBy("block").agg((last_position - F.max(name)).alias("shift"))
+    position = (F.col(name) + F.col("shift")).alias(name)
+    return marked.join(F.broadcast(shifts), "block").select(*rows.columns, position)
+
+
+def numbered_within(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number each group's rows from 1, as ``row_number`` would, with a hot group in many tasks.
+
+    A row's number is its distance from the first row of its group in one sort of all rows.
+    """
+    placed = with_positions(rows, [*group, *order], name).withColumn("group", F.struct(*group))
+    firsts = placed.groupBy("group").agg(F.min(name).alias("first_position"))
+    number = (F.col(name) - F.col("first_position") + 1).alias(name)
+    return skew_safe_join(placed, firsts, "group").select(*rows.columns, number)
+
+
 def one_per_group(
     rows: DataFrame, group: Sequence[str], pick: Callable[..., Column], order: Column
 ) -> DataFrame:

@@ -1,9 +1,15 @@
 import os
+from collections import Counter
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shelfready.cluster import session_builder
+from shelfready.operators import responses
+from shelfready.sources.files import Folder
 from tests import awkward
 from tests.support import write_extract
 
@@ -66,3 +72,37 @@ def many_partitions(settings):
             "spark.sql.shuffle.partitions": "13",
         }
     )
+
+
+@pytest.fixture
+def stopped_before(monkeypatch):
+    """A block whose job is stopped as it is about to commit a table, ``after`` so many commits."""
+
+    @contextmanager
+    def stopping(table, after=0):
+        mark, commits = Folder.mark, count()
+
+        def stop(folder, name):
+            if folder.path.endswith(f"/{table}/_commits") and next(commits) >= after:
+                raise InterruptedError("stopped on purpose")
+            mark(folder, name)
+
+        stops = InterruptedError, StreamingQueryException
+        with monkeypatch.context() as patch, pytest.raises(stops, match="stopped on purpose"):
+            patch.setattr(Folder, "mark", stop)
+            yield
+
+    return stopping
+
+
+@pytest.fixture
+def parsed_ids(monkeypatch):
+    """How often each response is handed to the parser during the test."""
+    seen, parsed = Counter(), responses.parsed
+
+    def counting(rows, *arguments):
+        seen.update(row.response_id for row in rows.select("response_id").collect())
+        return parsed(rows, *arguments)
+
+    monkeypatch.setattr(responses, "parsed", counting)
+    return seen

@@ -142,7 +142,8 @@ def run_sql(data_dir, statement):
     """The column names and the rows of a DuckDB query over an extract."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 
