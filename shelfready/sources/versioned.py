@@ -4,10 +4,11 @@ Every write goes to a new folder ``version=<n>`` and counts only once its marker
 A job that stops half way thus leaves the table as it was, and a job may read the table it writes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,11 @@ Merge = Callable[[DataFrame], DataFrame]
 
 _MAX_LIVE_VERSIONS = 16
 
+# The keys of a clustered table are hashed to so many buckets, which bounds the size of its index.
+_KEY_BUCKETS = 1 << 16
+# Fewer files are read faster than an index of them.
+_MIN_INDEXED_FILES = 9
+
 
 def keep_all(rows: DataFrame) -> DataFrame:
     """The merge of a table that is only appended to."""
@@ -80,14 +86,47 @@ def _commits(folder: Folder) -> list[_Commit]:
     return sorted(map(_Commit.parse, (folder / "_commits").names()))
 
 
+def _started(folder: Folder) -> list[int]:
+    return sorted(int(name.removeprefix("version=")) for name in folder.names())
+
+
+class VersionedFolder:
+    """Files of any kind that are replaced all at once, with one writer at a time."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def current(self, batch: int | None = None) -> Folder | None:
+        """The last complete version, or the one that stores ``batch``, if there is any."""
+        found = [commit for commit in _commits(self.folder) if batch in (None, commit.batch)]
+        return self.folder / f"version={found[-1].number}" if found else None
+
+    @contextmanager
+    def next_version(self, batch: int | None = None) -> Iterator[Folder]:
+        """A new folder to write into, which becomes the current one if the block succeeds."""
+        number = max(_started(self.folder), default=0) + 1
+        yield self.folder / f"version={number}"
+        (self.folder / "_commits").mark(_Commit(number, 0, batch).marker())
+
+
 class VersionedTable:
-    """A stored table with one writer at a time."""
+    """A stored table with one writer at a time.
+
+    With ``cluster_by``, rows with one key are stored together, and each large version has an index
+    of which files hold which keys. Looking up a few keys then opens a few files.
+    """
 
     def __init__(
-        self, folder: Folder, schema: str, merge: Merge = keep_all, partition_by: Sequence[str] = ()
+        self,
+        folder: Folder,
+        schema: str,
+        merge: Merge = keep_all,
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
     ):
         self.folder = folder
         self.columns = StructType.fromDDL(schema).fieldNames()
+        self.cluster_by = list(cluster_by)
         self._schema = schema
         self._merge = merge
         self._partition_by = list(partition_by)
@@ -107,6 +146,29 @@ class VersionedTable:
         """
         return self._read(self._live(version), only)
 
+    def look_up(self, keys: DataFrame, only: Merge = keep_all) -> DataFrame:
+        """The rows for the ``cluster_by`` columns of ``keys``, from just the files that have any.
+
+        ``only`` may drop the other keys of those files before the versions are merged. The rows
+        of other keys that it leaves may be incomplete.
+        """
+        live, index = self._live(), self.folder / "_index"
+        indexed = [n for n in live if (index / f"version={n}").exists()]
+        paths = [self._path(number) for number in live if number not in indexed]
+        if indexed:
+            reader = self.folder.spark.read.schema("bucket int, file string, version int")
+            folders = [(index / f"version={number}").path for number in indexed]
+            entries = reader.option("basePath", index.path).parquet(*folders)
+            found = entries.join(keys.select(self._bucket()).distinct(), "bucket")
+            # This is a row per file, no more than Spark itself lists to plan a scan.
+            files = found.select("version", "file").distinct().collect()
+            paths += [f"{self._path(number)}/{file}" for number, file in files]
+        return self._read(live if paths else [], only, paths)
+
+    def paths(self) -> list[str]:
+        """The folders whose files make up a table that is only replaced or appended to."""
+        return [self._path(number) for number in self._live()]
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, covers_from=0)
@@ -126,7 +188,7 @@ class VersionedTable:
     def superseded(self) -> list[str]:
         """Folders that the current table no longer needs, for a retention job to remove."""
         live, last = self._live(), self.version()
-        return [self._path(n) for n in self._started() if n < last and n not in live]
+        return [self._path(n) for n in _started(self.folder) if n < last and n not in live]
 
     def _worth_folding(self, live: list[int]) -> int:
         """The place of the oldest version that the later ones together have outgrown.
@@ -140,11 +202,14 @@ class VersionedTable:
     def _fold(self, live: list[int], first: int) -> None:
         self._write(self._read(live[first:]), live[first] if first else 0)
 
-    def _read(self, numbers: list[int], only: Merge = keep_all) -> DataFrame:
+    def _read(
+        self, numbers: list[int], only: Merge = keep_all, paths: Sequence[str] = ()
+    ) -> DataFrame:
         if not numbers:
             return small_table(self.folder.spark, self._schema)
         reader = self.folder.spark.read.schema(f"{self._schema}, version int")
-        stored = reader.option("basePath", self.folder.path).parquet(*map(self._path, numbers))
+        paths = paths or [self._path(number) for number in numbers]
+        stored = reader.option("basePath", self.folder.path).parquet(*paths)
         # Spark stores the partition value '' as null.
         stored = only(stored.fillna("", self._partition_by) if self._partition_by else stored)
         if len(numbers) > 1:
@@ -152,15 +217,31 @@ class VersionedTable:
         return stored.select(*self.columns)
 
     def _write(self, rows: DataFrame, covers_from: int | None, batch: int | None = None) -> int:
-        number = max(self._started(), default=0) + 1
+        number = max(_started(self.folder), default=0) + 1
         rows = rows.select(*self.columns)
         if self._partition_by:
             rows = in_ranges(rows, *dict.fromkeys([*self._partition_by, *self.columns]))
-        rows.write.partitionBy(self._partition_by).parquet(self._path(number))
+        if self.cluster_by:
+            self._write_clustered(rows, number)
+        else:
+            rows.write.partitionBy(self._partition_by).parquet(self._path(number))
         commit = _Commit(number, number if covers_from is None else covers_from, batch)
         (self.folder / "_commits").mark(commit.marker())
         return number
 
+    def _write_clustered(self, rows: DataFrame, number: int) -> None:
+        # Unlike a repartition, a rebalance sizes the files by the data and splits a hot bucket.
+        dealt = rows.select("*", self._bucket()).hint("rebalance", "bucket")
+        version = Folder(self.folder.spark, self._path(number))
+        dealt.sortWithinPartitions("bucket").drop("bucket").write.parquet(version.path)
+        if len(version.names()) >= _MIN_INDEXED_FILES:
+            stored = version.spark.read.schema(self._schema).parquet(version.path)
+            entries = stored.select(self._bucket(), F.col("_metadata.file_name").alias("file"))
+            entries.distinct().write.parquet((self.folder / f"_index/version={number}").path)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.cluster_by), _KEY_BUCKETS).cast("int").alias("bucket")
+
     def _live(self, version: int | None = None) -> list[int]:
         """The versions that no later one stands for, oldest first."""
         live = []
@@ -169,8 +250,5 @@ class VersionedTable:
                 live = [*(number for number in live if number < commit.covers_from), commit.number]
         return live
 
-    def _started(self) -> list[int]:
-        return sorted(int(name.removeprefix("version=")) for name in self.folder.names())
-
     def _path(self, number: int) -> str:
         return (self.folder / f"version={number}").path

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfready.cluster import parallelism, session_defaults
+from shelfready.cluster import new_shared_folder, parallelism, session_defaults
+from shelfready.operators.skew import possibly_among
 from shelfready.sources.files import Folder
 from shelfready.sources.versioned import VersionedTable
 
@@ -14,6 +15,22 @@ from shelfready.sources.versioned import VersionedTable
 _STREAM_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
 
 
+def side_table(rows: DataFrame, *key: str) -> VersionedTable:
+    """Store, in the shared folder, rows that the batches of a stream look up by ``key``."""
+    folder = Folder(rows.sparkSession, new_shared_folder(rows.sparkSession))
+    table = VersionedTable(folder, rows.schema.toNullable().toDDL(), cluster_by=key)
+    table.replace(rows)
+    return table
+
+
+def rows_for(table: VersionedTable, keys: DataFrame) -> DataFrame:
+    """A clustered table's rows for a batch's ``keys``, and a few more; an exact join must follow.
+
+    The files that are read, and the bitmap that filters them, follow the size of the batch.
+    """
+    return table.look_up(keys, only=lambda rows: possibly_among(rows, keys, table.cluster_by))
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream and the way its batches are folded into a table.

@@ -31,7 +31,7 @@ from shelfready.operators.waiting import waiting_bibs
 from shelfready.sources.tables import SCHEMAS, Tables
 from shelfready.sources.versioned import VersionedTable, last_write_wins
 from shelfready.sources.workspace import Workspace
-from shelfready.streaming.job import StreamJob
+from shelfready.streaming.job import StreamJob, rows_for, side_table
 
 _RESPONSE = "response_id bigint, fetched_at timestamp_ntz"
 _KEY = "identifier string, id_kind string"
@@ -44,27 +44,28 @@ def cache_refresh(tables: Tables, workspace: Workspace, run_date: date, max_age:
     made fresh thus still gives way to a newer response, also after a restart.
     """
     folder = workspace.stream_folder(f"cache_refresh-{stamp(run_date)}")
-    due_table = VersionedTable(folder / "due", f"item_id bigint, member_rule string, {_KEY}")
+    pairs = f"item_id bigint, member_rule string, {_KEY}"
+    due = VersionedTable(folder / "due", pairs, cluster_by=LOOKUP_KEY)
     first_steps = [partial(workspace.adopt_cache, tables)]
-    if not due_table.version():
+    if not due.version():
         rows = with_rules(distinct_candidates(tables), tables.report_profiles)
         states = cache.cache_states(rows, workspace.read_cache(tables), run_date, max_age)
-        first_steps.append(partial(due_table.replace, cache.due_pairs(states)))
+        first_steps.append(partial(due.replace, cache.due_pairs(states)))
     run_together(tables.spark, *first_steps)
-    due = due_table.read()
 
     values = ", ".join(f"{name} string" for name in cache.ANSWER_COLUMNS)
-    answers = VersionedTable(folder / "answers", f"{_KEY}, {_RESPONSE}, {values}", newest_per_key)
+    schema = f"{_KEY}, {_RESPONSE}, {values}"
+    answers = VersionedTable(folder / "answers", schema, newest_per_key, cluster_by=LOOKUP_KEY)
 
     def store(batch: DataFrame, _: int) -> None:
-        # Every bitmap and every shuffle here is as small as the batch, however large the tables.
-        asked = materialize(possibly_among(due, batch, LOOKUP_KEY))
+        # Every scan, bitmap and shuffle here follows the batch, however large the tables are.
+        asked = materialize(rows_for(due, batch))
         wanted = spread(possibly_among(batch, asked, LOOKUP_KEY), scan=batch)
         settled = judged(wanted).where(IS_SETTLED)
         arrived = answers.add(newest_per_key(settled.select(*answers.columns)))
-        newest = answers.read(only=lambda rows: possibly_among(rows, arrived, LOOKUP_KEY))
+        newest = rows_for(answers, arrived)
         improved = newest.join(arrived, [*LOOKUP_KEY, "response_id"], "left_semi")
-        results = cache.with_tidy_call_numbers(skew_safe_join(asked, improved, LOOKUP_KEY))
+        results = skew_safe_join(asked, improved, LOOKUP_KEY)
         results = results.withColumn("guess", copy_rules.guess_for_rule())
         workspace.cache.add(cache.as_entries(results, run_date))
 
@@ -94,7 +95,7 @@ def member_alerts(tables: Tables, workspace: Workspace) -> StreamJob:
     """Keep, for each waiting title, the earliest response that showed member copy for its ISBN."""
     folder = workspace.stream_folder("member_alerts")
     bibs = waiting_bibs(tables).selectExpr("bib_id", "isbn AS identifier", "n_items")
-    bibs = materialize(bibs.where("identifier IS NOT NULL"))
+    bibs = side_table(bibs.where("identifier IS NOT NULL"), "identifier")
 
     def earliest(rows: DataFrame, key: str = "bib_id") -> DataFrame:
         return one_per_group(rows, [key], F.min_by, recency())
@@ -104,7 +105,7 @@ def member_alerts(tables: Tables, workspace: Workspace) -> StreamJob:
 
     def store(batch: DataFrame, _: int) -> None:
         batch = batch.where("id_kind = 'isbn'")
-        asked = materialize(possibly_among(bibs, batch, ["identifier"]))
+        asked = materialize(rows_for(bibs, batch))
         members = (
             judged(spread(possibly_among(batch, asked, ["identifier"]), scan=batch))
             .where(F.col("guess_general") == copy_rules.MEMBER)
