@@ -20,6 +20,9 @@ from shelfready.sources.tables import column_names
 
 PAIR = ["item_id", "member_rule"]
 
+# Where the result of a pair can come from.
+SOURCES = ("cache", "lookup", "no_isbn", "unanswered")
+
 # What stands for a missing ISBN in the cache and on the picklists.
 NO_ISBN = "none"
 
@@ -45,13 +48,14 @@ def entry_age(run_date: date) -> Column:
     return F.abs(age_in_days("checked_on", run_date))
 
 
-def lookup_pairs(candidate_rows: DataFrame) -> DataFrame:
-    """Each pair among the candidates with its lookup key, whose ``identifier`` may be null."""
-    is_strict = Rules.of(candidate_rows.sparkSession).strict_identifiers
-    identifier = F.when(looks_numeric("isbn"), F.col("isbn")) if is_strict else F.col("isbn")
+def lookup_pairs(candidate_rows: DataFrame, *of_item: str) -> DataFrame:
+    """Each pair among the candidates with its lookup key, whose ``identifier`` may be null.
+
+    ``of_item`` names further columns to keep, which all rows of an item share.
+    """
     return (
-        candidate_rows.groupBy(*PAIR)
-        .agg(F.min_by(identifier, "bib_id").alias("identifier"))
+        candidate_rows.groupBy(*PAIR, *of_item)
+        .agg(F.min_by(_admitted_isbn(candidate_rows), "bib_id").alias("identifier"))
         .withColumn("id_kind", copy_rules.id_kind_for_rule())
     )
 
@@ -111,24 +115,22 @@ def resolve(states: DataFrame, responses: DataFrame) -> DataFrame:
         .unionByName(states.where(f"NOT {_IS_DUE}"), allowMissingColumns=True)
         .withColumns({"source": source, "guess": copy_rules.guess_for_rule()})
         .selectExpr(*PAIR, "identifier", "source", *values)
-        .transform(with_tidy_call_numbers)
     )
 
 
-def with_tidy_call_numbers(results: DataFrame) -> DataFrame:
-    """The results without stray delimiters in ``callno``, if the rules ask for that."""
-    if not Rules.of(results.sparkSession).clean_call_numbers:
-        return results
-    return results.withColumn("callno", strip_delimiters("callno"))
-
-
 def enriched(candidate_rows: DataFrame, results: DataFrame) -> DataFrame:
-    """Every candidate row with the result of its pair; its own ``isbn`` is never null."""
+    """Every candidate row with the result of its pair, as it is shown; ``isbn`` is never null.
+
+    If the rules ask for clean call numbers, they are cleaned here and not in the cache, so that a
+    cached one is never cleaned twice.
+    """
+    if Rules.of(results.sparkSession).clean_call_numbers:
+        results = results.withColumn("callno", strip_delimiters("callno"))
     rows = skew_safe_join(candidate_rows, results.drop("identifier"), PAIR)
-    return rows.fillna({"isbn": NO_ISBN})
+    return rows.withColumn("isbn", F.coalesce(_admitted_isbn(rows), F.lit(NO_ISBN)))
 
 
-def as_entries(results: DataFrame, run_date: date) -> DataFrame:
+def as_entries(results: DataFrame, run_date: date | Column) -> DataFrame:
     """Results as cache rows, stamped with the run date."""
     stamped = {"checked_on": F.lit(run_date), "isbn": F.coalesce("identifier", F.lit(NO_ISBN))}
     return results.withColumns(stamped).select(*column_names("lookup_cache"))
@@ -137,3 +139,9 @@ def as_entries(results: DataFrame, run_date: date) -> DataFrame:
 def new_entries(results: DataFrame, run_date: date) -> DataFrame:
     """What a run writes to the cache. Misses count too; an unanswered pair keeps what it had."""
     return as_entries(results.where("source IN ('lookup', 'no_isbn')"), run_date)
+
+
+def _admitted_isbn(rows: DataFrame) -> Column:
+    """The column ``isbn``; under strict rules, null where it is no number."""
+    is_strict = Rules.of(rows.sparkSession).strict_identifiers
+    return F.when(looks_numeric("isbn"), F.col("isbn")) if is_strict else F.col("isbn")

@@ -98,24 +98,26 @@ def candidates(
     return product_join(items, titles, "mfhd_id").select(*CANDIDATE_COLUMNS)
 
 
-def distinct_candidates(tables: Tables) -> DataFrame:
+def distinct_candidates(tables: Tables, *details: str) -> DataFrame:
     """Each profile's items once, with the id and ``isbn`` of their lowest bib, and ``n_rows``.
 
     ``n_rows`` is the number of the item's rows among the profile's :func:`candidates`. Titles are
     reduced to one per MFHD and profile before they meet the items, so nothing multiplies.
+    ``details`` may ask for ``title``, ``location_id``, ``mfhd_id`` and ``create_date`` as well.
     """
+    of_lowest_bib = ("isbn", *(name for name in ("title", "location_id") if name in details))
     titles = (
         with_order_counts(titles_by_profile(tables).where(TITLE_FITS), tables)
         .where(ORDER_FITS)
         .groupBy("mfhd_id", "profile")
         .agg(
             F.min("bib_id").alias("bib_id"),
-            F.min_by("isbn", "bib_id").alias("isbn"),
+            *(F.min_by(name, "bib_id").alias(name) for name in of_lowest_bib),
             F.expr(f"sum({ROWS_PER_ITEM}) AS n_title_rows"),
         )
     )
     return skew_safe_join(pickable_items(tables), titles, "mfhd_id").selectExpr(
-        "profile", "item_id", "bib_id", "isbn", "n_copies * n_title_rows AS n_rows"
+        "profile", "item_id", "bib_id", "isbn", "n_copies * n_title_rows AS n_rows", *details
     )
 
 

@@ -6,16 +6,10 @@ Windows by profile only ever run over one point per day, so the calendar bounds
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfready.functions.dates import (
-    DISPLAY_PATTERN,
-    STAMP_PATTERN,
-    parse_stamp,
-    run_days_through,
-    stamp,
-)
+from shelfready.functions.dates import DISPLAY_PATTERN, parse_stamp, run_days_through, stamp
 from shelfready.operators.skew import skew_safe_join
 from shelfready.sources.tables import SCHEMAS, small_table
 
@@ -31,45 +25,22 @@ def unrecorded(history: DataFrame, counts: Mapping[str, int], run_date: date) ->
     return {profile: count for profile, count in counts.items() if profile not in recorded}
 
 
-def new_lines(history: DataFrame, counts: Mapping[str, int], run_date: date) -> DataFrame:
-    """The counts as lines of the run date, numbered on from the end of the history."""
+def new_lines(
+    spark: SparkSession, counts: Mapping[str, int], run_date: date, last_seq: Column
+) -> DataFrame:
+    """The counts as lines of the run date, numbered on from ``last_seq``."""
     lines = [
         (place, profile, stamp(run_date), count)
         for place, (profile, count) in enumerate(sorted(counts.items()), start=1)
     ]
-    last_seq = history.agg(F.zeroifnull(F.max("run_seq"))).scalar()
-    numbered = small_table(history.sparkSession, SCHEMAS["count_history"], lines)
+    numbered = small_table(spark, SCHEMAS["count_history"], lines)
     return numbered.withColumn("run_seq", F.col("run_seq") + last_seq)
 
 
-def reported_lines(history: DataFrame, lines: DataFrame) -> DataFrame:
-    """The readable ``lines`` that the history lacks, numbered on from its end in their order."""
-    shift = history.agg(F.zeroifnull(F.max("run_seq")) + 1).scalar()
-    shift -= lines.agg(F.min("run_seq")).scalar()
-    return _missing_from(history, lines.withColumn("run_seq", F.col("run_seq") + shift))
-
-
-def after_imported(history: DataFrame, imported: DataFrame) -> DataFrame:
-    """The history with the imported lines that it lacks, as if they had been appended first.
-
-    Their ``run_seq`` is negative and follows their dates, and within a day their counts.
-    """
-    within_day = F.row_number().over(Window.partitionBy("profile", "run_date").orderBy("n_items"))
-    day = F.datediff("run_date", F.lit(date.max)).cast("bigint") - 1
-    numbered = imported.withColumn("run_seq", day * 10**10 + within_day)
-    return _missing_from(history, numbered).unionByName(history)
-
-
-def _missing_from(history: DataFrame, lines: DataFrame) -> DataFrame:
-    missing = lines.join(readable_lines(history).select(*LINE).distinct(), LINE, "left_anti")
-    run_stamp = F.date_format("run_date", STAMP_PATTERN).alias("run_stamp")
-    return missing.select("run_seq", "profile", run_stamp, "n_items")
-
-
-def readable_lines(history: DataFrame) -> DataFrame:
-    """The lines with a real date, as ``run_date``, and a count."""
+def readable_lines(history: DataFrame, *more: str) -> DataFrame:
+    """The lines with a real date, as ``run_date``, and a count; and ``more`` of their columns."""
     run_date = parse_stamp("run_stamp").alias("run_date")
-    return history.select("run_seq", "profile", run_date, "n_items").dropna(subset=LINE)
+    return history.select("run_seq", "profile", run_date, "n_items", *more).dropna(subset=LINE)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -85,8 +56,11 @@ def daily_points(history: DataFrame) -> DataFrame:
 
 def extents(history: DataFrame) -> DataFrame:
     """Each series' range of dates and counts, and the line that was appended last."""
-    by_profile = readable_lines(history).groupBy("profile")
-    return by_profile.agg(
+    return _extents(readable_lines(history))
+
+
+def _extents(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("profile").agg(
         F.count("*").alias("n_points"),
         F.min("run_date").alias("first_date"),
         F.max("run_date").alias("last_date"),
@@ -100,11 +74,15 @@ def extents(history: DataFrame) -> DataFrame:
 
 def sparklines(history: DataFrame) -> DataFrame:
     """Every readable line with date and count scaled to 0..1 within its series."""
+    return scaled(readable_lines(history))
+
+
+def scaled(lines: DataFrame) -> DataFrame:
+    """Add ``x``, ``y`` and ``is_latest`` to readable lines."""
     x = "try_divide(datediff(run_date, first_date), datediff(last_date, first_date))"
     y = "try_divide(n_items - min_items, max_items - min_items)"
-    return skew_safe_join(readable_lines(history), extents(history), "profile").selectExpr(
-        "run_seq",
-        *LINE,
+    return skew_safe_join(lines, _extents(lines), "profile").selectExpr(
+        *lines.columns,
         f"zeroifnull({x}) AS x",
         f"zeroifnull({y}) AS y",
         "run_seq = latest_seq AS is_latest",

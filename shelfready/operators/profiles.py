@@ -49,6 +49,7 @@ def only_profiles(tables: Tables, names: Sequence[str] | None) -> Tables:
     """The extract with just the named profiles, or with all. An unknown name is refused."""
     if names is None:
         return tables
+    tables.require("report_profiles")
     chosen = tables.report_profiles.where(F.col("profile").isin(list(names)))
     if unknown := set(names) - {row.profile for row in chosen.select("profile").collect()}:
         raise ValueError(f"unknown profiles: {', '.join(sorted(unknown))}")

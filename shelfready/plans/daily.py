@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 from shelfready.cluster import run_together
 from shelfready.functions.copy_rules import MEMBER
 from shelfready.functions.dates import stamp
+from shelfready.operators.cache import SOURCES
 from shelfready.operators.history import unrecorded
 from shelfready.operators.profiles import only_profiles
 from shelfready.plans.run import PicklistRun
 from shelfready.settings import MAX_AGE, RUN_DATE
 from shelfready.sources.journal import RunJournal
-from shelfready.sources.tables import CATALOG_TABLES, Tables, small_table
+from shelfready.sources.tables import Tables, small_table
 from shelfready.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-_SOURCES = ("cache", "lookup", "no_isbn", "unanswered")
-
 
 def daily_run(
     spark: SparkSession,
@@ -48,22 +47,25 @@ def daily_run(
     the cache as the first attempt found it, and every write can be repeated, so outputs and summary
     are those of an unbroken run. The summary is also stored under ``runs`` in the workspace.
     """
-    tables = Tables(spark, data_dir)
-    tables.require(
-        "report_profiles",
-        "count_history",
-        *(CATALOG_TABLES if select else ()),
-        *(("lookup_responses", "lookup_cache") if look_up else ()),
-    )
-    workspace = Workspace(spark, work_dir)
-    run = PicklistRun(only_profiles(tables, profiles), workspace, run_date, max_age)
-    if look_up and not select:
-        workspace.stage.require(run.profiles)
+    tables = only_profiles(Tables(spark, data_dir), profiles)
+    run = PicklistRun(tables, Workspace(spark, work_dir), run_date, max_age)
+    run.require_inputs(select, look_up)
+    return run_day(run, select, look_up, first_item, last_item)[0]
 
+
+def run_day(
+    run: PicklistRun,
+    select: bool = True,
+    look_up: bool = True,
+    first_item: int | None = None,
+    last_item: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The steps of :func:`daily_run`. Returns the summary, and the candidates with verdicts."""
+    spark, workspace, run_date = run.tables.spark, run.workspace, run.run_date
     selection = [partial(run.stage, first_item, last_item)] if select else []
     run_together(spark, run.adopt_history, *selection)
 
-    options = repr((run.profiles, max_age, select, look_up, first_item, last_item)).encode()
+    options = repr((run.profiles, run.max_age, select, look_up, first_item, last_item)).encode()
     name = f"runs/{stamp(run_date)}-{hashlib.sha256(options).hexdigest()[:12]}"
     journal = RunJournal(workspace.root / name)
     start = journal.begin(workspace.cache.version(), workspace.history.version())
@@ -78,7 +80,7 @@ def daily_run(
 
     _, summary = run_together(spark, partial(run.record, counts), sum_up)
     journal.finish(start)
-    return summary
+    return summary, rows
 
 
 def _unjudged(run: PicklistRun) -> DataFrame:
@@ -92,7 +94,7 @@ def _summary(
 ) -> DataFrame:
     figures = rows.groupBy("profile").agg(
         F.count("*").alias("n_candidates"),
-        *(F.expr(f"count_if(source = '{source}') AS n_{source}") for source in _SOURCES),
+        *(F.expr(f"count_if(source = '{source}') AS n_{source}") for source in SOURCES),
         F.expr(f"count_if(guess = '{MEMBER}') AS n_member"),
     )
     exported = small_table(

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfready.cluster import materialize, run_together
-from shelfready.operators import history
+from shelfready.operators import history, history_feeds
+from shelfready.plans.daily import run_day
+from shelfready.plans.imports import import_history
 from shelfready.plans.run import PicklistRun
 from shelfready.settings import MAX_AGE, RUN_DATE
 from shelfready.sources.history_files import write_series
-from shelfready.sources.tables import Tables
+from shelfready.sources.tables import SCHEMAS, Tables, small_table
 from shelfready.sources.workspace import Workspace
+from shelfready.streaming.counts import history_lines
 
 
 def history_append(
@@ -37,6 +40,44 @@ def picklist_trends(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return points
 
 
+def update_history(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    old_files: str | None = None,
+    reported_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    max_age: int = MAX_AGE,
+) -> DataFrame:
+    """Feed one history from old files, from reported lines and by a daily run; publish its trends.
+
+    ``old_files`` is a folder of CSV histories. The reported lines are the table ``count_history``
+    in ``reported_dir`` or else in the extract, and are read as a stream. Every feed adds only the
+    lines that the history lacks, so the job can be repeated, or called again after a stop.
+    """
+    workspace = Workspace(spark, work_dir)
+    tables = Tables(spark, data_dir, count_history=small_table(spark, SCHEMAS["count_history"]))
+    run = PicklistRun(tables, workspace, run_date, max_age)
+    run.require_inputs()
+    if old_files is not None:
+        import_history(spark, old_files, workspace.root.path)
+    history_lines(Tables(spark, reported_dir or data_dir), workspace).catch_up()
+    run_day(run)
+    return publish_history(spark, workspace.root.path)
+
+
+def publish_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write ``trends`` from the stored history of the workspace ``data_dir`` alone, and return it.
+
+    Each distinct line is one point, with the ``origin`` that first delivered it.
+    """
+    workspace = Workspace(spark, data_dir)
+    points = materialize(history_feeds.points(workspace.history.entries()))
+    write_series(points, (workspace.root / "trends").path, "point_no")
+    return points
+
+
 def picklist_index(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -80,6 +121,5 @@ def picklist_count_forecast(
 
 
 def _history(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
-    workspace = Workspace(spark, work_dir)
-    own, imported = workspace.read_history(Tables(spark, data_dir)), workspace.imported_history
-    return history.after_imported(own, imported.read()) if imported.version() else own
+    stored = Workspace(spark, work_dir).history
+    return history_feeds.whole_history(stored, Tables(spark, data_dir).count_history)

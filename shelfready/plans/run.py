@@ -9,12 +9,12 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfready.cluster import materialize, run_together
-from shelfready.operators import cache, history
+from shelfready.operators import cache, history, history_feeds
 from shelfready.operators.candidates import candidates, distinct_candidates, with_rules
 from shelfready.operators.picklists import picklist_rows
 from shelfready.settings import MAX_AGE, RUN_DATE
 from shelfready.sources.picklist_files import PICKLIST_COLUMNS
-from shelfready.sources.tables import Tables
+from shelfready.sources.tables import CATALOG_TABLES, Tables
 from shelfready.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -51,13 +51,24 @@ class PicklistRun:
         """The profiles' names, in order."""
         return list(self.with_vendor)
 
+    def require_inputs(self, select: bool = True, look_up: bool = True) -> None:
+        """Refuse to start if the steps would miss a column, or the candidates of a profile."""
+        needed = ["report_profiles", "count_history", *(CATALOG_TABLES if select else ())]
+        if look_up:
+            needed.append("lookup_cache")
+        if look_up and not self.workspace.responses.live.version():
+            needed.append("lookup_responses")
+        self.tables.require(*needed)
+        if look_up and not select:
+            self.workspace.stage.require(self.profiles)
+
     def selected(self) -> DataFrame:
         """The candidates with their rules, straight from the catalog."""
         return with_rules(candidates(self.tables), self.tables.report_profiles)
 
-    def selected_once(self) -> DataFrame:
+    def selected_once(self, *details: str) -> DataFrame:
         """The distinct candidates with their rules, for jobs in which repeats do not count."""
-        return with_rules(distinct_candidates(self.tables), self.tables.report_profiles)
+        return with_rules(distinct_candidates(self.tables, *details), self.tables.report_profiles)
 
     def stage(self, first_item: int | None = None, last_item: int | None = None) -> None:
         """Select the candidates and replace these profiles' stages with them."""
@@ -76,7 +87,7 @@ class PicklistRun:
     def results(self, rows: DataFrame, cache_version: int | None = None) -> DataFrame:
         """The verdict of each pair, from the cache or from the lookup log."""
         states = materialize(self.states(rows, cache_version))
-        return cache.resolve(states, self.tables.lookup_responses)
+        return cache.resolve(states, self.workspace.responses.read(self.tables))
 
     def update_cache(self, results: DataFrame) -> None:
         """Merge the results into the stored cache, by writing the new entries alone."""
@@ -108,9 +119,8 @@ class PicklistRun:
         return cache.enriched(rows, results), picklists
 
     def adopt_history(self) -> None:
-        """Take over the history that came with the extract, unless one is stored already."""
-        if not self.workspace.history.version():
-            self.workspace.history.replace(self.tables.count_history)
+        """Take over the history that came with the extract, unless one was taken over before."""
+        history_feeds.adopt(self.workspace.history, self.tables.count_history)
 
     def exported_counts(self) -> dict[str, int]:
         """The number of records in each picklist that was ever exported; 0 for an empty one."""
@@ -121,8 +131,9 @@ class PicklistRun:
 
     def record(self, counts: dict[str, int]) -> DataFrame:
         """Append and return the day's lines that the history lacks; without any, write nothing."""
-        stored = self.workspace.history.read()
-        missing = history.unrecorded(stored, counts, self.run_date)
-        lines = history.new_lines(stored, missing, self.run_date)
+        stored = self.workspace.history
+        missing = history.unrecorded(stored.read(), counts, self.run_date)
+        last_seq = history_feeds.last_seq(stored, "run")
+        lines = history.new_lines(self.tables.spark, missing, self.run_date, last_seq)
         log.info("sizes to record: %s", missing or "none")
-        return self.workspace.history.add(lines) if missing else lines
+        return stored.add(lines, "run") if missing else lines

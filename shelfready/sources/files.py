@@ -2,7 +2,21 @@
 
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def place_in_files() -> Column:
+    """What orders the rows of a scan by ``file`` and then as they stand in it, across its splits.
+
+    Select it straight from the scan. A task reads each of its splits from start to end.
+    """
+    return F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        "_metadata.file_size",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("row_id"),
+    )
 
 
 class Folder:

@@ -6,26 +6,40 @@ from pyspark.sql import functions as F
 from shelfready.cluster import in_ranges
 from shelfready.functions.dates import parse_stamp
 from shelfready.sources.csv_dialect import READ_OPTIONS, WRITE_OPTIONS
+from shelfready.sources.files import place_in_files
 
 _OLD_LAYOUT = "run_stamp string, count_text string, profile string, misshapen_line string"
 
 
-def write_series(sparklines: DataFrame, path: str) -> None:
-    """Replace the published series: a folder of headed files per profile, in order of appending."""
-    writer = in_ranges(sparklines, "profile", "run_seq").write.partitionBy("profile")
+def write_series(sparklines: DataFrame, path: str, order: str = "run_seq") -> None:
+    """Replace the published series: a folder of headed files per profile, sorted by ``order``."""
+    writer = in_ranges(sparklines, "profile", order).write.partitionBy("profile")
     writer.options(**WRITE_OPTIONS).csv(path, mode="overwrite", header=True)
 
 
 def read_old_history(spark: SparkSession, path: str) -> DataFrame:
     """Unheaded lines of stamp, count and profile, as typed and as they were written.
 
-    ``is_readable`` tells whether a line has exactly three fields, a real date and an integer.
+    ``is_readable`` tells whether a line has exactly three fields, a real date and an integer, and
+    ``place`` orders the lines as their files have them. A large file is read by many tasks, unless
+    it has a line break inside quotes: only a reader that starts at its top can tell those.
     """
-    reader = spark.read.schema(_OLD_LAYOUT).options(**READ_OPTIONS)
+    file, lines = F.col("_metadata.file_path"), spark.read.text(path, recursiveFileLookup=True)
+    open_quotes = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    # This is a row per file, no more than Spark itself lists to plan a scan.
+    is_unsplittable = file.isin([name for (name,) in open_quotes.select(file).distinct().collect()])
+    whole, in_splits = (
+        spark.read.schema(_OLD_LAYOUT)
+        .options(**READ_OPTIONS, recursiveFileLookup=True)
+        .csv(path, multiLine=multi_line, columnNameOfCorruptRecord="misshapen_line")
+        .where(is_unsplittable == multi_line)
+        .withColumn("place", place_in_files())
+        for multi_line in (True, False)
+    )
     integer = F.regexp_substr("count_text", F.lit(r"\A[+-]?[0-9]+\z"))
     is_readable = "run_date IS NOT NULL AND n_items IS NOT NULL AND misshapen_line IS NULL"
     return (
-        reader.csv(path, columnNameOfCorruptRecord="misshapen_line")
+        whole.union(in_splits)
         .fillna({"profile": ""})
         .withColumns({"run_date": parse_stamp("run_stamp"), "n_items": integer.try_cast("bigint")})
         .withColumn("is_readable", F.expr(is_readable))

@@ -70,6 +70,14 @@ def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ())
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet files under a declared schema. Files that lack one of its columns are refused."""
+    present = spark.read.parquet(path).columns
+    if missing := [name for name in StructType.fromDDL(schema).fieldNames() if name not in present]:
+        raise ValueError(f"missing columns in {path}: {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
+
+
 class Tables:
     """The tables of one extract, a folder with ``<table>.parquet`` for each, as attributes.
 
@@ -93,6 +101,10 @@ class Tables:
         """The same extract with some tables swapped."""
         return Tables(self.spark, self._folder, **{**self._given, **frames})
 
+    def is_given(self, table: str) -> bool:
+        """Whether a DataFrame stands in for the stored table."""
+        return table in self._given
+
     def path(self, table: str) -> str:
         """Where a table is stored, as one Parquet file or as a folder of them."""
         if self._folder is None:

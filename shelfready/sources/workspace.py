@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfready.cluster import new_shared_folder
+from shelfready.functions.marc import RECORD_TYPE
 from shelfready.sources.backlog_files import BacklogFiles
 from shelfready.sources.files import Folder
+from shelfready.sources.history_log import HistoryLog
 from shelfready.sources.picklist_files import PicklistFiles
+from shelfready.sources.response_log import ResponseLog
 from shelfready.sources.stage import CandidateStage
 from shelfready.sources.tables import SCHEMAS, Tables
-from shelfready.sources.versioned import VersionedTable, last_write_wins, read_published
+from shelfready.sources.versioned import (
+    VersionedFolder,
+    VersionedTable,
+    last_write_wins,
+    read_published,
+)
 
 
 class Workspace:
@@ -22,13 +30,16 @@ class Workspace:
         self.cache = VersionedTable(
             self.root / "cache", SCHEMAS["lookup_cache"], last_write_wins("item_id", "member_rule")
         )
-        self.history = VersionedTable(
-            self.root / "history", SCHEMAS["count_history"], partition_by=["profile"]
+        self.history = HistoryLog(self.root / "history")
+        self.responses = ResponseLog(self.root / "responses")
+        self.extracts = VersionedFolder(self.root / "extracts")
+        self.load_files = VersionedFolder(self.root / "load_files")
+        self.loaded_records = VersionedTable(
+            self.root / "loaded_records", f"bib_id bigint, marc {RECORD_TYPE}, file_digest string"
         )
-        self.imported_history = VersionedTable(
-            self.root / "imported_history",
-            "profile string, run_date date, n_items bigint",
-            partition_by=["profile"],
+        self.damaged_records = VersionedTable(
+            self.root / "quarantine/damaged_records",
+            "file string, content binary, file_digest string",
         )
 
     def adopt_cache(self, tables: Tables) -> None:
@@ -41,10 +52,6 @@ class Workspace:
         version = self.cache.version() if version is None else version
         return self.cache.read(version) if version else tables.lookup_cache
 
-    def read_history(self, tables: Tables) -> DataFrame:
-        """The stored history; until one is stored, the history that came with the extract."""
-        return self.history.read() if self.history.version() else tables.count_history
-
     def stream_folder(self, name: str) -> Folder:
         """Where a stream keeps its checkpoint and its tables."""
         return self.root / "streams" / name

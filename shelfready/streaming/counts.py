@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfready.cluster import materialize
-from shelfready.operators.history import distinct_lines, readable_lines, reported_lines
-from shelfready.operators.skew import skew_safe_join
+from shelfready.operators import history_feeds
+from shelfready.operators.history import distinct_lines, readable_lines
+from shelfready.operators.skew import possibly_among, skew_safe_join
 from shelfready.operators.waiting import in_process, unshelved_titles
 from shelfready.sources.tables import Tables
 from shelfready.sources.versioned import VersionedTable
 from shelfready.sources.workspace import Workspace
-from shelfready.streaming.job import StreamJob
+from shelfready.streaming.job import StreamJob, rows_for, side_table
 
 _BACKLOG_SCHEMA = (
     "language_code string, total bigint, oldest_created timestamp_ntz,"
@@ -28,24 +29,21 @@ def backlog_counts(tables: Tables, workspace: Workspace) -> StreamJob:
     folder = workspace.stream_folder("backlog_counts")
     totals = VersionedTable(folder / "totals", _BACKLOG_SCHEMA)
     by_shelf = unshelved_titles(tables).groupBy("mfhd_id", "language_code")
-    shelves = materialize(by_shelf.agg(F.count("*").alias("n_links")))
+    shelves = side_table(by_shelf.agg(F.count("*").alias("n_links")), "mfhd_id")
+    items = side_table(possibly_among(tables.mfhd_item, shelves.read(), ["mfhd_id"]), "item_id")
     last_status_at = F.max("item_status_date").alias("last_status_at")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         stored = totals.read()
         if not stored.where(F.col("last_batch") >= batch_id).isEmpty():
             return
-        arrived = (
-            batch.groupBy("item_id")
-            .agg(F.count("*").alias("n_statuses"), last_status_at)
-            .join(tables.mfhd_item, "item_id")
-            .transform(skew_safe_join, shelves, "mfhd_id")
-            .selectExpr(
-                "language_code",
-                "n_statuses * n_links AS total",
-                "create_date AS oldest_created",
-                "last_status_at",
-            )
+        statuses = batch.groupBy("item_id").agg(F.count("*").alias("n_statuses"), last_status_at)
+        located = materialize(statuses.join(rows_for(items, batch), "item_id"))
+        arrived = skew_safe_join(located, rows_for(shelves, located), "mfhd_id").selectExpr(
+            "language_code",
+            "n_statuses * n_links AS total",
+            "create_date AS oldest_created",
+            "last_status_at",
         )
         totals.replace(
             arrived.unionByName(stored.drop("last_batch"))
@@ -64,15 +62,13 @@ def backlog_counts(tables: Tables, workspace: Workspace) -> StreamJob:
 def history_lines(tables: Tables, workspace: Workspace) -> StreamJob:
     """Store each distinct readable count line once, with the lowest ``run_seq`` it came with.
 
-    Once the workspace keeps a history of its own, the reports no longer read the arriving files.
-    New lines are then appended to that history as well.
+    The lines that the workspace's history lacks are appended to it as well.
     """
     folder = workspace.stream_folder("history_lines")
     lines = VersionedTable(folder / "lines", _HISTORY_SCHEMA, distinct_lines)
 
     def store(batch: DataFrame, _: int) -> None:
         arrived = lines.add(distinct_lines(batch))
-        if workspace.history.version():
-            workspace.history.add(reported_lines(workspace.history.read(), arrived))
+        history_feeds.append(workspace.history, arrived, "stream", F.col("run_seq"))
 
     return StreamJob(folder, readable_lines(tables.stream("count_history")), store, lines)

@@ -65,7 +65,7 @@ def test_old_histories_are_imported_once(spark, tmp_path):
     day = date(2024, 1, 2)
     assert bag(import_history(*arguments)) == {("p", 6, 2, 1, 3, day, day): 1}
     assert bag(import_history(*arguments)) == {("p", 6, 0, 3, 3, None, None): 1}
-    assert spark.read.parquet(f"{tmp_path}/work/imported_history").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/work/history").count() == 2
     assert Workspace(spark, f"{tmp_path}/work").published("quarantine/history_lines").count() == 3
 
 

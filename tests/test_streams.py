@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from shelfready.plans import streams
 from shelfready.plans.sql import statements
 from shelfready.sources.tables import SCHEMAS, Tables
+from shelfready.sources.versioned import VersionedTable
 from shelfready.sources.workspace import Workspace
 from shelfready.streaming import counts
 from shelfready.streaming.job import StreamJob
@@ -78,6 +79,37 @@ def test_five_new_responses_write_only_a_few_rows(spark, data_root, tmp_path, na
     assert written[1] - written[0] < written[0] / 10
 
 
+@pytest.mark.parametrize(
+    ("name", "n_tables"),
+    [("stream_cache_refresh", 2), ("stream_member_alerts", 1), ("stream_backlog_counts", 2)],
+)
+def test_five_new_rows_read_only_a_few_files(
+    spark, data_root, tmp_path, settings, monkeypatch, name, n_tables
+):
+    settings({"spark.sql.files.maxRecordsPerFile": "8"})
+    sample, arriving = data_root / "sf0.01", f"{SOURCES[name]}.parquet"
+    data_dir, shares, look_up = tmp_path / "extract", [], VersionedTable.look_up
+    (data_dir / arriving).mkdir(parents=True)
+    for table in SCHEMAS.keys() - {SOURCES[name]}:
+        shutil.copy(sample / f"{table}.parquet", data_dir)
+
+    def measured(table, *arguments, **options):
+        rows = look_up(table, *arguments, **options)
+        own = set(table.read().inputFiles())
+        shares.append(len(own.intersection(rows.inputFiles())) / len(own))
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "look_up", measured)
+    rows = pq.read_table(sample / arriving)
+    order = random.Random(3).sample(range(len(rows)), len(rows))
+    for number, part in enumerate([order[5:], order[:5]]):
+        pq.write_table(rows.take(part), data_dir / arriving / f"{number}.parquet")
+        shares.clear()
+        result = getattr(streams, name)(spark, str(data_dir), f"{tmp_path}/work")
+    assert len(shares) == n_tables and all(0 < share < 0.2 for share in shares)
+    assert_matches_sql(result, sample, statements()[name])
+
+
 def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
     arrivals = deliveries(awkward_dir, tmp_path / "extract", "count_history")
     next(arrivals)
