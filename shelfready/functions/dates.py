@@ -1,6 +1,6 @@
 """Calendar arithmetic that gives the same result in every session time zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +43,12 @@ def slot_start(timestamp: str, minutes: int) -> Column:
     return F.timestamp_add("MINUTE", elapsed, F.to_date(timestamp).cast("timestamp_ntz"))
 
 
+def run_days(first: date, last: date) -> list[date]:
+    """The run days from ``first`` through ``last``."""
+    days = (first + timedelta(days=n) for n in range((last - first).days + 1))
+    return [day for day in days if (day - _A_TUESDAY).days % 7 < _RUN_DAYS_PER_WEEK]
+
+
 def run_days_through(day: Column | str) -> Column:
     """A counter that rises by one on every run day; differences count the run days between."""
     days = F.datediff(day, F.lit(_A_TUESDAY))

@@ -5,6 +5,9 @@ from datetime import date
 # The day that reports are computed for unless the caller names another.
 RUN_DATE = date(2024, 2, 1)
 
+# The day from which the response log is replayed unless the caller names another.
+FIRST_LOGGED_DAY = date(2023, 8, 1)
+
 # Days after which a cached verdict is looked up again.
 MAX_AGE = 30
 
