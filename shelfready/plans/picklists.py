@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfready.cluster import materialize
-from shelfready.operators import cache, cache_reports, picklists
+from shelfready.operators import cache, cache_reports, carts, picklists
 from shelfready.operators.profiles import Profile, profile_table
 from shelfready.plans.run import PicklistRun
 from shelfready.settings import MAX_AGE, RUN_DATE
+from shelfready.sources.cart_files import write_cart_lists
 from shelfready.sources.tables import Tables
 from shelfready.sources.workspace import Workspace
 
@@ -63,6 +64,29 @@ def build_picklists(
     return PicklistRun.open(spark, data_dir, work_dir, run_date, max_age).build_picklists()
 
 
+def cart_pull_lists(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    cart_size: int = 25,
+    run_date: date = RUN_DATE,
+    max_age: int = MAX_AGE,
+) -> DataFrame:
+    """Turn the overlapping picklists into cart lists by location, and write them to ``carts``.
+
+    Every listed item is fetched once, by the most specialised team that wants it: the one with the
+    shortest picklist.
+    """
+    run = PicklistRun.open(spark, data_dir, work_dir, run_date, max_age)
+    details = "location_id", "mfhd_id", "title"
+    listed = _enriched(run, run.selected_once(*details), *details).where(picklists.is_kept())
+    listed = listed.select("profile", "item_id", "bib_id", *details)
+    filled = materialize(carts.filled_carts(listed, run.tables.item_barcode, cart_size))
+    write_cart_lists(filled, run.workspace.root / "carts", run.profiles)
+    return filled
+
+
 def custom_report(
     spark: SparkSession,
     data_dir: str,
