@@ -8,7 +8,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from fractions import Fraction
 from importlib import import_module
@@ -28,6 +28,7 @@ Job = Callable[..., DataFrame]
 # How an option is read, by the annotation of its argument.
 _OPTION_KINDS = {
     bool: {"action": argparse.BooleanOptionalAction},
+    bool | None: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
@@ -36,11 +37,13 @@ _OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Fraction: {"type": Fraction},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[int] | None: {"type": int, "nargs": "+"},
     Sequence[str] | None: {"nargs": "+"},
+    Mapping[str, Sequence[str]] | None: {"type": json.loads, "metavar": "JSON"},
     dict[str, ItemRange] | None: {"type": json.loads, "metavar": "JSON"},
     dict[str, float] | None: {"type": json.loads, "metavar": "JSON"},
     Profile: {"type": lambda text: Profile(**json.loads(text)), "metavar": "JSON"},
-    CatalogDatabase: {"type": CatalogDatabase, "metavar": "JDBC_URL", "required": True},
+    CatalogDatabase: {"type": CatalogDatabase, "metavar": "JDBC_URL"},
 }
 
 
@@ -92,5 +95,6 @@ def _parser(named_jobs: dict[str, Job]) -> argparse.ArgumentParser:
         for option in list(inspect.signature(job).parameters.values())[2:]:
             default = date.today() if option.name == "run_date" else option.default
             flag = f"--{option.name.replace('_', '-')}"
-            command.add_argument(flag, default=default, **_OPTION_KINDS[option.annotation])
+            kind = _OPTION_KINDS[option.annotation]
+            command.add_argument(flag, default=default, required=default is option.empty, **kind)
     return parser

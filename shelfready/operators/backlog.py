@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfready.cluster import materialize
@@ -28,13 +28,18 @@ AGE_BANDS = {
 }
 
 
-def with_language_group(rows: DataFrame, language: str) -> DataFrame:
-    """The rows whose language, in the named column, is in a group, with that ``lang_group``."""
+def language_group(spark: SparkSession, language: str) -> Column:
+    """The group of the language in the named column, by the rules of the session, or null."""
     cases = (
         f"WHEN {language} IN ({sql_list(*codes)}) THEN {sql_list(group)}"
-        for group, codes in Rules.of(rows.sparkSession).language_groups.items()
+        for group, codes in Rules.of(spark).language_groups.items()
     )
-    grouped = rows.withColumn("lang_group", F.expr(f"CASE {' '.join(cases)} END"))
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def with_language_group(rows: DataFrame, language: str) -> DataFrame:
+    """The rows whose language, in the named column, is in a group, with that ``lang_group``."""
+    grouped = rows.withColumn("lang_group", language_group(rows.sparkSession, language))
     return grouped.where("lang_group IS NOT NULL")
 
 

@@ -8,7 +8,7 @@ reports which only count never form the combinations. Where they are formed, a h
 gift collection is cut into tiles.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfready.cluster import materialize_together
@@ -74,10 +74,14 @@ def counted_titles(tables: Tables, **details: Column) -> DataFrame:
     return unshelved_titles(tables.replace(bib_mfhd=links), **details)
 
 
+def is_in_process(spark: SparkSession) -> Column:
+    """Whether a status row says "in process", by the rules of the session."""
+    return F.col("item_status").isin(Rules.of(spark).statuses)
+
+
 def in_process(item_status: DataFrame) -> DataFrame:
     """The status rows that say "in process"."""
-    code = Rules.of(item_status.sparkSession).in_process_status
-    return item_status.where(F.col("item_status") == code)
+    return item_status.where(is_in_process(item_status.sparkSession))
 
 
 def items_in_process(tables: Tables) -> DataFrame:

@@ -30,22 +30,29 @@ class Rules:
     """A library's choices.
 
     Attributes:
-        in_process_status: The item status that means "in process".
+        in_process_status: The item status that means "in process", or several.
         subject_tags: The tags that count as a subject in the member-copy rules.
         strict_identifiers: Treat text such as ``cloth:`` as no ISBN, instead of looking it up.
-        clean_call_numbers: Remove stray subfield delimiters from the call numbers of verdicts.
+        clean_call_numbers: Show the call numbers of verdicts without stray subfield delimiters.
         language_groups: The languages of the backlog reports, by group.
     """
 
-    in_process_status: int = 22
+    in_process_status: int | Sequence[int] = 22
     subject_tags: Sequence[str] = SUBJECT_TAGS
     strict_identifiers: bool = False
     clean_call_numbers: bool = False
     language_groups: Mapping[str, Sequence[str]] = field(default_factory=LANGUAGE_GROUPS.copy)
 
     def __post_init__(self):
-        if not (self.subject_tags and self.language_groups and all(self.language_groups.values())):
-            raise ValueError("subject_tags and language_groups must not be empty")
+        groups = self.language_groups
+        if not all([self.statuses, self.subject_tags, groups, *groups.values()]):
+            raise ValueError("statuses, subject tags and language groups must not be empty")
+
+    @property
+    def statuses(self) -> list[int]:
+        """All item statuses that mean "in process"."""
+        status = self.in_process_status
+        return [status] if isinstance(status, int) else list(status)
 
     @classmethod
     def parse(cls, text: str) -> "Rules":
@@ -60,3 +67,11 @@ class Rules:
     def apply(self, spark: SparkSession) -> None:
         """Make these the rules of the jobs that are called in this session from now on."""
         spark.conf.set(RULES_SETTING, json.dumps(asdict(self)))
+
+    def session(self, spark: SparkSession) -> SparkSession:
+        """A session like ``spark``, on the same cluster, in which alone these rules hold."""
+        twin = spark.newSession()
+        for key, value in spark.conf.getAll.items() - twin.conf.getAll.items():
+            twin.conf.set(key, value)
+        self.apply(twin)
+        return twin

@@ -7,10 +7,13 @@ import pytest
 from shelfready.cli import main
 from shelfready.plans.backlog import treemap_export
 from shelfready.plans.cache import lookup_worklist
+from shelfready.plans.daily import daily_run
 from shelfready.plans.picklists import enrich_candidates
+from shelfready.plans.site import run_with_rules
 from shelfready.rules import RULES_SETTING, Rules
 from shelfready.settings import RUN_DATE
-from tests.support import answers, assert_rows, field, record, shelved, write_extract
+from shelfready.sources.workspace import Workspace
+from tests.support import answers, assert_rows, bag, field, record, shelved, write_extract
 
 WEAK = "in oclc but not member"
 
@@ -70,6 +73,45 @@ def test_another_status_code_on_the_command_line(spark, data_dir, settings, tmp_
     assert_rows(spark.read.parquet(output).select("item_id"), (3,))
 
 
+def test_five_settings_hold_for_one_call_and_the_cache_stays_uncleaned(spark, data_dir, tmp_path):
+    result = run_with_rules(
+        spark,
+        data_dir,
+        str(tmp_path),
+        in_process_status=[22, 23],
+        subject_tags=["752"],
+        strict_identifiers=True,
+        clean_call_numbers=True,
+        language_groups={"English": ["eng"]},
+    )
+    assert_rows(
+        result.drop("profile", "bib_id", "n_rows"),
+        (0, "1x", "lookup", "member", "PR1.A1", True, "English", 4),
+        (1, "none", "no_isbn", "", "", False, "English", 4),
+        (2, "2", "cache", "", "QL1.B2", False, "English", 4),
+        (3, "3", "unanswered", "", "", False, "English", 4),
+    )
+    workspace = Workspace(spark, str(tmp_path))
+    entries = workspace.cache.read().select("isbn", "callno")
+    assert_rows(entries, ("1x", "PR1 ‡ .A1"), ("none", ""), (None, "QL1 ‡ .B2"))
+    assert_rows(workspace.picklists.read().select("callno"), ("PR1.A1",))
+    assert_rows(workspace.history.read(), (1, "english", "20240201", 1))
+    assert Rules.of(spark) == Rules()
+
+
+def test_without_settings_the_outputs_are_the_usual_ones(spark, awkward_dir, tmp_path):
+    def outputs(name):
+        workspace = Workspace(spark, f"{tmp_path}/{name}")
+        tables = [part.read() for part in (workspace.cache, workspace.picklists, workspace.history)]
+        tables += [workspace.backlog.read_snapshot(RUN_DATE), workspace.stage.read(["plain"])]
+        return list(map(bag, [*tables, spark.read.text(f"{tmp_path}/{name}/backlog/treemap")]))
+
+    run_with_rules(spark, awkward_dir, f"{tmp_path}/together")
+    for job in (daily_run, treemap_export):
+        job(spark, awkward_dir, f"{tmp_path}/apart")
+    assert outputs("together") == outputs("apart")
+
+
 def test_unknown_and_empty_rules_are_refused():
     with pytest.raises(TypeError, match="status"):
         Rules.parse('{"status": 23}')
