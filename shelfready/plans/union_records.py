@@ -4,7 +4,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfready.operators import copy_reports, linking
+from shelfready.cluster import materialize
+from shelfready.operators import copy_reports, linking, shelflist
 from shelfready.sources.tables import Tables
 from shelfready.sources.workspace import Workspace
 
@@ -20,6 +21,22 @@ def copy_overlay(spark: SparkSession, data_dir: str, work_dir: str | None = None
     return Workspace(spark, work_dir).publish("overlays", overlays)
 
 
+def shelflist_assignment(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Give waiting MFHDs the call number of their member copy, and find their place on the shelf.
+
+    Numbers that nothing else at the location has are published as ``shelflist/updates``, in the
+    shape of ``mfhd_master``. Those that would be used twice go to ``shelflist/review``.
+    """
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, work_dir)
+    places = materialize(shelflist.placed(shelflist.proposals(tables), tables.mfhd_master))
+    update = "mfhd_id", "location_id", "call_no AS normalized_call_no"
+    workspace.publish("shelflist/updates", places.where("n_clashes = 0").selectExpr(*update))
+    workspace.publish("shelflist/review", places.where("n_clashes > 0"))
+    return places
+
+
 def vendor_copy_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendors, compared by how many of the waiting titles they supplied have member copy."""
     return copy_reports.vendor_yield(Tables(spark, data_dir))
