@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfready.operators import backlog
+from shelfready.operators import backlog, waiting_times
 from shelfready.settings import RUN_DATE
 from shelfready.sources.tables import Tables
 from shelfready.sources.workspace import Workspace
@@ -61,3 +61,10 @@ def approx_backlog_age_quantiles(
 ) -> DataFrame:
     """Estimates of the typical and the extreme waiting time for each language."""
     return backlog.age_quantiles(Tables(spark, data_dir), run_date)
+
+
+def time_to_catalogue(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """How quickly items leave the backlog in each language group, counting those still in it."""
+    return waiting_times.survival_curves(waiting_times.waits(Tables(spark, data_dir), run_date))
