@@ -50,7 +50,7 @@ class Runs(NamedTuple):
 def collapse(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, ``runs`` and the ``text`` without its repetitions.
 
-    The runs have ``start``, ``length`` and ``period`` in words, and are ordered by start and period.
+    The runs have ``start``, ``length`` and ``period`` in words, in order of start and period.
     They may overlap and nest. A word goes if any run has it after its first period, and the others
     are joined by one space. A text that is null or has no word gives no runs and an empty text.
     Repeated rows each get their result, and an empty table stays empty. Nothing is shuffled.

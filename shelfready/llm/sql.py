@@ -94,7 +94,8 @@ WITH drawn AS (
         doc_id,
         coalesce(text, '') AS whole,
         length(whole) AS n,
-        [('0x' || substr(sha256(concat('1:', doc_id)), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+        sha256(concat('1:', doc_id)) AS digest,
+        [('0x' || substr(digest, 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
     FROM documents
 ), cut AS (
     SELECT
