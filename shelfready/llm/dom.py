@@ -1,13 +1,19 @@
 """The tree of a page's block elements, and simple tree matching between two such trees.
 
 The matching is that of Wuu Yang, "Identifying Syntactic Differences Between Two Programs" (1991).
+Trees are flat lists and nothing here recurses, so a page may have any depth and any width.
 """
 
 import re
 from collections import Counter
 from html import unescape
+from itertools import product
 from typing import NamedTuple
 
+import numpy as np
+
+from shelfready.llm import markup_hints
+
 # HTML elements: those that part a page into regions, the other blocks, those without an end tag,
 # and those whose content is not shown as text.
 DIVISIONS = frozenset("article aside div footer form header main nav section td".split())
@@ -18,6 +24,8 @@ _BLOCKS = DIVISIONS | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = frozenset("audio button canvas dialog object select svg template video".split())
 _RAW_TEXT = "iframe|noscript|script|style|textarea|title"
+# Trees are matched on the elements that are divisions or lead to some.
+_MATCHED = DIVISIONS | {"table", "tr"}
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -31,51 +39,58 @@ _IMPLIED_ENDS = {
 # Whatever starts as markup matches, to the end of the page if need be, so nothing is scanned twice.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
-    rf"([^<]+)|<({_RAW_TEXT})(?=[\s/>]).*?(?:</\2\s*>|\Z)|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>?"
-    r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*>?|(<)",
+    rf"([^<]+)|<({_RAW_TEXT})(?=[\s/>])(.*?)(?:</\2\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*>?|(<)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read thousands of digits. Eight are enough to be beyond the last character.
 _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# Deeper elements become siblings, as they do in browsers. Their text stays.
-_MAX_DEPTH = 100
-# In a shape, a run of alike siblings has this many places, and an element this many children.
-_MAX_RUN = 3
-_MAX_CHILDREN = 64
+# A tree of divisions as its distinct subtrees, each a label and the numbers of its children.
+# Children come before their parents, and the root is last.
+Shape = list[tuple[str, tuple[int, ...]]]
 
 
 class Text(NamedTuple):
-    """A run of text between block boundaries, and how many of its characters are in links."""
+    """A run of text between block boundaries, its characters in links, and its element's number."""
 
     text: str
     link_chars: int
+    owner: int
+
+
+class Element(NamedTuple):
+    """A block element with its class, id and role ``names``, and the number of its ``parent``."""
+
+    tag: str
+    names: markup_hints.Names
+    label: str
+    parent: int
 
 
-class Element:
-    """A block element. ``names`` are the words of its class, id and role, without numbers."""
+class Page(NamedTuple):
+    """A page's elements, from the root on, and its texts, both in page order."""
 
-    __slots__ = ("tag", "names", "label", "content", "depth")
+    title: str
+    elements: list[Element]
+    texts: list[Text]
 
-    def __init__(self, tag: str, names: tuple[str, ...] = (), depth: int = 0):
-        self.tag, self.names, self.depth = tag, names, depth
-        self.label = ".".join((tag, *names))
-        self.content: list[Element | Text] = []
 
+def parse(html: str) -> Page:
+    """The tree of any string, however broken its markup, without what a reader would not see.
 
-def parse(html: str) -> Element:
-    """The tree of any string, however broken its markup, without what a reader would not see."""
-    root = Element("body")
+    Adverts inside a line of text are left out too, since they are no blocks that could go later.
+    """
+    title, elements, texts = "", [Element("body", (), "body", 0)], []
     # For each open element: its tag, the block that takes its text, and whether it is unseen.
-    stack, n_open = [("", root, False)], Counter()
+    stack, n_open = [("", 0, False)], Counter()
     run, linked = [], []
 
     def end_run():
         if text := " ".join("".join(run).split()):
-            stack[-1][1].content.append(Text(text, len(" ".join(" ".join(linked).split()))))
+            texts.append(Text(text, len(" ".join(" ".join(linked).split())), stack[-1][1]))
         run.clear()
         linked.clear()
 
@@ -88,8 +103,10 @@ def parse(html: str) -> Element:
             if ended == tag:
                 return
 
-    for text, _, is_end, tag, attributes, bracket in _TOKEN.findall(html):
+    for text, raw_tag, raw_text, is_end, tag, attributes, bracket in _TOKEN.findall(html):
         if not tag:
+            if raw_tag and not title and raw_tag.lower() == "title":
+                title = raw_text
             if (text or bracket) and not stack[-1][2]:
                 run.append(_decoded(text) if "&" in text else text or bracket)
                 if n_open["a"]:
@@ -106,70 +123,122 @@ def parse(html: str) -> Element:
                 close(tag)
         elif is_block or not attributes.endswith("/") or tag == "a":
             for ended in ("p", *_IMPLIED_ENDS.get(tag, ())) if is_block else ():
-                if stack[-1][1].tag == ended:
+                if elements[stack[-1][1]].tag == ended:
                     close(ended)
             _, block, unseen = stack[-1]
             names, hidden = _read_attributes(attributes) if attributes else ((), False)
             hidden = hidden or tag in _UNSEEN
-            if is_block and block.depth < _MAX_DEPTH:
-                block.content.append(block := Element(tag, names, block.depth + 1))
+            if is_block:
+                label = ".".join((tag, *map("-".join, names)))
+                elements.append(Element(tag, names, label, block))
+                block = len(elements) - 1
+            elif names:
+                hidden = hidden or markup_hints.is_advert(names)
             if is_block or tag == "a" or n_open[tag] or hidden and tag not in ("html", "body"):
                 stack.append((tag, block, unseen or hidden))
                 n_open[tag] += 1
     end_run()
-    return root
+    return Page(title, elements, texts)
 
 
 def _decoded(text: str) -> str:
     return unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
 
 
-def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
+def _read_attributes(attributes: str) -> tuple[markup_hints.Names, bool]:
     """An element's names, and whether it is hidden."""
     values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
     named = " ".join([values[name] for name in ("class", "id", "role") if name in values])
     hidden = "hidden" in values or "style" in values and _INVISIBLE_STYLE.search(values["style"])
-    return tuple(map(str.lower, _NAME.findall(named))), bool(hidden)
-
-
-def shape(element: Element) -> tuple:
-    """The tree of divisions as ``(label, children)``, cut to a size that is cheap to match with."""
-    children = []
-    for child in map(shape, divisions(element)):
-        if children[-_MAX_RUN:] != [child] * _MAX_RUN:
-            children.append(child)
-    del children[_MAX_CHILDREN // 2 : -_MAX_CHILDREN // 2]
-    return element.label, children
+    return markup_hints.names_in(named), bool(hidden)
 
 
-def divisions(element: Element) -> list[Element]:
-    """The children that are divisions or lead to some."""
-    children = (child for child in element.content if type(child) is Element)
-    return [child for child in children if child.tag in DIVISIONS or child.tag in ("table", "tr")]
+def shape(page: Page) -> Shape:
+    """The whole tree of a page's divisions."""
+    subtrees = {}
+    _number_subtrees(page, subtrees)
+    return list(subtrees)
 
 
-def match(element: Element, model: tuple) -> list[tuple[Element, int]]:
-    """The largest matching below two matched nodes that keeps labels, parents and sibling order.
+def match(page: Page, model: Shape) -> dict[int, int]:
+    """The largest matching of divisions that keeps labels, parents and the order of siblings.
 
-    Each matched element comes with the place of its partner among that one's siblings.
+    The number of each matched element maps to the place of its partner among that one's siblings.
+    Among equally large matchings, earlier siblings are preferred.
     """
-    children, partners = divisions(element), model[1]
-    sizes = [[0] * (len(partners) + 1) for _ in range(len(children) + 1)]
-    below = {}
-    for i in reversed(range(len(children))):
-        for j in reversed(range(len(partners))):
-            sizes[i][j] = max(sizes[i + 1][j], sizes[i][j + 1])
-            if children[i].label == partners[j][0]:
-                below[i, j] = match(children[i], partners[j])
-                sizes[i][j] = max(sizes[i][j], 1 + len(below[i, j]) + sizes[i + 1][j + 1])
-
-    matched, i, j = [], 0, 0
-    while sizes[i][j]:
-        if (i, j) in below and sizes[i][j] == 1 + len(below[i, j]) + sizes[i + 1][j + 1]:
-            matched += [(children[i], j), *below[i, j]]
+    known = {(label, tuple(children)): n for n, (label, children) in enumerate(model)}
+    children_of, root = _number_subtrees(page, known)
+    subtrees = list(known)
+    alignments = _alignments(subtrees, root, len(model) - 1)
+    places, matched = {}, [(0, root, len(model) - 1)]
+    for element, ours, theirs in matched:
+        own, other = subtrees[ours][1], subtrees[theirs][1]
+        for i, j in enumerate(range(len(own))) if ours == theirs else alignments[ours, theirs]:
+            places[children_of[element][i]] = j
+            matched.append((children_of[element][i], own[i], other[j]))
+    return places
+
+
+def _number_subtrees(page: Page, known: dict) -> tuple[dict[int, list[int]], int]:
+    """Add a page's subtrees to those ``known``; return each division's children, and the root."""
+    children_of, numbers = {0: []}, {}
+    for n, element in enumerate(page.elements):
+        if element.tag in _MATCHED and element.parent in children_of:
+            children_of[element.parent].append(n)
+            children_of[n] = []
+    for n, children in reversed(children_of.items()):
+        subtree = page.elements[n].label, tuple(map(numbers.get, children))
+        numbers[n] = known.setdefault(subtree, len(known))
+    return children_of, numbers[0]
+
+
+def _alignments(subtrees: Shape, ours: int, theirs: int) -> dict[tuple[int, int], list]:
+    """The best pairs of children, for any two unequal subtrees that could match below two roots."""
+    rivals, waiting = {}, [(ours, theirs)]
+    for pair in waiting:
+        if pair[0] != pair[1] and pair not in rivals:
+            kinds = product(*(set(subtrees[n][1]) for n in pair))
+            rivals[pair] = [(a, b) for a, b in kinds if subtrees[a][0] == subtrees[b][0]]
+            waiting += rivals[pair]
+
+    sizes, alignments = Counter(), {}
+    for n, (_, children) in enumerate(subtrees):
+        sizes[n, n] = 1 + sum(sizes[child, child] for child in children)
+    for pair in sorted(rivals):
+        own, other = (subtrees[n][1] for n in pair)
+        alignments[pair] = _align(own, other, sizes) if rivals[pair] else []
+        sizes[pair] = 1 + sum(sizes[own[i], other[j]] for i, j in alignments[pair])
+    return alignments
+
+
+def _align(ours: tuple, theirs: tuple, sizes: Counter) -> list[tuple[int, int]]:
+    """The pairs of places, in order on both sides, whose matchings have the largest sum of sizes.
+
+    The rows are halved as by Hirschberg (1975), so that no table of all pairs of places is kept.
+    """
+    kinds, columns = np.unique(theirs, return_inverse=True)
+    gains = {own: np.array([sizes[own, kind] for kind in kinds.tolist()]) for own in set(ours)}
+
+    def best_sums(rows: tuple, columns: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(columns) + 1, np.int64)
+        for own in rows:
+            sums[1:] = np.maximum.accumulate(np.maximum(sums[1:], sums[:-1] + gains[own][columns]))
+        return sums
+
+    pairs, parts = [], [(0, len(ours), 0, len(theirs))]
+    for i, i_stop, j, j_stop in parts:
+        # Nothing matches a subtree better than its equal does.
+        while i < i_stop and j < j_stop and ours[i] == theirs[j]:
+            pairs.append((i, j))
             i, j = i + 1, j + 1
-        elif sizes[i][j] == sizes[i + 1][j]:
-            i += 1
-        else:
-            j += 1
-    return matched
+        if i == i_stop or j == j_stop:
+            continue
+        middle = (i + i_stop + 1) // 2
+        upper = best_sums(ours[i:middle], columns[j:j_stop])
+        lower = best_sums(ours[middle:i_stop][::-1], columns[j:j_stop][::-1])[::-1]
+        cut = j + int(np.argmax(np.where(upper + lower == (upper + lower).max(), upper, -1)))
+        if middle < i_stop:
+            parts += [(i, middle, j, cut), (middle, i_stop, cut, j_stop)]
+        elif cut > j:
+            pairs.append((i, cut - 1))
+    return pairs

@@ -9,11 +9,15 @@
    of its designs that have its region.
 4. The wrapper is applied to the stored blocks.
 
-What the markup itself sets apart, such as ``nav`` or a class ``ad``, is never content. That decides
-where a host has too few pages to compare. A host's pages never meet in one task.
+A text is template only if different *stories* share it: pages with other titles or headlines.
+Versions of one story therefore prove nothing, however many there are. What the markup suggests,
+such as ``nav`` or a class ``ad``, decides only what the wrapper leaves open. A host's pages never
+meet in one task.
 """
 
 import json
+from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,21 +29,20 @@ from shelfready.cluster import materialize, new_shared_folder
 from shelfready.llm import dom
 from shelfready.llm.arrays import as_objects
 from shelfready.llm.joins import join_small_or_large
-from shelfready.llm.page_blocks import BLOCK_TYPE, Block, aligned_blocks, article
+from shelfready.llm.page_blocks import PAGE_SCHEMA, Block, Frame, aligned_page, article
 from shelfready.llm.texts import BATCH_BYTES, text_batches, whole_text
 from shelfready.operators.skew import skew_safe_join
 
 # A layout is chosen among up to this many pages. It only names the slots; all pages judge them.
 _LAYOUT_CANDIDATES = 5
-# A slot is usual among some pages if it is on three, and on more than one group of copies may fill.
-_USUAL_AMONG = "(n_pages >= 3 AND n_pages >= 0.4 * {})".format
-# What recurs under one headline only may be an article's near copies. It counts if it is all over
-# the host, or if the host's headlines tell no pages apart.
-_BEYOND_COPIES = f"(one_headline OR {_USUAL_AMONG('host_pages')})"
-# It is template if it mostly holds what another page has there too, or mostly links.
-_CONSTANT_SLOT = "n_recurring >= 0.8 * n_pages OR heading != 1 AND link_chars >= 0.8 * n_chars"
+# A slot is usual among some pages if it is on more of them than one group of copies may fill.
+_USUAL_AMONG = "n_pages >= 0.4 * {}".format
+# It is template if it mostly holds what another story has there too, or mostly links.
+_CONSTANT_SLOT = "n_shared >= 0.8 * n_pages OR heading = 0 AND link_chars >= 0.8 * n_chars"
 # A single text among varying ones, such as a closing line, needs more proof.
-_CONSTANT_TEXT = f"n_pages >= 5 AND n_pages >= 0.9 * slot_pages AND (shared OR {_BEYOND_COPIES})"
+_CONSTANT_TEXT = "n_pages >= 5 AND n_pages >= 0.9 * slot_pages"
+_IN_SEVERAL_STORIES = "first_story < last_story"
+_NO_LAYOUT = json.dumps(dom.shape(dom.parse("")))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -48,19 +51,25 @@ def extract(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space and ``br`` inside a block become one space, and
     blocks are joined in page order by ``\\n``. A page that is null, empty or all template has an
     empty text. A page whose address names no host is judged by its own markup and text. Pages with
-    the same text count once in the wrapper, and each gets its own result.
+    the same text count once in the wrapper, and each gets its own result. Of equally good regions
+    the first wins, and of equally typical layouts that of the page with the least hash. An empty
+    table stays empty.
     """
     pages = pages.selectExpr("page_id", "url", "html AS text")
     pages = pages.select("page_id", "url", _host("url"), whole_text())
-    path = new_shared_folder(pages.sparkSession)
-    aligned = _aligned(join_small_or_large(pages, _layouts(pages), "host", "left"))
-    aligned.write.parquet(path, compression="zstd")
-    aligned = pages.sparkSession.read.schema(aligned.schema).parquet(path)
-    regions = F.expr("array_sort(array_distinct(filter(blocks, b -> NOT b.furniture).region))")
+    aligned = _stored(_aligned(join_small_or_large(pages, _layouts(pages), "host", "left")))
+    regions = F.array_sort(F.array_distinct("blocks.region"))
     aligned = aligned.withColumn("outline", F.xxhash64("host", regions))
     return _articles(join_small_or_large(aligned, _wrappers(aligned), "outline", "left"))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Blocks take far less room as Parquet than in a checkpoint."""
+    path = new_shared_folder(rows.sparkSession)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _host(url: str) -> Column:
     host = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
     return F.nullif(F.lower(host), F.lit("")).alias("host")
@@ -84,16 +93,15 @@ def _layouts(pages: DataFrame) -> DataFrame:
 
 def _aligned(pages: DataFrame) -> DataFrame:
     carried = pages.select("page_id", "url", "host").schema
-    added = StructType.fromDDL(f"texts array<string>, blocks array<{BLOCK_TYPE}>")
-    schema = StructType([*carried, *added])
+    schema = StructType([*carried, *StructType.fromDDL(PAGE_SCHEMA)])
     arrow_schema = to_arrow_schema(schema)
 
     def align(batches):
         for batch in text_batches(batches, BATCH_BYTES):
-            layouts = map(json.loads, as_objects(batch["layout"].fill_null('["", []]')))
+            layouts = map(json.loads, as_objects(batch["layout"].fill_null(_NO_LAYOUT)))
             trees = map(dom.parse, as_objects(batch["text"]))
-            texts, blocks = zip(*map(aligned_blocks, trees, layouts))
-            columns = [*batch.select(carried.fieldNames()).columns, texts, blocks]
+            added = zip(*map(aligned_page, trees, layouts))
+            columns = [*batch.select(carried.fieldNames()).columns, *added]
             yield pa.record_batch(columns, schema=arrow_schema)
 
     return pages.mapInArrow(align, schema)
@@ -105,9 +113,9 @@ def _wrappers(aligned: DataFrame) -> DataFrame:
     An outline is a host with the set of regions that a page has. Only those regions are listed, so
     a page's wrapper does not grow with the regions of the host's other designs.
     """
-    pages = materialize(_distinct_pages(aligned))
+    pages = _stored(_distinct_pages(aligned))
     slots = materialize(_judged_slots(pages))
-    varying = "if(constant, 0, n_chars - link_chars) / design_pages"
+    varying = "if(constant OR heading > 0, 0, n_chars - link_chars) / design_pages"
     of_slots = slots.selectExpr(
         "host",
         "region",
@@ -115,13 +123,13 @@ def _wrappers(aligned: DataFrame) -> DataFrame:
         f"if({_USUAL_AMONG('design_pages')}, {varying}, null) AS yield",
     )
     place = ["host", "region", "slot"]
-    around = slots.selectExpr(*place, "n_pages AS slot_pages", "host_pages", "one_headline")
+    around = slots.selectExpr(*place, "n_pages AS slot_pages")
     texts = "inline(array_distinct(transform(blocks, b -> (b.region, b.slot, b.digest))))"
     of_texts = (
-        pages.selectExpr("host", "headline", texts)
+        pages.selectExpr("host", "story", texts)
         .groupBy(*place, "digest")
-        .agg(F.count("*").alias("n_pages"), _under_several_headlines().alias("shared"))
-        .where("n_pages > 1")
+        .agg(F.count("*").alias("n_pages"), *_stories())
+        .where(_IN_SEVERAL_STORIES)
         .transform(skew_safe_join, around, place)
         .where(_CONSTANT_TEXT)
         .selectExpr("host", "region", "digest AS key")
@@ -144,22 +152,17 @@ def _wrappers(aligned: DataFrame) -> DataFrame:
 
 
 def _distinct_pages(aligned: DataFrame) -> DataFrame:
-    """Each host's different pages, without furniture, and with hashes of design and headline.
-
-    A page without a headline is placed by its first block and named by all its text.
-    """
+    """Each host's different pages, with their design: where the headline or the first block is."""
     described = "(b.slot, b.region, b.digest, b.n_chars, b.link_chars, b.heading)"
     return (
-        aligned.where("host IS NOT NULL")
-        .withColumn("blocks", F.expr("filter(blocks, block -> NOT block.furniture)"))
-        .where("size(blocks) > 0")
+        aligned.where("host IS NOT NULL AND size(blocks) > 0")
         .withColumn("level", F.expr("array_min(array_remove(blocks.heading, 0))"))
         .withColumn("top", F.expr("filter(blocks, b -> b.heading = zeroifnull(level))"))
         .selectExpr(
             "host",
             "outline",
             "xxhash64(if(level = 1, array_distinct(top.path), slice(top.path, 1, 1))) AS design",
-            "hash(top.digest) AS headline",
+            "story",
             f"transform(blocks, b -> {described}) AS blocks",
         )
         .distinct()
@@ -168,9 +171,6 @@ def _distinct_pages(aligned: DataFrame) -> DataFrame:
 
 def _judged_slots(pages: DataFrame) -> DataFrame:
     """The slots that are usual among their peers, their counts, and if they are ``constant``."""
-    hosts = pages.groupBy("host").agg(
-        F.count("*").alias("host_pages"), (~_under_several_headlines()).alias("one_headline")
-    )
     design = ["host", "design"]
     designs = pages.groupBy(*design).agg(F.count("*").alias("design_pages"))
     regions = (
@@ -180,7 +180,7 @@ def _judged_slots(pages: DataFrame) -> DataFrame:
         .transform(skew_safe_join, designs, design)
     )
     blocks = pages.withColumn("content", F.xxhash64("blocks.digest")).select(
-        *design, "headline", "content", F.inline("blocks")
+        *design, "story", "content", F.inline("blocks")
     )
 
     slot = ["host", "region", "slot", "heading"]
@@ -191,22 +191,20 @@ def _judged_slots(pages: DataFrame) -> DataFrame:
     )
     sizes = [F.sum(name).alias(name) for name in ("n_chars", "link_chars")]
     fillings = (
-        blocks.groupBy(*slot, "headline", "content")
+        blocks.groupBy(*slot, "story", "content")
         .agg(F.expr("sum(digest >> 24) AS filling"), *sizes)
         .groupBy(*slot, "filling")
-        .agg(F.count("*").alias("n"), _under_several_headlines().alias("shared"), *sizes)
+        .agg(F.count("*").alias("n"), *_stories(), *sizes)
     )
     slots = fillings.groupBy(*slot).agg(
         F.expr("sum(n) AS n_pages"),
-        F.expr("sum(if(n > 1, n, 0)) AS n_repeated"),
-        F.expr("sum(if(shared, n, 0)) AS n_shared"),
+        F.expr(f"sum(if({_IN_SEVERAL_STORIES}, n, 0)) AS n_shared"),
+        *_stories("first_story", "last_story"),
         *sizes,
     )
     return (
-        skew_safe_join(slots, peers, slot)
+        skew_safe_join(slots.where(_IN_SEVERAL_STORIES), peers, slot)
         .where(_USUAL_AMONG("peer_pages"))
-        .transform(skew_safe_join, hosts, "host")
-        .withColumn("n_recurring", F.expr(f"if({_BEYOND_COPIES}, n_repeated, n_shared)"))
         .withColumn("constant", F.expr(_CONSTANT_SLOT))
     )
 
@@ -215,20 +213,25 @@ def _each_region() -> Column:
     return F.explode(F.array_distinct("blocks.region")).alias("region")
 
 
-def _under_several_headlines() -> Column:
-    return F.min("headline") != F.max("headline")
+def _stories(first: str = "story", last: str = "story") -> list[Column]:
+    return [F.min(first).alias("first_story"), F.max(last).alias("last_story")]
 
 
 def _articles(pages: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
-    def apply(texts: pa.Array, blocks: pa.Array, template: pa.Array, yields: pa.Array) -> pa.Array:
-        fields = (as_objects(field).tolist() for field in blocks.flatten().flatten())
-        all_blocks, articles = map(Block._make, zip(*fields)), []
-        wrappers = zip(template.to_pylist(), yields.to_pylist())
-        for of_page, (constants, usual) in zip(as_objects(texts), wrappers):
-            own_blocks = [next(all_blocks) for _ in of_page]
-            articles.append(article(of_page, own_blocks, set(constants or ()), dict(usual or ())))
-        return pa.array(articles, pa.string())
-
-    text = apply("texts", "blocks", "template", "yields")
+    def apply(
+        texts: pa.Array, blocks: pa.Array, frames: pa.Array, template: pa.Array, yields: pa.Array
+    ) -> pa.Array:
+        constants = (set(keys or ()) for keys in template.to_pylist())
+        usual = (dict(entries or ()) for entries in yields.to_pylist())
+        parts = as_objects(texts), _as_tuples(blocks, Block), _as_tuples(frames, Frame)
+        return pa.array(list(map(article, *parts, constants, usual)), pa.string())
+
+    text = apply("texts", "blocks", "frames", "template", "yields")
     return pages.select("page_id", "url", text.alias("text"))
+
+
+def _as_tuples(lists: pa.ListArray, kind: type) -> Iterator[list]:
+    fields = (as_objects(field).tolist() for field in lists.flatten().flatten())
+    rows = map(kind._make, zip(*fields))
+    return (list(islice(rows, length)) for length in lists.value_lengths().to_pylist())

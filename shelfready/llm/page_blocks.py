@@ -1,133 +1,206 @@
 """One page as text blocks in the slots of its host's layout, and the article among them."""
 
+import re
 from collections import Counter
 from typing import NamedTuple
 
 import xxhash
 
-from shelfready.llm import dom
+from shelfready.llm import dom, markup_hints
 
-# Elements, and words in a class, id or role, that by common usage mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside footer form menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright footer masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo related replies reply share"
-    " sidebar social sponsor sponsored subscribe".split()
-)
-_ARTICLE_NAMES = frozenset("article entry main post story".split())
-_LANDMARKS = frozenset(("h1", "main"))
 _HEADINGS = {"h1": 1, "h2": 2}
-
-BLOCK_TYPE = (
-    "struct<slot: long, region: long, path: string, digest: long, n_chars: int, link_chars: int,"
-    " furniture: boolean, heading: int, in_story: boolean>"
+_LANDMARKS = {"h1": 1, "main": 2}
+_DIGITS = re.compile(r"\d+")
+
+PAGE_SCHEMA = (
+    "texts array<string>,"
+    " blocks array<struct<slot: long, region: long, path: long, digest: long, n_chars: int,"
+    " link_chars: int, heading: int, frame: int>>,"
+    " frames array<struct<kind: string, parent: int, path: long, first: int, stop: int, aside: int,"
+    " item: int>>,"
+    " story long"
 )
 
 
 class Block(NamedTuple):
     """What is known about a run of text.
 
-    ``slot`` names its place in the host's layout, and ``region`` that of the division around it.
-    ``path`` lists the labels down to that division. ``digest`` is a hash of slot and text.
-    ``furniture`` is what the markup itself sets apart from the article, and ``heading`` is 1 or 2
-    for ``h1`` or ``h2``. An ``article`` element is one region, and a *story* if it has an ``h1``.
+    ``slot`` names its place in the host's layout, and ``digest`` is a hash of slot and text.
+    ``heading`` is 1 or 2 for ``h1`` or ``h2``. ``frame`` is the number of the frame around it,
+    ``region`` that one's slot, and ``path`` a hash of the labels down to it.
     """
 
     slot: int
     region: int
-    path: str
+    path: int
     digest: int
     n_chars: int
     link_chars: int
-    furniture: bool
     heading: int
-    in_story: bool
+    frame: int
+
 
+class Frame(NamedTuple):
+    """A division, or what the markup sets aside, with the blocks from ``first`` up to ``stop``.
+
+    An ``article`` is one frame with all its divisions; its ``kind`` is ``story`` if it has an
+    ``h1``. ``aside`` is the nearest frame, from this one outwards, that the markup sets aside, and
+    ``item`` the nearest that is one of several alike. Both are 0, the whole page, if there is none.
+    """
 
-def aligned_blocks(page: dom.Element, layout: tuple) -> tuple[list[str], list[Block]]:
-    """The texts and blocks of a page, in order, after matching its tree with ``layout``.
+    kind: str
+    parent: int
+    path: int
+    first: int
+    stop: int
+    aside: int
+    item: int
+
+
+def aligned_page(page: dom.Page, layout: dom.Shape) -> tuple[list, list[Block], list[Frame], int]:
+    """A page's texts, blocks and frames after matching it with ``layout``, and its story's hash.
 
     Siblings with one label share a slot unless the matching gives them different partners.
     """
-    partners, facts = dict(dom.match(page, layout)), {}
-    all_chars, _ = _measure(page, facts)
-    texts, blocks = [], []
-
-    def is_story(element):
-        return element.tag == "article" and "h1" in facts[element][1]
-
-    def visit(element, division, slot, region, path, furniture, in_article):
-        n_chars, landmarks = facts[element]
-        marks = {element.tag, *element.names}
-        in_article = in_article or not _ARTICLE_NAMES.isdisjoint(marks)
-        # A frame around most of the page may well be a form, or be named after its sidebar.
-        if not (is_story(element) or landmarks and 2 * n_chars > all_chars):
-            furniture |= element.tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(marks)
-            furniture |= "header" in marks and not in_article
-        slot = _hash(f"{element.label} {partners.get(element)}", slot)
-        if element.tag in dom.DIVISIONS and (division.tag != "article" or is_story(element)):
-            division, region, path = element, slot, f"{path}{element.label}/"
-        for part in element.content:
-            if type(part) is dom.Element:
-                visit(part, division, slot, region, path, furniture, in_article)
-                continue
-            sizes = len(part.text), min(part.link_chars, len(part.text))
-            flags = furniture, _HEADINGS.get(element.tag, 0), is_story(division)
-            texts.append(part.text)
-            blocks.append(Block(slot, region, path, _hash(part.text, slot), *sizes, *flags))
-
-    visit(page, page, 0, 0, "", False, False)
-    return texts, blocks
-
-
-def article(texts: list[str], blocks: list[Block], template: set[int], yields: dict) -> str:
+    partners, (spans, n_chars, landmarks) = dom.match(page, layout), _measure(page)
+    n_alike = Counter((page.elements[n].parent, page.elements[n].label) for n in spans)
+    frames, regions = [Frame("body", 0, 0, 0, len(page.texts), 0, 0)], [0]
+    # For each element with text: its slot, its frame, and whether it lies in an article.
+    placed = {0: (0, 0, False)}
+    for n in sorted(spans)[1:]:
+        tag, names, label, parent = page.elements[n]
+        slot, frame, in_article = placed[parent]
+        slot, outer = _hash(f"{label} {partners.get(n)}", slot), frames[frame]
+        in_article = in_article or markup_hints.is_article(tag, names)
+        kind = "story" if tag == "article" and landmarks[n] & _LANDMARKS["h1"] else tag
+        # A frame around most of the page may well be a form.
+        is_content = kind == "story" or landmarks[n] and 2 * n_chars[n] > n_chars[0]
+        is_aside = not is_content and markup_hints.is_furniture(tag, names, in_article)
+        is_region = tag in dom.DIVISIONS and outer.kind not in ("article", "story")
+        if is_region or is_aside or kind == "story":
+            aside = len(frames) if is_aside else outer.aside
+            item = len(frames) if n_alike[parent, label] > 1 and tag != "section" else outer.item
+            frames.append(Frame(kind, frame, _hash(label, outer.path), *spans[n], aside, item))
+            regions.append(slot)
+            frame = len(frames) - 1
+        placed[n] = slot, frame, in_article
+
+    blocks = []
+    for text, link_chars, owner in page.texts:
+        slot, frame, _ = placed[owner]
+        hashes = slot, regions[frame], frames[frame].path, _hash(text, slot)
+        heading = _HEADINGS.get(page.elements[owner].tag, 0)
+        blocks.append(Block(*hashes, len(text), min(link_chars, len(text)), heading, frame))
+    texts = [text.text for text in page.texts]
+    return texts, blocks, frames, _story(page.title, texts, blocks, frames)
+
+
+def article(
+    texts: list[str], blocks: list[Block], frames: list[Frame], template: set[int], yields: dict
+) -> str:
     """Join the blocks of the article, given a host's wrapper.
 
     ``template`` has the host's constant slots and digests, and ``yields`` how much varying text its
-    regions usually hold; any other region is judged by this page. The article is the best region
-    with its like siblings, from the headline on.
+    regions usually hold; any other region is judged by this page. What the markup sets aside is
+    content all the same if the wrapper finds the varying headline there.
     """
-    live = [
-        (text, block)
-        for text, block in zip(texts, blocks)
-        if not (block.furniture or block.slot in template or block.digest in template)
-    ]
-    if not live:
-        return ""
-    blocks, own = [block for _, block in live], Counter()
-    for block in blocks:
+    live = {n: b for n, b in enumerate(blocks) if template.isdisjoint((b.slot, b.digest))}
+    headline = _top_headings(live)
+    if headline and not any(yields.values()):
+        # Nothing but the headline ever varies, so these pages are one text under several titles.
+        live = dict(enumerate(blocks))
+    asides = {n: frames[block.frame].aside for n, block in live.items()}
+    rescued = [n for n in headline if blocks[n].region in yields]
+    rescued = rescued if all(map(asides.get, headline)) else []
+    admitted = {0, *map(asides.get, rescued)}
+
+    own = Counter()
+    for block in live.values():
         own[block.region] += block.n_chars - block.link_chars
-    worth = {region: yields.get(region, n_chars) for region, n_chars in own.items()}
-    main = max(blocks, key=lambda block: (block.in_story, worth[block.region]))
 
-    inside = [
-        place
-        for place, block in enumerate(blocks)
-        if block.path.startswith(main.path) and block.in_story == main.in_story
+    def worth(block: Block) -> tuple[bool, float]:
+        return frames[block.frame].kind == "story", yields.get(block.region) or own[block.region]
+
+    best = max((live[n] for n in live if asides[n] in admitted), key=worth, default=None)
+    if best is None:
+        return ""
+    around = {best.frame: frames[best.frame]}
+    while (parent := next(reversed(around.values())).parent) not in around:
+        around[parent] = frames[parent]
+    live = {n: block for n, block in live.items() if asides[n] in around or n in rescued[:1]}
+    return "\n".join(texts[n] for n in _extent(live, frames, around, best))
+
+
+def _extent(
+    live: dict[int, Block], frames: list[Frame], around: dict[int, Frame], best: Block
+) -> list[int]:
+    """The article's blocks, given its ``best`` region and the frames ``around`` that, outwards.
+
+    The article runs from its headline through the best region and its like siblings, and on to the
+    end of the ``main`` element, or of the division that has both headline and best region. In that
+    tail, like items without a heading are taken for comments.
+    """
+    core = frames[best.frame]
+    alike = [frame for frame in frames if (frame.path, frame.kind) == (core.path, core.kind)]
+    first, sure_stop = alike[0].first, alike[-1].stop
+    headlines = [n for n, block in live.items() if block.heading == 1 and n < core.stop]
+    before = max((n for n in live if n < first), default=None)
+    if not headlines and before is not None and live[before].heading:
+        headlines = [before]
+    if headlines and headlines[-1] >= core.first:
+        sure_stop = core.stop
+
+    landmark = next((f for f in around.values() if f.kind in ("story", "article", "main")), core)
+    stop = max(alike[-1].stop, landmark.stop)
+    if not headlines:
+        first = min(first, landmark.first)
+    else:
+        headline = next((n for n in headlines if n >= first), headlines[-1])
+        first = next((f.first for f in alike if f.first <= headline < f.stop), headline)
+        shared = next(frame for frame in around.values() if frame.first <= headline)
+        if shared.kind != "body" and core.kind not in ("story", "article"):
+            stop = max(stop, shared.stop)
+
+    slots = {block.slot for n, block in live.items() if first <= n < stop}
+    items = {*around, *(frames[block.frame].item for block in live.values() if block.heading)}
+    return [
+        n
+        for n, block in live.items()
+        if n >= first
+        and block.slot in slots
+        and (n < sure_stop or frames[block.frame].item in items)
+        and (block.region == best.region or block.heading or block.link_chars < block.n_chars)
     ]
-    first, last = inside[0], inside[-1]
-    if not any(blocks[place].heading == 1 for place in inside):
-        if first and blocks[first - 1].heading == 2:
-            first -= 1
-        first = max((place for place in range(first) if blocks[place].heading == 1), default=first)
-    slots = {block.slot for block in blocks[first : last + 1]}
-    return "\n".join(
-        text
-        for text, block in live[first:]
-        if block.slot in slots
-        and (block.region == main.region or block.heading or block.link_chars < block.n_chars)
-    )
-
-
-def _measure(element: dom.Element, facts: dict) -> tuple[int, frozenset]:
-    """Note for every element how many characters, and which landmarks of an article, it holds."""
-    n_chars, landmarks = 0, _LANDMARKS & {element.tag}
-    for part in element.content:
-        below = _measure(part, facts) if type(part) is dom.Element else (len(part.text), ())
-        n_chars, landmarks = n_chars + below[0], landmarks.union(below[1])
-    facts[element] = n_chars, landmarks
-    return n_chars, landmarks
+
+
+def _measure(page: dom.Page) -> tuple[dict[int, tuple[int, int]], list[int], list[int]]:
+    """Of each element with text: its span of blocks, its characters, and its landmarks as bits."""
+    spans, n_chars = {}, [0] * len(page.elements)
+    landmarks = [_LANDMARKS.get(element.tag, 0) for element in page.elements]
+    for place, (text, _, owner) in enumerate(page.texts):
+        spans[owner] = spans.get(owner, (place,))[0], place + 1
+        n_chars[owner] += len(text)
+    for n in range(len(page.elements) - 1, 0, -1):
+        if n in spans:
+            parent = page.elements[n].parent
+            firsts, stops = zip(spans[n], spans.get(parent, spans[n]))
+            spans[parent] = min(firsts), max(stops)
+            n_chars[parent] += n_chars[n]
+            landmarks[parent] |= landmarks[n]
+    return spans, n_chars, landmarks
+
+
+def _story(title: str, texts: list[str], blocks: list[Block], frames: list[Frame]) -> int:
+    """What the versions of a story share: title and headline, or else all text but its numbers."""
+    plain = {n: block for n, block in enumerate(blocks) if not frames[block.frame].aside}
+    headings = _top_headings(plain) or [n for n, block in enumerate(blocks) if block.heading == 1]
+    headline = "\n".join(texts[n] for n in headings)
+    return _hash(title + (headline or _DIGITS.sub("", "\n".join(texts[n] for n in plain))), 0)
+
+
+def _top_headings(blocks: dict[int, Block]) -> list[int]:
+    level = min((block.heading for block in blocks.values() if block.heading), default=None)
+    return [n for n, block in blocks.items() if block.heading == level]
 
 
 def _hash(text: str, seed: int) -> int:

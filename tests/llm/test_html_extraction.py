@@ -4,21 +4,48 @@ import html
 import re
 import time
 from collections import Counter
+from itertools import combinations, product
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shelfready.llm import dom, jobs, joins
 from shelfready.llm.html_extraction import extract
-from shelfready.llm.page_blocks import aligned_blocks, article
+from shelfready.llm.page_blocks import aligned_page, article
 from tests.llm.support import corpus, prose, stored
 from tests.support import bag
 
 SCHEMA = "page_id long, url string, html string"
 
+FORESTS = st.recursive(
+    st.just([]),
+    lambda forests: st.lists(st.tuples(st.sampled_from(["div", "nav"]), forests), max_size=4),
+    max_leaves=15,
+)
+
+# A headline, a long and a short paragraph, in markup that is easy to misread.
+ARTICLES = {
+    "tagged": '<article class="post tag-cookies"><h2>{}</h2><p>{}<p>{}</article>',
+    "styled": '<h1>{}</h1><div class="entry-content no-sidebar"><p>{}<p>{}</div>',
+    "section": '<article><h1>{}</h1><p>{}<section id="related-work"><p>{}</section></article>',
+    "heading": '<article><h1>{}</h1><p>{}<h2 id="social-impact">{}</h2></article>',
+    "anchor": '<article><h1>{}</h1><p>{}<h2 id="cookies">{}</h2></article>',
+    "regions": "<main><h1>{}</h1><div class=body>{}</div><div class=conclusion>{}</div></main>",
+    "inner": "<main><div class=body><h1>{}</h1>{}</div><div class=conclusion>{}</div></main>",
+    "advert": '<article><h1>{}</h1><p>{} <span class="ad">Buy {n}!</span><p>{}</article>',
+    "comment": "<div class=box><h1>{}</h1><p>{}<p>{}</div><div class=box><p>{said}</div>",
+    "linked": "<div><h2><a href=/{n}>{}</a></h2><p>{}<p>{}</div>",
+    "retitled": "<div><h1>{}</h1><p>{}<p>{}</div>",
+    "versions": "<div><h1>{}</h1><p>{}<p>{}<h3>Read {n} times</h3></div>",
+    "versions-untitled": "<div><p>{}<p>{}<p>{}<h3>Read {n} times</h3></div>",
+}
+
 
 def alone(page):
     """The text of a page whose host has no other."""
-    return article(*aligned_blocks(dom.parse(page), ("body", [])), set(), {})
+    tree = dom.parse(page)
+    return article(*aligned_page(tree, dom.shape(tree))[:3], set(), {})
 
 
 def marked_article(page):
@@ -67,6 +94,11 @@ def unmarked_page(n):
         ("<p hidden>no<p>a<ul><li>b<ul hidden><li>no</ul></ul>", "a\nb"),
         pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="overlong numbers"),
         ("<p>cut <a href='off", "cut"),
+        ("<div class=a>tie</div><div class=b>TIE</div>", "tie"),
+        ("<nav>no</nav><div class=cookie-notice>no</div><footer><h2>no</h2></footer>", ""),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
+        ("<main><h1>a</h1><div>longest</div><div class=c>no</div><div class=c>no", "a\nlongest"),
+        ("<section><h1>a</h1>longest</section><section>b</section>", "a\nlongest\nb"),
     ],
 )
 def test_a_page_on_its_own(page, text):
@@ -79,17 +111,82 @@ def test_a_page_on_its_own(page, text):
 def test_no_markup_stalls_or_overflows(part):
     start, page = time.process_time(), f"<p>kept</p>{part * 30_000}"
     tree = dom.parse(page)
-    assert aligned_blocks(tree, dom.shape(tree))[0][0] == "kept"
+    assert aligned_page(tree, dom.shape(tree))[0][0] == "kept"
     assert time.process_time() - start < 5
 
 
 def test_matching_keeps_order_and_prefers_the_larger_subtree():
     model = dom.shape(dom.parse("<div></div><div><section></section></div><nav></nav>"))
     page = dom.parse("<nav></nav><div><section></section></div>")
-    matched = [(element.tag, place) for element, place in dom.match(page, model)]
+    matched = [(page.elements[n].tag, place) for n, place in dom.match(page, model).items()]
     assert matched == [("div", 1), ("section", 0)]
 
 
+def largest_matching(ours, theirs):
+    """The size of the largest matching of two forests, by trying every choice of roots."""
+    return max(
+        sum(1 + largest_matching(a[1], b[1]) for a, b in zip(some, others) if a[0] == b[0])
+        for size in range(min(len(ours), len(theirs)) + 1)
+        for some, others in product(combinations(ours, size), combinations(theirs, size))
+    )
+
+
+def as_html(forest):
+    return "".join(f"<{tag}>{as_html(children)}</{tag}>" for tag, children in forest)
+
+
+@settings(max_examples=400, deadline=None)
+@given(FORESTS, FORESTS)
+def test_the_matching_is_sound_and_as_large_as_any(ours, theirs):
+    page = dom.parse(as_html(ours))
+    places = dom.match(page, dom.shape(dom.parse(as_html(theirs))))
+    assert len(places) == largest_matching(ours, theirs)
+    below, last_place = {0: theirs}, {}
+    for n, place in sorted(places.items()):
+        element = page.elements[n]
+        tag, below[n] = below[element.parent][place]
+        assert tag == element.tag and place > last_place.get(element.parent, -1)
+        last_place[element.parent] = place
+
+
+def test_articles_stay_whole_on_hosts_of_any_size_and_in_trees_of_any_size(spark):
+    surroundings = {
+        "flat": "{}",
+        "deep": "<div>" * 1000 + "{}",
+        "wide": "<div class=a></div><div class=b></div>" * 50 + "{}" + "<div class=a></div>" * 100,
+    }
+    cases = []
+    for name, around, n_pages in product(ARTICLES, surroundings, (1, 2, 3, 50)):
+        for n in range(n_pages):
+            story = 0 if name.startswith("versions") else n
+            parts = f"Story {story}", prose(story, 40), prose(f"end {story}", 5)
+            if name == "retitled":
+                parts = parts[0], prose(0, 40), "The end."
+            body = ARTICLES[name].format(*parts, n=n, said=prose(f"said {n}", 9))
+            page = surroundings[around].format(f"<nav><a>Home</a></nav>{body}<footer>Us</footer>")
+            text = "\n".join([*parts, *[f"Read {n} times"] * name.startswith("versions")])
+            cases.append((len(cases), f"//{name}.{around}.{n_pages}.test/{n}", page, text))
+    found = extract(corpus(spark, [case[:3] for case in cases], SCHEMA, n_partitions=8))
+    assert bag(found) == Counter((page_id, url, text) for page_id, url, _, text in cases)
+
+
+def test_the_wrapper_overrules_markup_and_tells_many_like_siblings_apart(spark):
+    hosts = {
+        "mistagged": "<aside><h1>{}</h1><p>{}</aside><div>{small_print}</div>",
+        "misnamed": "<title>{0}</title><div class=promo><h2>{0}</h2><p>{1}</div><p>{small_print}",
+        "headed": "<header><h1>{}</h1></header><div>{}</div><div class=z>{small_print}</div>",
+        "titled": "<title>{0}</title><div><h1>The Daily</h1></div><div><p>{0}<p>{1}</div>",
+        "crowded": "<div></div>" * 200 + "<h1>{}</h1><div>{}</div><div>{small_print}</div>",
+    }
+    cases = []
+    for (host, layout), n in product(hosts.items(), range(2)):
+        parts = f"Story {n}", prose(n, 20)
+        page = layout.format(*parts, small_print=prose("small print", 90))
+        cases.append((n, f"//{host}.test/", page, "\n".join(parts)))
+    found = extract(corpus(spark, [case[:3] for case in cases], SCHEMA))
+    assert bag(found) == Counter((page_id, url, text) for page_id, url, _, text in cases)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "empty_dir"])
 def test_the_job_returns_the_articles(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
