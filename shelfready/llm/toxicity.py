@@ -3,9 +3,13 @@
 A subword is a character n-gram of a word, so a misspelling that was never seen still shares most
 of its vectors with the word that was. Embeddings and softmax are trained together in numpy on a
 bounded sample, whose texts stay on the executors. Scoring needs no shuffle.
+
+Every subword has a vector, in a hashed table of fixed size. The most *telling* subword of a bucket
+gets one to itself, so that the innocent ones which hash there do not inherit its weight.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,7 @@ from shelfready.llm.texts import (
 )
 
 SUBWORD_SIZES = range(3, 7)
+N_BUCKETS = 1 << 18
 THRESHOLD = 0.5
 _BATCH_BYTES = 1 << 20
 # Every bag is padded with so many zero vectors, about thirty words' worth, so that a stray n-gram
@@ -39,12 +44,12 @@ _PERCENT = 100
 class Training:
     """The bounds and settings of training.
 
-    The sample has ``max_docs_per_label`` documents of either label at most, chosen by hash. Up to
-    ``max_subwords`` subwords get a vector: those that several toxic documents use, ``min_lift``
-    times as often as others do, with a G-test statistic of ``min_evidence`` or more. As evidence, a
-    document counts for ``max_uses`` at most. The rest have the zero vector, so that chance features
-    of a few toxic documents are not learned. What is collected is two counts per sampled document
-    and chosen subword at most, however long the texts are.
+    The sample has ``max_docs_per_label`` documents of either label at most, chosen by hash. A
+    subword is telling if several toxic documents use it, ``min_lift`` times as often as others do,
+    with a G-test statistic of ``min_evidence`` or more. As evidence, a document counts for
+    ``max_uses`` at most. The telling vectors and the softmax take ``steps`` on the collected shares
+    of those subwords. Then all vectors take one cautious step in each of so many ``passes`` over
+    the sample, which learns diffuse signs but not the chance features of a few documents.
 
     Spam that repeats a phrase multiplies any chance likeness to an insult. So each clean document
     is also learned as clean spam: its most suspect phrase of ``spam_words`` words, repeated to the
@@ -52,7 +57,6 @@ class Training:
     """
 
     max_docs_per_label: int = 3000
-    max_subwords: int = 4096
     min_lift: float = 4.0
     min_evidence: float = 25.0
     max_uses: int = 4
@@ -62,29 +66,38 @@ class Training:
     steps: int = 200
     learning_rate: float = 0.1
     weight_decay: float = 0.05
+    passes: int = 2
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Subword hashes, a vector for each, and the softmax layer."""
+    """The telling subwords' hashes, their vectors and then the buckets', and the softmax layer."""
 
     subwords: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
+    def vector_rows(self, hashes: np.ndarray) -> np.ndarray:
+        """The row of ``embeddings`` for each subword."""
+        rows, buckets = _telling_rows(hashes, self.subwords), hashes.view(np.int64) & N_BUCKETS - 1
+        return rows + buckets * (rows == len(self.subwords))
+
     def probabilities(self, texts: pa.StringArray) -> np.ndarray:
         """How likely each text is toxic."""
         # The layer is linear, so the mean of its outputs is its output for the mean vector.
-        margins = _margins(self.embeddings, self.weights)
         words, n_subwords = _bagged_words(texts)
         sums = np.zeros(len(words.vocabulary))
         for owners, hashes in character_ngrams(words.vocabulary, SUBWORD_SIZES):
-            sums += np.bincount(owners, margins[_vector_rows(hashes, self.subwords)], len(sums))
+            sums += np.bincount(owners, self._margins[self.vector_rows(hashes)], len(sums))
         margin = _PERCENT * words.totals(sums) / (n_subwords + _PADDING) + np.diff(self.bias)
         return np.where(n_subwords > 0, _second_of_softmax(margin), 0.0)
 
+    @cached_property
+    def _margins(self) -> np.ndarray:
+        return _margins(self.embeddings, self.weights)
+
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks in ``toxic`` with 0 or 1.
@@ -110,13 +123,16 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     given = map_texts(sample, bags, schema, carry, _BATCH_BYTES)
     spam = map_texts(sample.where("toxic = 0"), spam_bags, schema, carry, _BATCH_BYTES)
     examples = [part.toArrow().sort_by("doc_id") for part in (given, spam)]
-    return _fit(subwords, pa.concat_tables(examples), training)
+    model = _fit(subwords, pa.concat_tables(examples), training)
+    for _ in range(training.passes):
+        model = _refined(model, sample, training)
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1 and ``predicted``, 1 for toxic, of every row.
 
-    A text that is null or has no letter scores 0.
+    A text that is null or has no letter scores 0. An empty table stays empty.
     """
     scored = map_texts(docs, lambda texts: [model.probabilities(texts)], "score double")
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -184,8 +200,9 @@ def _telling_subwords(sample: DataFrame, training: Training) -> np.ndarray:
     has_lift = toxic * n_clean > training.min_lift * clean * n_toxic
     in_several = toxic > training.max_uses
     telling = found.where(in_several & has_lift & (evidence >= training.min_evidence))
-    best = telling.orderBy(evidence.desc(), "subword").limit(training.max_subwords)
-    return best.toArrow()["subword"].to_numpy().view(np.uint64)
+    strongest = F.min(F.struct(-evidence, "subword")).alias("strongest")
+    best = telling.groupBy(F.pmod("subword", N_BUCKETS)).agg(strongest).orderBy("strongest")
+    return best.select("strongest.subword").toArrow()["subword"].to_numpy().view(np.uint64)
 
 
 def _bagged_words(texts: pa.StringArray) -> tuple[Words, np.ndarray]:
@@ -204,7 +221,7 @@ def _suspect_phrases(words: Words, subwords: np.ndarray, size: int) -> tuple[Wor
     """Each text's phrase of ``size`` words with the most ``subwords``, and its count of phrases."""
     hits = np.zeros(len(words.vocabulary))
     for owners, hashes in character_ngrams(words.vocabulary, SUBWORD_SIZES):
-        hits += np.bincount(owners, _vector_rows(hashes, subwords) < len(subwords), len(hits))
+        hits += np.bincount(owners, _telling_rows(hashes, subwords) < len(subwords), len(hits))
     starts = places_in_runs(words.rows) % size == 0
     phrases, rows = np.cumsum(starts) - 1, words.rows[starts]
     ranked = np.lexsort((-np.bincount(phrases, hits[words.codes]), rows))
@@ -223,10 +240,10 @@ def _bags(words: Words, subwords: np.ndarray, units: np.ndarray) -> tuple[pa.Lis
 
 def _subword_counts(words: Words, subwords: np.ndarray):
     for owners, hashes in character_ngrams(words.vocabulary, SUBWORD_SIZES):
-        yield words.feature_counts(owners, _vector_rows(hashes, subwords))
+        yield words.feature_counts(owners, _telling_rows(hashes, subwords))
 
 
-def _vector_rows(hashes: np.ndarray, subwords: np.ndarray) -> np.ndarray:
+def _telling_rows(hashes: np.ndarray, subwords: np.ndarray) -> np.ndarray:
     return pc.index_in(hashes, pa.array(subwords)).fill_null(len(subwords)).to_numpy()
 
 
@@ -241,30 +258,65 @@ def _second_of_softmax(margin: np.ndarray) -> np.ndarray:
 
 
 def _fit(subwords: np.ndarray, bags: pa.Table, training: Training) -> ToxicityModel:
-    """Lower the weighted cross-entropy of all examples by Adam."""
-    toxic, importance = bags["toxic"].to_numpy(), bags["weight"].to_numpy()
-    rows = pc.list_parent_indices(bags["columns"]).to_numpy()
-    columns, shares = (pc.list_flatten(bags[name]).to_numpy() for name in ("columns", "shares"))
-
+    """Lower the weighted cross-entropy of all examples by Adam; the buckets' vectors stay zero."""
     random = np.random.default_rng(training.seed)
     embeddings = random.normal(0, 0.01, (len(subwords), training.dimensions))
     weights = random.normal(0, 0.1, (training.dimensions, 2))
     bias = np.array([2.0, -2.0])
-    parameters = (embeddings, weights, bias)
+    parameters, bags = (embeddings, weights, bias), bags.combine_chunks()
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for step in range(1, training.steps + 1):
-        margins = _margins(embeddings, weights)
-        margin = np.bincount(rows, shares * margins[columns], len(toxic)) + np.diff(bias)
-        errors = importance * (_second_of_softmax(margin) - toxic)
-        by_subword = np.bincount(columns, shares * errors[rows], len(margins))[:-1, None] * [-1, 1]
-        gradients = (
-            by_subword @ weights.T + training.weight_decay * embeddings,
-            embeddings.T @ by_subword + training.weight_decay * weights,
-            errors.sum() * np.array([-1, 1]),
-        )
+        gradients = _gradients(*parameters, bags, training.weight_decay)
         for values, gradient, (mean, square) in zip(parameters, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             spread = np.sqrt(square / (1 - 0.99**step)) + 1e-9
             values -= training.learning_rate * mean / (1 - 0.9**step) / spread
-    return ToxicityModel(subwords, embeddings, weights, bias)
+    table = np.pad(embeddings.astype(np.float32), [(0, N_BUCKETS), (0, 0)])
+    return ToxicityModel(subwords, table, weights, bias)
+
+
+def _gradients(
+    embeddings: np.ndarray, weights: np.ndarray, bias: np.ndarray, bags: pa.Table, decay: float
+) -> tuple[np.ndarray, ...]:
+    toxic, importance = bags["toxic"].to_numpy(), bags["weight"].to_numpy()
+    rows = pc.list_parent_indices(bags["columns"]).to_numpy()
+    columns, shares = (pc.list_flatten(bags[name]).to_numpy() for name in ("columns", "shares"))
+    margins = _margins(embeddings, weights)
+    margin = np.bincount(rows, shares * margins[columns], len(toxic)) + np.diff(bias)
+    errors = importance * (_second_of_softmax(margin) - toxic)
+    by_subword = np.bincount(columns, shares * errors[rows], len(margins))[:-1, None] * [-1, 1]
+    return (
+        by_subword @ weights.T + decay * embeddings,
+        embeddings.T @ by_subword + decay * weights,
+        errors.sum() * np.array([-1, 1]),
+    )
+
+
+def _refined(model: ToxicityModel, sample: DataFrame, training: Training) -> ToxicityModel:
+    """Move every vector down its gradient, by a step that cannot raise the sample's loss.
+
+    The tasks sum up each vector's slope and a bound on its curvature: the loss bends by a quarter
+    at most, and the shares of a text add up to a hundred at most.
+    """
+
+    def sum_up(batches):
+        sums = np.zeros((2, len(model.embeddings)))
+        for batch in text_batches(batches, _BATCH_BYTES):
+            words, n_subwords = _bagged_words(batch["text"])
+            units = _PERCENT / (n_subwords + _PADDING)
+            errors = model.probabilities(batch["text"]) - batch["toxic"].to_numpy()
+            per_use = errors * units, units * _PERCENT / 4
+            per_word = [np.bincount(words.codes, amounts[words.rows]) for amounts in per_use]
+            for owners, hashes in character_ngrams(words.vocabulary, SUBWORD_SIZES):
+                rows = model.vector_rows(hashes)
+                sums += [np.bincount(rows, amounts[owners], sums.shape[1]) for amounts in per_word]
+        used = np.flatnonzero(sums[1])
+        yield pa.record_batch([used, *sums[:, used]], ["row", "slope", "curvature"])
+
+    step = -F.sum("slope") / (F.sum("curvature") + training.weight_decay)
+    partial_sums = sample.mapInArrow(sum_up, "row long, slope double, curvature double")
+    rows, steps = (column.to_numpy() for column in partial_sums.groupBy("row").agg(step).toArrow())
+    towards_toxic, embeddings = np.diff(model.weights).ravel(), model.embeddings.copy()
+    embeddings[rows] += np.outer(steps, towards_toxic / max(towards_toxic @ towards_toxic, 1e-30))
+    return replace(model, embeddings=embeddings)
