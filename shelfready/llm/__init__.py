@@ -1,9 +1,9 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 A *corpus* is a DataFrame with an integer ``doc_id`` and a string ``text``. Unless an operator says
-otherwise, a null text counts as empty, every input row gets its own result, and other columns are
-ignored. A *word* is a run of characters other than ASCII white space. The ready-made jobs are in
-:mod:`shelfready.llm.jobs`.
+otherwise, a null text counts as empty, every input row gets its own result, an empty table stays
+empty, and other columns are ignored. A *word* is a run of characters other than ASCII white space.
+The ready-made jobs are in :mod:`shelfready.llm.jobs`.
 """
 
 import sys

@@ -122,7 +122,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False)
     """``doc_id`` and ``token_ids`` of every row; a null or empty text has no ids.
 
     There are no special tokens. ``with_decoded`` adds ``decoded``, the bytes that the ids turn back
-    into, so that a round trip can be checked in the same pass.
+    into, so that a round trip can be checked in the same pass. An empty table stays empty.
     """
     cache = PieceCache(vocabulary.encode)
 

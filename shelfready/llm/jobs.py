@@ -26,6 +26,7 @@ from shelfready.llm import (
 )
 from shelfready.llm.tables import read_table, tokenizer_file
 from shelfready.llm.text_encoder import TextEncoder
+from shelfready.sources.files import Folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -72,6 +73,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str, path: str | None = None
     )
 
 
+def quality_ablations(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """What each quality rule costs, from the ledger under ``path``; one is written if none is."""
+    path = path or new_shared_folder(spark)
+    if not Folder(spark, path).exists():
+        quality.write_ledger(_documents(spark, data_dir), path)
+    return quality.ablations(spark.read.parquet(path))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity, by a model that has not seen a fifth of the labels."""
     docs = _documents(spark, data_dir)

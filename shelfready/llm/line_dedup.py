@@ -74,7 +74,10 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
-    """Find the repeated lines by :func:`keep_bitmaps` and remove them by :func:`apply_bitmaps`."""
+    """Find the repeated lines by :func:`keep_bitmaps` and remove them by :func:`apply_bitmaps`.
+
+    An empty table stays empty.
+    """
     return apply_bitmaps(docs, keep_bitmaps(docs, min_chars, min_docs))
 
 

@@ -55,6 +55,7 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     names are replaced and all others stay. The draw depends on ``seed``, ``doc_id`` and ``text``
     alone, so equal rows are repeated equally often. The null source is a source like any other, and
     a source without a rate is left out. Nothing is grouped by source, so a hot one costs no more.
+    An empty table stays empty.
     """
     docs = docs.drop("copy", "shuffle_key")
     # Wrapped in a struct, a null source finds its rate.

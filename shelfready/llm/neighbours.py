@@ -5,7 +5,8 @@ Every query searches every shard, in blocks of bounded size, and the shards' res
 
 Both the indexed rows and the queries have an integer ``vec_id`` and an array ``embedding``. A row
 takes no part if its id is null or its vector is null, empty, zero or has a null or non-finite
-component. A vector is compared only with those of its own length.
+component. A vector is compared only with those of its own length. Without any usable row, on
+either side, a search finds nothing.
 """
 
 import math

@@ -86,7 +86,8 @@ def write_ledger(docs: DataFrame, path: str) -> DataFrame:
     - ``n_repeat_words``, which lie in a window of three words that the text has more than once;
     - ``n_lines``, which have a word; ``n_dup_lines``, those of them equal to an earlier line.
 
-    A null or empty text counts 0 throughout and fails ``too_short`` alone.
+    A null or empty text counts 0 throughout and fails ``too_short`` alone. An empty table gives an
+    empty ledger.
     """
     measured = map_texts(docs, _measure, ", ".join(f"{name} long" for name in MEASUREMENTS))
     failures = " | ".join(f"if({test}, {_bit(rule)}L, 0L)" for rule, test in RULES.items())

@@ -54,7 +54,7 @@ def write(
     ``end_id`` is appended to each document, so a null or empty text has that id alone. Rows without
     an id come first, and rows with one id are all stored, in a fixed order. The corpus is cut into
     ``n_parts`` ranges, by default as many as its size calls for, and one task writes each as files
-    of about ``file_bytes`` at most.
+    of about ``file_bytes`` at most. An empty table gives a store without documents.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)

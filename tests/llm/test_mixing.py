@@ -35,6 +35,19 @@ def test_the_quantile_inverts_the_distribution_even_for_large_means(spark):
     assert {tuple(row) for row in found.collect()} == {(*case, expected(*case)) for case in cases}
 
 
+def test_each_row_comes_as_often_as_its_own_draw_says(spark, docs):
+    rates, expected = {"web": 0.4, "books": 3.0, None: 1.0}, Counter()
+    draws = docs.selectExpr("doc_id", "source", "xxhash64(5, doc_id, text)")
+    for doc_id, source, draw in draws.collect():
+        mean, left = rates.get(source, 0), (draw % 2**64 >> 11) / 2**53
+        for copy in count():
+            if (left := left - math.exp(-mean) * mean**copy / math.factorial(copy)) < 0:
+                break
+            expected[doc_id, copy] += 1
+    listed = small_table(spark, "source string, rate double", rates.items())
+    assert bag(mix(docs, listed, seed=5), "doc_id", "copy") == expected
+
+
 def test_rates_turn_sizes_into_target_shares(docs):
     rates = repetition_rates(docs, {"web": 2, "books": 1.5, None: 0.5, "absent": 9}, epochs=1.8)
     assert set(bag(rates)) == {

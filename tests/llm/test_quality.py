@@ -88,3 +88,11 @@ def test_the_standard_policy_follows_the_labels(spark, large_sample_dir):
     rows = jobs.quality_verdicts(spark, large_sample_dir).where("NOT base_failed").collect()
     cases = Counter((labels[row.doc_id], row.kept) for row in rows if row.doc_id in labels)
     assert cases[1, False] <= 0.01 * cases[1, True] and cases[0, True] <= 0.05 * cases[0, False]
+
+
+def test_the_ablations_job_needs_no_text_once_a_ledger_is_stored(spark, sample_dir, tmp_path):
+    verdicts = jobs.quality_verdicts(spark, sample_dir, f"{tmp_path}/ledger").collect()
+    costs = jobs.quality_ablations(spark, f"{tmp_path}/nothing", f"{tmp_path}/ledger")
+    too_short = costs.where("rule = 'too_short'").first()
+    assert too_short.n_kept_without == sum(row.failures in (0, 1) for row in verdicts)
+    assert costs.collect() == jobs.quality_ablations(spark, sample_dir).collect()
