@@ -8,8 +8,9 @@ compares the full shingle sets of a tile and returns one link per document at mo
 2. Every document meets two *anchors*: the least document of all its buckets, and the least of its
    smallest bucket. This joins up nearly every group of copies, also within a crowd that only shares
    a passage, with work in proportion to the group's size.
-3. Where a bucket still holds several components, all that could link them are compared. So the
-   result is that of verifying every pair of every bucket.
+3. Where a bucket still holds several components, all that could link them are compared: first by
+   a few bits each, which rule out no true pair, and by their texts only if they pass. So the result
+   has every link that verifying all pairs of every bucket would find.
 """
 
 from dataclasses import dataclass
@@ -18,13 +19,13 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfready.cluster import materialize
 from shelfready.llm import superminhash
 from shelfready.llm.arrays import as_lists, offsets_of, rows_as_lists
-from shelfready.llm.superminhash import band_keys, shingle_sets, similar_sets
+from shelfready.llm.superminhash import band_keys, may_be_similar, shingle_sets, similar_sets
 from shelfready.llm.texts import map_texts, whole_text
 from shelfready.operators.graph import connected_components
 from shelfready.operators.skew import possibly_among, skew_safe_join
@@ -60,7 +61,8 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     ``component_id`` is the least id that links lead to, and the document with that id is ``kept``.
     A text without words is linked with nothing. Rows with one id are one document, which has the
-    links of all its texts. A row without an id has no links and no component, and is kept.
+    links of all its texts. A row without an id has no links and no component, and is kept. An empty
+    table stays empty.
     """
     sketches = materialize(_sketches(docs, similarity))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -209,10 +211,11 @@ def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _tiles_of_rivals(rivals: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """One tile for each two blocks that may hold different components of one bucket.
+    """For each two blocks, a tile with those of their documents that may link two components.
 
-    The largest component of a bucket is its ``host``, and its blocks need not meet each other. The
-    guests are packed into blocks of their own, so a few of them cost one pass over a large host.
+    The largest component of a bucket is its ``host``, and its racks need not meet each other. The
+    guests are packed into racks of their own, so a few of them cost one pass over a large host.
+    Racks meet without their texts.
     """
     sizes = rivals.groupBy("component_id").count()
     sized = skew_safe_join(rivals, sizes, "component_id")
@@ -231,43 +234,53 @@ def _tiles_of_rivals(rivals: DataFrame, candidates: DataFrame, similarity: Simil
             f"rack + part % {_RACK_BLOCKS} AS block",
         )
     )
-    placed = rivals.join(blocks.select("doc_id", "rack", "block"), "doc_id")
-    seats = _block_pairs(placed.withColumn("is_guest", is_guest)).selectExpr(
-        "xxhash64(blocks) AS tile", "explode(blocks) AS block"
-    )
-    return skew_safe_join(seats, blocks, "block")
-
 
-def _block_pairs(members: DataFrame) -> DataFrame:
-    """Each pair of ``blocks`` in which a guest and another member of one bucket may lie, once.
+    def summarize(texts):
+        sets = shingle_sets(texts, similarity.shingle_words)
+        return sets.sizes, superminhash.parities(sets)
 
-    A group of similar documents shares thousands of buckets, which would all name the same pairs.
-    So buckets only pair whole racks, and the blocks that they touch there travel as bits.
-    """
-    bit = "shiftleft(1, int(block - rack))"
-    cells = materialize(
-        members.groupBy("bucket", "rack").agg(
-            F.expr(f"bit_or({bit}) AS bits"),
-            F.expr(f"bit_or({bit}) FILTER (WHERE is_guest) AS guest_bits"),
-        )
+    carry = blocks.drop("text").columns
+    summaries = map_texts(blocks, summarize, "size long, parity array<long>", carry)
+    placed = rivals.join(blocks.select("doc_id", "rack"), "doc_id")
+    meetings = _rack_pairs(placed.withColumn("is_guest", is_guest)).selectExpr(
+        "xxhash64(racks) AS meeting", "explode(racks) AS rack"
     )
-    guests = cells.where("guest_bits != 0").selectExpr("bucket", "rack AS guest_rack", "guest_bits")
+    seats = _screened_seats(skew_safe_join(meetings, summaries, "rack"), similarity)
+    return skew_safe_join(seats, blocks, "doc_id")
 
-    def blocks(rack: str, bits: str) -> Column:
-        places = f"filter(sequence(0, {_RACK_BLOCKS - 1}), place -> getbit({bits}, place) = 1)"
-        return F.expr(f"explode(transform({places}, place -> {rack} + place))")
 
+def _rack_pairs(members: DataFrame) -> DataFrame:
+    """Each pair of ``racks`` in which a guest and another member of one bucket lie, once."""
+    cells = materialize(members.groupBy("bucket", "rack").agg(F.expr("any(is_guest) AS has_guest")))
+    guests = cells.where("has_guest").selectExpr("bucket", "rack AS guest_rack")
     return (
-        skew_safe_join(cells.drop("guest_bits"), guests, "bucket")
-        .groupBy("rack", "guest_rack")
-        .agg(*(F.bit_or(name).alias(name) for name in ("bits", "guest_bits")))
-        .withColumn("block", blocks("rack", "bits"))
-        .withColumn("guest_block", blocks("guest_rack", "guest_bits"))
-        .selectExpr("array_distinct(sort_array(array(block, guest_block))) AS blocks")
+        skew_safe_join(cells, guests, "bucket")
+        .selectExpr("array_distinct(sort_array(array(rack, guest_rack))) AS racks")
         .distinct()
     )
 
 
+def _screened_seats(meetings: DataFrame, similarity: Similarity) -> DataFrame:
+    """``doc_id`` and ``tile`` for each block in which a document may have a new partner."""
+
+    def screen(meeting: pa.Table) -> pa.Table:
+        racks, nodes = meeting["rack"].to_numpy(), meeting["node"].to_numpy()
+        names, blocks = np.unique(meeting["block"].to_numpy(), return_inverse=True)
+        theirs = np.flatnonzero(racks == racks.max())
+        wanted = np.zeros((len(meeting), len(names)), bool)
+        for block in np.unique(blocks[racks == racks.min()]):
+            ours = np.flatnonzero(blocks == block)
+            near = may_be_similar(meeting.take(ours), meeting.take(theirs), similarity.threshold)
+            rows, columns = np.nonzero(near & (nodes[ours, None] != nodes[theirs]))
+            wanted[ours[rows], blocks[theirs[columns]]] = wanted[theirs[columns], block] = True
+        rows, others = np.nonzero(wanted)
+        columns = [meeting["doc_id"].take(rows), names[blocks[rows]], names[others]]
+        return pa.table(columns, ["doc_id", "own", "other"])
+
+    seats = meetings.groupBy("meeting").applyInArrow(screen, "doc_id long, own long, other long")
+    return seats.selectExpr("doc_id", "xxhash64(sort_array(array(own, other))) AS tile")
+
+
 def _verified_links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Link the ``node`` of every text to the least node that it reaches within its ``tile``."""
 

@@ -5,14 +5,16 @@ Similarity Estimation" (2017).
 """
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfready.llm.arrays import hash_strings, mix, offsets_of, ranges, run_starts
+from shelfready.llm.arrays import as_lists, hash_strings, mix, offsets_of, ranges, run_starts
 from shelfready.llm.texts import split_words
 
 # With no more slots than this, a permutation of them fits in bytes.
@@ -21,6 +23,9 @@ _EMPTY_SLOT = np.iinfo(np.uint64).max
 # A shingle in more sets than this is counted by a matrix product, in slabs of so many shingles.
 _RARE = 16
 _SLAB = 2048
+# A set's parity has at least so many bits per shingle, a twelfth of what its text takes.
+_PARITY_BITS = 4
+_WORDS_AT_ONCE = 1 << 20
 
 
 class ShingleSets(NamedTuple):
@@ -140,3 +145,42 @@ def similar_sets(sets: ShingleSets, threshold: Fraction) -> np.ndarray:
     np.fill_diagonal(common, sets.sizes)
     union = sets.sizes[:, None] + sets.sizes - common
     return (common > 0) & (common * threshold.denominator >= union * threshold.numerator)
+
+
+def parities(sets: ShingleSets) -> pa.ListArray:
+    """For each set, a power of two of words with a bit for whether an odd number hash to it.
+
+    Shared shingles cancel out, so two sets differ in at least as many shingles as bits.
+    """
+    n_words = 1 << np.ceil(np.log2(sets.sizes * _PARITY_BITS / 64 + 1)).astype(np.int64)
+    words = np.zeros(n_words.sum(), np.int64)
+    values = sets.values.view(np.int64)
+    places = offsets_of(n_words)[sets.rows] + (values >> 6 & n_words[sets.rows] - 1)
+    np.bitwise_xor.at(words, places, 1 << (values & 63))
+    return as_lists(words, n_words)
+
+
+def may_be_similar(ours: pa.Table, theirs: pa.Table, threshold: Fraction) -> np.ndarray:
+    """Which sets could reach ``threshold`` by their ``size`` and ``parity``; no true pair fails."""
+    sizes, other_sizes = ours["size"].to_numpy()[:, None], theirs["size"].to_numpy()
+    differing = np.abs(sizes - other_sizes)
+    for (rows, words), (columns, others) in product(_by_width(ours), _by_width(theirs)):
+        # Folding a wider parity in halves gives the one that fewer words would have had.
+        width, cells = min(words.shape[1], others.shape[1]), np.ix_(rows, columns)
+        a, b = (np.bitwise_xor.reduce(w.reshape(len(w), -1, width), 1) for w in (words, others))
+        step = max(1, _WORDS_AT_ONCE // (len(a) * len(b)))
+        n_bits = sum(
+            np.bitwise_count(a[:, None, at : at + step] ^ b[:, at : at + step]).sum(2, np.int64)
+            for at in range(0, width, step)
+        )
+        differing[cells] = np.maximum(differing[cells], n_bits)
+    allowed = (1 - threshold) / (1 + threshold)
+    return differing * allowed.denominator <= (sizes + other_sizes) * allowed.numerator
+
+
+def _by_width(sets: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    widths = pc.list_value_length(sets["parity"]).to_numpy()
+    for width in np.unique(widths):
+        rows = np.flatnonzero(widths == width)
+        words = pc.list_flatten(sets["parity"].take(rows)).to_numpy()
+        yield rows, words.view(np.uint64).reshape(-1, width)

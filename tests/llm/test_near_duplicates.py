@@ -12,7 +12,14 @@ import pytest
 from shelfready.llm import jobs, near_duplicates
 from shelfready.llm.arrays import mix
 from shelfready.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_groups
-from shelfready.llm.superminhash import banding, shingle_sets, signatures, similar_sets
+from shelfready.llm.superminhash import (
+    banding,
+    may_be_similar,
+    parities,
+    shingle_sets,
+    signatures,
+    similar_sets,
+)
 from tests.llm.support import ODD_ROWS, ascii_lower, corpus, prose, stored, words_of
 from tests.support import bag
 
@@ -118,6 +125,44 @@ def test_a_large_group_costs_work_in_proportion_to_its_size(spark, monkeypatch):
     assert sum(seats.values()) < 2 * 6000 and max(seats.values()) < 400
 
 
+@pytest.mark.parametrize("threshold", [Fraction(1, 3), STRICT.threshold])
+def test_parities_rule_out_most_pairs_and_no_similar_one(threshold):
+    texts = [edited(prose(n % 4, 40 + 3 * n), n % 5, n) for n in range(150)] + ["a", "a", "b"]
+    sets = shingle_sets(pa.array(texts), 3)
+    summaries = pa.table({"size": sets.sizes, "parity": parities(sets)})
+    passed, similar = may_be_similar(summaries, summaries, threshold), similar_sets(sets, threshold)
+    assert passed[similar].all() and passed[~similar].mean() < 0.05
+
+
+def test_form_letters_just_short_of_the_threshold_do_not_multiply_their_texts(spark, monkeypatch):
+    def letter(seed):
+        words, draw = prose("letter", 100).split(), random.Random(seed)
+        words[10::15] = (f"value{draw.randrange(30)}" for _ in range(6))
+        return " ".join(words)
+
+    def counting(tiles, similarity):
+        n_texts.append(tiles.count())
+        return verify(tiles, similarity)
+
+    n_texts, verify = [], near_duplicates._verified_links
+    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    letters = [letter(n) for n in range(8000)]
+    groups = duplicate_groups(corpus(spark, enumerate(letters)), STRICT)
+    assert sum(n_texts) < 3 * len(letters)
+
+    # Two letters are linked if four of their six values agree.
+    sharing, least, before = defaultdict(list), np.arange(len(letters)), None
+    for n, text in enumerate(letters):
+        for values in combinations(enumerate(text.split()[10::15]), 4):
+            sharing[values].append(n)
+    linked = [ids for ids in sharing.values() if len(ids) > 1]
+    while not np.array_equal(least, before):
+        before = least.copy()
+        for ids in linked:
+            least[ids] = least[ids].min()
+    assert bag(groups, "doc_id", "component_id") == Counter(enumerate(least.tolist()))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(0, 200)
     rows = [(3, text), (1, text), (1, text), (2, f"{text} more"), (4, ""), (5, None), (None, text)]
