@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     # The jobs share one session, and isolating it makes compiling each class slower.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage, for a page that is off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _MAX_CONCURRENT_ACTIONS = 8

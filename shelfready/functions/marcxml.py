@@ -7,6 +7,7 @@ gaps. Plainly written records take the short cut in ``plain_marcxml``.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,17 @@ def with_document(rows: DataFrame, xml: Column, tags: Sequence[str] | None = Non
     ``diagnostics``. Any other root, and text that is not well-formed, gives neither.
     With ``tags``, such as ``("050", "6XX")``, other data fields may be left out to save time.
     """
+    worked = rows.withColumn("text", xml)
+    for columns in _parsing_steps():
+        worked = worked.withColumns(columns)
+    marc = F.when(F.col("plain"), cut_apart("text", tags)).otherwise(_as_one_record("records"))
+    results = evaluated_once(marc=marc, is_diagnostics=F.col("is_diagnostics"))
+    return worked.select(*rows.columns, results)
+
+
+@cache
+def _parsing_steps() -> list[dict[str, Column]]:
+    """The columns that lead from ``text`` to ``records``. They take a while to build."""
     n_roots = """CASE outer_name WHEN 'record' THEN size(envelope.record)
                                  WHEN 'collection' THEN size(envelope.collection)
                                  WHEN 'diagnostics' THEN size(envelope.diagnostics) END"""
@@ -51,18 +63,16 @@ def with_document(rows: DataFrame, xml: Column, tags: Sequence[str] | None = Non
         "records": f"""CASE WHEN {is_sound}
             THEN coalesce(envelope.record, get(envelope.collection, 0).record) END""",
     }
-    plain = F.col("plain")
-    marc = F.when(plain, cut_apart("text", tags)).otherwise(_as_one_record("records"))
-    return (
-        rows.withColumns({"text": xml, "plain": is_plain(xml)})
-        .withColumn("bare", F.when(~plain, xml_syntax.without_prolog(F.col("text"))))
-        .withColumn("bare", xml_syntax.without_asides(F.col("bare")))
-        .withColumn("flat", xml_syntax.without_tags_inside(F.col("bare"), *_TEXT_ELEMENTS))
-        .withColumn("envelope", _parsed_in_envelope("bare", "flat"))
-        .withColumn("outer_name", _outer_name("bare"))
-        .withColumns({name: F.expr(sql) for name, sql in findings.items()})
-        .select(*rows.columns, evaluated_once(marc=marc, is_diagnostics=F.col("is_diagnostics")))
-    )
+    text, bare = F.col("text"), F.col("bare")
+    flat = xml_syntax.without_tags_inside(bare, *_TEXT_ELEMENTS)
+    return [
+        {"plain": is_plain(text)},
+        {"bare": F.when(~F.col("plain"), xml_syntax.without_prolog(text))},
+        {"bare": xml_syntax.without_asides(bare)},
+        {"flat": flat, "outer_name": _outer_name("bare")},
+        {"envelope": _parsed_in_envelope("bare", "flat")},
+        {name: F.expr(sql) for name, sql in findings.items()},
+    ]
 
 
 def with_strict_record(rows: DataFrame, xml: str) -> DataFrame:

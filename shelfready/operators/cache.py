@@ -20,8 +20,12 @@ from shelfready.sources.tables import column_names
 
 PAIR = ["item_id", "member_rule"]
 
-# Where the result of a pair can come from.
-SOURCES = ("cache", "lookup", "no_isbn", "unanswered")
+# The figures of a run, and the enriched rows that each of them counts.
+FIGURES = {
+    "n_candidates": "true",
+    **{f"n_{name}": f"source = '{name}'" for name in ("cache", "lookup", "no_isbn", "unanswered")},
+    "n_member": f"guess = '{copy_rules.MEMBER}'",
+}
 
 # What stands for a missing ISBN in the cache and on the picklists.
 NO_ISBN = "none"

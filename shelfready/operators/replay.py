@@ -23,13 +23,7 @@ from shelfready.operators.picklists import is_kept
 from shelfready.operators.responses import IS_SETTLED, LOOKUP_KEY, judged_picks, recency
 from shelfready.operators.skew import one_per_group, skew_safe_join
 
-# The candidate rows that each of a day's figures counts.
-_COUNTED = {
-    "n_candidates": "true",
-    **{f"n_{source}": f"source = '{source}'" for source in cache.SOURCES},
-    "n_member": f"guess = '{copy_rules.MEMBER}'",
-    "n_picklist": "is_kept",
-}
+_COUNTED = cache.FIGURES | {"n_picklist": "is_kept"}
 FIGURES_SCHEMA = ", ".join(["profile string, run_date date", *(f"{n} bigint" for n in _COUNTED)])
 
 

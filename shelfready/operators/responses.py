@@ -5,6 +5,7 @@ scan, as few bodies as it can, and shuffles only what it has extracted from them
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,11 +88,14 @@ def judged(responses: DataFrame, more_tags: Sequence[str] | None = ()) -> DataFr
     """
     subject_tags = Rules.of(responses.sparkSession).subject_tags
     tags = None if more_tags is None else (*copy_rules.JUDGED_TAGS, *subject_tags, *more_tags)
-    return (
-        parsed(responses, tags)
-        .withColumns({**copy_rules.features("marc"), **copy_rules.traits("marc", subject_tags)})
-        .withColumns(copy_rules.verdicts())
-    )
+    details, verdicts = _judging_steps(tuple(subject_tags))
+    return parsed(responses, tags).withColumns(details).withColumns(verdicts)
+
+
+@cache
+def _judging_steps(subject_tags: tuple[str, ...]) -> tuple[dict[str, Column], ...]:
+    details = copy_rules.features("marc") | copy_rules.traits("marc", subject_tags)
+    return details, copy_rules.verdicts()
 
 
 def newest_per_key(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -10,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfready.cluster import run_together
-from shelfready.functions.copy_rules import MEMBER
 from shelfready.functions.dates import stamp
-from shelfready.operators.cache import SOURCES
+from shelfready.operators.cache import FIGURES
 from shelfready.operators.history import unrecorded
 from shelfready.operators.profiles import only_profiles
 from shelfready.plans.run import PicklistRun
@@ -23,6 +23,9 @@ from shelfready.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+_COUNTS = ", ".join(f"{name} bigint" for name in (*FIGURES, "n_picklist"))
+_SUMMARY = f"profile string, {_COUNTS}, history_added boolean"
+
 
 def daily_run(
     spark: SparkSession,
@@ -72,11 +75,15 @@ def run_day(
     log.info("%s starts from %s", name, start)
 
     rows = run.look_up_staged(start.cache_version)[0] if look_up else _unjudged(run)
-    counts = run.exported_counts()
+    counts, figures = run_together(spark, run.exported_counts, partial(_figures, rows))
 
     def sum_up() -> DataFrame:
         added = unrecorded(workspace.history.read(start.history_version), counts, run_date)
-        return workspace.publish(f"{name}/summary", _summary(rows, run.profiles, counts, added))
+        lines = [
+            (profile, *figures[profile], counts.get(profile, 0), profile in added)
+            for profile in run.profiles
+        ]
+        return workspace.publish(f"{name}/summary", small_table(spark, _SUMMARY, lines).coalesce(1))
 
     _, summary = run_together(spark, partial(run.record, counts), sum_up)
     journal.finish(start)
@@ -89,18 +96,7 @@ def _unjudged(run: PicklistRun) -> DataFrame:
     return rows.selectExpr("profile", "'' AS source", "'' AS guess")
 
 
-def _summary(
-    rows: DataFrame, profiles: Sequence[str], counts: dict[str, int], added: dict[str, int]
-) -> DataFrame:
-    figures = rows.groupBy("profile").agg(
-        F.count("*").alias("n_candidates"),
-        *(F.expr(f"count_if(source = '{source}') AS n_{source}") for source in SOURCES),
-        F.expr(f"count_if(guess = '{MEMBER}') AS n_member"),
-    )
-    exported = small_table(
-        rows.sparkSession,
-        "profile string, n_picklist bigint, history_added boolean",
-        [(profile, counts.get(profile, 0), profile in added) for profile in profiles],
-    )
-    summary = exported.join(figures, "profile", "left").fillna(0)
-    return summary.select(*figures.columns, "n_picklist", "history_added")
+def _figures(rows: DataFrame) -> dict[str, Sequence[int]]:
+    """Each profile's figures; zeros for one without candidates."""
+    counted = rows.groupBy("profile").agg(*(F.count_if(F.expr(test)) for test in FIGURES.values()))
+    return defaultdict(lambda: [0] * len(FIGURES), {row[0]: row[1:] for row in counted.collect()})

@@ -1,6 +1,7 @@
 """Small look-ups on whichever Hadoop file system a path names: local, HDFS or an object store."""
 
 from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -31,17 +32,17 @@ class Folder:
 
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.exists(path)
 
     def uri(self) -> str:
         """The path in full, with its scheme, for readers that do not know Spark's default one."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.makeQualified(path).toUri().toString()
 
     def names(self) -> list[str]:
         """The visible entries, sorted; none if the folder does not exist."""
-        system, path = self._resolve()
+        system, path = self._resolved
         if not system.exists(path):
             return []
         names = (entry.getPath().getName() for entry in system.listStatus(path))
@@ -49,12 +50,12 @@ class Folder:
 
     def size(self) -> int:
         """The bytes of all files under this path."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.getContentSummary(path).getLength()
 
     def first_line(self, name: str) -> str:
         """The first line of a text file in this folder."""
-        system, path = (self / name)._resolve()
+        system, path = (self / name)._resolved
         java_io = self.spark._jvm.java.io
         stream = java_io.InputStreamReader(system.open(path), "UTF-8")
         with closing(java_io.BufferedReader(stream)) as reader:
@@ -62,9 +63,10 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Create an empty file. Its name is the whole message, so it is never half written."""
-        system, path = (self / name)._resolve()
+        system, path = (self / name)._resolved
         system.create(path, False).close()
 
-    def _resolve(self):
+    @cached_property
+    def _resolved(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,7 +1,7 @@
 """The input tables and their declared schemas."""
 
 from collections.abc import Iterable, Sequence
-from functools import partial
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +60,13 @@ _NO_FILE_IS_TOO_OLD = "36500d"
 
 def column_names(table: str) -> list[str]:
     """The declared columns of a table, in order."""
-    return StructType.fromDDL(SCHEMAS[table]).fieldNames()
+    return list(field_names(SCHEMAS[table]))
+
+
+@cache
+def field_names(schema: str) -> tuple[str, ...]:
+    """The columns that a schema declares, in order."""
+    return tuple(StructType.fromDDL(schema).fieldNames())
 
 
 def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
@@ -73,7 +79,7 @@ def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ())
 def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Parquet files under a declared schema. Files that lack one of its columns are refused."""
     present = spark.read.parquet(path).columns
-    if missing := [name for name in StructType.fromDDL(schema).fieldNames() if name not in present]:
+    if missing := [name for name in field_names(schema) if name not in present]:
         raise ValueError(f"missing columns in {path}: {', '.join(missing)}")
     return spark.read.schema(schema).parquet(path)
 

@@ -10,11 +10,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfready.cluster import in_ranges
 from shelfready.sources.files import Folder
-from shelfready.sources.tables import small_table
+from shelfready.sources.tables import field_names, small_table
 
 # Reduces the rows of consecutive versions, told apart by the columns "version" and "is_oldest", to
 # the rows of one. Merging some first and the result with the rest must give the same.
@@ -125,7 +124,7 @@ class VersionedTable:
         cluster_by: Sequence[str] = (),
     ):
         self.folder = folder
-        self.columns = StructType.fromDDL(schema).fieldNames()
+        self.columns = list(field_names(schema))
         self.cluster_by = list(cluster_by)
         self._schema = schema
         self._merge = merge
