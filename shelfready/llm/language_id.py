@@ -30,6 +30,8 @@ UNDETERMINED = "und"
 NGRAM_SIZES = range(1, 5)
 # More labels than this are not languages, and their profiles would not fit in a task.
 MAX_LANGUAGES = 2000
+# A language's n-grams are first ranked in lots, so its last task gets so many profiles at most.
+_LOTS_PER_LANGUAGE = 16
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,8 @@ def train(docs: DataFrame, profile_size: int = 1000) -> Profiles:
     """Count the n-grams of all texts by ``lang``, and keep each language's ``profile_size`` first.
 
     Rows whose ``lang`` is null or whose text has no letter teach nothing. Counts are summed in the
-    tasks before they are shuffled, and only the profiles are collected.
+    tasks before they are shuffled, and only the profiles are collected. Labels whose profiles have
+    more entries than ``MAX_LANGUAGES`` full ones are refused.
     """
 
     def count_ngrams(batches):
@@ -88,7 +91,9 @@ def train(docs: DataFrame, profile_size: int = 1000) -> Profiles:
         .groupBy("lang", "ngram")
         .agg(F.sum("n").alias("n"))
     )
-    ranked = top_per_group(counts, "lang", [F.desc("n"), "ngram"], profile_size, "rank")
+    order, lot = [F.desc("n"), "ngram"], F.struct("lang", F.pmod("ngram", _LOTS_PER_LANGUAGE))
+    finalists = top_per_group(counts.withColumn("lot", lot), "lot", order, profile_size, "rank")
+    ranked = top_per_group(finalists.drop("lot"), "lang", order, profile_size, "rank")
     bound = MAX_LANGUAGES * profile_size
     entries = ranked.drop("n").limit(bound + 1).toArrow().sort_by("ngram")
     if len(entries) > bound:
