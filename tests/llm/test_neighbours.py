@@ -8,7 +8,7 @@ import pytest
 
 from shelfready.llm import hnsw, jobs, neighbours
 from shelfready.llm.neighbours import Index, build_index, search
-from tests.llm.support import corpus, stored
+from tests.llm.support import corpus, stored, write_corpus
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -44,6 +44,13 @@ def test_the_job_finds_the_nearest_with_exact_scores(spark, large_sample_dir, em
     assert jobs.nearest_neighbours(spark, empty_dir).count() == 0
 
 
+def test_the_job_keeps_its_recall_on_shards_far_larger_than_the_beam(spark, tmp_path):
+    points = np.random.default_rng(3).normal(size=(18_000, 32)).astype(np.float32)
+    rows = list(enumerate(points.tolist()))
+    found = jobs.nearest_neighbours(spark, write_corpus(tmp_path, embeddings=rows), every=300)
+    assert recall(listed(found), by_brute_force(rows, range(0, 18_000, 300))) >= 0.95
+
+
 @pytest.mark.parametrize("kind", ["on a sphere", "of many lengths", "in tight clusters"])
 def test_a_narrow_beam_finds_most_neighbours_in_a_large_graph(kind):
     draw = np.random.default_rng(0)
