@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from shelfready.cluster import materialize, run_together
 from shelfready.functions.dates import run_days
 from shelfready.operators import history_feeds
-from shelfready.operators.candidates import distinct_candidates, with_rules
 from shelfready.operators.replay import FIGURES_SCHEMA, Replay
+from shelfready.plans.run import PicklistRun
 from shelfready.settings import FIRST_LOGGED_DAY, MAX_AGE, RUN_DATE
 from shelfready.sources.journal import RunJournal
-from shelfready.sources.tables import CATALOG_TABLES, Tables
 from shelfready.sources.versioned import VersionedTable
-from shelfready.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +38,9 @@ def run_backfill(
     ``last_day`` continues from the stored cache, and the same call finishes one that was stopped.
     Other days before the last replayed one, and another ``max_age`` for such days, are refused.
     """
-    tables, workspace = Tables(spark, data_dir), Workspace(spark, work_dir)
-    tables.require("report_profiles", *CATALOG_TABLES)
+    run = PicklistRun.open(spark, data_dir, work_dir)
+    run.require_inputs()
+    tables, workspace = run.tables, run.workspace
     folder = workspace.root / "backfill"
     stored = VersionedTable(folder / "figures", f"{FIGURES_SCHEMA}, max_age int")
     replayed = dict(stored.read().select("run_date", "max_age").distinct().collect())
@@ -54,7 +53,7 @@ def run_backfill(
         journal = RunJournal(folder / f"after-{stored.version()}")
         start = journal.begin(workspace.cache.version(), workspace.history.version())
         figures, entries = Replay(to_do[0], to_do[-1], max_age).run(
-            with_rules(distinct_candidates(tables, "create_date"), tables.report_profiles),
+            run.selected_once("create_date"),
             tables.report_profiles,
             workspace.responses.read(tables, with_archive=True),
             workspace.cache.read(start.cache_version),

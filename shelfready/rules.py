@@ -7,8 +7,10 @@ They hold for every job of a session alike, so that reports agree with the pickl
 
 import json
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from shelfready.functions.copy_rules import SUBJECT_TAGS
@@ -72,6 +74,8 @@ class Rules:
         """A session like ``spark``, on the same cluster, in which alone these rules hold."""
         twin = spark.newSession()
         for key, value in spark.conf.getAll.items() - twin.conf.getAll.items():
-            twin.conf.set(key, value)
+            # A setting of the whole application is refused, and holds for both sessions anyway.
+            with suppress(AnalysisException):
+                twin.conf.set(key, value)
         self.apply(twin)
         return twin

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from shelfready.cli import main
+from shelfready.cluster import session_builder
 from shelfready.plans.backlog import treemap_export
 from shelfready.plans.cache import lookup_worklist
 from shelfready.plans.daily import daily_run
@@ -112,6 +113,14 @@ def test_without_settings_the_outputs_are_the_usual_ones(spark, awkward_dir, tmp
     assert outputs("together") == outputs("apart")
 
 
+def test_a_session_of_its_own_keeps_the_other_settings(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "5"})
+    session_builder().config("spark.executor.memory", "3g").getOrCreate()
+    twin = Rules(in_process_status=23).session(spark)
+    assert twin.conf.get("spark.sql.shuffle.partitions") == "5"
+    assert (Rules.of(twin).statuses, Rules.of(spark).statuses) == ([23], [22])
+
+
 def test_unknown_and_empty_rules_are_refused():
     with pytest.raises(TypeError, match="status"):
         Rules.parse('{"status": 23}')
