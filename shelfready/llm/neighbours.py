@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, over shards with a small-world graph each.
 
-Rows are dealt to shards by a hash of their id, so no cluster or group of copies makes one large.
-Every query searches every shard, in blocks of bounded size, and the shards' results are merged.
+Rows are sorted into :mod:`~shelfready.llm.cells` by their direction. A crowded cell is dealt over
+several shards by a hash of the id, so no cluster or group of copies makes a shard large. A query
+searches the shards of its nearest cells, in blocks of bounded size, and their results are merged.
 
 Both the indexed rows and the queries have an integer ``vec_id`` and an array ``embedding``. A row
 takes no part if its id is null or its vector is null, empty, zero or has a null or non-finite
@@ -10,39 +11,58 @@ either side, a search finds nothing.
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfready.cluster import materialize
 from shelfready.llm import hnsw
 from shelfready.llm.arrays import as_lists, mix, offsets_of, places_in_runs, rows_as_lists
-from shelfready.operators.skew import top_per_group
+from shelfready.llm.cells import Cells, fit, matrix, probes_needed, with_nearest
+from shelfready.operators.skew import skew_safe_join, top_per_group
+from shelfready.sources.tables import small_table
 
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_NODES = (
+    "cell int, shard int, dimensions int, node int, vec_ids array<long>, embedding array<double>,"
+    " degree int, neighbours array<int>"
+)
+_CELLS = "cell int, n_shards int, centroid array<float>"
+_FOUND = pa.schema({"query_no": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class Index:
     """A stored index. ``nodes`` has a row for each distinct vector of a shard.
 
-    Its columns are ``shard``, ``dimensions``, ``node``, ``vec_ids``, ``embedding``, ``degree`` and
-    ``neighbours``, one flat array of node numbers with the node's layers from the bottom up.
+    Its columns are ``cell``, ``shard`` (within the cell), ``dimensions``, ``node``, ``vec_ids``,
+    ``embedding``, ``degree`` and ``neighbours``, one flat array of node numbers with the node's
+    layers from the bottom up.
     """
 
     nodes: DataFrame
-    n_shards: int
+    cells: Cells
+    shards_by_cell: Mapping[int, int]
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Index":
         """Open an index that :func:`build_index` wrote."""
-        nodes = spark.read.parquet(path)
-        return cls(nodes, (nodes.agg(F.max("shard")).first()[0] or 0) + 1)
+        listed = sorted(spark.read.schema(_CELLS).parquet(f"{path}/cells").collect())
+        return cls(
+            spark.read.schema(_NODES).parquet(f"{path}/nodes"),
+            Cells(np.array([row.centroid for row in listed], np.float32)),
+            {row.cell: row.n_shards for row in listed if row.n_shards},
+        )
+
+    @property
+    def n_shards(self) -> int:
+        """The number of shards in all cells."""
+        return sum(self.shards_by_cell.values())
 
 
 def build_index(
@@ -52,29 +72,38 @@ def build_index(
     degree: int = 16,
     beam_width: int = 64,
     min_shards: int = 6,
+    max_cells: int = 4096,
 ) -> Index:
     """Index every row under the new ``path``, in shards of about ``shard_rows`` rows at most.
 
-    A node has up to ``degree`` neighbours on each upper layer and twice as many on the bottom one,
-    chosen among the ``beam_width`` best that a search finds.
+    There is about one cell per shard, up to ``max_cells``; beyond that, cells get more shards.
+    The centroids are fitted on a bounded sample of the vectors of the most common length. A node
+    has up to ``degree`` neighbours on each upper layer and twice as many on the bottom one, chosen
+    among the ``beam_width`` best that a search finds.
     """
-    vectors = _usable(vectors)
-    n_shards = max(min_shards, math.ceil(vectors.count() / shard_rows))
-
-    def build(key: tuple, rows: pa.Table) -> pa.Table:
+    spark, vectors = vectors.sparkSession, _usable(vectors)
+    lengths = vectors.groupBy("dimensions").count().orderBy(F.desc("count"), "dimensions")
+    dimensions, n_rows = lengths.first() or (1, 0)
+    n_cells = min(max_cells, max(min_shards, math.ceil(n_rows / shard_rows)))
+    cells = fit(vectors, n_rows, dimensions, n_cells)
+    shards_by_cell = {
+        cell: max(math.ceil(size / shard_rows), min_shards // len(cells.centroids))
+        for cell, size in _sizes_by_cell(with_nearest(vectors, cells, 1)).items()
+    }
+
+    def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
         ids = rows["vec_id"].to_numpy()
         points, firsts, groups = np.unique(
-            _matrix(rows), axis=0, return_index=True, return_inverse=True
+            matrix(rows), axis=0, return_index=True, return_inverse=True
         )
         order = np.argsort(mix(ids[firsts].view(np.uint64)), kind="stable")
         layers = hnsw.build(points[order], degree, beam_width).layers
         owners = np.concatenate([np.indices(links.shape)[0].ravel() for links in layers])
         flat = np.concatenate([links.ravel() for links in layers])
         copies = as_lists(ids[np.argsort(groups, kind="stable")], np.bincount(groups))
-        columns = {
-            "shard": pa.repeat(key[0], len(points)),
-            "dimensions": pa.repeat(key[1], len(points)),
+        shard = ("cell", "shard", "dimensions")
+        columns = {name: pa.repeat(rows[name][0], len(points)) for name in shard} | {
             "node": np.arange(len(points), dtype=np.int32),
             "vec_ids": copies.take(order),
             "embedding": rows_as_lists(points[order]),
@@ -83,15 +112,18 @@ def build_index(
         }
         return pa.table(columns)
 
-    schema = (
-        "shard int, dimensions int, node int, vec_ids array<long>, embedding array<double>,"
-        " degree int, neighbours array<int>"
-    )
+    tasks = _Tasks(spark, shards_by_cell, dict.fromkeys(shards_by_cell, 1))
     # Repeated rows share an id, and would otherwise pile up in one shard.
-    sharded = vectors.distinct().withColumn("shard", F.pmod(F.hash("vec_id"), n_shards))
-    by_shard = sharded.repartitionById(n_shards, "shard").groupBy("shard", "dimensions")
-    by_shard.applyInArrow(build, schema).write.parquet(path)
-    return Index.read(vectors.sparkSession, path)
+    members = tasks.joined(_by_cell(with_nearest(vectors.distinct(), cells, 1)))
+    sharded = members.withColumn("shard", F.pmod(F.hash("vec_id"), "n_shards"))
+    tasks.dealt(sharded, "array(shard)").applyInArrow(build, _NODES).write.parquet(f"{path}/nodes")
+    listed = [
+        (cell, shards_by_cell.get(cell, 0), centroid)
+        for cell, centroid in enumerate(cells.centroids)
+    ]
+    # An index can be opened only once this is there.
+    small_table(spark, _CELLS, listed).coalesce(1).write.parquet(f"{path}/cells")
+    return Index.read(spark, path)
 
 
 def search(
@@ -100,35 +132,51 @@ def search(
     k: int = 20,
     beam_width: int = 256,
     block_rows: int = 25_000,
+    coverage: float = 0.99,
     brute_force: bool = False,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` nearest found.
 
     The score is the inner product in double precision, and ties go to the smaller id. A query never
-    finds its own id. Rows with one id count as one, with their best score. A shard of no more than
-    ``beam_width`` distinct vectors is searched in full, as all are with ``brute_force``. A task
-    holds one shard and about ``block_rows`` queries.
+    finds its own id. Rows with one id count as one, with their best score.
+
+    Each query visits as many cells as it takes to reach the share ``coverage`` of the true
+    neighbours of some trial queries: few if the vectors are clustered, and all if ``coverage``
+    is 1. Equal queries are searched once. A shard of no more than ``beam_width`` distinct vectors
+    is searched in full, as all shards of all cells are with ``brute_force``. A task holds one shard
+    and about ``block_rows`` queries.
     """
+    if not 0 < coverage <= 1:
+        raise ValueError("the coverage must be above 0 and at most 1")
     queries = materialize(_usable(queries).distinct())
-    n_blocks, n_shards = max(1, math.ceil(queries.count() / block_rows)), index.n_shards
-    n_tasks = n_blocks * n_shards
-
-    def in_tasks(rows: DataFrame, numbers: str):
-        dealt = rows.withColumn("task", F.expr(f"explode({numbers})"))
-        return dealt.repartitionById(n_tasks, "task").groupBy("task", "dimensions")
-
-    first = f"pmod(hash(vec_id), {n_blocks}) * {n_shards}"
-    nodes = in_tasks(index.nodes, f"sequence(shard, {n_tasks - 1}, {n_shards})")
-    asked = in_tasks(queries, f"sequence({first}, {first} + {n_shards - 1})")
+    members = index.nodes.selectExpr("vec_ids[0] AS vec_id", "embedding", "dimensions", "cell")
+    n_probes = probes_needed(members, index.cells, queries, k, 1 if brute_force else coverage)
+    distinct = with_nearest(queries.drop("vec_id").distinct(), index.cells, n_probes)
+    routed = materialize(distinct.withColumn("query_no", F.monotonically_increasing_id()))
+
+    blocks_by_cell = {cell: -(-size // block_rows) for cell, size in _sizes_by_cell(routed).items()}
+    tasks = _Tasks(queries.sparkSession, index.shards_by_cell, blocks_by_cell)
+    first = "pmod(hash(embedding), n_blocks) * n_shards"
+    in_every_block = "sequence(shard, n_blocks * n_shards - 1, n_shards)"
+    at_every_shard = f"sequence({first}, {first} + n_shards - 1)"
+    nodes = tasks.dealt(tasks.joined(index.nodes), in_every_block)
+    asked = tasks.dealt(tasks.joined(_by_cell(routed)), at_every_shard)
+    # One of a vector's nearest may turn out to be the id that asked.
+    n_best = k + 1
 
     def search_shard(nodes: pa.Table, queries: pa.Table) -> pa.Table:
         if not len(nodes) or not len(queries):
             return _FOUND.empty_table()
-        return _search_shard(nodes, queries, k, max(beam_width, k + 1), brute_force)
+        return _search_shard(nodes, queries, n_best, max(beam_width, n_best), brute_force)
 
     found = nodes.cogroup(asked).applyInArrow(search_shard, from_arrow_schema(_FOUND))
-    ranked = top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    askers = skew_safe_join(
+        queries.selectExpr("vec_id AS query_id", "embedding"),
+        routed.select("embedding", "query_no"),
+        "embedding",
+    )
+    answers = skew_safe_join(askers.drop("embedding"), _top(found, "query_no", n_best), "query_no")
+    return _top(answers.where("vec_id != query_id"), "query_id", k)
 
 
 def recall(index: Index, queries: DataFrame, found: DataFrame, k: int = 20) -> float:
@@ -139,6 +187,45 @@ def recall(index: Index, queries: DataFrame, found: DataFrame, k: int = 20) -> f
     return nearest.selectExpr("coalesce(avg(zeroifnull(hit)), 1D)").first()[0]
 
 
+class _Tasks:
+    """A task for each shard of a cell and each block of the rows that visit the cell.
+
+    What is broadcast has one row per cell.
+    """
+
+    def __init__(self, spark: SparkSession, shards: Mapping[int, int], blocks: Mapping[int, int]):
+        self._spark, self._rows, self._n_tasks = spark, [], 0
+        for cell in sorted(shards.keys() & blocks.keys()):
+            self._rows.append((cell, self._n_tasks, shards[cell], blocks[cell]))
+            self._n_tasks += shards[cell] * blocks[cell]
+
+    def joined(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``cell`` has tasks, with its ``n_shards`` and ``n_blocks``."""
+        schema = "cell int, first_task int, n_shards int, n_blocks int"
+        return rows.join(F.broadcast(small_table(self._spark, schema, self._rows)), "cell")
+
+    def dealt(self, joined: DataFrame, numbers: str) -> GroupedData:
+        """Send each row to those tasks of its cell that the expression ``numbers`` lists."""
+        copies = joined.withColumn("task", F.expr(f"explode({numbers})"))
+        numbered = copies.withColumn("task", F.expr("first_task + task"))
+        narrow = numbered.drop("first_task", "n_shards", "n_blocks")
+        return narrow.repartitionById(max(1, self._n_tasks), "task").groupBy("task", "dimensions")
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cell", F.explode("cells")).drop("cells")
+
+
+def _sizes_by_cell(rows: DataFrame) -> dict[int, int]:
+    return dict(_by_cell(rows).groupBy("cell").count().collect())
+
+
+def _top(found: DataFrame, query: str, count: int) -> DataFrame:
+    once = found.repartition(query).groupBy(query, "vec_id").agg(F.max("score").alias("score"))
+    ranked = top_per_group(once, query, [F.desc("score"), "vec_id"], count, "rank")
+    return ranked.select(query, "rank", "vec_id", "score")
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     return (
         vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
@@ -148,10 +235,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)
-
-
 def _graph(nodes: pa.Table, points: np.ndarray) -> hnsw.Graph:
     flat = pc.list_flatten(nodes["neighbours"]).to_numpy()
     starts, layers = offsets_of(pc.list_value_length(nodes["neighbours"]).to_numpy()), []
@@ -165,10 +248,10 @@ def _search_shard(
     nodes: pa.Table, queries: pa.Table, k: int, width: int, brute_force: bool
 ) -> pa.Table:
     nodes = nodes.sort_by("node")
-    points, asked, query_ids = _matrix(nodes), _matrix(queries), queries["vec_id"].to_numpy()
+    points, asked, numbers = matrix(nodes), matrix(queries), queries["query_no"].to_numpy()
     graph = _graph(nodes, points)
-    # Of equal vectors only the smallest ids can rank, and one of them may be the query's own.
-    copies = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k + 1)
+    # Of equal vectors only the smallest ids can rank.
+    copies = pc.list_slice(nodes["vec_ids"].combine_chunks(), 0, k)
 
     def best_of(rows: np.ndarray) -> pa.Table:
         if brute_force:
@@ -181,7 +264,7 @@ def _search_shard(
             scores += of_points[beams] * of_queries[:, None]
         hits = copies.take(beams[beams >= 0])
         parents = pc.list_parent_indices(hits).to_numpy()
-        askers = query_ids[rows][np.nonzero(beams >= 0)[0]]
+        askers = numbers[rows][np.nonzero(beams >= 0)[0]]
         columns = [askers[parents], hits.flatten(), scores[beams >= 0][parents]]
         return _best(pa.table(columns, schema=_FOUND), k)
 
@@ -190,8 +273,7 @@ def _search_shard(
 
 
 def _best(found: pa.Table, k: int) -> pa.Table:
-    others = found.filter(pc.field("query_id") != pc.field("vec_id"))
-    once = others.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
-    order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    once = found.group_by(["query_no", "vec_id"], use_threads=False).aggregate([("score", "max")])
+    order = [("query_no", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
     ranked = once.rename_columns({"score_max": "score"}).sort_by(order)
-    return ranked.filter(places_in_runs(ranked["query_id"].to_numpy()) < k)
+    return ranked.filter(places_in_runs(ranked["query_no"].to_numpy()) < k)

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from shelfready.llm import hnsw, jobs, neighbours
+from shelfready.llm import cells, hnsw, jobs, neighbours
 from shelfready.llm.neighbours import Index, build_index, search
 from tests.llm.support import corpus, stored, write_corpus
 
@@ -66,14 +66,19 @@ def test_a_narrow_beam_finds_most_neighbours_in_a_large_graph(kind):
     assert np.mean([np.isin(best, own).mean() for best, own in zip(nearest, found)]) >= 0.95
 
 
-def test_a_third_of_all_rows_may_be_one_vector(spark, tmp_path):
+@pytest.mark.parametrize("max_cells", [1, 3])
+def test_a_third_of_all_rows_may_be_one_vector(spark, tmp_path, max_cells):
     points = np.random.default_rng(1).normal(size=(3000, 16))
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
     vectors = corpus(spark, rows, SCHEMA)
-    build_index(vectors, f"{tmp_path}/index", shard_rows=1000, min_shards=1)
+    build_index(vectors, f"{tmp_path}/index", shard_rows=1000, min_shards=1, max_cells=max_cells)
     index = Index.read(spark, f"{tmp_path}/index")
-    assert index.n_shards == 3 and index.nodes.count() == 2000 + 3
+    if max_cells == 1:
+        assert index.n_shards == 3 and index.nodes.count() == 2000 + 3
+    shards = index.nodes.selectExpr("cell", "shard", "size(vec_ids) AS n").groupBy("cell", "shard")
+    sizes = [row[-1] for row in shards.sum("n").collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 1100
     found = listed(search(index, vectors.where("vec_id % 20 = 0"), block_rows=40))
     assert recall(found, by_brute_force(rows, range(0, 3000, 20))) >= 0.98
 
@@ -98,3 +103,76 @@ def test_odd_vectors_ties_and_repeated_rows(spark, tmp_path):
     found = listed(search(build_index(vectors, f"{tmp_path}/index"), vectors))
     assert found == by_brute_force(usable, [0, 1, 2, 3, -4]) | {20: [(21, 6.0)], 21: [(20, 6.0)]}
     assert found[0] == [(-4, 1e150), (1, 2.0), (2, 2.0), (3, -1.0)]
+
+
+def clustered(n_clusters, size=300):
+    draw = np.random.default_rng(n_clusters)
+    centres = draw.normal(size=(n_clusters, 32))[draw.integers(n_clusters, size=n_clusters * size)]
+    points = centres + 0.3 * draw.normal(size=centres.shape)
+    return list(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
+
+
+@pytest.fixture
+def rows_sent(spark, monkeypatch):
+    """The number of rows in each shuffle to the shards' tasks."""
+    counts, frame = [], type(spark.range(0))
+    repartition = frame.repartitionById
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return repartition(rows, *arguments)
+
+    monkeypatch.setattr(frame, "repartitionById", counting)
+    return counts
+
+
+def test_the_shuffle_grows_in_proportion_to_clustered_vectors(spark, tmp_path, rows_sent):
+    totals = []
+    for n_clusters in (8, 32):
+        rows = clustered(n_clusters)
+        vectors = corpus(spark, rows, SCHEMA)
+        index = build_index(vectors, f"{tmp_path}/{n_clusters}", shard_rows=400)
+        rows_sent.clear()
+        found = listed(search(index, vectors.where("vec_id % 20 = 0"), block_rows=100))
+        assert recall(found, by_brute_force(rows, range(0, len(rows), 20))) >= 0.97
+        totals.append(sum(rows_sent))
+    assert totals[1] <= 6 * totals[0]
+
+    rows_sent.clear()
+    search(index, vectors.where("vec_id % 20 = 0"), block_rows=100, coverage=1)
+    assert rows_sent == [5 * len(rows), 480 * index.n_shards]
+
+
+def test_equal_queries_are_searched_once(spark, tmp_path, rows_sent):
+    rows = [(vec_id, [3.0, 1.0]) for vec_id in range(200)] + [(200, [1.0, 9.0])]
+    vectors = corpus(spark, rows, SCHEMA)
+    index = build_index(vectors, f"{tmp_path}/index", shard_rows=50)
+    assert listed(search(index, vectors, coverage=1)) == by_brute_force(rows, range(201))
+    assert rows_sent[-1] == 2 * index.n_shards
+
+
+def test_an_id_in_several_cells_counts_once(spark, tmp_path):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 2.0]), (2, [1.0, 1.0]), (3, [-1.0, 0.25])]
+    vectors = corpus(spark, rows, SCHEMA).selectExpr("*", "7 AS cell", "'x' AS cells", "0 AS task")
+    index = build_index(vectors, f"{tmp_path}/index")
+    expected = {1: [(2, 2.0), (3, 0.5)], 2: [(1, 2.0), (3, -0.75)], 3: [(1, 0.5), (2, -0.75)]}
+    assert listed(search(index, vectors)) == expected
+    with pytest.raises(ValueError, match="coverage"):
+        search(index, vectors, coverage=0)
+
+
+@pytest.mark.parametrize("coverage", [0.5, 0.9])
+def test_the_cells_needed_equal_those_of_the_true_neighbours(spark, coverage):
+    points = np.random.default_rng(4).normal(size=(2500, 8))
+    rows = list(enumerate(points.tolist()))
+    vectors = corpus(spark, rows, SCHEMA).selectExpr("*", "8 AS dimensions")
+    fitted = cells.fit(vectors, len(rows), 8, 40)
+    order = fitted.nearest(points, 40).tolist()
+    needed = sorted(
+        order[query].index(order[vec_id][0]) + 1
+        for query, nearest in by_brute_force(rows, range(50)).items()
+        for vec_id, _ in nearest
+    )
+    members = cells.with_nearest(vectors, fitted, 1).selectExpr("*", "cells[0] AS cell")
+    n_probes = cells.probes_needed(members, fitted, vectors.where("vec_id < 50"), 20, coverage)
+    assert n_probes == needed[math.ceil(coverage * 1000) - 1] < 40
