@@ -1,9 +1,11 @@
 """Routing waiting items to every profile they fit, for all profiles in one pass."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize_together
+from shelfready.cluster import materialize, run_together, shared_folder
 from shelfready.functions import marc
 from shelfready.operators.skew import product_join, skew_safe_join
 from shelfready.operators.waiting import counted_titles, items_in_process
@@ -72,6 +74,64 @@ def pickable_items(
     return items.selectExpr("item_id", "mfhd_id", "create_date", n_copies)
 
 
+@dataclass(frozen=True)
+class Selection:
+    """The three sides of which candidates are made, stored before they multiply.
+
+    ``titles`` are those that fit a profile, ``orders`` their order lines by vendor, and ``items``
+    the pickable ones. Each side has its repeats as a count.
+    """
+
+    titles: DataFrame
+    orders: DataFrame
+    items: DataFrame
+
+    @classmethod
+    def of(
+        cls, tables: Tables, first_item: int | None = None, last_item: int | None = None
+    ) -> "Selection":
+        """Read the catalog, for an inclusive range of item ids if one is given."""
+
+        def titles() -> DataFrame:
+            fitting = titles_by_profile(tables).where(TITLE_FITS)
+            shown = [name for name in CANDIDATE_COLUMNS if name in fitting.columns]
+            return materialize(fitting.selectExpr(*shown, "mfhd_id", "with_vendor", "n_links"))
+
+        def orders() -> DataFrame:
+            lines = vendor_orders(tables).groupBy("bib_id", "vendor")
+            counted = lines.agg(F.count("*").alias("n_orders"))
+            return materialize(_for_vendor_profiles(counted, tables).drop("with_vendor"))
+
+        def items() -> DataFrame:
+            return materialize(pickable_items(tables, first_item, last_item))
+
+        shared_folder(tables.spark)
+        return cls(*run_together(tables.spark, titles, orders, items))
+
+    def rows(self) -> DataFrame:
+        """The :func:`candidates`."""
+        ordered = product_join(self.titles.where("with_vendor"), self.orders, "bib_id")
+        others = self.titles.where("NOT with_vendor").drop("place")
+        titles = (
+            ordered.unionByName(others, allowMissingColumns=True)
+            .withColumn("n_copies", F.expr("n_links * coalesce(n_orders, 1)"))
+            .drop("with_vendor", "n_links", "n_orders")
+        )
+        return product_join(self.items, titles, "mfhd_id").selectExpr(*CANDIDATE_COLUMNS)
+
+    def lowest_bibs(self) -> DataFrame:
+        """Each profile's items once, with the ``bib_id`` and the ``isbn`` that a lookup uses."""
+        titles = self.titles
+        ordered = skew_safe_join(titles.where("with_vendor"), self.orders, "bib_id", "left_semi")
+        per_shelf = (
+            ordered.unionByName(titles.where("NOT with_vendor"))
+            .groupBy("mfhd_id", "profile")
+            .agg(F.expr("min(bib_id) AS bib_id"), F.expr("min_by(isbn, bib_id) AS isbn"))
+        )
+        items = skew_safe_join(self.items, per_shelf, "mfhd_id")
+        return items.selectExpr("profile", "item_id", "bib_id", "isbn")
+
+
 def candidates(
     tables: Tables, first_item: int | None = None, last_item: int | None = None
 ) -> DataFrame:
@@ -81,21 +141,7 @@ def candidates(
     once per order line. An item without a barcode cannot be picked and is left out. Repeats travel
     as counts, and become rows only after the last join has spread them.
     """
-    titles = titles_by_profile(tables).where(TITLE_FITS)
-    shown = [name for name in CANDIDATE_COLUMNS if name in titles.columns]
-    orders = vendor_orders(tables).groupBy("bib_id", "vendor").agg(F.count("*").alias("n_orders"))
-    titles, orders, items = materialize_together(
-        titles.select(*shown, "mfhd_id", "with_vendor", "n_links"),
-        _for_vendor_profiles(orders, tables).drop("with_vendor"),
-        pickable_items(tables, first_item, last_item),
-    )
-    ordered = product_join(titles.where("with_vendor"), orders, "bib_id")
-    titles = (
-        ordered.unionByName(titles.where("NOT with_vendor").drop("place"), allowMissingColumns=True)
-        .withColumn("n_copies", F.expr("n_links * coalesce(n_orders, 1)"))
-        .select(*shown, "vendor", "mfhd_id", "n_copies")
-    )
-    return product_join(items, titles, "mfhd_id").select(*CANDIDATE_COLUMNS)
+    return Selection.of(tables, first_item, last_item).rows()
 
 
 def distinct_candidates(tables: Tables, *details: str) -> DataFrame:

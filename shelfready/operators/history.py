@@ -16,11 +16,15 @@ from shelfready.sources.tables import SCHEMAS, small_table
 LINE = ["profile", "run_date", "n_items"]
 
 
+def lines_of(history: DataFrame, run_date: date) -> DataFrame:
+    """The lines that bear the stamp of the run date."""
+    return history.where(F.col("run_stamp") == stamp(run_date))
+
+
 def unrecorded(history: DataFrame, counts: Mapping[str, int], run_date: date) -> dict[str, int]:
     """Those of the profiles' counts for which the history has no line of the run date yet."""
     wanted = small_table(history.sparkSession, "profile string, n_items bigint", counts.items())
-    same_day = history.where(F.col("run_stamp") == stamp(run_date))
-    found = same_day.join(wanted, wanted.columns).select("profile").distinct()
+    found = lines_of(history, run_date).join(wanted, wanted.columns).select("profile").distinct()
     recorded = {row.profile for row in found.collect()}
     return {profile: count for profile, count in counts.items() if profile not in recorded}
 

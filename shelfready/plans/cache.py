@@ -37,7 +37,7 @@ def cache_upsert(
 ) -> DataFrame:
     """Merge the day's lookup results into the stored cache, deleting nothing, and return it."""
     run = PicklistRun.open(spark, data_dir, work_dir, run_date, max_age)
-    run.update_cache(run.results(run.selected_once()))
+    run.update_cache(run.results_for_update(run.selected_once()))
     return run.workspace.cache.read()
 
 

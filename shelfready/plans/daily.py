@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfready.cluster import run_together
 from shelfready.functions.dates import stamp
 from shelfready.operators.cache import FIGURES
+from shelfready.operators.candidates import Selection
 from shelfready.operators.history import unrecorded
 from shelfready.operators.profiles import only_profiles
 from shelfready.plans.run import PicklistRun
@@ -65,8 +66,11 @@ def run_day(
 ) -> tuple[DataFrame, DataFrame]:
     """The steps of :func:`daily_run`. Returns the summary, and the candidates with verdicts."""
     spark, workspace, run_date = run.tables.spark, run.workspace, run.run_date
-    selection = [partial(run.stage, first_item, last_item)] if select else []
-    run_together(spark, run.adopt_history, *selection)
+
+    def read_catalog() -> Selection | None:
+        return Selection.of(run.tables, first_item, last_item) if select else None
+
+    _, selection = run_together(spark, run.adopt_history, read_catalog)
 
     options = repr((run.profiles, run.max_age, select, look_up, first_item, last_item)).encode()
     name = f"runs/{stamp(run_date)}-{hashlib.sha256(options).hexdigest()[:12]}"
@@ -74,18 +78,28 @@ def run_day(
     start = journal.begin(workspace.cache.version(), workspace.history.version())
     log.info("%s starts from %s", name, start)
 
-    rows = run.look_up_staged(start.cache_version)[0] if look_up else _unjudged(run)
+    def work() -> DataFrame:
+        if look_up:
+            return run.look_up_staged(start.cache_version, selection)[0]
+        if selection:
+            run.stage_selection(selection)
+        return _unjudged(run)
+
+    rows, end = run_together(spark, work, run.history_end)
     counts, figures = run_together(spark, run.exported_counts, partial(_figures, rows))
+    # Lines that a stopped attempt has recorded count as added by this run.
+    is_same = workspace.history.version() == start.history_version
+    earlier = end.lines_of_the_day if is_same else workspace.history.read(start.history_version)
 
     def sum_up() -> DataFrame:
-        added = unrecorded(workspace.history.read(start.history_version), counts, run_date)
+        added = unrecorded(earlier, counts, run_date)
         lines = [
             (profile, *figures[profile], counts.get(profile, 0), profile in added)
             for profile in run.profiles
         ]
         return workspace.publish(f"{name}/summary", small_table(spark, _SUMMARY, lines).coalesce(1))
 
-    _, summary = run_together(spark, partial(run.record, counts), sum_up)
+    _, summary = run_together(spark, partial(run.record, counts, end), sum_up)
     journal.finish(start)
     return summary, rows
 

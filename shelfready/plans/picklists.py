@@ -49,7 +49,8 @@ def enrich_candidates(
     Without ``select`` the candidates come from the workspace's stage and the catalog is not read.
     """
     run = PicklistRun.open(spark, data_dir, work_dir, run_date, max_age)
-    return _enriched(run, run.selected() if select else run.staged()).select(*_ENRICHED_COLUMNS)
+    rows = cache.enriched(*run.selected_with_results()) if select else _enriched(run, run.staged())
+    return rows.select(*_ENRICHED_COLUMNS)
 
 
 def build_picklists(

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfready.cluster import materialize, run_together
 from shelfready.operators import cache, history, history_feeds
-from shelfready.operators.candidates import candidates, distinct_candidates, with_rules
+from shelfready.operators.candidates import Selection, distinct_candidates, with_rules
 from shelfready.operators.picklists import picklist_rows
 from shelfready.settings import MAX_AGE, RUN_DATE
 from shelfready.sources.picklist_files import PICKLIST_COLUMNS
@@ -20,6 +22,13 @@ from shelfready.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 
+class HistoryEnd(NamedTuple):
+    """All that a run must know of the history to record its counts."""
+
+    lines_of_the_day: DataFrame
+    last_seq: int
+
+
 @dataclass(frozen=True)
 class PicklistRun:
     """One day's work for the profiles in ``tables.report_profiles``."""
@@ -62,9 +71,16 @@ class PicklistRun:
         if look_up and not select:
             self.workspace.stage.require(self.profiles)
 
-    def selected(self) -> DataFrame:
-        """The candidates with their rules, straight from the catalog."""
-        return with_rules(candidates(self.tables), self.tables.report_profiles)
+    def selected_with_results(self) -> tuple[DataFrame, DataFrame]:
+        """The candidates with their rules, straight from the catalog, and their :meth:`results`.
+
+        Neither waits for the other, and the repeated rows are never stored.
+        """
+        selection = Selection.of(self.tables)
+        rows, results = run_together(
+            self.tables.spark, selection.rows, lambda: self.results(self._to_look_up(selection))
+        )
+        return with_rules(rows, self.tables.report_profiles), results
 
     def selected_once(self, *details: str) -> DataFrame:
         """The distinct candidates with their rules, for jobs in which repeats do not count."""
@@ -72,7 +88,11 @@ class PicklistRun:
 
     def stage(self, first_item: int | None = None, last_item: int | None = None) -> None:
         """Select the candidates and replace these profiles' stages with them."""
-        self.workspace.stage.write(candidates(self.tables, first_item, last_item), self.profiles)
+        self.stage_selection(Selection.of(self.tables, first_item, last_item))
+
+    def stage_selection(self, selection: Selection) -> None:
+        """Replace these profiles' stages with the candidates of a selection."""
+        self.workspace.stage.write(selection.rows(), self.profiles)
         log.info("staged the candidates of %d profiles", len(self.profiles))
 
     def staged(self) -> DataFrame:
@@ -89,6 +109,12 @@ class PicklistRun:
         states = materialize(self.states(rows, cache_version))
         return cache.resolve(states, self.workspace.responses.read(self.tables))
 
+    def results_for_update(self, rows: DataFrame, cache_version: int | None = None) -> DataFrame:
+        """The :meth:`results`, while the workspace takes over the cache that they will update."""
+        version = self.workspace.cache.version() if cache_version is None else cache_version
+        adopt = partial(self.workspace.adopt_cache, self.tables)
+        return run_together(self.tables.spark, partial(self.results, rows, version), adopt)[0]
+
     def update_cache(self, results: DataFrame) -> None:
         """Merge the results into the stored cache, by writing the new entries alone."""
         self.workspace.adopt_cache(self.tables)
@@ -104,13 +130,23 @@ class PicklistRun:
 
     def build_picklists(self) -> DataFrame:
         """Select, judge and export, leaving stage and cache as they are; return the rows."""
-        rows = materialize(self.selected())
-        return self.export(rows, self.results(rows))
+        return self.export(*self.selected_with_results())
+
+    def look_up_staged(
+        self, cache_version: int | None = None, selection: Selection | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Judge the staged candidates, update the cache and export: enriched and picklist rows.
+
+        A ``selection`` replaces the stage, which is written while its verdicts are being found.
+        """
 
-    def look_up_staged(self, cache_version: int | None = None) -> tuple[DataFrame, DataFrame]:
-        """Judge the staged candidates, update the cache and export: enriched and picklist rows."""
+        def judge() -> DataFrame:
+            asking = self._to_look_up(selection) if selection else self.staged()
+            return materialize(self.results_for_update(asking, cache_version))
+
+        staging = [partial(self.stage_selection, selection)] if selection else []
+        results = run_together(self.tables.spark, judge, *staging)[0]
         rows = self.staged()
-        results = materialize(self.results(rows, cache_version))
         _, picklists = run_together(
             self.tables.spark,
             partial(self.update_cache, results),
@@ -129,11 +165,19 @@ class PicklistRun:
         counts = files.read(exported).groupBy("profile").count()
         return dict.fromkeys(exported, 0) | dict(counts.collect())
 
-    def record(self, counts: dict[str, int]) -> DataFrame:
+    def history_end(self) -> HistoryEnd:
+        """Read the history ahead of :meth:`record`. The result holds until a line is added."""
+        spark, stored = self.tables.spark, self.workspace.history
+        (last_seq,) = spark.range(1).select(history_feeds.last_seq(stored, "run")).collect()[0]
+        return HistoryEnd(materialize(history.lines_of(stored.read(), self.run_date)), last_seq)
+
+    def record(self, counts: dict[str, int], end: HistoryEnd | None = None) -> DataFrame:
         """Append and return the day's lines that the history lacks; without any, write nothing."""
-        stored = self.workspace.history
-        missing = history.unrecorded(stored.read(), counts, self.run_date)
-        last_seq = history_feeds.last_seq(stored, "run")
-        lines = history.new_lines(self.tables.spark, missing, self.run_date, last_seq)
+        end = end or self.history_end()
+        missing = history.unrecorded(end.lines_of_the_day, counts, self.run_date)
+        lines = history.new_lines(self.tables.spark, missing, self.run_date, F.lit(end.last_seq))
         log.info("sizes to record: %s", missing or "none")
-        return stored.add(lines, "run") if missing else lines
+        return self.workspace.history.add(lines, "run") if missing else lines
+
+    def _to_look_up(self, selection: Selection) -> DataFrame:
+        return with_rules(selection.lowest_bibs(), self.tables.report_profiles)

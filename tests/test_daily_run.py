@@ -42,6 +42,7 @@ def test_it_leaves_the_cache_and_the_history_of_its_steps(spark, awkward_dir, un
 @pytest.mark.parametrize(
     "owner, step",
     [
+        (PicklistRun, "stage_selection"),
         (PicklistRun, "update_cache"),
         (PicklistRun, "export"),
         (PicklistRun, "record"),

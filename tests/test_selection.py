@@ -2,7 +2,9 @@
 
 import pytest
 
+from shelfready.operators.candidates import Selection
 from shelfready.plans.selection import select_candidates
+from shelfready.sources.tables import Tables
 from shelfready.sources.workspace import Workspace
 from tests.support import bag, files_under, record, shelved, write_extract
 
@@ -41,6 +43,13 @@ def test_barcodes_repeat_everywhere_and_orders_only_where_vendors_are_shown(spar
     }
 
 
+def test_lookups_use_the_lowest_bib_among_an_items_candidate_rows(spark, awkward_dir):
+    selection, lowest = Selection.of(Tables(spark, awkward_dir)), {}
+    for row in sorted(selection.rows().collect(), key=lambda row: row.bib_id):
+        lowest.setdefault((row.profile, row.item_id), (row.bib_id, row.isbn))
+    assert lowest and bag(selection.lowest_bibs()) == {key + bib: 1 for key, bib in lowest.items()}
+
+
 @pytest.mark.parametrize("profile", ["plain", "a/b: 100%", ""])
 def test_a_rerun_replaces_only_its_own_stage_even_with_nothing(
     spark, awkward_dir, tmp_path, profile
