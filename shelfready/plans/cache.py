@@ -119,14 +119,14 @@ def cache_age_tradeoff(
     """Lookups saved against member copy missed, for several cache lifetimes in days."""
     run = PicklistRun.open(spark, data_dir, work_dir, run_date)
     states = run.states(run.selected_once())
-    return cache_reports.age_tradeoff(states, run.tables.lookup_responses, lifetimes)
+    return cache_reports.age_tradeoff(states, run.workspace.responses.read(run.tables), lifetimes)
 
 
 def cache_provenance(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each cache entry traced to the response that was current on its day, and checked by it."""
-    tables = Tables(spark, data_dir)
-    entries = Workspace(spark, work_dir).read_cache(tables)
-    return cache_reports.provenance(entries, tables.lookup_responses)
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, work_dir)
+    responses = workspace.responses.read(tables, with_archive=True)
+    return cache_reports.provenance(workspace.read_cache(tables), responses)
 
 
 def _worklist(run: PicklistRun) -> DataFrame:

@@ -33,7 +33,7 @@ def catalog_load_file(
     """
     workspace = Workspace(spark, work_dir)
     controls = "array(('001' AS tag, oclcnum AS value), ('008' AS tag, f008 AS value))"
-    merged = overlays(Tables(spark, data_dir)).selectExpr(
+    merged = overlays(workspace.with_live_log(Tables(spark, data_dir))).selectExpr(
         "bib_id", f"(leader, {controls} AS controlfields, datafields) AS marc"
     )
     refused = F.expr("if(record IS NULL, marc, null)")

@@ -14,12 +14,13 @@ from shelfready.sources.workspace import Workspace
 
 def response_triage(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The outcome of every distinct response; invalid ones go to a quarantine with their bodies."""
+    workspace = Workspace(spark, work_dir)
     outcomes = materialize(
-        triaged(spread(Tables(spark, data_dir).lookup_responses))
+        triaged(spread(workspace.responses.read(Tables(spark, data_dir), with_archive=True)))
         .withColumn("body", F.expr("if(outcome = 'invalid', body, null)"))
         .distinct()
     )
-    Workspace(spark, work_dir).quarantine("responses", outcomes.where("outcome = 'invalid'"))
+    workspace.quarantine("responses", outcomes.where("outcome = 'invalid'"))
     return outcomes.select("response_id", "id_kind", "identifier", "fetched_at", "outcome")
 
 
@@ -29,9 +30,10 @@ def marcxml_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("response_id", "marc.*")
 
 
-def record_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_features(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One flat row of cataloguing features per lookup key, from its newest response."""
-    features = current(Tables(spark, data_dir).lookup_responses, "outcome", *FEATURE_COLUMNS)
+    responses = Workspace(spark, work_dir).responses.read(Tables(spark, data_dir))
+    features = current(responses, "outcome", *FEATURE_COLUMNS)
     return features.select(
         "id_kind", "identifier", "response_id", "fetched_at", "outcome", *FEATURE_COLUMNS
     )

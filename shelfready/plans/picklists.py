@@ -169,7 +169,7 @@ def picklist_changes(
     rows = materialize(run.selected_once())
     # A pair that is not fresh is looked up either way, so only the fresh ones can move.
     fresh = materialize(run.states(rows).where("cache_state = 'fresh'"))
-    rechecked = cache_reports.rechecked(fresh, run.tables.lookup_responses)
+    rechecked = cache_reports.rechecked(fresh, run.workspace.responses.read(run.tables))
     return picklists.changes(rows, fresh, rechecked)
 
 

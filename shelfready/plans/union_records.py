@@ -10,15 +10,17 @@ from shelfready.sources.tables import Tables
 from shelfready.sources.workspace import Workspace
 
 
-def copy_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
+def copy_confirmation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Whether the union record found by ISBN really describes the waiting title."""
-    return copy_reports.confirmations(Tables(spark, data_dir))
+    tables = Workspace(spark, work_dir).with_live_log(Tables(spark, data_dir))
+    return copy_reports.confirmations(tables)
 
 
 def copy_overlay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge confirmed member copy into the brief local records, and write them to ``overlays``."""
-    overlays = copy_reports.overlays(Tables(spark, data_dir))
-    return Workspace(spark, work_dir).publish("overlays", overlays)
+    workspace = Workspace(spark, work_dir)
+    overlays = copy_reports.overlays(workspace.with_live_log(Tables(spark, data_dir)))
+    return workspace.publish("overlays", overlays)
 
 
 def shelflist_assignment(
@@ -29,7 +31,8 @@ def shelflist_assignment(
     Numbers that nothing else at the location has are published as ``shelflist/updates``, in the
     shape of ``mfhd_master``. Those that would be used twice go to ``shelflist/review``.
     """
-    tables, workspace = Tables(spark, data_dir), Workspace(spark, work_dir)
+    workspace = Workspace(spark, work_dir)
+    tables = workspace.with_live_log(Tables(spark, data_dir))
     places = materialize(shelflist.placed(shelflist.proposals(tables), tables.mfhd_master))
     update = "mfhd_id", "location_id", "call_no AS normalized_call_no"
     workspace.publish("shelflist/updates", places.where("n_clashes = 0").selectExpr(*update))
@@ -81,9 +84,9 @@ def merged_number_resolution(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The current control number for each merged one, and how many cache entries cite the old."""
-    tables = Tables(spark, data_dir)
-    entries = Workspace(spark, work_dir).read_cache(tables)
-    return linking.current_numbers(tables.lookup_responses, entries)
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, work_dir)
+    responses = workspace.responses.read(tables, with_archive=True)
+    return linking.current_numbers(responses, workspace.read_cache(tables))
 
 
 def title_match_without_isbn(

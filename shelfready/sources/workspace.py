@@ -52,6 +52,10 @@ class Workspace:
         version = self.cache.version() if version is None else version
         return self.cache.read(version) if version else tables.lookup_cache
 
+    def with_live_log(self, tables: Tables) -> Tables:
+        """The tables for a job that needs only each key's newest response, and so no archive."""
+        return tables.replace(lookup_responses=self.responses.read(tables))
+
     def stream_folder(self, name: str) -> Folder:
         """Where a stream keeps its checkpoint and its tables."""
         return self.root / "streams" / name

@@ -4,11 +4,14 @@ import random
 import shutil
 from collections import Counter
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shelfready.cli import jobs
+from shelfready.cluster import run_together
 from shelfready.operators.cache_migration import OLD_SCHEMA
 from shelfready.plans.daily import daily_run
 from shelfready.plans.picklists import enrich_candidates
@@ -131,6 +134,24 @@ def test_instalments_stops_and_redeliveries_leave_the_same_two_stores(
     assert_stores()
 
 
+def test_after_compaction_the_jobs_of_a_workspace_do_without_the_raw_log(
+    spark, awkward_dir, tmp_path
+):
+    response_log_compaction(spark, awkward_dir, work_dir := f"{tmp_path}/work")
+    data_dir = shutil.copytree(awkward_dir, f"{tmp_path}/extract", ignore=lambda *_: [LOG])
+    named, sql = jobs(), statements()
+
+    def check(name):
+        assert_matches_sql(named[name](spark, data_dir, work_dir), awkward_dir, sql[name])
+
+    names = [
+        *("response_triage", "record_features", "merged_number_resolution"),
+        *("copy_confirmation", "copy_overlay", "catalog_load_file", "shelflist_assignment"),
+        *("picklist_changes", "cache_age_tradeoff", "cache_provenance"),
+    ]
+    run_together(spark, *(partial(check, name) for name in names))
+
+
 def old_cache(spark, path, *entries):
     rows = [(*entry[:2], "", entry[2], None, " ", "", "007", None, "no", "no") for entry in entries]
     small_table(spark, OLD_SCHEMA, rows).write.parquet(str(path))
