@@ -55,19 +55,22 @@ def write(
     an id come first, and rows with one id are all stored, in a fixed order. The corpus is cut into
     ``n_parts`` ranges, by default as many as its size calls for, and one task writes each as files
     of about ``file_bytes`` at most. An empty table gives a store without documents.
+
+    Tasks write through ``pyarrow.fs``. A path that it cannot reach is refused before any work.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
     if folder.exists():
         raise FileExistsError(f"{path} exists already")
     uri, id_bytes = folder.uri(), 2 if max(encoder.n_ids - 1, end_id or 0) < 1 << 16 else 4
+    system, root = token_files.locate(uri)
+    system.get_file_info(root)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     n_docs, n_bytes = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
     n_parts = n_parts or max(parallelism(spark), math.ceil(n_bytes / TEXT_BYTES_PER_PART))
 
     samples = token_files.serialized(encoder(_dictionary_sample(docs, n_docs)), id_bytes, end_id)
     dictionary = token_files.train_dictionary(samples, DICTIONARY_BYTES)
-    system, root = token_files.locate(uri)
     system.create_dir(root)
     with system.open_output_stream(f"{root}/dictionary") as stream:
         stream.write(dictionary)

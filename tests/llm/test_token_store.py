@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from shelfready.llm import jobs, token_files, token_store
 from shelfready.llm.tables import read_table, tokenizer_file
 from shelfready.llm.text_encoder import TextEncoder
+from shelfready.sources.files import Folder
 from tests.llm.support import ODD_ROWS, ODD_TEXTS, corpus, stored
 from tests.support import bag
 
@@ -101,3 +102,13 @@ def test_a_wrong_dictionary_and_a_used_path_are_refused(spark, store, encoders):
         next(token_files.read(next(store.glob("*.tokens")).as_uri(), b"another dictionary"))
     with pytest.raises(FileExistsError):
         token_store.write(corpus(spark, []), str(store), encoders[0])
+
+
+def test_a_path_that_tasks_cannot_reach_is_refused_before_any_text_is_read(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(Folder, "uri", lambda _: "unknown://store/tokens")
+    unreadable = spark.range(1).selectExpr("id AS doc_id", "string(raise_error('read')) AS text")
+    encoder = TextEncoder(tokenizer_file(jobs.WORD_TOKENIZER))
+    with pytest.raises(ValueError, match="unknown://store/tokens"):
+        token_store.write(unreadable, f"{tmp_path}/tokens", encoder)
