@@ -181,6 +181,17 @@ def packing_report(
     return packing.place(summed, capacity)
 
 
+def packing_summary(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    capacity: int = packing.CAPACITY,
+) -> DataFrame:
+    """How many sequences packing takes, how few any packing could, and the room left unused."""
+    encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    return packing.summary(packing.cut(_documents(spark, data_dir), encoder, 0, capacity), capacity)
+
+
 def infilling_examples(
     spark: SparkSession, data_dir: str, seed: int = 1, percent: int = 90, unit: str = "code_point"
 ) -> DataFrame:

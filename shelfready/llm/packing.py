@@ -8,6 +8,7 @@ its slot by its rank among the pieces of its length.
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ CAPACITY = 2048
 
 _ID = np.dtype("<u4")
 _PIECES = "pieces array<struct<piece: int, start: long, length: long, token_ids: binary>>"
+_SUMMARY = "n_pieces long, n_tokens long, n_sequences long, fewest_sequences long, n_padding long"
 
 
 class Slots(NamedTuple):
@@ -89,10 +91,7 @@ def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             F.monotonically_increasing_id().alias("row_id"),
         )
     )
-    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(rows.groupBy(fitting).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
+    histogram = _histogram(rows, capacity)
 
     # A length's ranks are cut into as many stripes as it has planned rows. Joined by stripe, a
     # piece meets two of those on average, however many there are.
@@ -152,6 +151,37 @@ def plan(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return planned
 
 
+def fewest_sequences(histogram: Mapping[int, int], capacity: int) -> int:
+    """A number of sequences that no packing of these pieces can go below.
+
+    For any shortest length, the pieces that leave less room than that need a sequence each, and
+    the others from that length up need at least their volume. This is the bound L2 of Martello and
+    Toth, "Lower Bounds and Reduction Procedures for the Bin Packing Problem" (1990).
+    """
+    counts = list(accumulate(histogram.get(length, 0) for length in range(capacity + 1)))
+    tokens = list(accumulate(length * histogram.get(length, 0) for length in range(capacity + 1)))
+    bounds = [counts[-1] - counts[capacity // 2]]
+    for shortest in range(1, capacity // 2 + 1):
+        longest = capacity - shortest
+        volume = tokens[longest] - tokens[shortest - 1]
+        bounds.append(counts[-1] - counts[longest] + (volume + capacity - 1) // capacity)
+    return max(bounds)
+
+
+def summary(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """One row on how well :func:`place` packs these pieces, from their lengths alone.
+
+    It has ``n_pieces``, ``n_tokens``, ``n_sequences``, the lower bound ``fewest_sequences`` and
+    ``n_padding``, the room left unused; all 0 for an empty table. No piece is stored or shuffled.
+    """
+    histogram = _histogram(pieces, capacity)
+    n_tokens = sum(length * count for length, count in histogram.items())
+    ends = (slots.first_sequence + slots.n_sequences for slots in plan(histogram, capacity))
+    n_sequences, bound = max(ends, default=0), fewest_sequences(histogram, capacity)
+    row = sum(histogram.values()), n_tokens, n_sequences, bound, n_sequences * capacity - n_tokens
+    return small_table(pieces.sparkSession, _SUMMARY, [row])
+
+
 def sequences(placed: DataFrame) -> DataFrame:
     """Each sequence's ``n_tokens``, its ``token_ids`` and, for attention masks, its ``pieces``."""
     piece = F.struct("offset", "length", "doc_id", "piece", "token_ids")
@@ -166,6 +196,14 @@ def sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _histogram(pieces: DataFrame, capacity: int) -> dict[int, int]:
+    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
+    histogram = dict(pieces.groupBy(fitting).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
+    return histogram
+
+
 def _ranked_within_length(rows: DataFrame) -> DataFrame:
     """Add a gapless ``rank`` from 0. A length is salted, so that no task gets all of a hot one."""
     salt = F.pmod(F.xxhash64("row_id"), F.lit(8 * parallelism(rows.sparkSession)))

@@ -13,7 +13,7 @@ from tests.support import bag
 
 
 def test_every_job_is_a_command(spark, sample_dir, tmp_path):
-    assert len(jobs_in(jobs)) == 16
+    assert len(jobs_in(jobs)) == 17
     options = ["--weights", '{"src3": 1}', "--epochs", "0.1", "--output", f"{tmp_path}/out"]
     main(["source_mixture", sample_dir, *options], jobs_in(jobs))
     assert set(bag(spark.read.parquet(f"{tmp_path}/out"), "source")) == {("src3",)}

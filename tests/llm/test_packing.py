@@ -32,6 +32,17 @@ def best_fit_one_by_one(lengths, capacity):
     return sorted(fills)
 
 
+def fewest_by_trying_all(lengths, capacity, fills=()):
+    """The number of sequences in the best of all packings."""
+    if not lengths:
+        return len(fills)
+    return min(
+        fewest_by_trying_all(lengths[1:], capacity, (*fills[:n], filled, *fills[n + 1 :]))
+        for n, fill in enumerate((*fills, 0))
+        if (filled := fill + lengths[0]) <= capacity
+    )
+
+
 def fills_of(places):
     """How full each sequence is; neither the sequences nor their pieces may leave a gap."""
     fills = defaultdict(int)
@@ -64,6 +75,18 @@ def test_the_plan_fills_sequences_as_best_fit_over_single_pieces_does(histogram,
     assert fills_of(places) == best_fit_one_by_one(Counter(histogram).elements(), capacity)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(1, 20), max_size=8), st.integers(0, 12))
+def test_no_packing_goes_below_the_lower_bound(lengths, spare):
+    capacity = max(lengths, default=1) + spare
+    bound = packing.fewest_sequences(Counter(lengths), capacity)
+    assert sum(lengths) / capacity <= bound <= fewest_by_trying_all(lengths, capacity)
+
+
+def test_the_lower_bound_knows_of_room_that_no_piece_fits():
+    assert packing.fewest_sequences({7: 10, 4: 10}, 10) == 14
+
+
 def test_the_plan_for_a_trillion_pieces_is_small_and_wastes_little():
     histogram = {length: 10**12 // (length + 100) for length in range(1, 2049)}
     planned = packing.plan(histogram, 2048)
@@ -83,6 +106,12 @@ def test_the_report_has_every_piece_once_in_a_best_fit(spark, sample_dir, tokeni
     places = [(row.sequence_id, row.offset, row.length) for row in rows]
     assert fills_of(places) == best_fit_one_by_one([row.length for row in rows], 2048)
 
+    n_tokens, n_sequences = sum(row.length for row in rows), len(fills_of(places))
+    summary = jobs.packing_summary(spark, sample_dir).first()
+    assert summary[:3] == (len(rows), n_tokens, n_sequences)
+    assert summary.n_padding == 2048 * n_sequences - n_tokens
+    assert summary.fewest_sequences <= n_sequences <= summary.fewest_sequences + 1
+
 
 def test_odd_rows_can_be_read_back_from_the_sequences(spark, tokenizer_path, many_partitions):
     # With the end id, these fall just short of a piece, fill it, and spill over.
@@ -116,3 +145,4 @@ def test_a_length_that_cannot_be_placed_is_refused(spark, length):
 
 def test_an_empty_table_gives_no_sequence(spark, empty_dir):
     assert jobs.packed_sequences(spark, empty_dir).collect() == []
+    assert jobs.packing_summary(spark, empty_dir).collect() == [(0, 0, 0, 0, 0)]
