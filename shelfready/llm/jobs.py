@@ -211,11 +211,15 @@ def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapsed_repetitions(
-    spark: SparkSession, data_dir: str, min_words: int = 24, min_periods: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    min_words: int = 24,
+    min_periods: int = 3,
+    keep_layout: bool = False,
 ) -> DataFrame:
     """Find the stretches in which a document repeats itself, and cut each to its first period."""
     repetition = periodic_runs.Repetition(min_words, min_periods)
-    return periodic_runs.collapse(_documents(spark, data_dir), repetition)
+    return periodic_runs.collapse(_documents(spark, data_dir), repetition, keep_layout)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ boundary, however often it is used. What it holds is moved to all its uses, and
 merged into maximal ones. Words and passages are compared exactly, not by hashes.
 """
 
+import re
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfready.llm.arrays import as_lists, bounded_slices, numbered, offsets_of, ranges, run_starts
+from shelfready.llm.arrays import (
+    as_lists,
+    as_objects,
+    bounded_slices,
+    numbered,
+    offsets_of,
+    ranges,
+    run_starts,
+)
 from shelfready.llm.grammar import Grammar
 from shelfready.llm.texts import map_texts, split_words
 
@@ -25,6 +35,8 @@ _RESULT = "n_words long, runs array<struct<start: long, length: long, period: lo
 _CANDIDATES_AT_ONCE = 1 << 18
 # The arrays of a batch take some thirty times the bytes of its texts.
 _BATCH_BYTES = 1 << 19
+# A word with the white space before it, or the white space at the end of a text.
+_SPACED_WORD = re.compile(r"\s*\S+|\s+", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -47,15 +59,20 @@ class Runs(NamedTuple):
     periods: np.ndarray
 
 
-def collapse(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFrame:
+def collapse(
+    docs: DataFrame, repetition: Repetition = Repetition(), keep_layout: bool = False
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, ``runs`` and the ``text`` without its repetitions.
 
     The runs have ``start``, ``length`` and ``period`` in words, in order of start and period.
     They may overlap and nest. A word goes if any run has it after its first period, and the others
     are joined by one space. A text that is null or has no word gives no runs and an empty text.
     Repeated rows each get their result, and an empty table stays empty. Nothing is shuffled.
+
+    With ``keep_layout`` a word that goes takes only the white space before it along. Lines and
+    indentation then survive, and a text without a run, even a blank one, stays exactly as it is.
     """
-    compute = partial(_collapsed, repetition=repetition)
+    compute = partial(_collapsed, repetition=repetition, keep_layout=keep_layout)
     return map_texts(docs, compute, _RESULT, batch_bytes=_BATCH_BYTES)
 
 
@@ -179,7 +196,9 @@ def _merged(runs: Runs, n_words: int) -> Runs:
     return Runs(*(values[order] for values in merged))
 
 
-def _collapsed(texts: pa.StringArray, repetition: Repetition) -> list[pa.Array | np.ndarray]:
+def _collapsed(
+    texts: pa.StringArray, repetition: Repetition, keep_layout: bool
+) -> list[pa.Array | np.ndarray]:
     words = split_words(texts)
     sizes, n_words = words.counts(), len(words.codes)
     starts, stops, periods = find_runs(numbered(words.rows << 32 | words.codes), sizes, repetition)
@@ -189,6 +208,13 @@ def _collapsed(texts: pa.StringArray, repetition: Repetition) -> list[pa.Array |
     runs = pa.StructArray.from_arrays(fields, ["start", "length", "period"])
     opened, closed = (np.bincount(at, minlength=n_words + 1) for at in (starts + periods, stops))
     kept = np.cumsum(opened - closed)[:-1] == 0
-    n_kept = np.bincount(words.rows[kept], minlength=len(texts))
-    collapsed = pc.binary_join(as_lists(words.vocabulary.take(words.codes[kept]), n_kept), " ")
+    if keep_layout:
+        collapsed = pa.array(map(_cut_out, as_objects(texts), np.split(kept, np.cumsum(sizes))))
+    else:
+        n_kept = np.bincount(words.rows[kept], minlength=len(texts))
+        collapsed = pc.binary_join(as_lists(words.vocabulary.take(words.codes[kept]), n_kept), " ")
     return [sizes, as_lists(runs, np.bincount(rows, minlength=len(texts))), collapsed]
+
+
+def _cut_out(text: str, kept: np.ndarray) -> str:
+    return text if kept.all() else "".join(compress(_SPACED_WORD.findall(text), [*kept, True]))

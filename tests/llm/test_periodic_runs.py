@@ -127,6 +127,27 @@ def test_odd_rows_ties_and_neighbouring_texts(spark):
     assert bag(result.where("doc_id = 54"), "n_runs", "start", "period") == {(2, 0, 2): 1}
 
 
+def test_the_layout_can_be_kept(spark):
+    collapsed = {
+        "Title\n\n" + "\tbuy it now\n" * 9 + "\nThe end.\n": "Title\n\n\tbuy it now\n\nThe end.\n",
+        "  " + "né\xa0e " * 30: "  né\xa0e ",
+        "a  b\r\n a  b\r\n": "a  b\r\n a  b\r\n",
+        " \n": " \n",
+        None: "",
+    }
+    result = periodic_runs.collapse(corpus(spark, list(enumerate(collapsed))), keep_layout=True)
+    assert bag(result, "doc_id", "text") == Counter(enumerate(collapsed.values()))
+
+
+def test_keeping_the_layout_drops_the_same_words_and_leaves_other_texts_alone(spark, sample_dir):
+    texts = {row["doc_id"]: row["text"] for row in stored(sample_dir, "documents")}
+    for row in jobs.collapsed_repetitions(spark, sample_dir, keep_layout=True).collect():
+        text = texts.pop(row.doc_id)
+        assert " ".join(words_of(row.text)) == kept_text(words_of(text), row.runs)
+        assert (row.text == text) == (not row.runs)
+    assert not texts
+
+
 def test_very_long_texts(spark):
     refrain = prose(2, 50_000)
     rows = [(1, "ha " * 400_000), (2, f"first {refrain} {refrain} {refrain} last")]
