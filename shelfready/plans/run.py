@@ -177,7 +177,9 @@ class PicklistRun:
         missing = history.unrecorded(end.lines_of_the_day, counts, self.run_date)
         lines = history.new_lines(self.tables.spark, missing, self.run_date, F.lit(end.last_seq))
         log.info("sizes to record: %s", missing or "none")
-        return self.workspace.history.add(lines, "run") if missing else lines
+        if missing:
+            self.workspace.history.add(lines, "run")
+        return lines
 
     def _to_look_up(self, selection: Selection) -> DataFrame:
         return with_rules(selection.lowest_bibs(), self.tables.report_profiles)

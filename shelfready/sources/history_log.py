@@ -41,10 +41,9 @@ class HistoryLog:
         """The lines in the shape of ``count_history``, as they are or were at ``version``."""
         return self.table.read(version).select(column_names("count_history"))
 
-    def add(self, lines: DataFrame, origin: str) -> DataFrame:
-        """Store numbered lines, in place of any with their ``run_seq``; return them as stored."""
+    def add(self, lines: DataFrame, origin: str) -> None:
+        """Store numbered lines, in place of any with their ``run_seq``."""
         if "reported_seq" not in lines.columns:
             lines = lines.withColumn("reported_seq", F.lit(None).cast("bigint"))
         batch = _EXTRACT_BATCH if origin == "extract" else None
-        stored = self.table.add(lines.withColumn("origin", F.lit(origin)), batch)
-        return stored.select(column_names("count_history"))
+        self.table.merge_in(lines.withColumn("origin", F.lit(origin)), batch)

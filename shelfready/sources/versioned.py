@@ -173,11 +173,15 @@ class VersionedTable:
         self._write(rows, covers_from=0)
 
     def add(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Merge in ``rows``, at most one per key, by writing just them; return them as stored."""
+        """Like :meth:`merge_in`, but return the rows as they were stored."""
+        return self._read([self.merge_in(rows, batch)])
+
+    def merge_in(self, rows: DataFrame, batch: int | None = None) -> int:
+        """Merge in ``rows``, at most one per key, by writing just them; return their version."""
         number = self._write(rows, None if self.version() else 0, batch)
         if len(live := self._live()) > _MAX_LIVE_VERSIONS:
             self._fold(live, self._worth_folding(live))
-        return self._read([number])
+        return number
 
     def compact(self) -> None:
         """Rewrite the whole table as one version, so that readers have nothing to merge."""
