@@ -67,7 +67,7 @@ def response_log_compaction(
     """Drop redeliveries from the response log, and move superseded responses to an archive.
 
     A response stays live if it is its key's newest, its key's newest answer, the newest version of
-    its record, or younger than ``max_age`` days. From then on the picklist runs of this workspace
+    its record, or younger than ``max_age`` days. From then on the batch jobs of this workspace
     read the live log and the files that arrived since. Returns each response's reason and store.
     """
     tables, stores = Tables(spark, data_dir), Workspace(spark, work_dir).responses
