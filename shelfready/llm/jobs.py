@@ -161,10 +161,11 @@ def packed_sequences(
     tokenizer_dir: str | None = None,
     end_id: int = 0,
     capacity: int = packing.CAPACITY,
+    seed: int = 0,
 ) -> DataFrame:
     """Tokenize the documents and pack them into as few training sequences as best fit can."""
     encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
-    return packing.pack(_documents(spark, data_dir), encoder, end_id, capacity)
+    return packing.pack(_documents(spark, data_dir), encoder, end_id, capacity, seed)
 
 
 def packing_report(
@@ -173,12 +174,11 @@ def packing_report(
     tokenizer_dir: str | None = None,
     end_id: int = 0,
     capacity: int = packing.CAPACITY,
+    seed: int = 0,
 ) -> DataFrame:
     """Pack the documents, and report each piece's checksum, its sequence and its place there."""
     encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
-    pieces = packing.cut(_documents(spark, data_dir), encoder, end_id, capacity)
-    summed = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return packing.place(summed, capacity)
+    return packing.layout(_documents(spark, data_dir), encoder, end_id, capacity, seed)
 
 
 def packing_summary(

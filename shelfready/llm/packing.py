@@ -2,7 +2,8 @@
 
 Pieces of one length are interchangeable, so best-fit decreasing needs only their number. The plan
 is made from one count per length, and its size depends on the capacity alone. Each piece then finds
-its slot by its rank among the pieces of its length.
+its slot by its rank among the pieces of its length. Ranks follow a seeded hash, so a corpus gives
+the same sequences however it is split and on any cluster, and another seed gives other neighbours.
 """
 
 from bisect import bisect_left, insort
@@ -13,13 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize, parallelism
+from shelfready.cluster import materialize
 from shelfready.llm.arrays import as_lists, offsets_of, places_in_runs
 from shelfready.llm.text_encoder import TextEncoder
 from shelfready.llm.texts import map_texts
+from shelfready.operators.skew import with_positions
 from shelfready.sources.tables import small_table
 
 CAPACITY = 2048
@@ -43,9 +45,23 @@ class Slots(NamedTuple):
     offset: int
 
 
-def pack(docs: DataFrame, encoder: TextEncoder, end_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """The corpus as :func:`sequences` of at most ``capacity`` ids; none for an empty table."""
-    return sequences(place(cut(docs, encoder, end_id, capacity), capacity))
+def pack(
+    docs: DataFrame, encoder: TextEncoder, end_id: int, capacity: int = CAPACITY, seed: int = 0
+) -> DataFrame:
+    """The corpus as :func:`sequences` of at most ``capacity`` ids; none for an empty table.
+
+    The ``seed`` decides which of equally long pieces goes where, but not how full a sequence is.
+    """
+    pieces = cut(docs, encoder, end_id, capacity)
+    return sequences(place(pieces, capacity, _drawn_order(seed, F.crc32("token_ids"))))
+
+
+def layout(
+    docs: DataFrame, encoder: TextEncoder, end_id: int, capacity: int = CAPACITY, seed: int = 0
+) -> DataFrame:
+    """Where :func:`pack` puts each piece. Only the checksum ``ids_crc32`` of its ids is moved."""
+    pieces = cut(docs, encoder, end_id, capacity).withColumn("ids_crc32", F.crc32("token_ids"))
+    return place(pieces.drop("token_ids"), capacity, _drawn_order(seed, F.col("ids_crc32")))
 
 
 def cut(docs: DataFrame, encoder: TextEncoder, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -77,21 +93,24 @@ def cut(docs: DataFrame, encoder: TextEncoder, end_id: int, capacity: int = CAPA
     return map_texts(docs, pieces_of, _PIECES).select("doc_id", F.inline("pieces"))
 
 
-def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def place(pieces: DataFrame, capacity: int = CAPACITY, order: Column | None = None) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset`` there, by its ``length``.
 
-    Sequences are numbered from 0 and filled from 0, both without gaps. Rows of equal length,
-    repeated ones included, take their slots in an arbitrary order that survives a lost executor.
+    Sequences are numbered from 0 and filled from 0, both without gaps. Rows of equal length take
+    their slots in ``order``. Ties, repeated rows included, are broken in an arbitrary way that
+    survives a lost executor. Ranks come from a sort in ranges, which spreads a hot length.
     A length that is null or not from 1 to ``capacity`` is refused. An empty table stays empty.
     """
     rows = materialize(
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("row"),
             F.col("length").cast("long"),
+            (F.lit(0) if order is None else order).alias("order"),
             F.monotonically_increasing_id().alias("row_id"),
         )
     )
-    histogram = _histogram(rows, capacity)
+    keys = with_positions(rows.drop("row"), ["length", "order", "row_id"], "position")
+    histogram = dict(sorted(_histogram(keys, capacity).items()))
 
     # A length's ranks are cut into as many stripes as it has planned rows. Joined by stripe, a
     # piece meets two of those on average, however many there are.
@@ -99,27 +118,31 @@ def place(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     n_rows = Counter(slots.length for slots in planned)
     widths = small_table(
         pieces.sparkSession,
-        "length long, width long",
-        [(length, -(-count // n_rows[length])) for length, count in histogram.items()],
+        "length long, width long, n_shorter long",
+        [
+            (length, -(-count // n_rows[length]), so_far - count)
+            for (length, count), so_far in zip(histogram.items(), accumulate(histogram.values()))
+        ],
     )
     slots = (
         small_table(pieces.sparkSession, ", ".join(f"{n} long" for n in Slots._fields), planned)
-        .join(widths, "length")
+        .join(widths.drop("n_shorter"), "length")
         .withColumn("last_rank", F.expr("first_rank + n_sequences * per_sequence - 1"))
         .selectExpr("*", "explode(sequence(first_rank div width, last_rank div width)) AS stripe")
     )
-    return (
-        _ranked_within_length(rows)
-        .join(F.broadcast(widths), "length")
+    places = (
+        keys.join(F.broadcast(widths), "length")
+        .withColumn("rank", F.expr("position - n_shorter"))
         .withColumn("stripe", F.expr("rank div width"))
         .join(F.broadcast(slots.drop("width")), ["length", "stripe"])
         .where("rank BETWEEN first_rank AND last_rank")
         .selectExpr(
-            "row.*",
+            "row_id",
             "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
             "offset + (rank - first_rank) % per_sequence * length AS offset",
         )
     )
+    return rows.join(places, "row_id").select("row.*", "sequence_id", "offset")
 
 
 def plan(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
@@ -204,13 +227,7 @@ def _histogram(pieces: DataFrame, capacity: int) -> dict[int, int]:
     return histogram
 
 
-def _ranked_within_length(rows: DataFrame) -> DataFrame:
-    """Add a gapless ``rank`` from 0. A length is salted, so that no task gets all of a hot one."""
-    salt = F.pmod(F.xxhash64("row_id"), F.lit(8 * parallelism(rows.sparkSession)))
-    salted, lot = rows.withColumn("salt", salt), ["length", "salt"]
-    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
-    lots = salted.groupBy(*lot).count().select(*lot, (so_far - F.col("count")).alias("n_before"))
-    numbered = salted.withColumn(
-        "number", F.row_number().over(Window.partitionBy(*lot).orderBy("row_id"))
-    )
-    return numbered.join(lots, lot).selectExpr("row", "length", "n_before + number - 1 AS rank")
+def _drawn_order(seed: int, checksum: Column) -> Column:
+    """An order that looks random, and in which only copies of a piece tie."""
+    piece = F.col("doc_id"), F.col("piece"), checksum.alias("checksum")
+    return F.struct(F.xxhash64(F.lit(seed), *piece).alias("draw"), *piece)

@@ -127,6 +127,25 @@ def test_odd_rows_can_be_read_back_from_the_sequences(spark, tokenizer_path, man
     assert all(len(sequence.token_ids) == 4 * sequence.n_tokens <= 512 for sequence in packed)
 
 
+def test_the_sequences_depend_on_the_seed_but_not_on_the_splits(spark, tokenizer_path, settings):
+    rows = [(n if n % 10 else None, f"{n % 7} " * (n % 9)) for n in range(600)] + [(3, "same")] * 5
+    docs, encoder = corpus(spark, rows), TextEncoder(tokenizer_path)
+    packed = sorted(packing.pack(docs.coalesce(1), encoder, 0, 32).collect())
+    reseeded = sorted(packing.pack(docs, encoder, 0, 32, seed=1).collect())
+    assert [row.n_tokens for row in reseeded] == [row.n_tokens for row in packed]
+    assert sum(one == other for one, other in zip(packed, reseeded)) < len(packed) / 10
+
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "11"})
+    dealt = corpus(spark, rows[::-1]).repartition(5)
+    assert sorted(packing.pack(dealt, encoder, 0, 32).collect()) == packed
+    places = bag(packing.layout(dealt, encoder, 0, 32), "sequence_id", "offset", "doc_id", "piece")
+    assert places == Counter(
+        (row.sequence_id, offset, doc_id, piece)
+        for row in packed
+        for offset, _, doc_id, piece in row.pieces
+    )
+
+
 def test_identical_rows_of_a_hot_length_are_spread(spark, many_partitions):
     lengths = spark.range(60_000).selectExpr("if(id % 2 = 0, 7, id % 50 + 1) AS length")
     names = ("row", "row_id", "rank", "salt", "offset", "sequence_id")
