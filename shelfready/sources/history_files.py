@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from shelfready.cluster import in_ranges
 from shelfready.functions.dates import parse_stamp
 from shelfready.sources.csv_dialect import READ_OPTIONS, WRITE_OPTIONS
+from shelfready.sources.csv_records import ends_in_quotes, whole_records
 from shelfready.sources.files import place_in_files
 
 _OLD_LAYOUT = "run_stamp string, count_text string, profile string, misshapen_line string"
+_OLD_OPTIONS = {**READ_OPTIONS, "multiLine": False, "columnNameOfCorruptRecord": "misshapen_line"}
 
 
 def write_series(sparklines: DataFrame, path: str, order: str = "run_seq") -> None:
@@ -21,26 +23,29 @@ def read_old_history(spark: SparkSession, path: str) -> DataFrame:
     """Unheaded lines of stamp, count and profile, as typed and as they were written.
 
     ``is_readable`` tells whether a line has exactly three fields, a real date and an integer, and
-    ``place`` orders the lines as their files have them. A large file is read by many tasks, unless
-    it has a line break inside quotes: only a reader that starts at its top can tell those.
+    ``place`` orders the lines as their files have them. A large file is read by many tasks, also
+    if it has line breaks inside quotes. A quote that is never closed spoils only its own line.
     """
-    file, lines = F.col("_metadata.file_path"), spark.read.text(path, recursiveFileLookup=True)
-    open_quotes = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    file, texts = F.col("_metadata.file_path"), spark.read.text(path, recursiveFileLookup=True)
     # This is a row per file, no more than Spark itself lists to plan a scan.
-    is_unsplittable = file.isin([name for (name,) in open_quotes.select(file).distinct().collect()])
-    whole, in_splits = (
-        spark.read.schema(_OLD_LAYOUT)
-        .options(**READ_OPTIONS, recursiveFileLookup=True)
-        .csv(path, multiLine=multi_line, columnNameOfCorruptRecord="misshapen_line")
-        .where(is_unsplittable == multi_line)
-        .withColumn("place", place_in_files())
-        for multi_line in (True, False)
-    )
+    with_breaks = texts.where(ends_in_quotes(F.col("value"))).select(file).distinct().collect()
+    has_breaks = file.isin([name for (name,) in with_breaks])
+    reader = spark.read.schema(_OLD_LAYOUT).options(**_OLD_OPTIONS, recursiveFileLookup=True)
+    lines = reader.csv(path).where(~has_breaks).withColumn("place", place_in_files())
+    if with_breaks:
+        scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(has_breaks)
+        lines = lines.union(_as_fields(whole_records(scan)))
     integer = F.regexp_substr("count_text", F.lit(r"\A[+-]?[0-9]+\z"))
     is_readable = "run_date IS NOT NULL AND n_items IS NOT NULL AND misshapen_line IS NULL"
     return (
-        whole.union(in_splits)
-        .fillna({"profile": ""})
+        lines.fillna({"profile": ""})
         .withColumns({"run_date": parse_stamp("run_stamp"), "n_items": integer.try_cast("bigint")})
         .withColumn("is_readable", F.expr(is_readable))
     )
+
+
+def _as_fields(records: DataFrame) -> DataFrame:
+    text = F.col("text")
+    fields = F.inline(F.array(F.from_csv(text, _OLD_LAYOUT, _OLD_OPTIONS)))
+    misshapen = F.when(ends_in_quotes(text), text).otherwise(F.col("misshapen_line"))
+    return records.select(fields, "*").withColumn("misshapen_line", misshapen).drop("text")
