@@ -20,6 +20,8 @@ from shelfready.sources.tables import Tables
 
 NO_CALL_NUMBER = "normalized_call_no IS NULL OR normalized_call_no = ''"
 
+TITLE_TABLES = ("bib_text", "bib_mfhd", "mfhd_master", "shelf_location")
+
 WAITING_COLUMNS = (
     "item_id",
     "bib_id",

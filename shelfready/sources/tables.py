@@ -117,6 +117,23 @@ class Tables:
             raise ValueError(f"{table} was not given, and there is no folder to read it from")
         return f"{self._folder}/{table}.parquet"
 
+    def fingerprint(self, *tables: str) -> str | None:
+        """A text that changes with the path, size or time of any file of these tables.
+
+        The files are listed, not read. There is none if a DataFrame stands in for one of them.
+        """
+        if any(map(self.is_given, tables)):
+            return None
+        paths = [self.path(table) for table in tables]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        checksum = "sum(CAST(xxhash64(path, length, modificationTime) AS decimal(38, 0)))"
+        return files.selectExpr(f"concat_ws(':', count(*), {checksum})").first()[0]
+
+    def only(self, *tables: str) -> "Tables":
+        """These tables, opened anew. Any other one is refused."""
+        anew = self.replace()
+        return Tables(self.spark, **{table: getattr(anew, table) for table in tables})
+
     def stream(self, table: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
         """The files of a table as a stream, including those that arrive later."""
         # As a pattern the name may match a single file; a plain path would have to be a folder.

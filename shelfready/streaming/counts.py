@@ -7,11 +7,11 @@ from shelfready.cluster import materialize
 from shelfready.operators import history_feeds
 from shelfready.operators.history import distinct_lines, readable_lines
 from shelfready.operators.skew import possibly_among, skew_safe_join
-from shelfready.operators.waiting import in_process, unshelved_titles
+from shelfready.operators.waiting import TITLE_TABLES, in_process, unshelved_titles
 from shelfready.sources.tables import Tables
 from shelfready.sources.versioned import VersionedTable
 from shelfready.sources.workspace import Workspace
-from shelfready.streaming.job import StreamJob, rows_for, side_table
+from shelfready.streaming.job import CatalogSide, StreamJob, rows_for
 
 _BACKLOG_SCHEMA = (
     "language_code string, total bigint, oldest_created timestamp_ntz,"
@@ -28,9 +28,11 @@ def backlog_counts(tables: Tables, workspace: Workspace) -> StreamJob:
     """
     folder = workspace.stream_folder("backlog_counts")
     totals = VersionedTable(folder / "totals", _BACKLOG_SCHEMA)
-    by_shelf = unshelved_titles(tables).groupBy("mfhd_id", "language_code")
-    shelves = side_table(by_shelf.agg(F.count("*").alias("n_links")), "mfhd_id")
-    items = side_table(possibly_among(tables.mfhd_item, shelves.read(), ["mfhd_id"]), "item_id")
+    catalog = CatalogSide(folder, tables, *TITLE_TABLES, "mfhd_item")
+    by_shelf = unshelved_titles(catalog.tables).groupBy("mfhd_id", "language_code")
+    shelves = catalog.stored("shelves", by_shelf.agg(F.count("*").alias("n_links")), "mfhd_id")
+    unshelved = possibly_among(catalog.tables.mfhd_item, shelves.read(), ["mfhd_id"])
+    items = catalog.stored("items", unshelved, "item_id")
     last_status_at = F.max("item_status_date").alias("last_status_at")
 
     def store(batch: DataFrame, batch_id: int) -> None:

@@ -2,25 +2,45 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfready.cluster import new_shared_folder, parallelism, session_defaults
 from shelfready.operators.skew import possibly_among
+from shelfready.rules import Rules
 from shelfready.sources.files import Folder
+from shelfready.sources.tables import Tables
 from shelfready.sources.versioned import VersionedTable
 
 # Batches can be small and parsing is costly, so files are cut finer than usual.
 _STREAM_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
 
 
-def side_table(rows: DataFrame, *key: str) -> VersionedTable:
-    """Store, in the shared folder, rows that the batches of a stream look up by ``key``."""
-    folder = Folder(rows.sparkSession, new_shared_folder(rows.sparkSession))
-    table = VersionedTable(folder, rows.schema.toNullable().toDDL(), cluster_by=key)
-    table.replace(rows)
-    return table
+class CatalogSide:
+    """What the batches of a stream look up in the catalog, derived from ``tables`` alone.
+
+    It is kept under the stream's ``folder`` and serves every start that finds the same files of the
+    ``sources`` and the same rules. A stream that is started every few minutes thus reads the
+    catalog once per extract. Tables that are given as DataFrames are read at every start.
+    """
+
+    def __init__(self, folder: Folder, extract: Tables, *sources: str):
+        # Listed before they are opened, files that change in between count as changed next time.
+        files, spark = extract.fingerprint(*sources), extract.spark
+        self.tables = extract.only(*sources)
+        state = sha256(f"{files} {Rules.of(spark)}".encode()).hexdigest()[:32]
+        kept = folder / f"catalog/{state}"
+        self._folder = kept if files else Folder(spark, new_shared_folder(spark))
+
+    def stored(self, name: str, rows: DataFrame, *key: str) -> VersionedTable:
+        """The ``rows`` clustered by ``key``; they are computed only if no earlier start has."""
+        schema = rows.schema.toNullable().toDDL()
+        table = VersionedTable(self._folder / name, schema, cluster_by=key)
+        if not table.version():
+            table.replace(rows)
+        return table
 
 
 def rows_for(table: VersionedTable, keys: DataFrame) -> DataFrame:

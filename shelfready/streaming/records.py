@@ -27,11 +27,11 @@ from shelfready.operators.responses import (
     record_versions,
 )
 from shelfready.operators.skew import one_per_group, possibly_among, skew_safe_join
-from shelfready.operators.waiting import waiting_bibs
+from shelfready.operators.waiting import TITLE_TABLES, waiting_bibs
 from shelfready.sources.tables import SCHEMAS, Tables
 from shelfready.sources.versioned import VersionedTable, last_write_wins
 from shelfready.sources.workspace import Workspace
-from shelfready.streaming.job import StreamJob, rows_for, side_table
+from shelfready.streaming.job import CatalogSide, StreamJob, rows_for
 
 _RESPONSE = "response_id bigint, fetched_at timestamp_ntz"
 _KEY = "identifier string, id_kind string"
@@ -94,8 +94,9 @@ def record_store(tables: Tables, workspace: Workspace) -> StreamJob:
 def member_alerts(tables: Tables, workspace: Workspace) -> StreamJob:
     """Keep, for each waiting title, the earliest response that showed member copy for its ISBN."""
     folder = workspace.stream_folder("member_alerts")
-    bibs = waiting_bibs(tables).selectExpr("bib_id", "isbn AS identifier", "n_items")
-    bibs = side_table(bibs.where("identifier IS NOT NULL"), "identifier")
+    catalog = CatalogSide(folder, tables, *TITLE_TABLES, "mfhd_item", "item_status")
+    waiting = waiting_bibs(catalog.tables).selectExpr("bib_id", "isbn AS identifier", "n_items")
+    bibs = catalog.stored("bibs", waiting.where("identifier IS NOT NULL"), "identifier")
 
     def earliest(rows: DataFrame, key: str = "bib_id") -> DataFrame:
         return one_per_group(rows, [key], F.min_by, recency())

@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +10,23 @@ from pyspark.errors import StreamingQueryException
 
 from shelfready.plans import streams
 from shelfready.plans.sql import statements
-from shelfready.sources.tables import SCHEMAS, Tables
+from shelfready.rules import RULES_SETTING
+from shelfready.sources.tables import SCHEMAS, Tables, small_table
 from shelfready.sources.versioned import VersionedTable
 from shelfready.sources.workspace import Workspace
-from shelfready.streaming import counts
+from shelfready.streaming import counts, records
 from shelfready.streaming.job import StreamJob
-from tests.support import assert_matches_sql, bag, run_sql
+from tests.support import (
+    answers,
+    assert_matches_sql,
+    assert_rows,
+    bag,
+    files_under,
+    member_record,
+    run_sql,
+    shelved,
+    write_extract,
+)
 
 SOURCES = {
     "stream_cache_refresh": "lookup_responses",
@@ -110,6 +122,51 @@ def test_five_new_rows_read_only_a_few_files(
     assert_matches_sql(result, sample, statements()[name])
 
 
+@pytest.mark.parametrize("name", ["stream_member_alerts", "stream_backlog_counts"])
+def test_a_restart_does_not_read_an_unchanged_catalog(spark, awkward_dir, tmp_path, name):
+    arguments = spark, f"{tmp_path}/extract", f"{tmp_path}/work"
+    kept = tmp_path / "work/streams" / name.removeprefix("stream_") / "catalog"
+    arrivals = deliveries(awkward_dir, tmp_path / "extract", SOURCES[name])
+    next(arrivals)
+    getattr(streams, name)(*arguments)
+    before = files_under(kept)
+
+    # With the same size and time these look unchanged, but any attempt to read them fails.
+    for table in ("bib_text", "mfhd_item"):
+        path, original = tmp_path / f"extract/{table}.parquet", f"{awkward_dir}/{table}.parquet"
+        path.write_bytes(bytes(path.stat().st_size))
+        shutil.copystat(original, path)
+    list(arrivals)
+    assert_matches_sql(getattr(streams, name)(*arguments), awkward_dir, statements()[name])
+    assert before and files_under(kept) == before
+
+
+def test_a_restart_follows_a_new_extract_other_rules_and_given_tables(spark, tmp_path, settings):
+    def extract(*bib_ids):
+        catalog = shelved(*({"bib_id": n, "isbn": str(n)} for n in bib_ids))
+        catalog["item_status"] = [{"item_id": n, "item_status": 22 + (n > 2)} for n in bib_ids]
+        write_extract(tmp_path / "next", **catalog)
+        shutil.copytree(tmp_path / "next", data_dir, ignore=lambda *_: [log], dirs_exist_ok=True)
+
+    def alerted_after_answer(isbn, **given):
+        (answer,) = answers({isbn: member_record()})
+        row = int(isbn), "isbn", isbn, 200, None, answer["body"], datetime(2024, 1, 9)
+        response = small_table(spark, SCHEMAS["lookup_responses"], [row])
+        response.write.parquet(f"{data_dir}/{log}", mode="append")
+        tables, workspace = Tables(spark, data_dir, **given), Workspace(spark, f"{tmp_path}/work")
+        return records.member_alerts(tables, workspace).catch_up().select("bib_id")
+
+    data_dir, log = f"{tmp_path}/extract", "lookup_responses.parquet"
+    extract(1)
+    assert_rows(alerted_after_answer("1"), (1,))
+    extract(1, 2, 3, 4)
+    assert_rows(alerted_after_answer("2"), (1,), (2,))
+    settings({RULES_SETTING: '{"in_process_status": 23}'})
+    assert_rows(alerted_after_answer("3"), (1,), (2,), (3,))
+    corrected = Tables(spark, data_dir).bib_text.replace("4", "5", "isbn")
+    assert_rows(alerted_after_answer("5", bib_text=corrected), (1,), (2,), (3,), (4,))
+
+
 def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
     arrivals = deliveries(awkward_dir, tmp_path / "extract", "count_history")
     next(arrivals)
