@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfready.cluster import materialize
 from shelfready.functions import copy_rules
-from shelfready.functions.dates import next_run_day
+from shelfready.functions.dates import next_run_day, run_days_through
 from shelfready.operators import cache
 from shelfready.operators.cache import PAIR
 from shelfready.operators.picklists import is_kept
@@ -44,16 +44,55 @@ class Replay:
         takes part from the day of its creation on, or always if that is unknown. A day sees the
         responses fetched by its end. ``entries`` is the cache before the first day.
         """
+        items, schedules, answers = self._prepared(items, responses, entries)
+        figures = self._figures(items, profiles, self._spans(schedules, answers))
+        last = schedules.select(*PAIR, "identifier", F.inline(F.slice("checks", -1, 1)))
+        return figures, cache.as_entries(_with_results(last, answers), F.col("day"))
+
+    def stays(self, items: DataFrame, responses: DataFrame, entries: DataFrame) -> DataFrame:
+        """Each unbroken stretch of run days on which a profile's picklist has an item.
+
+        It lasts ``n_run_days`` from ``listed_on``. ``dropped_on`` is the first run day without the
+        item, or null if the last one still has it. The arguments are those of :meth:`run`.
+        """
+        items, schedules, answers = self._prepared(items, responses, entries)
+        item = ["profile", "item_id", "n_rows"]
+        items = items.withColumn("if_unanswered", is_kept("''", "''").cast("int"))
+        by_verdicts = (
+            items.join(self._spans(schedules, answers), PAIR)
+            .withColumn("gain", is_kept().cast("int") - F.col("if_unanswered"))
+            .selectExpr(*item, "stack(2, since, gain, until, -gain) AS (day, change)")
+        )
+        # Where one verdict keeps the item as the one before did, their changes cancel out.
+        turns = (
+            by_verdicts.union(items.select(*item, "entered_on", "if_unanswered"))
+            .withColumn("day", next_run_day(F.col("day")))
+            .where((F.col("change") != 0) & (F.col("day") <= self.last_day))
+            .groupBy(*item, F.col("day").alias("listed_on"))
+            .agg(F.sum("change").alias("change"))
+            .where("change != 0")
+        )
+        next_turn = F.lead("listed_on").over(Window.partitionBy(*item).orderBy("listed_on"))
+        last_listed = F.coalesce(F.date_sub("dropped_on", 1), F.lit(self.last_day))
+        return (
+            turns.withColumn("dropped_on", next_turn)
+            .where("change > 0")
+            .withColumn(
+                "n_run_days", run_days_through(last_listed) - run_days_through("listed_on") + 1
+            )
+            .select("profile", "item_id", "listed_on", "dropped_on", "n_run_days", "n_rows")
+        )
+
+    def _prepared(
+        self, items: DataFrame, responses: DataFrame, entries: DataFrame
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The items that take part, the schedules of their pairs, and the answers to those."""
         items = items.withColumn("entered_on", self._first_run_from("create_date"))
         items = materialize(items.where(F.col("entered_on") <= self.last_day))
         pairs = cache.lookup_pairs(items, "entered_on")
         answers = materialize(self._daily_answers(responses, pairs))
         schedules = materialize(self._schedules(pairs, self._timelines(answers), entries))
-
-        checks = _with_results(schedules.select(*PAIR, "identifier", F.inline("checks")), answers)
-        figures = self._figures(items, profiles, self._spans(schedules, checks))
-        last = schedules.select(*PAIR, "identifier", F.inline(F.slice("checks", -1, 1)))
-        return figures, cache.as_entries(_with_results(last, answers), F.col("day"))
+        return items, schedules, answers
 
     def _first_run_from(self, moment: str) -> Column:
         return next_run_day(F.greatest(F.to_date(moment), F.lit(self.first_day)))
@@ -122,8 +161,9 @@ class Replay:
             .select(*PAIR, "identifier", "checks", "since", "until", "guess", "elvi")
         )
 
-    def _spans(self, schedules: DataFrame, checks: DataFrame) -> DataFrame:
+    def _spans(self, schedules: DataFrame, answers: DataFrame) -> DataFrame:
         """The intervals in which a pair has a result. On all other days it is unanswered."""
+        checks = _with_results(schedules.select(*PAIR, "identifier", F.inline("checks")), answers)
         verdict = [*PAIR, "coalesce(guess, '') AS guess", "coalesce(elvi, '') AS elvi"]
         checked_then_cached = checks.selectExpr(
             *verdict,

@@ -1,4 +1,4 @@
-"""Rebuilding a lost cache and count history from the response log."""
+"""Rebuilding a lost cache, the count history and past picklists from the response log."""
 
 import logging
 from datetime import date
@@ -14,6 +14,7 @@ from shelfready.operators.replay import FIGURES_SCHEMA, Replay
 from shelfready.plans.run import PicklistRun
 from shelfready.settings import FIRST_LOGGED_DAY, MAX_AGE, RUN_DATE
 from shelfready.sources.journal import RunJournal
+from shelfready.sources.tables import SCHEMAS, small_table
 from shelfready.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -69,3 +70,27 @@ def run_backfill(
         stored.add(figures.withColumn("max_age", F.lit(max_age)))
         log.info("replayed %d run days through %s", len(to_do), to_do[-1])
     return stored.read().where(F.col("run_date").between(first_day, last_day)).drop("max_age")
+
+
+def picklist_stays(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    first_day: date = FIRST_LOGGED_DAY,
+    last_day: date = RUN_DATE,
+    max_age: int = MAX_AGE,
+) -> DataFrame:
+    """Show from when to when each item was on each picklist, to find those that nobody fetches.
+
+    Every run overwrites the lists, so their past is replayed as in :func:`run_backfill`, from an
+    empty cache and without changing the workspace. A row is one unbroken stay. The stays that
+    cover a day are that day's list, and their ``n_rows`` add up to its size.
+    """
+    run = PicklistRun.open(spark, data_dir, work_dir)
+    run.require_inputs()
+    return Replay(first_day, last_day, max_age).stays(
+        run.selected_once("create_date"),
+        run.workspace.responses.read(run.tables, with_archive=True),
+        small_table(spark, SCHEMAS["lookup_cache"]),
+    )

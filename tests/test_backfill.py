@@ -8,7 +8,7 @@ import pytest
 
 from shelfready.functions.dates import run_days
 from shelfready.operators.cache import RESULT_DEFAULTS
-from shelfready.plans.backfill import run_backfill
+from shelfready.plans.backfill import picklist_stays, run_backfill
 from shelfready.plans.daily import daily_run
 from shelfready.plans.sql import statements
 from shelfready.sources.tables import Tables, column_names
@@ -127,6 +127,41 @@ def test_an_error_stands_until_it_expires_and_silence_is_tried_again(spark, tmp_
     )
 
 
+@pytest.mark.parametrize("max_age", [0, 4])
+def test_the_stays_add_up_to_the_size_of_every_list(spark, awkward_dir, max_age):
+    days, calendar = dict(first_day=FIRST, last_day=LAST, max_age=max_age), run_days(FIRST, LAST)
+    stays, sizes = picklist_stays(spark, awkward_dir, **days).collect(), Counter()
+    for stay in stays:
+        listed = [day for day in calendar if stay.listed_on <= day < (stay.dropped_on or date.max)]
+        assert len(listed) == stay.n_run_days > 0
+        sizes.update({(stay.profile, day): stay.n_rows for day in listed})
+    figures = run_backfill(spark, awkward_dir, **days).collect()
+    assert sizes == Counter({row[:2]: row.n_picklist for row in figures})
+    assert not {stay[:3] for stay in stays} & {(*stay[:2], stay.dropped_on) for stay in stays}
+
+
+def test_a_stay_outlasts_rechecks_and_weekends_but_not_a_failed_lookup(spark, tmp_path):
+    member = as_xml(member_record())
+    fetches = [(3, 200, member), (10, 503, None), (13, 200, member)]
+    log = [
+        dict(response_id=n, identifier="1", fetched_at=datetime(2024, 1, n), http_status=status)
+        | {"body": body}
+        for n, status, body in fetches
+    ]
+    tables = shelved({"bib_id": 1, "isbn": "1"})
+    tables["report_profiles"].append({"profile": "everything", "keep_rule": "all"})
+    data_dir = write_extract(tmp_path, **tables, lookup_responses=log)
+    days = {"first_day": date(2024, 1, 1), "last_day": date(2024, 1, 17), "max_age": 2}
+    assert_rows(
+        picklist_stays(spark, data_dir, **days).selectExpr(
+            "profile", "day(listed_on)", "day(dropped_on)", "n_run_days"
+        ),
+        ("english", 3, 11, 6),
+        ("english", 13, None, 3),
+        ("everything", 2, None, 12),
+    )
+
+
 def test_the_history_has_every_day_in_order(spark, unbroken):
     lines = Workspace(spark, str(unbroken[0])).history.read().orderBy("run_seq").collect()
     sizes = sorted((f"{row[1]:%Y%m%d}", row[0], row[-1]) for row in unbroken[1])
