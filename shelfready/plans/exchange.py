@@ -17,6 +17,9 @@ from shelfready.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+# Beside its files, a version lists the records that the catalog has once it has loaded them.
+_DELIVERED = "_delivered/records"
+
 
 def catalog_load_file(
     spark: SparkSession,
@@ -24,14 +27,20 @@ def catalog_load_file(
     work_dir: str | None = None,
     *,
     records_per_file: int = 100_000,
+    since_version: int | None = None,
 ) -> DataFrame:
     """Write the merged member copy as exchange files that a catalog can load.
 
     The files appear all at once, as the next version of the workspace's ``load_files``, which
     replaces the one before. A record that the format cannot carry is never cut: it goes whole to
     the quarantine ``load_records``. Returns each bib's ``outcome``, and its record if written.
+
+    ``since_version`` names the version that the catalog loaded last. Records that it has from there
+    or from before, byte for byte, are then left out as ``unchanged``. Versions that were written
+    since and never loaded do not count, so a rerun or a skipped load loses no change.
     """
     workspace = Workspace(spark, work_dir)
+    loaded = None if since_version is None else workspace.load_files.numbered(since_version)
     controls = "array(('001' AS tag, oclcnum AS value), ('008' AS tag, f008 AS value))"
     merged = overlays(workspace.with_live_log(Tables(spark, data_dir))).selectExpr(
         "bib_id", f"(leader, {controls} AS controlfields, datafields) AS marc"
@@ -40,10 +49,16 @@ def catalog_load_file(
     encoded = materialize(iso2709.encode(merged).withColumn("marc", refused))
     set_aside = encoded.where("record IS NULL").select("bib_id", "outcome", "marc")
     workspace.quarantine("load_records", set_aside)
+    records = encoded.drop("marc").withColumn("digest", F.unhex(F.sha2("record", 256)))
+    delivered = records.where("record IS NOT NULL").select("bib_id", "digest")
+    if loaded:
+        known = spark.read.parquet((loaded / _DELIVERED).path)
+        records = materialize(_without_known(records, known))
     with workspace.load_files.next_version() as folder:
-        exchange_files.write_records(encoded, folder.path, records_per_file)
+        exchange_files.write_records(records, folder.path, records_per_file)
+        delivered.write.parquet((folder / _DELIVERED).path)
     log.info("wrote the load files to %s", folder.path)
-    return encoded.drop("marc")
+    return records.drop("digest")
 
 
 def load_exchange_files(
@@ -68,6 +83,14 @@ def load_exchange_files(
     return records.selectExpr(outcome, "n_bytes", "bib_id", "marc.*")
 
 
+def _without_known(records: DataFrame, known: DataFrame) -> DataFrame:
+    marked = records.join(known.withColumn("is_known", F.lit(True)), ["bib_id", "digest"], "left")
+    emptied = {"outcome": "'unchanged'", "n_bytes": "null", "record": "null"}
+    return marked.withColumns(
+        {name: F.expr(f"if(is_known, {value}, {name})") for name, value in emptied.items()}
+    ).select(records.columns)
+
+
 def _add_new_files(table: VersionedTable, records: DataFrame) -> None:
     stored, arrived = (rows.select("file_digest").distinct() for rows in (table.read(), records))
     known = stored.join(arrived, "file_digest")

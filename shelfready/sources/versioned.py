@@ -100,6 +100,12 @@ class VersionedFolder:
         found = [commit for commit in _commits(self.folder) if batch in (None, commit.batch)]
         return self.folder / f"version={found[-1].number}" if found else None
 
+    def numbered(self, number: int) -> Folder:
+        """The version with this number. One that was never completed is refused."""
+        if number not in (commit.number for commit in _commits(self.folder)):
+            raise FileNotFoundError(f"no complete version {number} under {self.folder.path}")
+        return self.folder / f"version={number}"
+
     @contextmanager
     def next_version(self, batch: int | None = None) -> Iterator[Folder]:
         """A new folder to write into, which becomes the current one if the block succeeds."""

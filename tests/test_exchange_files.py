@@ -171,3 +171,28 @@ def test_a_file_in_many_splits_is_loaded_once(spark, sound, tmp_path, settings,
     moved = shutil.copytree(tmp_path / "in", tmp_path / "elsewhere")
     assert bag(load_exchange_files(spark, str(moved), workspace.root.path)) == bag(result)
     assert files_under(tmp_path / "work") == before
+
+
+def test_only_what_changed_since_the_loaded_version_is_written(spark, tmp_path):
+    def export(notes, **options):
+        title = field("245", a="Bees")
+        bibs = [{"bib_id": n, "isbn": str(n), "marc": record(title)} for n in range(len(notes))]
+        found = {str(n): member_record(title, field("500", a=text)) for n, text in enumerate(notes)}
+        tables = shelved(*bibs) | {"lookup_responses": answers(found)}
+        data_dir = write_extract(tmp_path / "extract", **tables)
+        result = catalog_load_file(spark, data_dir, workspace.root.path, **options)
+        data = b"".join(file.read_bytes() for file in load_files(workspace))
+        written = sorted(fields[-1][-1][0][1] for _, _, fields in read_by_lengths(data))
+        assert result.where("record IS NOT NULL").count() == len(written)
+        return [row.outcome for row in result.orderBy("bib_id").collect()], written
+
+    workspace, long = Workspace(spark, f"{tmp_path}/work"), "x" * 10_000
+    assert export(["a", "b", long]) == (["written", "written", "too_long"], ["a", "b"])
+    changed = ["unchanged", "written", "written"], ["B", "c"]
+    assert export("aBc", since_version=1) == changed
+    assert export("aBc", since_version=1) == changed
+    assert export("abc", since_version=3) == (["unchanged", "written", "unchanged"], ["b"])
+    reloaded = load_exchange_files(spark, workspace.load_files.current().path)
+    assert_rows(reloaded.select("outcome"), ("loaded",))
+    with pytest.raises(FileNotFoundError, match="no complete version 9"):
+        export("abc", since_version=9)
