@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfready.cluster import in_ranges
+from shelfready.cluster import in_ranges, listing_in_batches
 from shelfready.functions.dates import parse_stamp
-from shelfready.sources.csv_dialect import READ_OPTIONS, WRITE_OPTIONS
+from shelfready.sources.csv_dialect import READ_OPTIONS
 from shelfready.sources.csv_records import ends_in_quotes, whole_records
-from shelfready.sources.files import place_in_files
+from shelfready.sources.files import Folder, place_in_files
+from shelfready.sources.partition_files import write_csv_partitions
 
 _OLD_LAYOUT = "run_stamp string, count_text string, profile string, misshapen_line string"
 _OLD_OPTIONS = {**READ_OPTIONS, "multiLine": False, "columnNameOfCorruptRecord": "misshapen_line"}
+_NOT_YET_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
 def write_series(sparklines: DataFrame, path: str, order: str = "run_seq") -> None:
     """Replace the published series: a folder of headed files per profile, sorted by ``order``."""
-    writer = in_ranges(sparklines, "profile", order).write.partitionBy("profile")
-    writer.options(**WRITE_OPTIONS).csv(path, mode="overwrite", header=True)
+    nothing = sparklines.limit(0).write.partitionBy("profile").options(**_NOT_YET_COMPLETE)
+    nothing.option("partitionOverwriteMode", "static").csv(path, mode="overwrite")
+    series = in_ranges(sparklines, "profile", order)
+    write_csv_partitions(series, Folder(series.sparkSession, path), "profile", header=True)
 
 
 def read_old_history(spark: SparkSession, path: str) -> DataFrame:
@@ -26,14 +30,14 @@ def read_old_history(spark: SparkSession, path: str) -> DataFrame:
     ``place`` orders the lines as their files have them. A large file is read by many tasks, also
     if it has line breaks inside quotes. A quote that is never closed spoils only its own line.
     """
-    file, texts = F.col("_metadata.file_path"), spark.read.text(path, recursiveFileLookup=True)
+    file, texts = F.col("_metadata.file_path"), _all_files(spark, path, "text")
     # This is a row per file, no more than Spark itself lists to plan a scan.
     with_breaks = texts.where(ends_in_quotes(F.col("value"))).select(file).distinct().collect()
     has_breaks = file.isin([name for (name,) in with_breaks])
-    reader = spark.read.schema(_OLD_LAYOUT).options(**_OLD_OPTIONS, recursiveFileLookup=True)
-    lines = reader.csv(path).where(~has_breaks).withColumn("place", place_in_files())
+    fields = _all_files(spark, path, "csv", schema=_OLD_LAYOUT, **_OLD_OPTIONS)
+    lines = fields.where(~has_breaks).withColumn("place", place_in_files())
     if with_breaks:
-        scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(has_breaks)
+        scan = _all_files(spark, path, "text", lineSep="\n").where(has_breaks)
         lines = lines.union(_as_fields(whole_records(scan)))
     integer = F.regexp_substr("count_text", F.lit(r"\A[+-]?[0-9]+\z"))
     is_readable = "run_date IS NOT NULL AND n_items IS NOT NULL AND misshapen_line IS NULL"
@@ -44,6 +48,11 @@ def read_old_history(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _all_files(spark: SparkSession, path: str, file_format: str, **options: object) -> DataFrame:
+    with listing_in_batches(spark):
+        return spark.read.load(path, file_format, recursiveFileLookup=True, **options)
+
+
 def _as_fields(records: DataFrame) -> DataFrame:
     text = F.col("text")
     fields = F.inline(F.array(F.from_csv(text, _OLD_LAYOUT, _OLD_OPTIONS)))

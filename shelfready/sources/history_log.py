@@ -20,10 +20,14 @@ class HistoryLog:
 
     ``run_seq`` is the order of appending, except that imported lines come before all others. A
     streamed line also keeps the lowest number that it was reported with, as ``reported_seq``.
+
+    The lines are kept apart for each profile. Custom reports make the profiles many, so the jobs,
+    which read them all, go to the table's packed copy.
     """
 
     def __init__(self, folder: Folder):
-        self.table = VersionedTable(folder, _SCHEMA, last_write_wins("run_seq"), ["profile"])
+        merge = last_write_wins("run_seq")
+        self.table = VersionedTable(folder, _SCHEMA, merge, ["profile"], packed=True)
 
     def version(self) -> int:
         """The number of the last complete write; 0 if there is none."""

@@ -1,6 +1,5 @@
 """Outputs that are kept in one folder per profile, ``profile=<name>``."""
 
-import re
 from collections.abc import Sequence
 from functools import partial
 
@@ -8,17 +7,13 @@ from pyspark.sql import DataFrame
 
 from shelfready.cluster import run_together
 from shelfready.sources.files import Folder
+from shelfready.sources.partition_files import folder_namer
 from shelfready.sources.tables import small_table
 
-# What Spark percent-encodes in the name of a partition folder, and its name for an empty value.
-_ESCAPED_CHARACTERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
 
 def profile_folder(root: Folder, profile: str) -> Folder:
     """The folder that ``partitionBy("profile")`` uses for this profile."""
-    escaped = _ESCAPED_CHARACTERS.sub(lambda match: f"%{ord(match[0]):02X}", profile)
-    return root / f"profile={escaped or _EMPTY_VALUE}"
+    return root / folder_namer("profile")(profile)
 
 
 def overwrite_profiles(

@@ -6,6 +6,7 @@ A job that stops half way thus leaves the table as it was, and a job may read th
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfready.cluster import in_ranges
 from shelfready.sources.files import Folder
+from shelfready.sources.partition_files import write_parquet_partitions
 from shelfready.sources.tables import field_names, small_table
 
 # Reduces the rows of consecutive versions, told apart by the columns "version" and "is_oldest", to
@@ -26,6 +28,9 @@ _KEY_BUCKETS = 1 << 16
 # Fewer files are read faster than an index of them.
 _MIN_INDEXED_FILES = 9
 
+# Where a version has its packed copy. The underscore hides it from readers of the partitions.
+_PACKED = "_packed/rows"
+
 
 def keep_all(rows: DataFrame) -> DataFrame:
     """The merge of a table that is only appended to."""
@@ -119,6 +124,10 @@ class VersionedTable:
 
     With ``cluster_by``, rows with one key are stored together, and each large version has an index
     of which files hold which keys. Looking up a few keys then opens a few files.
+
+    With ``partition_by``, each version has a folder per value. For one text column with very many
+    values, ``packed`` keeps the same rows in a few large files as well, under the same commit.
+    Reading the whole table then costs what its rows cost, without listing and opening every folder.
     """
 
     def __init__(
@@ -128,6 +137,7 @@ class VersionedTable:
         merge: Merge = keep_all,
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
+        packed: bool = False,
     ):
         self.folder = folder
         self.columns = list(field_names(schema))
@@ -135,6 +145,7 @@ class VersionedTable:
         self._schema = schema
         self._merge = merge
         self._partition_by = list(partition_by)
+        self._is_packed = packed
 
     def version(self) -> int:
         """The number of the last complete write; 0 if there is none."""
@@ -216,28 +227,50 @@ class VersionedTable:
     ) -> DataFrame:
         if not numbers:
             return small_table(self.folder.spark, self._schema)
-        reader = self.folder.spark.read.schema(f"{self._schema}, version int")
-        paths = paths or [self._path(number) for number in numbers]
-        stored = reader.option("basePath", self.folder.path).parquet(*paths)
+        layouts = [paths] if paths else self._paths_by_layout(numbers)
+        stored = reduce(DataFrame.unionByName, map(self._scan, layouts))
         # Spark stores the partition value '' as null.
         stored = only(stored.fillna("", self._partition_by) if self._partition_by else stored)
         if len(numbers) > 1:
             stored = self._merge(stored.withColumn("is_oldest", F.col("version") == numbers[0]))
         return stored.select(*self.columns)
 
+    def _paths_by_layout(self, numbers: list[int]) -> list[list[str]]:
+        """The packed copies, and apart from them the versions that were written without one."""
+        packed = [n for n in numbers if self._is_packed and self._packed_copy(n).exists()]
+        copies = [self._packed_copy(number).path for number in packed]
+        others = [self._path(number) for number in numbers if number not in packed]
+        return [paths for paths in (copies, others) if paths]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self._schema}, version int")
+        return reader.option("basePath", self.folder.path).parquet(*paths)
+
     def _write(self, rows: DataFrame, covers_from: int | None, batch: int | None = None) -> int:
         number = max(_started(self.folder), default=0) + 1
         rows = rows.select(*self.columns)
-        if self._partition_by:
-            rows = in_ranges(rows, *dict.fromkeys([*self._partition_by, *self.columns]))
         if self.cluster_by:
             self._write_clustered(rows, number)
+        elif self._is_packed:
+            self._write_packed(rows, number)
         else:
-            rows.write.partitionBy(self._partition_by).parquet(self._path(number))
+            self._in_order(rows).write.partitionBy(self._partition_by).parquet(self._path(number))
         commit = _Commit(number, number if covers_from is None else covers_from, batch)
         (self.folder / "_commits").mark(commit.marker())
         return number
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        if not self._partition_by:
+            return rows
+        return in_ranges(rows, *dict.fromkeys([*self._partition_by, *self.columns]))
+
+    def _write_packed(self, rows: DataFrame, number: int) -> None:
+        (key,), copy = self._partition_by, self._packed_copy(number).path
+        rows.write.parquet(copy)
+        # The folders are filled from the packed copy, so that the two cannot differ.
+        stored = self._in_order(self._scan([copy]).select(*self.columns))
+        write_parquet_partitions(stored, self.folder / f"version={number}", key)
+
     def _write_clustered(self, rows: DataFrame, number: int) -> None:
         # Unlike a repartition, a rebalance sizes the files by the data and splits a hot bucket.
         dealt = rows.select("*", self._bucket()).hint("rebalance", "bucket")
@@ -259,5 +292,8 @@ class VersionedTable:
                 live = [*(number for number in live if number < commit.covers_from), commit.number]
         return live
 
+    def _packed_copy(self, number: int) -> Folder:
+        return self.folder / f"version={number}/{_PACKED}"
+
     def _path(self, number: int) -> str:
         return (self.folder / f"version={number}").path
