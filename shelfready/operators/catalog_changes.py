@@ -11,13 +11,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfready.cluster import materialize, run_together
+from shelfready.cluster import materialize, run_together, shared_folder
 from shelfready.operators.candidates import candidates
 from shelfready.operators.skew import possibly_among, skew_safe_join, surely_not_among
 from shelfready.sources.tables import Tables, small_table
 
 Feed = Mapping[str, DataFrame]
 
+# A row is repeated in lots, so that a very frequent one needs no long array.
+_REPEATS_AT_ONCE = 10_000
+
 
 def feed_digest(feed: Feed) -> str:
     """A name for a feed's rows, whatever their order and their files."""
@@ -27,24 +30,45 @@ def feed_digest(feed: Feed) -> str:
     return hashlib.sha256(repr(sorted(tuple(row) for row in found if row[1])).encode()).hexdigest()
 
 
-def require_fit(tables: Tables, feed: Feed) -> None:
-    """Refuse a feed with an unknown kind of change, or that deletes rows which are not there."""
+def tally_changes(tables: Tables, feed: Feed) -> dict[str, DataFrame]:
+    """For each table of the feed, the rows that its changes touch, counted once and stored.
 
-    def check(name: str) -> None:
-        inserted, deleted = _split(feed[name])
-        present = _near(getattr(tables, name), deleted).union(inserted)
-        unknown = feed[name].where("(change IN ('insert', 'delete')) IS NOT TRUE").drop("change")
-        if n_misfits := deleted.exceptAll(present).union(unknown).count():
-            raise ValueError(f"{n_misfits} changes to {name} do not fit the extract")
+    These are the feed's rows and those that may share an id with a deleted one; no others are
+    shuffled. ``n_rows`` is how often the changed table has a row, below 0 if too many are deleted.
+    ``n_unknown`` counts its changes of an unknown kind.
+    """
+
+    def tally(name: str) -> DataFrame:
+        rows, (_, deleted) = getattr(tables, name), _split(feed[name])
+        present = _near(rows, deleted).withColumn("change", F.lit("insert"))
+        sign = F.expr("CASE change WHEN 'insert' THEN 1 WHEN 'delete' THEN -1 ELSE 0 END")
+        touched = present.unionByName(feed[name]).groupBy(*rows.columns)
+        counts = F.sum(sign).alias("n_rows"), F.count_if(sign == 0).alias("n_unknown")
+        return materialize(touched.agg(*counts).where("n_rows != 0 OR n_unknown > 0"))
 
-    run_together(tables.spark, *(partial(check, name) for name in feed))
+    shared_folder(tables.spark)
+    return dict(zip(feed, run_together(tables.spark, *(partial(tally, name) for name in feed))))
 
 
-def changed(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """A table after its changes. Only rows that may share an id with a deleted one are shuffled."""
-    inserted, deleted = _split(changes)
+def require_fit(tallies: Mapping[str, DataFrame]) -> None:
+    """Refuse a feed with an unknown kind of change, or that deletes rows which are not there."""
+    misfits = F.expr("sum(n_unknown + greatest(-n_rows, 0))")
+    sums = [tally.agg(F.lit(name), misfits) for name, tally in tallies.items()]
+    for name, n_misfits in reduce(DataFrame.union, sums).collect() if sums else []:
+        if n_misfits:
+            raise ValueError(f"{n_misfits} changes to {name} do not fit the extract")
+
+
+def changed(rows: DataFrame, changes: DataFrame, tally: DataFrame) -> DataFrame:
+    """A table after its changes, given their tally from :func:`tally_changes`."""
+    _, deleted = _split(changes)
     untouched = surely_not_among(rows, deleted, rows.columns[:1])
-    return untouched.union(_near(rows, deleted).union(inserted).exceptAll(deleted))
+    touched = (
+        tally.where("n_rows > 0")
+        .withColumn("n_left", F.expr(f"explode(sequence(n_rows, 1, -{_REPEATS_AT_ONCE}))"))
+        .withColumn("copy", F.expr(f"explode(sequence(1, least(n_left, {_REPEATS_AT_ONCE})))"))
+    )
+    return untouched.union(touched.select(*rows.columns))
 
 
 def refreshed_candidates(before: DataFrame, tables: Tables, feed: Feed) -> DataFrame:

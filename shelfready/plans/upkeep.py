@@ -119,7 +119,8 @@ def _apply_feed(first: Tables, workspace: Workspace, feed: Feed, batch: int) ->
     spark, last = first.spark, workspace.extracts.current()
     tables = Tables(spark, last.path) if last else first
     tables.require(*_EXTRACT_TABLES)
-    catalog_changes.require_fit(tables, feed)
+    tallies = catalog_changes.tally_changes(tables, feed)
+    catalog_changes.require_fit(tallies)
     before = spark.read.parquet((last / "candidates").path) if last else _staged(tables, workspace)
 
     with workspace.extracts.next_version(batch) as folder:
@@ -127,7 +128,8 @@ def _apply_feed(first: Tables, workspace: Workspace, feed: Feed, batch: int) ->
 
         def write(name: str) -> None:
             rows = getattr(tables, name)
-            rows = catalog_changes.changed(rows, feed[name]) if name in feed else rows
+            if name in feed:
+                rows = catalog_changes.changed(rows, feed[name], tallies[name])
             rows.write.parquet(refreshed.path(name))
 
         run_together(spark, *(partial(write, name) for name in _EXTRACT_TABLES))

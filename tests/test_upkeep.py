@@ -12,12 +12,13 @@ import pytest
 
 from shelfready.cli import jobs
 from shelfready.cluster import run_together
+from shelfready.operators import catalog_changes
 from shelfready.operators.cache_migration import OLD_SCHEMA
 from shelfready.plans.daily import daily_run
 from shelfready.plans.picklists import enrich_candidates
 from shelfready.plans.sql import statements
 from shelfready.plans.upkeep import migrate_cache, refresh_catalog, response_log_compaction
-from shelfready.sources.tables import CATALOG_TABLES, Tables, small_table
+from shelfready.sources.tables import CATALOG_TABLES, SCHEMAS, Tables, small_table
 from shelfready.sources.workspace import Workspace
 from tests import awkward
 from tests.support import (
@@ -25,6 +26,7 @@ from tests.support import (
     assert_rows,
     bag,
     files_under,
+    final_plan,
     plain,
     run_sql,
     shelved,
@@ -96,6 +98,49 @@ def test_a_feed_that_does_not_fit_is_refused_before_writing(spark, awkward_dir,
     assert not (tmp_path / "work").exists()
 
 
+def link_changes(spark, links, **changes):
+    schema = SCHEMAS["bib_mfhd"]
+    rows = [(*link, kind) for kind, some in changes.items() for link in some]
+    feed = {"bib_mfhd": small_table(spark, f"{schema}, change string", rows)}
+    return Tables(spark, bib_mfhd=small_table(spark, schema, links)), feed
+
+
+def test_a_checked_table_is_changed_in_one_more_scan(spark, tmp_path):
+    links = [{"bib_id": n, "mfhd_id": n} for n in range(3)]
+    tables = Tables(spark, write_extract(tmp_path, bib_mfhd=links))
+    _, feed = link_changes(spark, [], insert=[(1, 7)], delete=[(1, 1)])
+    tallies = catalog_changes.tally_changes(tables, feed)
+    rows = catalog_changes.changed(tables.bib_mfhd, feed["bib_mfhd"], tallies["bib_mfhd"])
+    assert_rows(rows, (0, 0), (1, 7), (2, 2))
+    plan = final_plan(rows)
+    assert plan.count("FileScan") == 1 and "hashpartitioning(bib_id" not in plan
+    assert tallies["bib_mfhd"].inputFiles() == []
+
+
+@pytest.mark.parametrize("n_links", [0, 1, 2, 3, 4, 7])
+def test_changes_count_repeats_and_nulls(spark, monkeypatch, n_links):
+    monkeypatch.setattr(catalog_changes, "_REPEATS_AT_ONCE", 3)
+    links = [(1, 1), (1, None), (None, 2), (None, None), (5, 5)] * n_links
+    insert = [(1, 1), (None, None), (None, None), (8, 8), (9, 9), (9, 9)]
+    delete = [(1, 1), (None, None), (8, 8)]
+    tables, feed = link_changes(spark, links, insert=insert, delete=delete)
+    tallies = catalog_changes.tally_changes(tables, feed)
+    catalog_changes.require_fit(tallies)
+    rows = catalog_changes.changed(tables.bib_mfhd, feed["bib_mfhd"], tallies["bib_mfhd"])
+    assert bag(rows) == Counter(links + insert) - Counter(delete)
+
+
+def test_every_change_that_does_not_fit_is_counted(spark):
+    catalog_changes.require_fit(catalog_changes.tally_changes(Tables(spark), {}))
+    catalog_changes.require_fit(catalog_changes.tally_changes(*link_changes(spark, [])))
+    changes = {"delete": [(1, 1)] * 3 + [(None, 2)], "update": [(1, 1)]}
+    tables, feed = link_changes(spark, [(1, 1)], **changes)
+    unnamed = small_table(spark, feed["bib_mfhd"].schema.toDDL(), [(3, 3, None)])
+    tallies = catalog_changes.tally_changes(tables, {"bib_mfhd": feed["bib_mfhd"].union(unnamed)})
+    with pytest.raises(ValueError, match="^5 changes to bib_mfhd do not fit"):
+        catalog_changes.require_fit(tallies)
+
+
 def test_instalments_stops_and_redeliveries_leave_the_same_two_stores(
     spark, awkward_dir, tmp_path, stopped_before
 ):
