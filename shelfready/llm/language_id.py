op10_language_id: count a text's n-grams of all sizes in one pass

Symptom: Naming languages spent nine tenths of its CPU in Python, mostly spelling out and sorting every word's n-grams four times, once per size.
Evidence: On 0.51 GB it took 370 Python, 38 JVM and 1 GC seconds a GB; in a profile, counting n-grams per text was the largest part.
Fix: Count only the longest n-gram at each place and sum those counts for the shorter sizes; words that differ only in case or punctuation are cut up once.
Effect: at 0.6 GB of input CPU 547 -> 411 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 4171 -> 2761 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 74 -> 48 s, peak JVM execution memory of a task 73 -> 73 MB; with hot keys, at 0.6 GB of input CPU 253 -> 234 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfready.llm.arrays import places_in_runs, ranges
+from shelfready.llm.arrays import offsets_of, places_in_runs, ranges, run_starts
 from shelfready.llm.texts import (
     BATCH_BYTES,
     Words,
@@ -46,7 +46,7 @@ class Profiles:
 
     def identify(self, texts: pa.StringArray, text_ngrams: int) -> tuple[pa.Array, np.ndarray]:
         """The nearest language of each text, and 1 less its distance over the largest possible."""
-        ngrams, rows, codes, ranks = _text_profiles(split_words(texts), text_ngrams)
+        ngrams, rows, codes, ranks = _text_profiles(_plain_words(texts), text_ngrams)
         # An n-gram that a language lacks is `size` out of place. Count what the others save.
         first, end = (np.searchsorted(self.ngrams, ngrams, side) for side in ("left", "right"))
         n_holders = (end - first)[codes]
@@ -76,7 +76,7 @@ def train(docs: DataFrame, profile_size: int = 1000) -> Profiles:
             for language in batch["lang"].unique():
                 own = batch.filter(pc.equal(batch["lang"], language))
                 for part in text_batches([own], 2 * BATCH_BYTES):
-                    words = split_words(part["text"])
+                    words = _plain_words(part["text"])
                     uses = np.bincount(words.codes)
                     for owners, hashes in _ngrams(words):
                         ngrams = pa.array(hashes).dictionary_encode()
@@ -115,27 +115,72 @@ def identify(docs: DataFrame, profiles: Profiles, text_ngrams: int = 400) -> Dat
     )
 
 
+def _plain_words(texts: pa.StringArray) -> Words:
+    """The words of the texts. Those that differ only in case or punctuation share one entry."""
+    words = split_words(texts)
+    plain = letters_only(words.vocabulary).dictionary_encode()
+    return words._replace(vocabulary=plain.dictionary, codes=plain.indices.to_numpy()[words.codes])
+
+
 def _ngrams(words: Words):
     """The n-grams of the vocabulary size by size, with the size in the top bits of their hashes."""
-    by_size = character_ngrams(letters_only(words.vocabulary), NGRAM_SIZES)
+    by_size = character_ngrams(words.vocabulary, NGRAM_SIZES)
     for size, (owners, hashes) in zip(NGRAM_SIZES, by_size):
         yield owners, (size << 60 | hashes >> 4).view(np.int64)
 
 
 def _text_profiles(words: Words, size: int) -> tuple[np.ndarray, ...]:
     """A batch's distinct n-grams, then text, n-gram number and rank of each profile entry."""
-    ngrams, parts = np.empty(0, np.int64), []
-    for owners, hashes in _ngrams(words):
-        encoded = pa.array(hashes).dictionary_encode()
-        distinct, places = np.unique(encoded.dictionary, return_inverse=True)
-        rows, codes, counts = words.feature_counts(owners, places[encoded.indices])
-        parts.append((rows.astype(np.int64), codes + len(ngrams), counts))
-        ngrams = np.concatenate([ngrams, distinct])
-
-    rows, codes, counts = map(np.concatenate, zip(*parts))
+    ngrams, rows, codes, counts = _ngram_counts(words)
     top, base = counts.max(initial=0) + 1, len(ngrams) + 1
-    keys = np.sort((rows * top + top - counts) * base + codes)
+    keys = np.sort((rows.astype(np.int64) * top + top - counts) * base + codes)
+    n_entries = np.bincount(rows)
+    keys = keys[ranges(offsets_of(n_entries)[:-1], np.minimum(n_entries, size))]
     rows = keys // (top * base)
-    ranks = places_in_runs(rows)
-    listed = ranks < size
-    return ngrams, rows[listed], keys[listed] % base, ranks[listed]
+    return ngrams, rows, keys % base, places_in_runs(rows)
+
+
+def _ngram_counts(words: Words) -> tuple[np.ndarray, ...]:
+    """A batch's distinct n-grams, then text, n-gram number and count of all that a text has.
+
+    Only the longest n-gram at each place is counted in the texts. The shorter ones there are its
+    prefixes, so the counts of each size are sums over those of the next longer size.
+    """
+    owners, longest, prefixes = _longest_ngrams(words)
+    ngrams, prefixes = np.unique(prefixes, return_inverse=True)
+    # Renumber the longest n-grams, so that those with the same prefix follow one another.
+    numbers = prefixes[0]
+    for codes in prefixes[1:]:
+        _, numbers = np.unique(numbers * len(ngrams) + codes, return_inverse=True)
+    prefixes[:, numbers] = prefixes.copy()
+
+    rows, longest, counts = words.feature_counts(owners, numbers[longest])
+    parts = []
+    for size, of_size in zip(NGRAM_SIZES[::-1], prefixes[::-1]):
+        codes = of_size[longest]
+        firsts = np.flatnonzero(run_starts(rows, codes))
+        rows, longest, codes = rows[firsts], longest[firsts], codes[firsts]
+        counts = np.add.reduceat(counts, firsts)
+        whole = np.flatnonzero(codes >= np.searchsorted(ngrams, size << 60))
+        parts.append((rows[whole], codes[whole], counts[whole]))
+    return ngrams, *map(np.concatenate, zip(*parts))
+
+
+def _longest_ngrams(words: Words) -> tuple[np.ndarray, ...]:
+    """Word and number of the longest n-gram at each place of the vocabulary, then their prefixes.
+
+    The prefixes are hashes, with a row for each size and a column for each number. An n-gram is its
+    own prefix of any greater size.
+    """
+    by_size = _ngrams(words)
+    owners, hashes = next(by_size)
+    room = np.cumsum(np.bincount(owners))[owners] - np.arange(len(owners))
+    prefixes = [hashes]
+    for size, (_, hashes) in zip(NGRAM_SIZES[1:], by_size):
+        prefixes.append(prefixes[-1].copy())
+        prefixes[-1][room >= size] = hashes
+
+    encoded = pa.array(prefixes[-1]).dictionary_encode()
+    longest, places = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+    places[longest] = np.arange(len(longest))
+    return owners, longest, np.array([hashes[places] for hashes in prefixes])
